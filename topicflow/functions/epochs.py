@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from topicflow.functions.text import whole_number
+from topicflow.functions.text import matches, whole_number
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
@@ -86,5 +86,12 @@ def calendar_columns(ms: str, parts: tuple[str, ...] = CALENDAR_PARTS) -> list[s
     return [f"{expressions[part]} AS {part}" for part in parts]
 
 
+def monitor_day(dt: str) -> str:
+    """The date that a text writes as yyyyMMdd; null if it is no real date."""
+    dashed = f"concat_ws('-', substr({dt}, 1, 4), substr({dt}, 5, 2), substr({dt}, 7, 2))"
+    return f"CASE WHEN {matches(dt, '(?!0000)[0-9]{8}')} THEN try_cast({dashed} AS DATE) END"
+
+
+# When the broker took a record, and the date of that instant.
 LOGGED_MS = "unix_millis(logged_at)"
 LOG_DAY = day_of(LOGGED_MS)

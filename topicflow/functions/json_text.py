@@ -80,12 +80,17 @@ def object_fields(text: str, keys: Sequence[str]) -> str:
 
 
 def last_wins(entries: str) -> str:
-    """An array of structs with a ``key``, without those that a later one repeats."""
-    later_keys = "slice(entries.key, place + 2, size(entries))"
-    thinned = f"filter(entries, (entry, place) -> NOT array_contains({later_keys}, entry.key))"
+    """An array of structs with each ``key`` once: in the place of the first, with the value of the last."""
+    last = "element_at(entries, -CAST(array_position(backwards, name) AS INT))"
+    thinned = bind("reverse(entries.key)", "backwards", f"transform(array_distinct(entries.key), name -> {last})")
     return bind(entries, "entries", f"IF(size(array_distinct(entries.key)) = size(entries), entries, {thinned})")
 
 
+def entry_of(entries: str, key: str) -> str:
+    """The struct of an array that has a given key, or null."""
+    return f"get({entries}, CAST(array_position({entries}.key, {key}) AS INT) - 1)"
+
+
 def object_texts(text: str) -> str:
     """An object as a map from key to text, in which a repeated key stays; null if it is no object."""
     return _parse(_numbers_kept(text), _TEXT_MAP)

@@ -16,6 +16,7 @@ from topicflow.functions.text import bind, decimal_number
 from topicflow.operators.regions import BLOCK_RANGES_TYPE, PLACE, UNKNOWN, RegionIndex
 
 _BLOCKS_VIEW = "topicflow_address_blocks"
+_REGISTERED_REGIONS = "topicflow.registeredRegions"
 _TEXT_MAP = "map<string,string>"
 _NUMBER_MAP = "map<string,bigint>"
 
@@ -35,6 +36,15 @@ def _define(spark: SparkSession, signature: str, result: str, body: str) -> None
 
 def register_functions(spark: SparkSession, regions: RegionIndex) -> None:
     """Make all five functions callable in a session and in the streams that it starts later."""
+    registered = spark.conf.get(_REGISTERED_REGIONS, None)
+    if registered is None:
+        _register_plain_functions(spark)
+    if registered != regions.id:
+        _register_region_function(spark, regions)
+        spark.conf.set(_REGISTERED_REGIONS, regions.id)
+
+
+def _register_plain_functions(spark: SparkSession) -> None:
     parts = ", ".join(f"'{name}', {part}" for name, part in calendar_parts("ms").items())
     calendar = f"CASE WHEN ms IS NOT NULL THEN map('time', CAST(epoch AS BIGINT), {parts}) END"
     code = f"CASE WHEN code IS NOT NULL THEN coalesce({decimal_number('trim(code)')}, -1) END"
@@ -43,10 +53,9 @@ def register_functions(spark: SparkSession, regions: RegionIndex) -> None:
     _define(spark, "parse_gender(code STRING)", "STRING", gender_label(f"({code})"))
     _define(spark, "parse_path(path STRING)", _TEXT_MAP, path_parts())
     _define(spark, "parse_time(epoch STRING)", _NUMBER_MAP, bind(text_epoch_ms("epoch"), "ms", calendar))
-    register_region_function(spark, regions)
 
 
-def register_region_function(spark: SparkSession, regions: RegionIndex) -> None:
+def _register_region_function(spark: SparkSession, regions: RegionIndex) -> None:
     """Point ``parse_region`` at a release of the address ranges.
 
     It fetches the few ranges of the address's block by equality, which Spark plans as a hash join,

@@ -118,9 +118,11 @@ def decode(records: DataFrame, schema: TopicSchema, flag_defaults: Sequence[str]
 
 
 def sound_records(records: DataFrame, schema: TopicSchema, columns: Sequence[str]) -> DataFrame:
-    """The records that decode, with their position, log time and the given declared columns."""
-    return (
-        decode(records, schema.narrowed(columns))
-        .where(IS_SOUND)
-        .selectExpr("partition_no", "msg_offset", "logged_at", *(f"record.{identifier(name)}" for name in columns))
-    )
+    """The records that decode, with the given declared columns added."""
+    sound = decode(records, schema.narrowed(columns)).where(IS_SOUND)
+    return sound.selectExpr(*records.columns, *(f"record.{identifier(name)}" for name in columns))
+
+
+def for_cache(judged: DataFrame) -> DataFrame:
+    """Judged records without the payloads of the sound ones, which ``record`` replaces."""
+    return judged.selectExpr("* EXCEPT (payload)", f"IF({IS_SOUND}, NULL, payload) AS payload")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ class RegionIndex:
     ranges: DataFrame
     block_bits: int
     fits_broadcast: bool
+    id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
     def build(cls, ranges: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> RegionIndex:

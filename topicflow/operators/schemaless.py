@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from topicflow.functions.epochs import CALENDAR_PARTS, calendar_parts, text_epoch_ms
-from topicflow.functions.json_text import NO_MEMBERS, encode_members, last_wins, member, object_members
+from topicflow.functions.json_text import NO_MEMBERS, encode_members, entry_of, last_wins, member, object_members
 from topicflow.functions.labels import assignments
-from topicflow.functions.text import bind, once, whole_number
+from topicflow.functions.text import bind, literal, once, whole_number
 from topicflow.operators.decode import failure_reason
 from topicflow.operators.regions import PLACE, RegionIndex
 
@@ -24,12 +24,12 @@ NUMERIC_META_KEYS = ("line_number", "pos")
 
 
 def _own_text(members: str, key: str) -> str:
-    return f"get({members}, CAST(array_position({members}.key, '{key}') AS INT) - 1).text"
+    return entry_of(members, literal(key)) + ".text"
 
 
 def _text(key: str) -> str:
     """A top-level key's text once the assignments have been promoted."""
-    promoted = f"get(_ab, CAST(array_position(_ab.experiment, '{key}') AS INT) - 1).variant"
+    promoted = f"get(filter(_ab, pair -> pair.experiment = '{key}'), 0).variant"
     return f"coalesce({promoted}, {_own_text('_own', key)})"
 
 
@@ -95,11 +95,12 @@ def clean_schemaless(records: DataFrame, regions: RegionIndex) -> DataFrame:
 def overwritten_keys(records: DataFrame) -> DataFrame:
     """One row of ``stage`` and ``key_name`` for every non-null value that a stage would replace."""
     sent = "filter(_own, entry -> entry.text IS NOT NULL).key"
-    promoted = "concat(sent, _ab.experiment)"
+    experiments = "transform(_ab, pair -> pair.experiment)"
+    promoted = f"concat(sent, {experiments})"
     has_time = f"{text_epoch_ms(_text('server_time'))} IS NOT NULL"
     # The last three stages set different keys, so only the producer and the first stage precede them.
     clashes = {
-        "ab": "array_intersect(_ab.experiment, sent)",
+        "ab": f"array_intersect({experiments}, sent)",
         "time": f"IF({has_time}, array_intersect({promoted}, array{CALENDAR_PARTS}), array())",
         "region": f"array_intersect({promoted}, array{('cip', *PLACE)})",
         "flatten": f"array_intersect({promoted}, {_flattened()}.key)",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -49,6 +49,7 @@ class PlanSet:
 
     plans: dict[str, TopicPlan]
     refused: dict[str, str] = field(default_factory=dict)
+    regions: RegionIndex | None = None
 
     @property
     def topics(self) -> list[str]:
@@ -56,6 +57,9 @@ class PlanSet:
         return sorted(self.plans)
 
     def for_batch(self, spark: SparkSession, batch_id: int) -> PlanSet:
+        """These plans, with ``parse_region`` pointed at their address ranges in the stream's session."""
+        if self.regions is not None:
+            register_functions(spark, self.regions)
         return self
 
 
@@ -88,11 +92,15 @@ def _plan_each(spark: SparkSession, configs: Iterable[TopicConfig], plan: Callab
     )
 
 
-def _checker(spark: SparkSession, regions: RegionIndex | None) -> SqlChecker:
-    register_functions(spark, regions or RegionIndex.build(small_frame(spark, [], TABLE_SCHEMAS["ip_ranges"])))
+def _checker(spark: SparkSession, regions: RegionIndex) -> SqlChecker:
+    register_functions(spark, regions)
     return SqlChecker(spark)
 
 
+def _no_regions(spark: SparkSession) -> RegionIndex:
+    return RegionIndex(small_frame(spark, [], TABLE_SCHEMAS["ip_ranges"]), block_bits=0, fits_broadcast=True)
+
+
 def _refuse_repeats(names: Iterable[str]) -> None:
     repeated = sorted(name for name, count in Counter(names).items() if count > 1)
     if repeated:
@@ -107,7 +115,9 @@ def sql_plans(
     With ``per_record``, SQL that combines records is refused. Without ``regions``, every address is
     in an unknown region.
     """
-    checker = _checker(spark, regions) if any(config.sql_text is not None for config in configs) else None
+    has_sql = any(config.sql_text is not None for config in configs)
+    regions = (regions or _no_regions(spark)) if has_sql else None
+    checker = _checker(spark, regions) if has_sql else None
 
     def plan(config: TopicConfig) -> TopicPlan:
         output_topic, schema = config.usable_output(), config.usable_schema()
@@ -118,7 +128,7 @@ def sql_plans(
         _refuse_repeats(result.names)
         return SqlPlan(config.topic, output_topic, schema, config.sql_text, result, per_record)
 
-    return _plan_each(spark, configs, plan)
+    return replace(_plan_each(spark, configs, plan), regions=regions)
 
 
 def schemaless_plans(spark: SparkSession, configs: Collection[TopicConfig], regions: RegionIndex) -> PlanSet:
@@ -134,6 +144,7 @@ def rule_plans(
     Only the schema comes from the topic's settings.
     """
     topics = [config.topic for config in configs]
+    regions = regions or _no_regions(spark)
     mapping_rows, filter_rows, checker = concurrently(
         spark,
         [
@@ -155,7 +166,7 @@ def rule_plans(
             checker.check_condition(schema, condition)
         return RulePlan(config.topic, output_topic, schema, condition, outputs)
 
-    return _plan_each(spark, configs, plan)
+    return replace(_plan_each(spark, configs, plan), regions=regions)
 
 
 def _only_output_topic(mappings: Sequence[Row]) -> str:

@@ -102,3 +102,9 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in running]
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a new Parquet table and return that table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

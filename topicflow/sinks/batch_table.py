@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,5 +40,10 @@ class BatchTable:
             .parquet(self.path)
         )
 
+    def read_batches(self, spark: SparkSession, batch_ids: Collection[int]) -> DataFrame:
+        """The rows of some batches of a table that is not split, without listing the others."""
+        paths = [f"{self.path}/batch_id={batch_id}" for batch_id in batch_ids]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(spark, [], self.schema)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return read_folder(spark, self.path, f"{self.schema}, batch_id bigint")

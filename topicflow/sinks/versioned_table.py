@@ -96,8 +96,6 @@ class VersionedTable:
 
         The changes are read twice, so they should be cached or cheap.
         """
-        if version in self.versions()[-1:]:
-            return
         touched = self.partitions_of(changes)
         if touched:
             self.commit(combine(self.read(changes.sparkSession, touched, version), changes), version, touched)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from topicflow.functions.epochs import time_ms
 from topicflow.operators.decode import sound_records
 from topicflow.plans.known_topics import SCHEMAS
-from topicflow.sources.tables import TABLE_SCHEMAS, read_table, spread, table_path
+from topicflow.sources.tables import TABLE_SCHEMAS, read_table, spare_cores, spread, table_path
 from topicflow.storage import Storage
 
 POSITION = ("partition_no", "msg_offset")
+# How many offsets of a partition one task scans in order.
+OFFSETS_PER_CHUNK = 2**18
 
 
 class RecordSource(Protocol):
@@ -27,12 +29,14 @@ class RecordSource(Protocol):
 class FolderSource:
     """A Parquet file, or a folder in which new files keep arriving, taken oldest first.
 
-    Without a limit, one batch takes all files that have arrived.
+    Without a limit, one batch takes all files that have arrived. ``partitions`` spreads each batch
+    over that many tasks, for files that are too few to occupy the cluster.
     """
 
     path: str
     files_per_batch: int | None = None
     bytes_per_batch: int | None = None
+    partitions: int | None = None
 
     def stream(self, spark: SparkSession, topics: Collection[str] | None = None) -> DataFrame:
         limits = {"maxFilesPerTrigger": self.files_per_batch, "maxBytesPerTrigger": self.bytes_per_batch}
@@ -41,7 +45,9 @@ class FolderSource:
         # A file stream takes a single file only through a pattern.
         path = f"{self.path[:-1]}[{self.path[-1]}]" if Storage(spark).is_file(self.path) else self.path
         records = reader.parquet(path)
-        return records if topics is None else records.where(F.col("topic").isin(sorted(topics)))
+        if topics is not None:
+            records = records.where(F.col("topic").isin(sorted(topics)))
+        return records.repartition(self.partitions, *POSITION) if self.partitions else records
 
 
 @dataclass(frozen=True)
@@ -84,9 +90,10 @@ def from_broker_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def stored_log(data_dir: str, bytes_per_batch: int | None = None) -> FolderSource:
+def stored_log(spark: SparkSession, data_dir: str, bytes_per_batch: int | None = None) -> FolderSource:
     """The table ``topic_records`` as the source of a stream."""
-    return FolderSource(table_path(data_dir, "topic_records"), bytes_per_batch=bytes_per_batch)
+    partitions = spare_cores(read_table(spark, data_dir, "topic_records"))
+    return FolderSource(table_path(data_dir, "topic_records"), bytes_per_batch=bytes_per_batch, partitions=partitions)
 
 
 def read_records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:

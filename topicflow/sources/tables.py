@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicflow.functions.epochs import day_of, time_ms
+from topicflow.functions.epochs import day_of, monitor_day, time_ms
 from topicflow.operators.regions import RegionIndex
 from topicflow.plans.known_topics import SCHEMAS, TRACKING
+from topicflow.session import pinned
 
 TABLE_SCHEMAS = {
     "topic_records": (
@@ -39,6 +40,11 @@ def read_regions(spark: SparkSession, data_dir: str) -> RegionIndex:
     return RegionIndex.build(read_table(spark, data_dir, "ip_ranges"))
 
 
+def load_regions(spark: SparkSession, data_dir: str) -> RegionIndex:
+    """A copy of the address ranges that a running job keeps, whatever happens to the table."""
+    return RegionIndex.build(pinned(read_table(spark, data_dir, "ip_ranges")))
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the event table, with ``time_ms`` and ``day``, which are null without a usable time."""
     events = read_table(spark, data_dir, "track_events").selectExpr("*", f"{time_ms()} AS time_ms")
@@ -50,6 +56,12 @@ def read_device_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, data_dir).where("clt != '' AND time_ms IS NOT NULL")
 
 
+def read_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's ``num_from_kafka`` by topic and ``day``, without rows whose date is not real."""
+    monitor = read_table(spark, data_dir, "flow_monitor")
+    return monitor.selectExpr("topic", f"{monitor_day('dt')} AS day", "num_from_kafka").where("day IS NOT NULL")
+
+
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     """``record_id`` and the given expressions, once per event.
 
@@ -58,13 +70,14 @@ def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     return events.selectExpr("record_id", *columns).distinct()
 
 
-def spread(rows: DataFrame, *key: str, partitions: int | None = None) -> DataFrame:
-    """Give every core a share of rows that are about to be parsed.
+def spare_cores(rows: DataFrame) -> int | None:
+    """The number of cores, if the rows come from too few and too small files to keep them busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = rows.rdd.getNumPartitions() < 2 * cores and 2 * len(rows.inputFiles()) <= cores
+    return cores if is_small else None
 
-    An input that already has enough partitions, as any large one has, is not shuffled.
-    """
-    if partitions is None:
-        partitions = rows.sparkSession.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() * 2 > partitions:
-            return rows
-    return rows.repartition(partitions, *key)
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Give every core a share of rows that are about to be parsed. A large input is not shuffled."""
+    cores = spare_cores(rows)
+    return rows.repartition(cores, *key) if cores else rows

@@ -32,7 +32,7 @@ class StreamJob(ABC):
 
     After a stop, Spark runs the unfinished batch again under the same number, so ``apply`` must
     give the same outcome when repeated. Progress, state and outputs lie together in ``folder``,
-    which every executor must be able to reach.
+    which every executor must be able to reach. ``batches_of_run`` are those written since the last start.
     """
 
     output_mode = "append"
@@ -41,6 +41,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.source = source
         self.folder = folder.rstrip("/")
+        self.batches_of_run = range(0)
 
     @property
     def progress_path(self) -> str:
@@ -58,17 +59,22 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch."""
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+        self.batches_of_run = range(self.batches_of_run.start if self.batches_of_run else batch_id, batch_id + 1)
+
     def start(self, interval_seconds: float | None = BATCH_INTERVAL_SECONDS) -> StreamingQuery:
         """Run a batch every few seconds, or with None until all that has arrived is done."""
+        self.batches_of_run = range(0)
         if interval_seconds is None:
             trigger = {"availableNow": True}
         else:
-            trigger = {"processingTime": f"{round(interval_seconds * 1000)} milliseconds"}
+            trigger = {"processingTime": f"{int(interval_seconds * 1000)} milliseconds"}
         with configured(self.spark, {**_BATCH_SETTINGS, **self.settings()}):
             return (
                 self.stream()
                 .writeStream.outputMode(self.output_mode)
-                .foreachBatch(self.apply)
+                .foreachBatch(self._run_batch)
                 .option("checkpointLocation", self.progress_path)
                 .trigger(**trigger)
                 .start()
