@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.made_up import write_made_up_tables
-from tests.tables import Tables
+from tests.tables import Inbox, Tables
 from topicflow.session import build_session, configured
+from topicflow.sources.tables import read_regions
 
 # Without coalescing, even a few rows are cut into several chunks, as large data would be.
 MANY_CHUNKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "5"}
@@ -48,8 +49,29 @@ def sample():
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def largest_sample():
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(params=["made_up", "sample"])
 def tables(request):
     if request.param == "made_up":
         request.getfixturevalue("many_chunks")
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def regions(spark, made_up):
+    return read_regions(spark, made_up.folder)
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    return Inbox(tmp_path / "inbox")
+
+
+@pytest.fixture
+def folder(tmp_path):
+    """A path for the outputs of the job under test."""
+    return str(tmp_path / "job")

@@ -11,7 +11,14 @@ from topicflow.plans.known_topics import TRACKING_NUMBERS, TRACKING_TEXTS
 from topicflow.reports.duckdb_sql import FILTERS_IN_FORCE, RESOLVED_MAPPINGS
 
 MINUTE = 60_000
-ARROW_TYPES = {"Integer": pa.int32(), "Long": pa.int64(), "Double": pa.float64(), "Boolean": pa.bool_(), "String": pa.string()}
+HOUR = 60 * MINUTE
+ARROW_TYPES = {
+    "Integer": pa.int32(),
+    "Long": pa.int64(),
+    "Double": pa.float64(),
+    "Boolean": pa.bool_(),
+    "String": pa.string(),
+}
 
 
 def position(record):
@@ -28,10 +35,16 @@ def tracking_messages(tables):
                 **{name: values[name] for name in TRACKING_TEXTS},
                 "ab": plain.assignments(values["ab"]),
                 "event_time": clock and clock.isoformat(" "),
-                **{n.replace("__", "_"): values[n] for n in ("ext__label", "ext__schema", "ext__reserved", "meta__file_name", "meta__host")},
+                **{
+                    n.replace("__", "_"): values[n]
+                    for n in ("ext__label", "ext__schema", "ext__reserved", "meta__file_name", "meta__host")
+                },
                 **dict(zip(("country", "province", "city"), tables.region(values["ip"]))),
                 **{name: values[name] for name in TRACKING_NUMBERS},
-                **{f"meta_{key}": plain.whole((values[f"meta__{key}"] or "").strip(" ")) for key in ("pos", "line_number")},
+                **{
+                    f"meta_{key}": plain.whole((values[f"meta__{key}"] or "").strip(" "))
+                    for key in ("pos", "line_number")
+                },
                 **{part: calendar.get(part) for part in plain.PARTS},
             }
 
@@ -40,12 +53,15 @@ def verdicts(schema, rows, condition):
     """A filter's outcome for each decoded row, according to DuckDB; None if it is not a usable filter."""
     if condition is None:
         return [True] * len(rows)
-    types = pa.schema((column, ARROW_TYPES[plain.type_name(declared)]) for column, _, _, declared in plain.columns(schema))
+    types = pa.schema(
+        (column, ARROW_TYPES[plain.type_name(declared)]) for column, _, _, declared in plain.columns(schema)
+    )
     try:
         relation = duckdb.from_arrow(pa.Table.from_pylist(rows, types))
         relation.filter(condition)
         outcome = relation.select(f"{condition}\n")
-        return [verdict for (verdict,) in outcome.fetchall()] if [str(t) for t in outcome.types] == ["BOOLEAN"] else None
+        is_condition = [str(kind) for kind in outcome.types] == ["BOOLEAN"]
+        return [verdict for (verdict,) in outcome.fetchall()] if is_condition else None
     except duckdb.Error:
         return None
 
@@ -60,11 +76,14 @@ def rule_messages(tables, topic, schema_text=None):
     decoded = tables.decoded(topic, schema_text)
     condition = {row[0]: row[2] for row in tables.sql(FILTERS_IN_FORCE)}.get(topic)
     kept = verdicts(schema, [values for _, values in decoded], condition)
-    usable = all(
-        name in declared if udf is None else udf in functions and column in declared and (udf != "parse_gender" or readers[column, udf] == 1)
-        for _, column, udf, name in mappings
-    )
-    if not usable or kept is None or len({m[0] for m in mappings}) != 1 or len({m[3] for m in mappings}) < len(mappings):
+
+    def is_usable(_, column, udf, name):
+        if udf is None:
+            return name in declared
+        return udf in functions and column in declared and (udf != "parse_gender" or readers[column, udf] == 1)
+
+    is_unambiguous = len({m[0] for m in mappings}) == 1 and len({m[3] for m in mappings}) == len(mappings)
+    if kept is None or not is_unambiguous or not all(is_usable(*mapping) for mapping in mappings):
         return None
 
     def value(values, column, udf, name):
@@ -96,10 +115,13 @@ def flow_counts(tables):
 
 
 def landed_hours(tables):
+    def hour_of(pair):
+        return tuple(map(plain.calendar(pair[1]["server_time"]).get, plain.PARTS[:4]))
+
     landed = [(record, values) for record, values in tables.decoded("app_track") if values["clt"]]
-    for hour, pairs in grouped(landed, lambda pair: tuple(map(plain.calendar(pair[1]["server_time"]).get, plain.PARTS[:4]))).items():
+    for hour, pairs in grouped(landed, hour_of).items():
         ms = plain.epoch_ms(pairs[0][1]["server_time"])
-        later = 0 if ms is None else sum(plain.logged_ms(record) >= ms - ms % (60 * MINUTE) + 60 * MINUTE for record, _ in pairs)
+        later = 0 if ms is None else sum(plain.logged_ms(record) >= ms - ms % HOUR + HOUR for record, _ in pairs)
         unknown = sum(tables.region(values["ip"])[0] == "unknown" for _, values in pairs)
         yield *hour, len(pairs), len({values["clt"] for _, values in pairs}), unknown, later
 
@@ -109,16 +131,21 @@ def device_records(tables):
 
 
 def region_windows(tables):
-    windows = grouped(device_records(tables), lambda pair: (pair[0] - pair[0] % (10 * MINUTE), *tables.region(pair[1]["ip"])[:2]))
+    windows = grouped(
+        device_records(tables), lambda pair: (pair[0] - pair[0] % (10 * MINUTE), *tables.region(pair[1]["ip"])[:2])
+    )
     for key, pairs in windows.items():
-        yield *key, len(pairs), sum(values["act"] == "click" for _, values in pairs), len({values["clt"] for _, values in pairs})
+        clicks = sum(values["act"] == "click" for _, values in pairs)
+        yield *key, len(pairs), clicks, len({values["clt"] for _, values in pairs})
 
 
 def broken_windows(tables):
     records, broken = Counter(), Counter()
     for record in tables.rows("topic_records"):
         if record.payload != "":
-            windows = [(record.topic, (plain.logged_ms(record) // (15 * MINUTE) - back) * 15 * MINUTE) for back in range(4)]
+            windows = [
+                (record.topic, (plain.logged_ms(record) // (15 * MINUTE) - back) * 15 * MINUTE) for back in range(4)
+            ]
             records.update(windows)
             broken.update(windows if plain.as_object(record.payload) is None else [])
     return [(*key, n, broken[key], n >= 20 and broken[key] * 10 > n) for key, n in records.items()]
@@ -145,8 +172,11 @@ def sessions(tables):
 
 
 def push_opens(tables):
-    opens = grouped((pair for pair in device_records(tables) if pair[1]["act"] == "push_open"), lambda pair: pair[1]["clt"])
+    opens = grouped(
+        (pair for pair in device_records(tables) if pair[1]["act"] == "push_open"), lambda pair: pair[1]["clt"]
+    )
     for record, values, time in tables.timed("push_receipt"):
         if values["clt"] and values["delivered"]:
             delays = [opened - time for opened, _ in opens[values["clt"]] if 0 <= opened - time <= 30 * MINUTE]
-            yield *position(record), values["push_id"], values["clt"], values["campaign"], len(delays), min(delays, default=None)
+            push = values["push_id"], values["clt"], values["campaign"]
+            yield *position(record), *push, len(delays), min(delays, default=None)

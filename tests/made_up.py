@@ -18,10 +18,37 @@ EVENTS_START, RECORDS_START = 1_734_537_600_000, 1_735_574_400_000
 
 DEVICES = ["hot"] * 9 + [f"d{n}" for n in range(12)] + ["D1", " ", "设备", "😀", "～", "", None]
 ACCOUNTS = ["u1", "u1", "u1", "u2", "u3", "U1", "0", "00", "", None]
-ACTS = ["expose", "expose", "click", "click", "click", "pay", "view", "view", "push_open", "reply", "share", "Click", "", None]
+ACTS = [
+    "expose",
+    "expose",
+    "click",
+    "click",
+    "click",
+    "pay",
+    "view",
+    "view",
+    "push_open",
+    "reply",
+    "share",
+    "Click",
+    "",
+    None,
+]
 ADDRESSES = ["1.0.0.7"] * 12 + [
     *("1.0.0.0", "1.0.0.255", "1.0.1.0", "1.2.3.4", "1.2.3.4..", "001.002.003.004", "+1.2.3.4", "16909060", "2.0.0.1"),
-    *("1.3.0.0", "1.3.0.9", "0.0.0.1", "1.2", "255.255.255.255", "256.0.0.0", "-1.0", "1.-2.3.4", "1..2", ".", "1.2.3.4\n"),
+    *(
+        "1.3.0.0",
+        "1.3.0.9",
+        "0.0.0.1",
+        "1.2",
+        "255.255.255.255",
+        "256.0.0.0",
+        "-1.0",
+        "1.-2.3.4",
+        "1..2",
+        ".",
+        "1.2.3.4\n",
+    ),
     *(" 1.2.3.4", "1.2.3.4:80", "::1", "١.2.3.4", "127.255.255.255.255.255.255.255", "128.0.0.0.0.0.0.0", "", None),
 ]
 ODD_EPOCHS = [0, -5, 7, -100_000_000, -1_000_000_000, 253_402_272_000_000, -62_135_625_600_001, 2**63 - 1, -(2**63)]
@@ -38,12 +65,78 @@ AB_TEXTS = [
 ]
 # JSON values as they stand in a payload.
 ODD_VALUES = [
-    *("null", '""', '"  "', '" 12 "', '"+7"', '"007"', '"12\\n"', '"\\t3"', "-0", "1.0", "1.50", "1e3", "2E-2", "0.00001", "12345678.5"),
-    *("2147483648", "9223372036854775808", "123456789012345678901234567890", '"NaN"', '"1f"', '".5"', '"0x1F"', "true", '"YES"', '"f"'),
-    *('"a\\"b\\\\"', '"\\u4e2d\\ud83d\\ude00"', '"true"', '"[1]"', "[]", '[1.10, "2.20", null]', "{}", '{ "k" : 1.0, "k" : [ ] }'),
+    *(
+        "null",
+        '""',
+        '"  "',
+        '" 12 "',
+        '"+7"',
+        '"007"',
+        '"12\\n"',
+        '"\\t3"',
+        "-0",
+        "1.0",
+        "1.50",
+        "1e3",
+        "2E-2",
+        "0.00001",
+        "12345678.5",
+    ),
+    *(
+        "2147483648",
+        "9223372036854775808",
+        "123456789012345678901234567890",
+        '"NaN"',
+        '"1f"',
+        '".5"',
+        '"0x1F"',
+        "true",
+        '"YES"',
+        '"f"',
+    ),
+    *(
+        '"a\\"b\\\\"',
+        '"\\u4e2d\\ud83d\\ude00"',
+        '"true"',
+        '"[1]"',
+        "[]",
+        '[1.10, "2.20", null]',
+        "{}",
+        '{ "k" : 1.0, "k" : [ ] }',
+    ),
+]
+ODD_PARENTS = [
+    "null",
+    '""',
+    '" "',
+    "{}",
+    '"{}"',
+    "7",
+    "[]",
+    '"null"',
+    '"{\\"pos\\":"',
+    '"\\"{}\\""',
+    '{"pos":null,"extra":1.0}',
+    '{"pos":""}',
+]
+BROKEN_PAYLOADS = [
+    None,
+    "",
+    "",
+    "  ",
+    "null",
+    "42",
+    '"{}"',
+    "[{}]",
+    '{"clt":"a"',
+    '{"clt":"a"} x',
+    '{"clt":"a"}{}',
+    "{'clt':'a'}",
+    '{"dur":NaN}',
+    '{"dur":01}',
+    '{"a":"\t"}',
+    "{1.0:2}",
 ]
-ODD_PARENTS = ["null", '""', '" "', "{}", '"{}"', "7", "[]", '"null"', '"{\\"pos\\":"', '"\\"{}\\""', '{"pos":null,"extra":1.0}', '{"pos":""}']
-BROKEN_PAYLOADS = [None, "", "", "  ", "null", "42", '"{}"', "[{}]", '{"clt":"a"', '{"clt":"a"} x', '{"clt":"a"}{}', "{'clt':'a'}", '{"dur":NaN}', '{"dur":01}', '{"a":"\t"}', "{1.0:2}"]
 EXTRA_KEYS = ["CLT", "year", "cip", "city", "ext_label", "meta_host", "a__b", "dotted.key", "", "来源", 'quo"te']
 
 RANGES = [
@@ -57,16 +150,38 @@ RANGES = [
     (4294967040, 4294967295, "C4", "P4", "T4"),
 ]
 LINES = [
-    *("lo,hi,country,province,city", "", "1,2,a,b", "5,4,a,b,c", "-1,4,a,b,c", "1,4294967296,a,b,c", " 1,2,a,b,c", "1.0.0.0,9,a,b,c"),
-    *("16777216,16777300,C1,P1,T1", "16777301,16777472,C1,P1,T1,extra", "+16777473,16800000,C2,P2,", "16777216,16777300,C1,P1,T1"),
-    *("16800000,16900000,C5,,", "16900000,16909060,C6,,", "16973824,16973830,,,", "50331640,50331655,C3,,", "4294967295,4294967295,C4,P4,T4"),
+    *(
+        "lo,hi,country,province,city",
+        "",
+        "1,2,a,b",
+        "5,4,a,b,c",
+        "-1,4,a,b,c",
+        "1,4294967296,a,b,c",
+        " 1,2,a,b,c",
+        "1.0.0.0,9,a,b,c",
+    ),
+    *(
+        "16777216,16777300,C1,P1,T1",
+        "16777301,16777472,C1,P1,T1,extra",
+        "+16777473,16800000,C2,P2,",
+        "16777216,16777300,C1,P1,T1",
+    ),
+    *(
+        "16800000,16900000,C5,,",
+        "16900000,16909060,C6,,",
+        "16973824,16973830,,,",
+        "50331640,50331655,C3,,",
+        "4294967295,4294967295,C4,P4,T4",
+    ),
 ]
 
 
 def _events(draw):
     events = []
     for record_id in range(1, 901):
-        time = EVENTS_START + draw.choice([-12, -9, -3, -1, 0, 0, 0, 1, 4]) * 1440 * MINUTE + draw.randrange(-9, 10) * 10 * MINUTE
+        time = EVENTS_START + draw.choice(
+            [-12, -9, -3, -1, 0, 0, 0, 1, 4]
+        ) * 1440 * MINUTE + draw.randrange(-9, 10) * 10 * MINUTE
         time += draw.choice([0, 0, 0, 1])
         events.append(
             {
@@ -87,7 +202,9 @@ def _events(draw):
                 "ab": draw.choice(AB_TEXTS[:3] + [AB_TEXTS[record_id % len(AB_TEXTS)]]),
                 "eid": draw.choice([0, 1, 2]),
                 "dur": draw.choice([0, -1, 2**62 + 1, draw.randrange(1, 9000), draw.randrange(1, 9000)]),
-                "et": draw.choice([time, time + 5 * MINUTE, time - 5 * MINUTE - 1, time // 1000, draw.choice(ODD_EPOCHS)]),
+                "et": draw.choice(
+                    [time, time + 5 * MINUTE, time - 5 * MINUTE - 1, time // 1000, draw.choice(ODD_EPOCHS)]
+                ),
                 "lt": draw.choice([0, 1]),
                 "vt": 0,
                 "server_time": draw.choice([time] * 8 + [time // 1000, draw.choice([n for n in ODD_EPOCHS if n != 7])]),
@@ -103,7 +220,12 @@ def _events(draw):
 def _payload(draw, topic, time):
     epoch = draw.choice([time] * 9 + [time // 1000, time - 200 * MINUTE, draw.choice(ODD_EPOCHS)])
     line = {"pos": draw.choice(["9", 9, "+09", "9", " 9"]), "line_number": "1", "host": draw.choice(["h1", "h2", None])}
-    record = {"clt": draw.choice(DEVICES), "uid": draw.choice(ACCOUNTS), "ip": draw.choice(ADDRESSES), "server_time": epoch}
+    record = {
+        "clt": draw.choice(DEVICES),
+        "uid": draw.choice(ACCOUNTS),
+        "ip": draw.choice(ADDRESSES),
+        "server_time": epoch,
+    }
     record |= {
         "app_track": {
             "act": draw.choice(ACTS),
@@ -130,7 +252,11 @@ def _payload(draw, topic, time):
             "bytes": 2**40,
             "meta": line,
         },
-        "push_receipt": {"push_id": 2**53 + 1, "campaign": draw.choice(["c", None]), "delivered": draw.choice([True, "y", False])},
+        "push_receipt": {
+            "push_id": 2**53 + 1,
+            "campaign": draw.choice(["c", None]),
+            "delivered": draw.choice([True, "y", False]),
+        },
     }.get(topic, {"probe": "p"})
     members = [(key, json.dumps(value, ensure_ascii=draw.random() < 0.5)) for key, value in record.items()]
     if topic == "app_track" and (record["ab"] or "").endswith("}}") and "'" not in record["ab"] and draw.random() < 0.7:
@@ -181,7 +307,13 @@ def _configs():
         ("user_profile", "user_profile_clean", schemas["user_profile"], None),
         ("api_access", "api_access_clean", schemas["api_access"], "SELECT DISTINCT path FROM tbl_filtered_data"),
         ("push_receipt", "push_receipt_clean", schemas["push_receipt"], receipts),
-        ("probe", None, '{"probe":"Long", "a__b":"long", "CLT":null, "clt":{}, "ip":"{}", "year":{"x":{"y":"Long"}}, "probe":"String"}', None),
+        (
+            "probe",
+            None,
+            '{"probe":"Long", "a__b":"long", "CLT":null, "clt":{}, "ip":"{}",'
+            ' "year":{"x":{"y":"Long"}}, "probe":"String"}',
+            None,
+        ),
         ("stray", "out", '{"probe":"String"', None),
         ("quiet", "out", '{"n":"Integer","m":{"k":"Double"}}', "SELEC 1"),
         *((f"unusable{n}", "out", text, None) for n, text in enumerate(["{}", "[]", "", None, '{"a":NaN}'])),
@@ -189,9 +321,25 @@ def _configs():
 
 
 def _catalog(draw):
-    names = ["app_track", "user_profile", "api_access", "push_receipt", "track_out", "profile_out", "access_out", "quiet"]
+    names = [
+        "app_track",
+        "user_profile",
+        "api_access",
+        "push_receipt",
+        "track_out",
+        "profile_out",
+        "access_out",
+        "quiet",
+    ]
     topics = [*enumerate(names, start=1), *((n, f"t{n % 23}") for n in range(20, 46)), (50, "T1")]
-    udfs = [(1, "parse_region"), (2, "parse_time"), (3, "parse_ab"), (4, "parse_gender"), (5, "parse_path"), (6, "Parse_time")]
+    udfs = [
+        (1, "parse_region"),
+        (2, "parse_time"),
+        (3, "parse_ab"),
+        (4, "parse_gender"),
+        (5, "parse_path"),
+        (6, "Parse_time"),
+    ]
     flows = [(1, 1, 5), (2, 2, 6), (3, 3, 7), (4, 4, 7), (5, 4, 6)]
     fields, rules = [], []
 
@@ -200,26 +348,74 @@ def _catalog(draw):
         return str(len(fields))
 
     for pid, column, udf, outputs in [
-        *((1, "clt", None, ["clt"]), (1, "act", None, ["dur", "meta__pos"]), (1, "ip", 1, ["cip", "city"]), (1, "ip", 1, ["zip"])),
-        *((1, "et", 2, ["clock"]), (1, "server_time", 2, ["hour", "time"]), (1, "ab", 3, ["tests"]), (1, "pg", 5, ["route"])),
-        *((2, "gender", 4, ["sex"]), (2, "ip", 1, ["region"]), (2, "uid", 99, ["score", "vip"]), (3, "status", 4, ["a", "b"])),
+        *(
+            (1, "clt", None, ["clt"]),
+            (1, "act", None, ["dur", "meta__pos"]),
+            (1, "ip", 1, ["cip", "city"]),
+            (1, "ip", 1, ["zip"]),
+        ),
+        *(
+            (1, "et", 2, ["clock"]),
+            (1, "server_time", 2, ["hour", "time"]),
+            (1, "ab", 3, ["tests"]),
+            (1, "pg", 5, ["route"]),
+        ),
+        *(
+            (2, "gender", 4, ["sex"]),
+            (2, "ip", 1, ["region"]),
+            (2, "uid", 99, ["score", "vip"]),
+            (3, "status", 4, ["a", "b"]),
+        ),
         *((4, "clt", None, ["clt"]), (5, "clt", None, ["campaign"])),
     ]:
         _, source, target = flows[pid - 1]
-        rules.append((len(rules) + 1, pid, field(source, column), ", ".join(field(target, name) for name in outputs), udf))
+        rules.append(
+            (len(rules) + 1, pid, field(source, column), ", ".join(field(target, name) for name in outputs), udf)
+        )
     field(8, "n", "Integer"), field(8, "n", "Long"), field(8, "m__k", "Double"), field(8, "N", None)
 
     chain = list(range(20, 46))
-    flows += [(n, n, n + 1) for n in chain[:-1]] + [(60, 30, 25), (61, 50, 50), (62, None, 21), (63, 21, None), (64, 99, 20), (65, 20, 21)]
-    by_topic = {n: [field(n, name, draw.choice(["Long", "long", None])) for name in ("x", "y", "it's", "x")] for n in [*chain, 50, 99, None]}
+    flows += [(n, n, n + 1) for n in chain[:-1]] + [
+        (60, 30, 25),
+        (61, 50, 50),
+        (62, None, 21),
+        (63, 21, None),
+        (64, 99, 20),
+        (65, 20, 21),
+    ]
+    by_topic = {
+        n: [field(n, name, draw.choice(["Long", "long", None])) for name in ("x", "y", "it's", "x")]
+        for n in [*chain, 50, 99, None]
+    }
     for pid, source, target in flows[5:] * 4:
         listed = [draw.choice(by_topic[target] * 5 + ["", "x", "1"]) for _ in range(draw.choice([1, 1, 2]))]
         inputs = draw.choice(by_topic[source] * 5 + [f" 0{by_topic[22][0]} ", "1,2", "1.0", None])
-        rules.append((len(rules) + 1, draw.choice([pid] * 9 + [None]), inputs, draw.choice([",".join(listed)] * 9 + [None]), draw.choice([None] * 4 + [1, 2, 6, 99])))
+        rules.append(
+            (
+                len(rules) + 1,
+                draw.choice([pid] * 9 + [None]),
+                inputs,
+                draw.choice([",".join(listed)] * 9 + [None]),
+                draw.choice([None] * 4 + [1, 2, 6, 99]),
+            )
+        )
 
     conditions = [
-        *((1, "CAST(act AS INT) > 0"), (1, ""), (1, "dur >"), (1, "clt"), (1, "true) OR (false"), (1, "count(*) > 0"), (1, "partition_no = 0")),
-        *((1, None), (1, "clt != '' AND dur >= 0 AND pg != 'debug' -- in force"), (2, "nope > 1"), (2, "vip OR stats__posts > 0")),
+        *(
+            (1, "CAST(act AS INT) > 0"),
+            (1, ""),
+            (1, "dur >"),
+            (1, "clt"),
+            (1, "true) OR (false"),
+            (1, "count(*) > 0"),
+            (1, "partition_no = 0"),
+        ),
+        *(
+            (1, None),
+            (1, "clt != '' AND dur >= 0 AND pg != 'debug' -- in force"),
+            (2, "nope > 1"),
+            (2, "vip OR stats__posts > 0"),
+        ),
         *((3, "status < 500"), (62, "x"), (None, "x"), (63, None), (20, "a"), (43, "b")),
     ]
     validations = [(n, pid, text) for n, (pid, text) in enumerate(conditions, start=1)]

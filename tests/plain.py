@@ -10,6 +10,7 @@ from topicflow.plans.known_topics import SCHEMAS
 ZONE = timezone(timedelta(hours=8))
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 TYPE_NAMES = {"int": "Integer", "bigint": "Long", "double": "Double", "boolean": "Boolean", "string": "String"}
+BOOLEANS = dict.fromkeys(["true", "t", "yes", "y", "1"], True) | dict.fromkeys(["false", "f", "no", "n", "0"], False)
 PARTS = ("year", "month", "day", "hour", "minute")
 
 
@@ -48,6 +49,15 @@ def as_object(value):
     return value if isinstance(value, dict) else None
 
 
+def written_members(text):
+    """Pairs of key and the piece of the text that holds it and its value; none if the text is no object."""
+    decoder, end, is_object = json.JSONDecoder(), 0, as_object(text) is not None
+    while is_object and (start := text.find('"', end)) >= 0:
+        key, end = decoder.raw_decode(text, start)
+        _, end = decoder.raw_decode(text, re.compile(r"[\s:]+").match(text, end).end())
+        yield key, text[start:end]
+
+
 def compact(value):
     if isinstance(value, dict):
         return "{" + ",".join(f"{compact(key)}:{compact(item)}" for key, item in value.items()) + "}"
@@ -84,8 +94,7 @@ def typed(text, type_name):
     if type_name == "Double":
         return float(text) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text) else None
     if type_name == "Boolean":
-        spellings = dict.fromkeys(["true", "t", "yes", "y", "1"], True) | dict.fromkeys(["false", "f", "no", "n", "0"], False)
-        return spellings.get(text.lower())
+        return BOOLEANS.get(text.lower())
     return whole(text, 32 if type_name == "Integer" else 64)
 
 

@@ -1,8 +1,13 @@
 """The tables of a folder as Python rows and DuckDB views, and the comparison of results."""
 
+import os
 from bisect import bisect_right
 from collections import Counter, namedtuple
+from contextlib import redirect_stdout
+from datetime import datetime, timezone
 from functools import cache, cached_property
+from io import StringIO
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -12,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests import plain
+from topicflow.sources.records import FolderSource
 from topicflow.sources.tables import TABLE_SCHEMAS
 
 
@@ -42,7 +48,9 @@ class Tables:
     def region(self, ip):
         number = plain.address_number(ip)
         place = bisect_right(self._ranges, number, key=lambda span: span.lo) if number is not None else 0
-        return tuple(self._ranges[place - 1][2:]) if place and number <= self._ranges[place - 1].hi else ("unknown",) * 3
+        if place and number <= self._ranges[place - 1].hi:
+            return tuple(self._ranges[place - 1][2:])
+        return ("unknown",) * 3
 
     def records(self, topic):
         return [record for record in self.rows("topic_records") if record.topic == topic]
@@ -78,7 +86,9 @@ class Tables:
 def arrow_table(name, rows):
     """Rows, as tuples or as dicts that may lack columns, with the schema of a stored table."""
     schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def write_table(folder, name, rows):
@@ -86,6 +96,39 @@ def write_table(folder, name, rows):
     pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet")
 
 
+def frame_of(spark, name, rows):
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def records_of(topic, payloads, first_offset=0, logged_at=datetime(2025, 1, 1, tzinfo=timezone.utc)):
+    """Rows of ``topic_records`` for successive offsets of one partition."""
+    return [(topic, 0, offset, logged_at, None, payload) for offset, payload in enumerate(payloads, first_offset)]
+
+
+class Inbox:
+    """A folder in which files of records arrive one by one, each to be read as a batch of its own."""
+
+    def __init__(self, folder):
+        self.folder = Path(folder)
+        self.folder.mkdir()
+        self.source = FolderSource(str(folder), files_per_batch=1)
+        self._numbers = count(1)
+
+    def deliver(self, records):
+        number = next(self._numbers)
+        draft = self.folder / f"_{number}"
+        pq.write_table(arrow_table("topic_records", records), draft)
+        os.utime(draft, (number, number))
+        draft.rename(self.folder / f"{number}.parquet")
+
+
+def plan_of(frame):
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame):
     table = frame.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -102,7 +145,8 @@ def _comparable(value, respell_json):
 def assert_rows(frame, expected, respell_json=False):
     """The frame holds exactly the expected rows, in any order. ``respell_json`` compares JSON texts by value."""
     actual, expected = (
-        Counter(tuple(_comparable(value, respell_json) for value in row) for row in rows) for rows in (rows_of(frame), expected)
+        Counter(tuple(_comparable(value, respell_json) for value in row) for row in rows)
+        for rows in (rows_of(frame), expected)
     )
     assert expected, "the input gives this check nothing to compare"
     unexpected, missing = list((actual - expected).items()), list((expected - actual).items())

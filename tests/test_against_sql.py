@@ -6,7 +6,7 @@ from tests.tables import assert_rows
 from topicflow.jobs import addresses as address_jobs
 from topicflow.jobs import duckdb_sql as job_sql
 from topicflow.jobs import events, live_tables
-from topicflow.reports import addresses, audience, behaviour, delivery, enrichment, rules
+from topicflow.reports import addresses, audience, behaviour, capacity, delivery, enrichment, lineage, rules
 from topicflow.reports import duckdb_sql as report_sql
 
 STATED = {
@@ -28,7 +28,9 @@ STATED = {
     delivery.client_clock_skews: report_sql.CLIENT_CLOCK_SKEWS,
     delivery.volume_alerts: report_sql.VOLUME_ALERTS,
     delivery.chain_losses: report_sql.CHAIN_LOSSES,
-    rules.downstream_topics: report_sql.DOWNSTREAM_TOPICS,
+    capacity.batch_sizes: report_sql.BATCH_SIZES,
+    capacity.partition_balance: report_sql.PARTITION_BALANCE,
+    lineage.downstream_topics: report_sql.DOWNSTREAM_TOPICS,
     rules.resolved_mappings: report_sql.RESOLVED_MAPPINGS,
     rules.filters_in_force: report_sql.FILTERS_IN_FORCE,
     rules.call_projections: report_sql.CALL_PROJECTIONS,

@@ -20,10 +20,17 @@ from topicflow.reports import addresses, audience, behaviour, enrichment, experi
 
 def test_encoded_events(spark, tables):
     def payload(row):
-        text = json.dumps({k: v for k, v in row._asdict().items() if v is not None and k != "record_id"}, separators=",:", ensure_ascii=False)
+        text = json.dumps(
+            {k: v for k, v in row._asdict().items() if v is not None and k != "record_id"},
+            separators=",:",
+            ensure_ascii=False,
+        )
         return re.sub(r"\\u00..|\\.", lambda escape: escape[0][:2] + escape[0][2:].upper(), text)
 
-    assert_rows(events.encode_events(spark, tables.folder), [(row.record_id, payload(row)) for row in tables.rows("track_events")])
+    assert_rows(
+        events.encode_events(spark, tables.folder),
+        [(row.record_id, payload(row)) for row in tables.rows("track_events")],
+    )
 
 
 def test_event_assignments(spark, tables):
@@ -33,7 +40,11 @@ def test_event_assignments(spark, tables):
 
 def test_analyst_sql(spark, tables):
     counts = Counter(
-        (tables.region(row.ip)[1], plain.calendar(row.server_time).get("hour"), plain.assignments(row.ab).get("feed_card_size"))
+        (
+            tables.region(row.ip)[1],
+            plain.calendar(row.server_time).get("hour"),
+            plain.assignments(row.ab).get("feed_card_size"),
+        )
         for row in tables.rows("track_events")
         if row.clt and tables.region(row.ip)[0] != "unknown"
     )
@@ -54,7 +65,8 @@ def test_variant_lift(spark, tables):
         rate, control, lift, z_score = sum(group) / len(group), groups.get((experiment, "0")), None, None
         if control and variant != "0":
             lift, pooled = rate - sum(control) / len(control), sum(group + control) / len(group + control)
-            z_score = lift / math.sqrt(pooled * (1 - pooled) * (1 / len(group) + 1 / len(control))) if 0 < pooled < 1 else None
+            if 0 < pooled < 1:
+                z_score = lift / math.sqrt(pooled * (1 - pooled) * (1 / len(group) + 1 / len(control)))
         rows.append((experiment, variant, len(group), sum(group), rate, lift, z_score))
     assert_rows(experiments.variant_lift(spark, tables.folder), rows)
 
@@ -67,7 +79,8 @@ def test_variant_conflicts(spark, tables):
     rows = []
     for key, seen in served.items():
         if switches := [time for (_, before), (time, after) in pairwise(seen) if before != after]:
-            rows.append((*key, ",".join(sorted({variant for _, variant in seen})), seen[0][1], seen[-1][1], len(switches), switches[0]))
+            variants = ",".join(sorted({variant for _, variant in seen}))
+            rows.append((*key, variants, seen[0][1], seen[-1][1], len(switches), switches[0]))
     assert_rows(experiments.variant_conflicts(spark, tables.folder), rows)
 
 
@@ -100,7 +113,9 @@ def test_item_ranks_solve_the_walk(spark, tables):
     index = {item: n for n, item in enumerate({event.itemid for _, event in clicks})}
     weights = np.zeros((len(index), len(index)))
     for own in grouped(clicks, lambda pair: pair[1].clt).values():
-        moves = {(a.itemid, b.itemid) for (s, a), (t, b) in pairwise(own) if a.itemid != b.itemid and t - s <= 1_800_000}
+        moves = {
+            (a.itemid, b.itemid) for (s, a), (t, b) in pairwise(own) if a.itemid != b.itemid and t - s <= 1_800_000
+        }
         for source, target in moves:
             weights[index[source], index[target]] += 1
     weights[weights.sum(axis=1) == 0] = 1
@@ -117,7 +132,9 @@ def test_dwell_quantiles_are_close(spark, tables):
     for row in estimates:
         durations = sorted(event.dur for event in views[row.pg])
         for percent in (50, 90, 99):
-            places = range(bisect_left(durations, row[f"p{percent}_ms"]) + 1, bisect_right(durations, row[f"p{percent}_ms"]) + 1)
+            places = range(
+                bisect_left(durations, row[f"p{percent}_ms"]) + 1, bisect_right(durations, row[f"p{percent}_ms"]) + 1
+            )
             assert any(abs(place - percent * row.n_views / 100) <= 0.005 * row.n_views + 1 for place in places)
 
 

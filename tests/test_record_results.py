@@ -7,14 +7,16 @@ from tests.expected import position
 from tests.plain import grouped, percentile
 from tests.tables import assert_rows
 from topicflow.jobs import history
-from topicflow.reports import audience, delivery, enrichment, payloads, rules
+from topicflow.reports import audience, capacity, delivery, enrichment, filters, lineage, payloads, rules
 from topicflow.reports.duckdb_sql import RESOLVED_MAPPINGS
 
 
 def objects(tables, topics=None):
     """Pairs of record and parsed payload, for the payloads that are objects."""
     parsed = ((record, plain.as_object(record.payload)) for record in tables.rows("topic_records"))
-    return [(record, held) for record, held in parsed if held is not None and (topics is None or record.topic in topics)]
+    return [
+        (record, held) for record, held in parsed if held is not None and (topics is None or record.topic in topics)
+    ]
 
 
 def test_quarantine(spark, tables):
@@ -27,12 +29,16 @@ def test_quarantine(spark, tables):
 
 
 def test_backfill(spark, tables):
-    rows = [(*position(record), plain.log_day(record), *values.values()) for record, values in tables.decoded("app_track")]
+    rows = [
+        (*position(record), plain.log_day(record), *values.values()) for record, values in tables.decoded("app_track")
+    ]
     assert_rows(history.backfill_tracking(spark, tables.folder), rows, respell_json=True)
 
 
 def test_recovery(spark, tables):
-    outcomes = ((r, plain.decode(r.payload, plain.KNOWN_SCHEMAS["api_access"])) for r, _ in objects(tables, ["api_access"]))
+    outcomes = (
+        (r, plain.decode(r.payload, plain.KNOWN_SCHEMAS["api_access"])) for r, _ in objects(tables, ["api_access"])
+    )
     rows = [(*position(record), *outcome.values.values(), outcome.reason is not None) for record, outcome in outcomes]
     assert_rows(history.recover_requests(spark, tables.folder), rows, respell_json=True)
 
@@ -71,7 +77,10 @@ def test_profile_genders(spark, tables):
     def defaulted(record):
         return not (plain.text_of(plain.as_object(record.payload).get("gender")) or "").strip(" ")
 
-    rows = [(*position(r), v["uid"], v["gender"], plain.gender(v["gender"]), defaulted(r)) for r, v in tables.decoded("user_profile")]
+    rows = [
+        (*position(r), v["uid"], v["gender"], plain.gender(v["gender"]), defaulted(r))
+        for r, v in tables.decoded("user_profile")
+    ]
     assert_rows(enrichment.profile_genders(spark, tables.folder), rows, respell_json=True)
 
 
@@ -79,16 +88,29 @@ def test_collector_lags(spark, tables):
     rows = []
     for key, triples in grouped(tables.timed("app_track"), lambda t: (t[1]["meta__host"], plain.log_day(t[0]))).items():
         lags = [plain.logged_ms(record) - time for record, _, time in triples]
-        rows.append((*key, len(lags), *(percentile(lags, p) for p in (50, 95, 99, 100)), sum(lag > 60_000 for lag in lags)))
+        rows.append(
+            (*key, len(lags), *(percentile(lags, p) for p in (50, 95, 99, 100)), sum(lag > 60_000 for lag in lags))
+        )
     assert_rows(delivery.collector_lags(spark, tables.folder), rows, respell_json=True)
 
 
 def test_endpoint_health(spark, tables):
-    requests = [(record, values) for record, values in tables.decoded("api_access") if values["path"] and values["status"] > 0]
+    requests = [
+        (record, values) for record, values in tables.decoded("api_access") if values["path"] and values["status"] > 0
+    ]
     rows = []
     for key, pairs in grouped(requests, lambda pair: (pair[1]["path"].split("?")[0], plain.log_day(pair[0]))).items():
         statuses, sizes, costs = ([values[name] for _, values in pairs] for name in ("status", "bytes", "cost"))
-        rows.append((*key, len(pairs), sum(s >= 500 for s in statuses), sum(sizes), percentile(costs, 50), percentile(costs, 95)))
+        rows.append(
+            (
+                *key,
+                len(pairs),
+                sum(s >= 500 for s in statuses),
+                sum(sizes),
+                percentile(costs, 50),
+                percentile(costs, 95),
+            )
+        )
     assert_rows(delivery.endpoint_health(spark, tables.folder), rows, respell_json=True)
 
 
@@ -97,7 +119,11 @@ def test_undeclared_keys(spark, tables):
     for record, held in objects(tables, tables.schemas):
         schema = tables.schemas[record.topic]
         places = [("", held, schema)]
-        places += [(key, plain.as_object(held.get(key)) or {}, inner) for key, inner in schema.items() if isinstance(inner, dict)]
+        places += [
+            (key, plain.as_object(held.get(key)) or {}, inner)
+            for key, inner in schema.items()
+            if isinstance(inner, dict)
+        ]
         for parent, sent, declared in places:
             for key in sent.keys() - declared.keys():
                 days[record.topic, parent, key].append(plain.log_day(record))
@@ -139,7 +165,9 @@ def test_suggested_types(spark, tables):
     for key, values in top_level_values(tables).items():
         kinds = Counter(map(kind, values))
         main = min(kinds, key=lambda name: (-kinds[name], name))
-        rows.append((*key, len(values), len(kinds), main, kinds[main], "Double" if set(kinds) == {"Long", "Double"} else main))
+        rows.append(
+            (*key, len(values), len(kinds), main, kinds[main], "Double" if set(kinds) == {"Long", "Double"} else main)
+        )
     assert_rows(payloads.suggested_types(spark, tables.folder), rows)
 
 
@@ -149,14 +177,18 @@ def test_key_cardinalities_are_close(spark, tables):
         for key, values in top_level_values(tables).items()
     }
     estimates = payloads.key_cardinalities(spark, tables.folder).collect()
-    assert {(row.topic, row.key_name): row.n_values for row in estimates} == {key: len(seen) for key, seen in texts.items() if seen}
+    assert {(row.topic, row.key_name): row.n_values for row in estimates} == {
+        key: len(seen) for key, seen in texts.items() if seen
+    }
     for row in estimates:
         exact = len(set(texts[row.topic, row.key_name]))
         assert row.est_distinct >= 1 and abs(row.est_distinct - exact) <= max(2, 0.05 * exact)
 
 
 def test_schemaless_overwrites(spark, tables):
-    clashes = Counter(c for _, held in objects(tables, ["app_track"]) for c in plain.schemaless(held, tables.region).overwritten)
+    clashes = Counter(
+        c for _, held in objects(tables, ["app_track"]) for c in plain.schemaless(held, tables.region).overwritten
+    )
     assert_rows(payloads.schemaless_overwrites(spark, tables.folder), [(*key, n) for key, n in clashes.items()])
 
 
@@ -184,21 +216,27 @@ def test_schema_columns(spark, tables):
 
 def test_schema_catalog_differences(spark, tables):
     names = {topic.id: topic.topic_name for topic in tables.rows("topic_info")}
-    fields = grouped(sorted(tables.rows("topic_fields"), key=lambda field: field.id), lambda field: names.get(field.topic_id))
+    fields = grouped(
+        sorted(tables.rows("topic_fields"), key=lambda field: field.id), lambda field: names.get(field.topic_id)
+    )
     rows = []
     for topic in tables.schemas.keys() & names.values():
         config = {column: plain.type_name(declared) for column, _, _, declared in plain.columns(tables.schemas[topic])}
         catalog = {field.field_name: plain.type_name(field.field_type) for field in fields[topic]}
         for column in config | catalog:
-            kind = "only_config" if column not in catalog else "only_catalog" if column not in config else "type_differs"
-            rows += [(topic, column, kind, config.get(column), catalog.get(column))] if config.get(column) != catalog.get(column) else []
+            kind = (
+                "only_config" if column not in catalog else "only_catalog" if column not in config else "type_differs"
+            )
+            if config.get(column) != catalog.get(column):
+                rows.append((topic, column, kind, config.get(column), catalog.get(column)))
     assert_rows(rules.schema_catalog_differences(spark, tables.folder), rows)
 
 
 def test_filter_trial(spark, tables):
     stored = tables.sql(
-        "SELECT topic_name, v.id, filter_sql, v.id = max(v.id) OVER (PARTITION BY topic_name), schema_json FROM validation_rules v"
-        " JOIN topic_flows f ON f.id = pid JOIN topic_info t ON t.id = input_topic_id JOIN topic_configs ON topic = topic_name"
+        "SELECT topic_name, v.id, filter_sql, v.id = max(v.id) OVER (PARTITION BY topic_name), schema_json"
+        " FROM validation_rules v JOIN topic_flows f ON f.id = pid"
+        " JOIN topic_info t ON t.id = input_topic_id JOIN topic_configs ON topic = topic_name"
     )
     rows = []
     for topic, rule_id, condition, in_force, schema_text in stored:
@@ -206,7 +244,7 @@ def test_filter_trial(spark, tables):
             outcomes = expected.verdicts(tables.schemas[topic], decoded, condition)
             counts = [None] * 3 if outcomes is None else [outcomes.count(outcome) for outcome in (True, False, None)]
             rows.append((rule_id, topic, in_force, outcomes is not None, len(decoded), *counts))
-    assert_rows(rules.filter_trial(spark, tables.folder), rows)
+    assert_rows(filters.filter_trial(spark, tables.folder), rows)
 
 
 def test_field_lineage(spark, tables):
@@ -218,4 +256,30 @@ def test_field_lineage(spark, tables):
     for origin in edges.keys() - set().union(*edges.values()):
         verbatim = plain.distances(copies, origin)
         rows += [(*origin, *node, hops, node in verbatim) for node, hops in plain.distances(edges, origin).items()]
-    assert_rows(rules.field_lineage(spark, tables.folder), rows)
+    assert_rows(lineage.field_lineage(spark, tables.folder), rows)
+
+
+def test_catalog_types_trial(spark, tables):
+    names, registered = dict(tables.rows("topic_info")), defaultdict(dict)
+    for field in sorted(tables.rows("topic_fields"), key=lambda field: ("__" in field.field_name, field.id)):
+        schema, (parent, nested, child) = registered[names.get(field.topic_id)], field.field_name.partition("__")
+        earlier = schema[parent] if isinstance(schema.get(parent), dict) else {}
+        schema[parent] = earlier | {child: field.field_type} if nested else field.field_type
+    outcomes = Counter()
+    for topic, _, _, _, _, payload in tables.rows("topic_records"):
+        if topic in tables.schemas and topic in registered and plain.as_object(payload) is not None:
+            now, then = (plain.decode(payload, schemas[topic]).bad_fields for schemas in (tables.schemas, registered))
+            outcomes[topic, now, then] += 1
+    assert_rows(payloads.catalog_types_trial(spark, tables.folder), [(*key, n) for key, n in outcomes.items()])
+
+
+def test_key_bytes(spark, tables):
+    sizes = defaultdict(list)
+    for record in tables.rows("topic_records"):
+        for key, piece in plain.written_members(record.payload):
+            sizes[record.topic, key].append(len(piece.encode()))
+    rows = [
+        (topic, key, len(seen), sum(seen), max(seen), key in tables.schemas.get(topic, {}))
+        for (topic, key), seen in sizes.items()
+    ]
+    assert_rows(capacity.key_bytes(spark, tables.folder), rows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from topicflow.functions.text import matches, whole_number
+from topicflow.functions.text import bind, matches, whole_number
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
@@ -38,7 +38,7 @@ def _readable_ms(number: str, in_seconds: str) -> str:
 
 def text_epoch_ms(text: str) -> str:
     """An epoch text in milliseconds: 10 characters mean seconds. Null outside the years 1 to 9999."""
-    return _readable_ms(f"({whole_number(text)})", f"length({text}) = 10")
+    return bind(whole_number(text), "number", _readable_ms("number", f"length({text}) = 10"))
 
 
 def epoch_ms(number: str) -> str:

@@ -1,8 +1,8 @@
 """Strict and lossless reading of JSON objects with ``from_json``.
 
 The *text* of a JSON value is a string's content, a number or boolean as it was written, or compact
-JSON for an object or array. A *member* is a ``struct<key, text, quoted>``, where ``quoted`` tells
-a JSON string from other values with the same text.
+JSON for an object or array. A *member* is a ``struct<key, text, json>``, where ``json`` is the piece
+"key":value that stands for it in an object.
 
 Left alone, ``from_json`` accepts single quotes and trailing junk, respells numbers (1.50 becomes
 1.5) and keeps both values of a repeated key. The builders here close those gaps.
@@ -10,35 +10,40 @@ Left alone, ``from_json`` accepts single quotes and trailing junk, respells numb
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
-from topicflow.functions.text import bind, identifier, literal, whole_number
+from topicflow.functions.text import bind, identifier, literal, matches, whole_number
 
-NO_MEMBERS = "CAST(array() AS ARRAY<STRUCT<key: STRING, text: STRING, quoted: BOOLEAN>>)"
+MEMBERS_TYPE = "ARRAY<STRUCT<key: STRING, text: STRING, json: STRING>>"
 
 _TEXT_MAP = "MAP<STRING, STRING>"
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'unread')"
-)
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Integers and short fractions without a trailing zero, which the parser prints as it found them.
-_STABLE_NUMBER = r"0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}\.\d{0,7}[1-9]"
-_HAS_UNSTABLE_NUMBER = rf'"\s*+:\s*+(?=[-\d])(?!(?:{_STABLE_NUMBER})[^\d.eE])'
+_STABLE_NUMBER = r"-?[1-9]\d*+|0|-?(?!0\.000)\d{1,7}\.\d{0,7}[1-9]"
+_END = r"[\s,\]}]"
+_UNSTABLE_NUMBER = rf'[:,\[](?!")\s*+(?!(?:{_STABLE_NUMBER}){_END}){_NUMBER}{_END}'
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?!\s*+:)'
 # Tags a number while it travels as a string. Unicode reserves both brackets for internal use.
 _TAG = "\ufdd0number\ufdd1"
 _TAGGED_NUMBER = rf'\\"{_TAG}([-+.\w]++)\\"|{_TAG}'
+# Members that are nested no deeper than this are cut out of the text as they stand; others are written anew.
+_USUAL_DEPTH = 5
 
 
-def _replace(text: str, pattern: str, replacement: str) -> str:
+def _substitute(text: str, pattern: str, replacement: str) -> str:
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
 
+def _if_braced(text: str, value: str) -> str:
+    """Spare the parser, whose errors are slow, most of what is no object."""
+    return f"CASE WHEN startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{') THEN {value} END"
+
+
 def _parse(text: str, shape: str) -> str:
-    """The text as ``shape`` if it is exactly one object, else null.
+    """The text as the SQL type ``shape`` if it is exactly one value of that shape, else null.
 
     It is parsed as the first of two array items, so that anything after its end is an error.
     """
@@ -48,42 +53,72 @@ def _parse(text: str, shape: str) -> str:
     return bind(parsed, "doc", f"CASE WHEN {whole} THEN doc.items[0] END")
 
 
-def _if_braced(text: str, value: str) -> str:
-    """Spare the parser, whose errors are slow, what cannot be an object."""
-    return f"CASE WHEN startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{') THEN {value} END"
-
-
 def _numbers_kept(text: str) -> str:
     """An object whose values have the same texts, but no number that the parser would respell.
 
     The rare object with such a number takes a detour that turns all its values into strings.
     """
-    tagged = _replace(text, _NEXT_NUMBER, f'$1"{_TAG}$2"')
-    as_strings = _replace(f"to_json({_parse(tagged, _TEXT_MAP)})", _TAGGED_NUMBER, "$1")
-    return _if_braced(text, f"IF({text} RLIKE {literal(_HAS_UNSTABLE_NUMBER)}, {as_strings}, {text})")
+    tagged = _substitute(text, _NEXT_NUMBER, f'$1"{_TAG}$2"')
+    as_strings = _substitute(f"to_json({_parse(tagged, _TEXT_MAP)})", _TAGGED_NUMBER, "$1")
+    return _if_braced(text, f"IF({has_unstable_number(text)}, {as_strings}, {text})")
+
+
+def _member_pattern() -> str:
+    """Finds, one after the other, the members of an object that is known to be valid."""
+    value = _STRING
+    for _ in range(_USUAL_DEPTH):
+        value = _STRING + r'|[{\[](?:[^"{}\[\]]++|' + value + r")*+[}\]]"
+    return rf"\G[\s{{,]++({_STRING}\s*+:\s*+(?:{value}|[-+.\w]++))"
+
+
+def struct_type(fields: Mapping[str, str]) -> str:
+    """The SQL type of a struct with any field names."""
+    return "STRUCT<" + ", ".join(f"{identifier(name)}: {kind}" for name, kind in fields.items()) + ">"
+
+
+def numbered_type(kinds: Iterable[str]) -> str:
+    """The SQL type ``struct<k0, k1, ...>``. JSON keys may differ in case only, which Spark's names may not."""
+    return struct_type({f"k{place}": kind for place, kind in enumerate(kinds)})
 
 
 def is_object(text: str) -> str:
     """Whether the text is one strict JSON object; false for null."""
-    return f"({_parse(_if_braced(text, text), 'STRUCT<>')} IS NOT NULL)"
+    return f"({_parse(_if_braced(text, text), struct_type({}))} IS NOT NULL)"
+
+
+def quick_object(text: str, shape: str) -> str:
+    """An object with all its levels, read in one parser call as a nested SQL type with string leaves.
+
+    Null unless the text has just that shape. It is the way for the usual record; one that it does not
+    take, or that ``has_unstable_number``, must be read level by level.
+    """
+    return _parse(_if_braced(text, text), shape)
+
+
+def has_unstable_number(text: str) -> str:
+    """Whether a JSON text may hold a number that the parser would respell."""
+    return f"({text} RLIKE {literal(_UNSTABLE_NUMBER)})"
 
 
-def object_fields(text: str, keys: Sequence[str]) -> str:
+def looks_respelled(text: str) -> str:
+    """Whether a parsed text could be, or hold, a number that was written otherwise."""
+    return matches(text, r'0|-?\d++\.\d++(?:E-?\d++)?|(?s)["{\[].*+')
+
+
+def object_fields(text: str, keys: Iterable[str]) -> str:
     """The texts of the given keys as ``struct<k0, k1, ...>``; null if the text is no object.
 
-    Other keys are skipped without being copied. The fields are numbered because JSON keys may
-    differ in case only, which Spark's names may not.
+    Other keys are skipped without being copied.
     """
-    named = ", ".join(f"{identifier(key)}: STRING" for key in keys)
-    numbered = ", ".join(f"k{index}: STRING" for index in range(len(keys)))
-    return f"CAST({_parse(_numbers_kept(text), f'STRUCT<{named}>')} AS STRUCT<{numbered}>)"
+    fields = dict.fromkeys(keys, "STRING")
+    return f"CAST({_parse(_numbers_kept(text), struct_type(fields))} AS {numbered_type(fields.values())})"
 
 
 def last_wins(entries: str) -> str:
     """An array of structs with each ``key`` once: in the place of the first, with the value of the last."""
     last = "element_at(entries, -CAST(array_position(backwards, name) AS INT))"
     thinned = bind("reverse(entries.key)", "backwards", f"transform(array_distinct(entries.key), name -> {last})")
-    return bind(entries, "entries", f"IF(size(array_distinct(entries.key)) = size(entries), entries, {thinned})")
+    return bind(entries, "entries", f"IF(size(array_distinct(entries.key)) < size(entries), {thinned}, entries)")
 
 
 def entry_of(entries: str, key: str) -> str:
@@ -101,16 +136,29 @@ def object_entries(text: str) -> str:
     return last_wins(f"map_entries({object_texts(text)})")
 
 
-def written_members(text: str) -> str:
-    """The members of an object as written, repeated keys included; null if it is no object.
+def string_member(key: str, text: str) -> str:
+    """A member whose value is a JSON string."""
+    return member(key, text, f"concat({json_string(key)}, ':', {json_string(text)})")
 
-    A copy with every string emptied has the same members, and only its strings have empty text.
-    """
-    outline = _parse(_replace(text, _STRING, '""'), _TEXT_MAP)
-    members = (
-        f"zip_with(map_entries(texts), map_values({outline}), (entry, shape) ->"
-        " named_struct('key', entry.key, 'text', entry.value, 'quoted', shape <=> ''))"
-    )
+
+def member(key: str, text: str, json: str) -> str:
+    """A member made from SQL expressions."""
+    return f"named_struct('key', {key}, 'text', {text}, 'json', {json})"
+
+
+def json_string(text: str) -> str:
+    """A text as a JSON string, with its quotation marks and escapes."""
+    return f"btrim(to_json(array({text})), '[]')"
+
+
+def written_members(text: str) -> str:
+    """The members of an object as written, repeated keys included; null if it is no object."""
+    cut = f"regexp_extract_all({text}, {literal(_member_pattern())})"
+    # In a copy with every string emptied, only the strings have empty text.
+    outline = "map_values(" + _parse(_substitute(text, _STRING, '""'), _TEXT_MAP) + ")"
+    anew = f"concat({json_string('entry.key')}, ':', IF(shape = '', {json_string('entry.value')}, entry.value))"
+    pieces = f"IF(size(cut) = size(texts), cut, zip_with(map_entries(texts), {outline}, (entry, shape) -> {anew}))"
+    members = f"CAST(arrays_zip(map_keys(texts), map_values(texts), {bind(cut, 'cut', pieces)}) AS {MEMBERS_TYPE})"
     return bind(object_texts(text), "texts", f"CASE WHEN texts IS NOT NULL THEN {members} END")
 
 
@@ -119,18 +167,11 @@ def object_members(text: str) -> str:
     return last_wins(written_members(text))
 
 
-def member(key: str, text: str, quoted: str = "true") -> str:
-    """A member made from SQL expressions."""
-    return f"named_struct('key', {key}, 'text', CAST({text} AS STRING), 'quoted', {quoted})"
-
-
 def json_type(entry: str) -> str:
-    """string, number, boolean, object or array, for a member with non-null text."""
-    return (
-        f"CASE WHEN {entry}.quoted THEN 'string' WHEN startswith({entry}.text, '{{') THEN 'object'"
-        f" WHEN startswith({entry}.text, '[') THEN 'array'"
-        f" WHEN {entry}.text IN ('true', 'false') THEN 'boolean' ELSE 'number' END"
-    )
+    """string, number, boolean, object or array, for a member with non-null text. Its last character tells."""
+    kinds = {'"': "string", "}": "object", "]": "array", "e": "boolean"}
+    branches = " ".join(f"WHEN endswith({entry}.json, '{last}') THEN '{kind}'" for last, kind in kinds.items())
+    return f"CASE {branches} ELSE 'number' END"
 
 
 def declarable_type(entry: str) -> str:
@@ -142,16 +183,6 @@ def declarable_type(entry: str) -> str:
     )
 
 
-def encode_members(members: str) -> str:
-    """Members with distinct keys and non-null texts as one JSON object, strings first."""
-    strings = "filter(kept, entry -> entry.quoted)"
-    escaped = bind(strings, "strings", "to_json(map_from_arrays(strings.key, strings.text))")
-    key = bind("to_json(array(entry.key))", "listed", "substr(listed, 2, length(listed) - 2)")
-    others = f"transform(filter(kept, entry -> NOT entry.quoted), entry -> concat({key}, ':', entry.text))"
-    inside = bind(escaped, "braced", "IF(braced = '{}', NULL, substr(braced, 2, length(braced) - 2))")
-    return bind(members, "kept", f"concat('{{', concat_ws(',', {inside}, {others}), '}}')")
-
-
 def encode_record(record: str) -> str:
     """A struct as a JSON message without its null fields."""
     return f"to_json({record}, map('ignoreNullFields', 'true'))"

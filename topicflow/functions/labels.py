@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from topicflow.functions.json_text import object_entries, object_fields
+from topicflow.functions.json_text import has_unstable_number, last_wins, object_fields, object_texts, quick_object
 
 # The labels of the gender codes, and the label of any other code.
 GENDER_LABELS = {0: "女", 1: "男"}
@@ -33,9 +33,15 @@ def assignments(ab: str) -> str:
     An entry that is no object or has no ``val`` is dropped and the others stay. A text that is no
     object gives an empty array.
     """
-    variant = object_fields("trial.value", ["val"]) + ".k0"
-    pairs = f"transform({object_entries(ab)}, trial -> named_struct('experiment', trial.key, 'variant', {variant}))"
-    return f"coalesce(filter({pairs}, pair -> pair.variant IS NOT NULL), array())"
+
+    def variants(trials: str, variant: str) -> str:
+        return f"transform(map_entries({trials}), trial -> struct(trial.key, {variant} AS value))"
+
+    regular = quick_object(ab, "MAP<STRING, STRUCT<val: STRING>>")
+    at_once = variants(f"IF({has_unstable_number(ab)}, NULL, {regular})", "trial.value.val")
+    by_level = variants(object_texts(ab), object_fields("trial.value", ["val"]) + ".k0")
+    served = f"filter({last_wins(f'coalesce({at_once}, {by_level}, array())')}, pair -> pair.value IS NOT NULL)"
+    return f"CAST({served} AS ARRAY<STRUCT<experiment: STRING, variant: STRING>>)"
 
 
 def assignments_text(variants: str) -> str:

@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 from topicflow.functions.addresses import address_number
 from topicflow.functions.epochs import calendar_parts, text_epoch_ms
+from topicflow.functions.json_text import struct_type
 from topicflow.functions.labels import assignments, gender_label, path_parts
 from topicflow.functions.text import bind, decimal_number
-from topicflow.operators.regions import BLOCK_RANGES_TYPE, PLACE, UNKNOWN, RegionIndex
+from topicflow.operators.regions import PLACE, UNKNOWN, RegionIndex
 
-_BLOCKS_VIEW = "topicflow_address_blocks"
+_RANGES_VIEW = "topicflow_address_ranges"
 _REGISTERED_REGIONS = "topicflow.registeredRegions"
 _TEXT_MAP = "map<string,string>"
 _NUMBER_MAP = "map<string,bigint>"
@@ -50,32 +51,20 @@ def _register_plain_functions(spark: SparkSession) -> None:
     code = f"CASE WHEN code IS NOT NULL THEN coalesce({decimal_number('trim(code)')}, -1) END"
 
     _define(spark, "parse_ab(ab STRING)", _TEXT_MAP, f"map_from_entries({assignments('ab')})")
-    _define(spark, "parse_gender(code STRING)", "STRING", gender_label(f"({code})"))
+    _define(spark, "parse_gender(code STRING)", "STRING", bind(code, "number", gender_label("number")))
     _define(spark, "parse_path(path STRING)", _TEXT_MAP, path_parts())
     _define(spark, "parse_time(epoch STRING)", _NUMBER_MAP, bind(text_epoch_ms("epoch"), "ms", calendar))
 
 
 def _register_region_function(spark: SparkSession, regions: RegionIndex) -> None:
-    """Point ``parse_region`` at a release of the address ranges.
-
-    It fetches the few ranges of the address's block by equality, which Spark plans as a hash join,
-    and then picks the one that holds the address.
-    """
-    regions.ranges_by_block().createOrReplaceTempView(_BLOCKS_VIEW)
-    holder = bind(address_number("ip"), "n", "get(filter(nearby, span -> span.lo <= n AND n <= span.hi), 0)")
-    names = ", ".join(f"'{name}', coalesce(found.{name}, '{UNKNOWN}')" for name in PLACE)
-    lookup = f"(SELECT ranges FROM {_BLOCKS_VIEW} WHERE block = wanted)"
-
-    _define(spark, "topicflow_block_ranges(wanted BIGINT)", BLOCK_RANGES_TYPE, lookup)
-    _define(
-        spark,
-        f"topicflow_region_among(ip STRING, nearby {BLOCK_RANGES_TYPE})",
-        _TEXT_MAP,
-        bind(holder, "found", f"map('cip', ip, {names})"),
-    )
+    """Point ``parse_region`` at a release of the address ranges. Spark plans its subquery as a hash join."""
+    regions.listed().createOrReplaceTempView(_RANGES_VIEW)
+    place_type = struct_type(dict.fromkeys(PLACE, "STRING"))
+    lookup = f"(SELECT _place FROM {_RANGES_VIEW} WHERE {regions.holds('number')})"
+    names = ", ".join(f"'{name}', coalesce(place.{name}, '{UNKNOWN}')" for name in PLACE)
+
+    _define(spark, "topicflow_place(number BIGINT)", place_type, lookup)
+    _define(spark, f"topicflow_region(ip STRING, place {place_type})", _TEXT_MAP, f"map('cip', ip, {names})")
     _define(
-        spark,
-        "parse_region(ip STRING)",
-        _TEXT_MAP,
-        f"topicflow_region_among(ip, topicflow_block_ranges({regions.block_of(address_number('ip'))}))",
+        spark, "parse_region(ip STRING)", _TEXT_MAP, f"topicflow_region(ip, topicflow_place({address_number('ip')}))"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 
 def identifier(name: str) -> str:
     """Any name, quoted as a column or field."""
@@ -16,8 +18,18 @@ def literal(text: str | None) -> str:
 
 
 def bind(value: str, name: str, body: str) -> str:
-    """Evaluate a costly value once, however often the body mentions it by name."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """Evaluate a costly value once, however often the body mentions it by name.
+
+    SQL has no local names, but a fold over no items hands its start value to its last step uncopied.
+    """
+    return f"aggregate(array(), {value}, (start, no_item) -> start, {name} -> {body})"
+
+
+def bind_all(values: Mapping[str, str], body: str) -> str:
+    """``bind`` for several names, each of which may use those before it."""
+    for name, value in reversed(values.items()):
+        body = bind(value, name, body)
+    return body
 
 
 def once(value: str, name: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.epochs import DAY_MS, slot, time_ms
-from topicflow.operators.regions import PLACE, RegionIndex
+from topicflow.operators.regions import PLACE, RegionIndex, region_columns
 from topicflow.session import cached, concurrently, new_folder, pinned, stored
 from topicflow.sinks.versioned_table import VersionedTable
 from topicflow.sources.address_file import RANGE_COLUMNS, accepted_ranges, check_lines
@@ -16,12 +16,11 @@ from topicflow.sources.tables import TABLE_SCHEMAS, read_regions, read_table
 def publish_ranges(lines: DataFrame, folder: str) -> DataFrame:
     """Write the safe ranges to ``ip_ranges.parquet`` and the other lines to ``rejects``; return both as stored."""
     with cached(check_lines(lines)) as checked:
+        accepted = checked.where("status = 'ok'").select(*RANGE_COLUMNS, "line_no")
+        refused = checked.where("status != 'ok'").hint("rebalance")
         ranges, rejects = concurrently(
             lines.sparkSession,
-            [
-                lambda: stored(checked.where("status = 'ok'").select(*RANGE_COLUMNS, "line_no"), f"{folder}/ip_ranges.parquet"),
-                lambda: stored(checked.where("status != 'ok'").hint("rebalance"), f"{folder}/rejects"),
-            ],
+            [lambda: stored(accepted, f"{folder}/ip_ranges.parquet"), lambda: stored(refused, f"{folder}/rejects")],
         )
     return rejects.drop("line").unionByName(ranges.selectExpr("*", "'ok' AS status"))
 
@@ -46,15 +45,15 @@ class EnrichedEvents:
 
     def apply_release(self, regions: RegionIndex) -> DataFrame:
         """Correct the events whose region differs under other ranges, and return them with both regions."""
-        old, new = ([f"{side}_{name}" for name in PLACE] for side in ("old", "new"))
-        current = self.table.read(self._spark).select("record_id", "ip", "server_time", *PLACE)
-        compared = regions.with_region(current.withColumnsRenamed(dict(zip(PLACE, old)))).withColumnsRenamed(dict(zip(PLACE, new)))
-        differs = " OR ".join(f"{before} != {after}" for before, after in zip(old, new))
-        changes = pinned(compared.where(differs), eager=True)
+        current = self.table.read(self._spark).selectExpr(
+            "record_id", "ip", "server_time", *(f"{name} AS old_{name}" for name in PLACE)
+        )
+        compared = regions.locate(current).selectExpr(*current.columns, *region_columns(prefix="new_"))
+        changes = pinned(compared.where(" OR ".join(f"old_{name} != new_{name}" for name in PLACE)), eager=True)
 
         def corrected(events: DataFrame, moved: DataFrame) -> DataFrame:
-            joined = events.join(moved.select("record_id", *new), "record_id", "left")
-            return joined.withColumns({name: F.coalesce(after, name) for name, after in zip(PLACE, new)})
+            joined = events.join(moved.drop("ip", "server_time"), "record_id", "left")
+            return joined.withColumns({name: F.coalesce(f"new_{name}", name) for name in PLACE})
 
         self.table.merge(changes, self.table.next_version(), corrected)
         return changes.drop("server_time")

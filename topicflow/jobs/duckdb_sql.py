@@ -18,9 +18,11 @@ WHERE (old_country, old_province, old_city) != (new_country, new_province, new_c
 """
 
 FIRST_UPLOADS = """
-SELECT min(record_id) AS record_id, first(clt ORDER BY record_id) AS clt, first(server_time ORDER BY record_id) AS server_time,
+SELECT min(record_id) AS record_id, first(clt ORDER BY record_id) AS clt,
+       first(server_time ORDER BY record_id) AS server_time,
        count(DISTINCT record_id) AS n_uploads, count(*) AS n_rows
-FROM (SELECT *, IF(clt != '' AND eid > 0 AND et > 0, [clt, lt::VARCHAR, eid::VARCHAR, et::VARCHAR], [record_id::VARCHAR]) AS event
+FROM (SELECT *, IF(clt != '' AND eid > 0 AND et > 0, [clt, lt::VARCHAR, eid::VARCHAR, et::VARCHAR],
+                   [record_id::VARCHAR]) AS event
       FROM track_events)
 GROUP BY event
 """
@@ -39,6 +41,7 @@ RECORDS_WITHOUT_RESENDS = """
 SELECT topic, partition_no, msg_offset, msg_key, payload FROM topic_records r
 WHERE payload != '' AND NOT EXISTS (
     SELECT 1 FROM topic_records e
-    WHERE e.topic = r.topic AND e.partition_no = r.partition_no AND e.payload = r.payload AND e.msg_offset < r.msg_offset
+    WHERE e.topic = r.topic AND e.partition_no = r.partition_no AND e.payload = r.payload
+      AND e.msg_offset < r.msg_offset
       AND abs(epoch_us(e.logged_at) - epoch_us(r.logged_at)) <= 600000000)
 """

@@ -66,8 +66,12 @@ class DeviceTable:
     def __init__(self, spark: SparkSession, path: str, regions: RegionIndex) -> None:
         self._spark = spark
         self._regions = regions
-        dated = (f"{name} struct<time_ms: bigint, record_id: bigint, value: {kind}>" for name, kind in self._LATEST.items())
-        self._table = VersionedTable(spark, path, f"clt string, first_ms bigint, last_ms bigint, n_events bigint, {', '.join(dated)}")
+        dated = (
+            f"{name} struct<time_ms: bigint, record_id: bigint, value: {kind}>" for name, kind in self._LATEST.items()
+        )
+        self._table = VersionedTable(
+            spark, path, f"clt string, first_ms bigint, last_ms bigint, n_events bigint, {', '.join(dated)}"
+        )
 
     def apply(self, events: DataFrame, delivery: int) -> None:
         """Merge events with a device and a ``time_ms``. A delivery that was applied before is ignored."""
@@ -79,7 +83,10 @@ class DeviceTable:
             "time_ms AS first_ms",
             "time_ms AS last_ms",
             "1L AS n_events",
-            *(f"IF({name} IS NULL, NULL, struct(time_ms, record_id, {name} AS value)) AS {name}" for name in self._LATEST),
+            *(
+                f"IF({name} IS NULL, NULL, struct(time_ms, record_id, {name} AS value)) AS {name}"
+                for name in self._LATEST
+            ),
         )
         merged = (
             self._table.read(self._spark)
@@ -94,9 +101,8 @@ class DeviceTable:
         self._table.commit(merged, delivery)
 
     def read(self) -> DataFrame:
-        return self._table.read(self._spark).selectExpr(
-            "clt", "first_ms", "last_ms", "n_events", "uid.value AS uid", "av.value AS av", *region_columns("place.value")
-        )
+        latest = ("uid.value AS uid", "av.value AS av", *region_columns("place.value"))
+        return self._table.read(self._spark).selectExpr("clt", "first_ms", "last_ms", "n_events", *latest)
 
 
 def maintain_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +128,9 @@ def daily_device_sketches(events: DataFrame, regions: RegionIndex) -> DataFrame:
 
 def rolling_estimates(sketches: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
     """For each day with traffic, the devices of each place on that day and the days before it."""
-    spans = sketches.selectExpr("country", "province", "devices", f"explode(sequence(day, date_add(day, {days - 1}))) AS day")
+    spans = sketches.selectExpr(
+        "country", "province", "devices", f"explode(sequence(day, date_add(day, {days - 1}))) AS day"
+    )
     return (
         spans.join(sketches.select("day").distinct(), "day")
         .groupBy("day", "country", "province")

@@ -6,7 +6,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from topicflow.functions.epochs import DAY_MS, LOG_DAY, LOGGED_MS, day_number_of, day_start_ms
 from topicflow.operators.any_topic import judge_any_topic
@@ -14,13 +13,12 @@ from topicflow.operators.decode import BAD_FIELD, IS_BROKEN, IS_SOUND, decode, f
 from topicflow.operators.profiles import profile_states, state_versions
 from topicflow.plans.known_topics import PROFILES, REQUESTS, SCHEMAS, TRACKING
 from topicflow.plans.schema import TopicSchema
-from topicflow.session import cached, concurrently, new_folder, small_frame, stored
-from topicflow.sinks.batch_table import read_folder
+from topicflow.session import cached, concurrently, new_folder, stored
+from topicflow.sinks.daily_table import DailyTable
 from topicflow.sinks.quarantine import QUARANTINE_SCHEMA
 from topicflow.sinks.versioned_table import VersionedTable
 from topicflow.sources.records import POSITION, read_records
 from topicflow.sources.tables import read_table
-from topicflow.storage import Storage
 
 
 class DailyBackfill:
@@ -29,8 +27,9 @@ class DailyBackfill:
     def __init__(self, spark: SparkSession, folder: str, schema: TopicSchema) -> None:
         self._spark = spark
         self._schema = schema
-        self._records = f"{folder}/records", f"partition_no int, msg_offset bigint, log_day date, {schema.ddl}"
-        self._quarantine = f"{folder}/quarantine", f"{QUARANTINE_SCHEMA}, log_day date"
+        columns = f"partition_no int, msg_offset bigint, log_day date, {schema.ddl}"
+        self._records = DailyTable(f"{folder}/records", columns)
+        self._quarantine = DailyTable(f"{folder}/quarantine", f"{QUARANTINE_SCHEMA}, log_day date")
 
     def run(self, records: DataFrame, first_day: date = date.min, last_day: date = date.max) -> None:
         """Replace the days of a range, both ends included, and leave all other days as they are."""
@@ -41,30 +40,22 @@ class DailyBackfill:
         judged = decode(records.where(in_range).selectExpr("*", f"{LOG_DAY} AS log_day"), self._schema)
         with cached(for_cache(judged)) as judged:
             present = judged.selectExpr("log_day", IS_SOUND, IS_BROKEN).distinct().collect()
-            sound = judged.where(IS_SOUND).select(*POSITION, "log_day", "record.*")
-            replace = partial(self._replace_days, first_day, last_day)
+            sound_days = {day for day, is_sound, _ in present if is_sound}
+            broken_days = {day for day, _, is_broken in present if is_broken}
+            sound, broken = judged.where(IS_SOUND).select(*POSITION, "log_day", "record.*"), judged.where(IS_BROKEN)
             concurrently(
                 self._spark,
                 [
-                    partial(replace, *self._records, sound, {day for day, is_sound, _ in present if is_sound}),
-                    partial(replace, *self._quarantine, judged.where(IS_BROKEN), {day for day, _, broken in present if broken}),
+                    partial(self._records.replace_days, sound, sound_days, first_day, last_day),
+                    partial(self._quarantine.replace_days, broken, broken_days, first_day, last_day),
                 ],
             )
 
-    def _replace_days(self, first_day: date, last_day: date, path: str, schema: str, rows: DataFrame, days: set[date]) -> None:
-        rows = rows.select(*StructType.fromDDL(schema).names).hint("rebalance", "log_day")
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_day").parquet(path)
-        # A dynamic overwrite passes over a day that has no rows any more, such as a mended quarantine.
-        for name in Storage(self._spark).names(path):
-            day = date.fromisoformat(name.removeprefix("log_day="))
-            if first_day <= day <= last_day and day not in days:
-                small_frame(self._spark, [], schema).drop("log_day").write.mode("overwrite").parquet(f"{path}/{name}")
-
     def records(self) -> DataFrame:
-        return read_folder(self._spark, *self._records)
+        return self._records.read(self._spark)
 
     def quarantine(self) -> DataFrame:
-        return read_folder(self._spark, *self._quarantine)
+        return self._quarantine.read(self._spark)
 
 
 class RecoverableTable:

@@ -30,7 +30,9 @@ def _in_offset_order(spark: SparkSession, data_dir: str) -> FolderSource:
 
 def land_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the tracking topic by event hour, and report each hour's records, devices and stragglers."""
-    job = HourlyLanding(spark, _in_any_order(spark, data_dir), new_folder(spark, "landing"), load_regions(spark, data_dir))
+    job = HourlyLanding(
+        spark, _in_any_order(spark, data_dir), new_folder(spark, "landing"), load_regions(spark, data_dir)
+    )
     logged_later = f"{slot(LOGGED_MS, HOUR_MS)} > {slot(epoch_ms('server_time'), HOUR_MS)}"
     return (
         job.catch_up()

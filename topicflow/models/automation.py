@@ -54,14 +54,17 @@ def score_automation(habits: DataFrame) -> DataFrame:
     Each signal's normal value and spread are its median and quartile distance over all devices, which
     scripts cannot shift while they are few. Only deviations towards script-like values count.
     """
-    learned = habits.selectExpr(*(f"percentile_approx({signal}, array(0.25, 0.5, 0.75))" for signal, _ in SIGNALS.values())).first()
+    learned = habits.selectExpr(
+        *(f"percentile_approx({signal}, array(0.25, 0.5, 0.75))" for signal, _ in SIGNALS.values())
+    ).first()
     excesses = []
     for (signal, least_spread), quartiles in zip(SIGNALS.values(), learned, strict=True):
         low, middle, high = quartiles or (0.0, 0.0, 0.0)
         spread = max((high - low) / _QUARTILES_PER_DEVIATION, least_spread)
         excesses.append(f"pow(greatest(({signal} - {middle!r}D) / {spread!r}D, 0D), 2)")
     distance = f"sqrt({' + '.join(excesses)}) * n_events / (n_events + {_DOUBT_EVENTS})"
-    return habits.selectExpr("*", f"1 / (1 + exp({THRESHOLD}D - {distance})) AS score").selectExpr("*", "score > 0.5 AS is_automated")
+    scored = habits.selectExpr("*", f"1 / (1 + exp({THRESHOLD}D - {distance})) AS score")
+    return scored.selectExpr("*", "score > 0.5 AS is_automated")
 
 
 def automation_scores(spark: SparkSession, data_dir: str) -> DataFrame:

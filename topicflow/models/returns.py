@@ -41,7 +41,8 @@ def _habits(events: DataFrame, as_of: date) -> DataFrame:
 
 
 def _with_features(habits: DataFrame) -> DataFrame:
-    return habits.withColumn("features", array_to_vector(F.expr("array(idle_days * 1D, ln(greatest(active_days, 0.5D)))")))
+    features = F.expr("array(idle_days * 1D, ln(greatest(active_days, 0.5D)))")
+    return habits.withColumn("features", array_to_vector(features))
 
 
 def train_return_model(events: DataFrame, as_of: date) -> LogisticRegressionModel:

@@ -35,14 +35,15 @@ def _fit(points: DataFrame) -> KMeansModel:
 def segment_devices(mixes: DataFrame) -> DataFrame:
     """Add each device's ``segment``, and the ``distance`` of its mix from the mean mix of that segment."""
     mixes = pinned(mixes)
-    if mixes.isEmpty():
+    if len(mixes.select(*ACTIONS).distinct().take(2)) < 2:
         return mixes.selectExpr("clt", "n_events", "0 AS segment", "0D AS distance")
     with cached(mixes.withColumn("features", array_to_vector(F.array(*ACTIONS)))) as points:
         segmented = _fit(points).transform(points)
     means = segmented.groupBy("segment").agg(*(F.avg(action).alias(f"mean_{action}") for action in ACTIONS))
     squares = " + ".join(f"pow({action} - mean_{action}, 2)" for action in ACTIONS)
     # There is one mean per segment, so at most five rows are broadcast.
-    return segmented.join(F.broadcast(means), "segment").selectExpr("clt", "n_events", "segment", f"sqrt({squares}) AS distance")
+    with_means = segmented.join(F.broadcast(means), "segment")
+    return with_means.selectExpr("clt", "n_events", "segment", f"sqrt({squares}) AS distance")
 
 
 def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,10 @@ def forecast_volumes(volumes: DataFrame, first_day: date, days: int = FORECAST_D
         .selectExpr("*", f"coalesce(median(IF(t >= -{_RECENT_DAYS}, y - usual, NULL)) {topic}, 0) AS level")
         .where("t >= 0")
         .selectExpr(
-            "topic", f"date_add(DATE'{first_day}', t) AS day", "n_history", "greatest(expm1(usual + level), 0D) AS forecast"
+            "topic",
+            f"date_add(DATE'{first_day}', t) AS day",
+            "n_history",
+            "greatest(expm1(usual + level), 0D) AS forecast",
         )
     )
 

@@ -8,21 +8,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from topicflow.functions.json_text import entry_of, object_entries
-from topicflow.functions.text import bind, once
+from topicflow.functions.text import bind, bind_all
 from topicflow.operators.decode import failure_reason, is_bad_as
 from topicflow.plans.declarations import declarations, sql_type_of
 from topicflow.plans.schema import NESTING
 
 
-def _with_checks(records: DataFrame, topic_configs: DataFrame) -> DataFrame:
-    """Add the payload's entries, and the keys that its schema types or declares as parents."""
+def _typed_keys(declared: str) -> str:
+    leaves = f"transform({declared}, leaf -> struct(leaf.key, {sql_type_of('leaf.value')} AS type))"
+    return f"filter({leaves}, leaf -> leaf.type != 'string')"
 
-    def typed(items: str) -> str:
-        return f"filter(transform({items}, leaf -> struct(leaf.key, {sql_type_of('leaf.value')} AS type)), leaf -> leaf.type != 'string')"
 
-    parents = f"transform(filter(declared, item -> item.children IS NOT NULL), item -> struct(item.key, {typed('item.children')} AS typed))"
-    checks = declarations(topic_configs).selectExpr("topic", f"{typed('declared')} AS _typed", f"{parents} AS _parents")
-    return records.join(checks, "topic").selectExpr("*", once(object_entries("payload"), "_entries"))
+def _with_checks(records: DataFrame, topic_configs: DataFrame) -> DataFrame:
+    """Add the keys that a record's schema types, as ``_typed``, and those it declares as ``_parents``."""
+    parent = f"struct(item.key, {_typed_keys('item.children')} AS typed)"
+    checks = declarations(topic_configs).selectExpr(
+        "topic",
+        f"{_typed_keys('declared')} AS _typed",
+        f"transform(filter(declared, item -> item.children IS NOT NULL), item -> {parent}) AS _parents",
+    )
+    return records.join(checks, "topic")
 
 
 def _bad_keys(entries: str, typed: str) -> str:
@@ -30,18 +35,23 @@ def _bad_keys(entries: str, typed: str) -> str:
     return f"filter({typed}, leaf -> {is_bad}).key"
 
 
+def _per_parent(body: str) -> str:
+    """An array with one value per ``parent``, from the text that it ``held`` in ``top`` and its ``inner`` entries."""
+    opened = {"held": entry_of("top", "parent.key") + ".value", "inner": object_entries("held")}
+    return f"transform(_parents, parent -> {bind_all(opened, body)})"
+
+
 def judge_any_topic(records: DataFrame, topic_configs: DataFrame) -> DataFrame:
     """Add ``bad_fields`` and ``reason``, exactly as decoding under the topic's schema would."""
     bad_children = f"transform({_bad_keys('inner', 'parent.typed')}, child -> concat(parent.key, '{NESTING}', child))"
-    of_object = bind(object_entries("held"), "inner", f"IF(inner IS NULL, array(parent.key), {bad_children})")
-    of_parent = bind(f"{entry_of('_entries', 'parent.key')}.value", "held", f"IF(held != '', {of_object}, array())")
-    bad = f"sort_array(concat({_bad_keys('_entries', '_typed')}, flatten(transform(_parents, parent -> {of_parent}))))"
-    return (
-        _with_checks(records, topic_configs)
-        .selectExpr("*", once(bad, "_bad"))
-        .selectExpr("*", "IF(size(_bad) > 0, array_join(_bad, ','), NULL) AS bad_fields")
-        .selectExpr(*records.columns, "bad_fields", f"{failure_reason('_entries', 'bad_fields')} AS reason")
-    )
+    of_parents = _per_parent(f"IF(held != '', IF(inner IS NULL, array(parent.key), {bad_children}), array())")
+    steps = {
+        "top": object_entries("payload"),
+        "names": f"sort_array(concat({_bad_keys('top', '_typed')}, flatten({of_parents})))",
+        "bad": "IF(size(names) > 0, array_join(names, ','), NULL)",
+    }
+    verdict = bind_all(steps, f"struct(bad AS bad_fields, {failure_reason('top', 'bad')} AS reason)")
+    return _with_checks(records, topic_configs).selectExpr(*records.columns, f"inline(array({verdict}))")
 
 
 def sent_keys(records: DataFrame, topic_configs: DataFrame) -> DataFrame:
@@ -49,12 +59,13 @@ def sent_keys(records: DataFrame, topic_configs: DataFrame) -> DataFrame:
 
     ``parent`` is null at the top level. Every object also gives one row for itself, with a null key.
     """
-    held = f"{entry_of('_entries', 'parent.key')}.value"
-    inner = f"transform(_parents, parent -> struct(parent.key AS parent, {bind(held, 'held', object_entries('held'))} AS entries))"
+    outer = "array(struct(CAST(NULL AS STRING) AS parent, top AS entries))"
+    inner = _per_parent("struct(parent.key AS parent, inner AS entries)")
+    objects = bind(object_entries("payload"), "top", f"concat({outer}, {inner})")
     itself = "array(struct(CAST(NULL AS STRING) AS key, '{}' AS value))"
     kept = [name for name in records.columns if name != "payload"]
     return (
         _with_checks(records, topic_configs)
-        .selectExpr(*kept, f"inline(concat(array(struct(CAST(NULL AS STRING) AS parent, _entries AS entries)), {inner}))")
+        .selectExpr(*kept, f"inline({objects})")
         .selectExpr(*kept, "parent", f"inline(concat({itself}, entries)) AS (key, text)")
     )

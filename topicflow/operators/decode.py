@@ -11,7 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from topicflow.functions.json_text import object_fields
+from topicflow.functions.json_text import (
+    has_unstable_number,
+    looks_respelled,
+    numbered_type,
+    object_fields,
+    quick_object,
+    struct_type,
+)
 from topicflow.functions.text import bind, boolean, decimal_number, identifier, literal, once, whole_number
 from topicflow.plans.schema import Field, TopicSchema
 
@@ -24,6 +31,9 @@ IS_SOUND = "reason IS NULL"
 IS_BROKEN = f"reason != '{EMPTY_PAYLOAD}'"
 
 _DEFAULTS = {"int": "0", "bigint": "0L", "double": "0D", "boolean": "false"}
+# A key that no producer sends, as Unicode reserves its character for internal use.
+_UNSENT_KEY = "\ufdd0"
+_FEW_COLUMNS = 8
 
 
 def typed_value(text: str, sql_type: str) -> str:
@@ -55,39 +65,66 @@ def failure_reason(parsed: str, bad_fields: str) -> str:
 
 
 class _Texts:
-    """Where the text of each field and parent lies in the column ``_texts``."""
+    """Parses a payload to the column ``_texts``, and knows where each field's text lies in it.
+
+    That struct holds the top-level texts and then one struct per parent, whose first field is set
+    if the parent is bad.
+    """
 
     def __init__(self, schema: TopicSchema) -> None:
-        self._top = [field.key for field in schema.fields if field.parent is None] + list(schema.parents)
-        self._children = {
-            parent: [field.key for field in schema.fields if field.parent == parent] for parent in schema.parents
+        self._fields = schema.fields
+        self._leaves = [field.key for field in schema.fields if field.parent is None]
+        self._parents = {
+            parent: [_UNSENT_KEY, *(field.key for field in schema.fields if field.parent == parent)]
+            for parent in schema.parents
         }
+        self._top = [*self._leaves, *self._parents]
 
     def parse(self, payload: str) -> str:
-        inner = [
-            f"{object_fields(f'top.k{self._top.index(parent)}', keys)} AS p{index}"
-            for index, (parent, keys) in enumerate(self._children.items())
-        ]
-        return bind(object_fields(payload, self._top), "top", f"struct({', '.join(['top AS top', *inner])})")
-
-    def top_text(self, key: str) -> str:
-        return f"_texts.top.k{self._top.index(key)}"
-
-    def holder(self, parent: str | None) -> str:
-        return "_texts.top" if parent is None else f"_texts.p{list(self._children).index(parent)}"
+        inner_types = (numbered_type(["STRING"] * len(keys)) for keys in self._parents.values())
+        numbered = numbered_type([*["STRING"] * len(self._leaves), *inner_types])
+        parents = {parent: struct_type(dict.fromkeys(keys, "STRING")) for parent, keys in self._parents.items()}
+        named = struct_type(dict.fromkeys(self._leaves, "STRING") | parents)
+        at_once = f"CAST({quick_object(payload, named)} AS {numbered})"
+        doubtful = f"_texts IS NULL OR {self._may_be_respelled()} AND {has_unstable_number(payload)}"
+        return bind(at_once, "_texts", f"IF({doubtful}, CAST({self._by_level(payload)} AS {numbered}), _texts)")
+
+    def _may_be_respelled(self) -> str:
+        """Searching a payload for numbers costs as much as parsing it, so a few columns are looked at first."""
+        texts = [self.text(field) for field in self._fields if field.sql_type not in ("int", "bigint")]
+        if len(texts) > _FEW_COLUMNS:
+            return "true"
+        return f"({' OR '.join(['false', *map(looks_respelled, texts)])}) <=> true"
+
+    def _by_level(self, payload: str) -> str:
+        parts = [f"top.k{place}" for place in range(len(self._leaves))]
+        for parent, keys in self._parents.items():
+            held = f"top.k{self._top.index(parent)}"
+            bad = f"CAST(struct({held}{', NULL' * (len(keys) - 1)}) AS {numbered_type(['STRING'] * len(keys))})"
+            parts.append(f"CASE WHEN {held} != '' THEN coalesce({object_fields(held, keys)}, {bad}) END")
+        return bind(object_fields(payload, self._top), "top", f"IF(top IS NULL, NULL, struct({', '.join(parts)}))")
+
+    def _top_level(self, key: str) -> str:
+        return f"_texts.k{self._top.index(key)}"
+
+    def is_bad_parent(self, parent: str) -> str:
+        return f"{self._top_level(parent)}.k0 IS NOT NULL"
 
     def text(self, field: Field) -> str:
         if field.parent is None:
-            return self.top_text(field.key)
-        return f"{self.holder(field.parent)}.k{self._children[field.parent].index(field.key)}"
+            return self._top_level(field.key)
+        return f"{self._top_level(field.parent)}.k{self._parents[field.parent].index(field.key)}"
 
     def value(self, field: Field) -> str:
         text = self.text(field)
         if field.sql_type == "string":
             return text
+        is_held = "true"
+        if field.parent is not None:
+            is_held = f"{self._top_level(field.parent)} IS NOT NULL AND NOT {self.is_bad_parent(field.parent)}"
         return (
             f"CASE WHEN trim({text}) != '' THEN {typed_value(text, field.sql_type)}"
-            f" WHEN {self.holder(field.parent)} IS NOT NULL THEN {_DEFAULTS[field.sql_type]} END"
+            f" WHEN {is_held} THEN {_DEFAULTS[field.sql_type]} END"
         )
 
 
@@ -100,7 +137,7 @@ def decode(records: DataFrame, schema: TopicSchema, flag_defaults: Sequence[str]
     """
     texts = _Texts(schema)
     checks = [(f.column, is_bad(texts.text(f), f.sql_type)) for f in schema.fields if f.sql_type != "string"]
-    checks += [(key, f"{texts.top_text(key)} != '' AND {texts.holder(key)} IS NULL") for key in schema.parents]
+    checks += [(parent, texts.is_bad_parent(parent)) for parent in schema.parents]
     bad_names = ", ".join(["''", *(f"IF({failed}, {literal(',' + name)}, '')" for name, failed in sorted(checks))])
     values = ", ".join(f"{literal(field.column)}, {texts.value(field)}" for field in schema.fields)
     flags = [
@@ -112,7 +149,7 @@ def decode(records: DataFrame, schema: TopicSchema, flag_defaults: Sequence[str]
         records.selectExpr("*", once(texts.parse("payload"), "_texts"))
         .selectExpr("*", f"concat({bad_names}) AS _bad", *flags)
         .selectExpr("*", f"named_struct({values}) AS record", "IF(_bad = '', NULL, substr(_bad, 2)) AS bad_fields")
-        .selectExpr("*", f"{failure_reason('_texts.top', 'bad_fields')} AS reason")
+        .selectExpr("*", f"{failure_reason('_texts', 'bad_fields')} AS reason")
         .drop("_texts", "_bad")
     )
 

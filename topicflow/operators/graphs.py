@@ -8,7 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.session import cached, pinned
+from topicflow.session import cached, configured, pinned
+
+DAMPING = 0.85
+_EDGES_PER_TASK = 100_000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -53,12 +56,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.drop("moved")
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, steps_per_pass: int = 8
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-8, steps_per_pass: int = 8) -> DataFrame:
     """The long-run ``score`` of each ``node`` under a walk along edges of ``source``, ``target`` and ``weight``.
 
-    The walk follows an edge with probability ``damping``, and otherwise, or from a node without
+    The walk follows an edge with probability ``DAMPING``, and otherwise, or from a node without
     edges, jumps to any node. The scores are proportional to the solution of x = 1 + Ax, where A
     moves a damped share along each edge. If no node's residual 1 + Ax - x exceeds the tolerance,
     no node's relative error does, which is the rule for stopping.
@@ -66,29 +67,41 @@ def page_rank(
     A pass pushes the residual along the edges several times, then takes the combination of these
     steps that leaves the least behind. Only a small matrix of sums leaves the executors.
     """
-    totals = edges.groupBy("source").agg(F.expr("sum(weight) AS total"))
-    moves = edges.join(totals, "source").selectExpr("source", "target", f"{damping}D * weight / total AS share")
-    # A stay lets a node's own columns through the join that spreads the residual.
-    stays = nodes.selectExpr("node AS source", "node AS target", "CAST(NULL AS DOUBLE) AS share")
-    routes = pinned(moves.unionByName(stays), eager=True)
-    state = routes.where("share IS NULL").selectExpr("source AS node", "0D AS x", "1D AS r0")
-
-    with cached(routes.repartition("source")) as routes:
+    routes = pinned(_routes(nodes, edges), eager=True)
+    start = pinned(routes.groupBy(F.expr("source AS node")).agg(F.expr("max(shard) AS last_shard")), eager=True)
+    state = start.selectExpr("*", "0D AS x", "1D AS r0")
+
+    # The edges are partitioned once and stay where they are, so there is nothing to plan anew in each step.
+    tasks = 1 + routes.count() // _EDGES_PER_TASK
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with configured(nodes.sparkSession, settings), cached(routes.repartition("source", "shard")) as routes:
         largest_residual, mass = np.inf, 0.0
         while largest_residual > tolerance:
             for step in range(steps_per_pass):
                 state = _push(state, routes, step)
-            state, largest_residual, mass = _combine_steps(pinned(state), steps_per_pass)
+            state, largest_residual, mass = _combine_steps(pinned(state, eager=True), steps_per_pass)
     return state.selectExpr("node", f"x / {mass!r}D AS score")
 
 
+def _routes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each edge with its ``share`` of its source's weight. The edges of a hub are dealt into several shards.
+
+    Every node also has a route to itself without a share, which carries its own columns through a step.
+    """
+    totals = edges.groupBy("source").agg(F.expr("sum(weight) AS total"), F.expr("count(*) AS degree"))
+    shard = f"pmod(hash(target), 1 + degree div {_EDGES_PER_TASK}) AS shard"
+    moves = edges.join(totals, "source").selectExpr("source", shard, "target", "weight / total AS share")
+    return moves.union(nodes.selectExpr("node", "0L", "node", "CAST(NULL AS DOUBLE)"))
+
+
 def _push(state: DataFrame, routes: DataFrame, step: int) -> DataFrame:
-    """Add the column r<step + 1>, which is r<step> moved along the edges."""
+    """Add the column r<step + 1>, which is r<step> damped and moved along the edges."""
+    senders = state.selectExpr("*", "node AS source", "explode(sequence(0L, last_shard)) AS shard")
     own = (F.expr(f"max(IF(share IS NULL, {name}, NULL)) AS {name}") for name in state.columns[1:])
     return (
-        routes.join(state.withColumnRenamed("node", "source"), "source")
+        routes.join(senders.hint("shuffle_hash"), ["source", "shard"])
         .groupBy(F.expr("target AS node"))
-        .agg(*own, F.expr(f"coalesce(sum(share * r{step}), 0D) AS r{step + 1}"))
+        .agg(*own, F.expr(f"coalesce({DAMPING}D * sum(share * r{step}), 0D) AS r{step + 1}"))
     )
 
 
@@ -99,21 +112,25 @@ def _combine_steps(state: DataFrame, steps: int) -> tuple[DataFrame, float, floa
     choice e = 0 always shrinks the residual's sum, so least squares is used only where it does better.
     """
     drops = [f"(r{j} - r{j + 1})" for j in range(steps)]
-    terms = [*drops, f"r{steps}"]
-    pairs = [(i, j) for i in range(steps) for j in range(i, steps + 1)]
-    products = np.zeros((steps + 1, steps + 1))
-    for (i, j), value in zip(pairs, state.selectExpr(*(f"sum({terms[i]} * {terms[j]})" for i, j in pairs)).first()):
-        products[i, j] = products[j, i] = value or 0.0
-    scale = np.sqrt(products.diagonal()[:steps]).clip(min=np.finfo(float).tiny ** 0.5)
-    balanced = products[:steps, :steps] / np.outer(scale, scale)
-    fitted = np.linalg.lstsq(balanced, products[:steps, steps] / scale, rcond=1e-12)[0] / scale
 
     def outcome(extra: Sequence[float]) -> tuple[str, str]:
-        x = " + ".join(f"{1 + float(e)!r}D * r{j}" for j, e in enumerate(extra))
-        removed = " + ".join(f"{float(e)!r}D * {drop}" for e, drop in zip(extra, drops))
-        return f"x + {x}", f"r{steps} - ({removed})"
-
-    candidates = [outcome(np.zeros(steps)), outcome(fitted)]
-    measures = (f"array(sum(abs({r})), max(abs({r})), sum({x}))" for x, r in candidates)
-    (_, largest, mass), (x, residual) = min(zip(state.selectExpr(*measures).first(), candidates), key=lambda m: m[0][0] or 0)
-    return state.selectExpr("node", f"{x} AS x", f"{residual} AS r0"), largest or 0.0, mass or 1.0
+        added = " + ".join(f"{1 + e!r}D * r{j}" for j, e in enumerate(extra))
+        removed = " + ".join(f"{e!r}D * {drop}" for e, drop in zip(extra, drops, strict=True))
+        return f"x + {added}", f"r{steps} - ({removed})"
+
+    candidates = [outcome([0.0] * steps), outcome(_least_squares(state, drops, f"r{steps}"))]
+    measured = state.selectExpr(
+        *(f"struct(sum(abs({r})) AS left, max(abs({r})) AS largest, sum({x}) AS mass)" for x, r in candidates)
+    ).first()
+    best, (x, residual) = min(zip(measured, candidates, strict=True), key=lambda pair: pair[0].left or 0.0)
+    moved = state.selectExpr("node", "last_shard", f"{x} AS x", f"{residual} AS r0")
+    return moved, best.largest or 0.0, best.mass or 1.0
+
+
+def _least_squares(rows: DataFrame, predictors: Sequence[str], target: str) -> list[float]:
+    """The weights with which the predictors come closest to the target, from one pass of sums."""
+    sums = rows.selectExpr(*(f"coalesce(sum({a} * {b}), 0D)" for a in predictors for b in [*predictors, target]))
+    products = np.reshape(sums.first(), (len(predictors), -1))
+    scale = np.sqrt(products.diagonal()).clip(min=np.finfo(float).tiny ** 0.5)
+    balanced = products[:, :-1] / np.outer(scale, scale)
+    return (np.linalg.lstsq(balanced, products[:, -1] / scale, rcond=1e-12)[0] / scale).tolist()

@@ -7,41 +7,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.operators.ordered import greatest, in_fixed_chunks, latest, total, with_earlier
+from topicflow.operators.ordered import greatest, in_fixed_chunks, in_range_chunks, latest, total, with_earlier
 
 _ADDRESS_BITS = 32
 _CHUNK_WIDTH = 2**20
 
 
-def _block(level: str, index: str) -> str:
-    """The id of the aligned block of 2^level addresses with a given index."""
-    return f"({index}) * 64 + {level}"
+def _blocks_around_start(ranges: DataFrame, order: str) -> DataFrame:
+    """The aligned blocks that hold each range's start, one of every size. A block has 2^level addresses."""
+    levels = ranges.selectExpr(order, "lo", f"explode(sequence(0, {_ADDRESS_BITS})) AS level")
+    return levels.selectExpr("level", "shiftright(lo, level) AS block", f"{order} AS starter")
+
+
+def _blocks_inside(ranges: DataFrame, order: str) -> DataFrame:
+    """Each range cut into the fewest aligned blocks, which are at most two of every size."""
+    leftovers = "array(IF(first % 2 = 1, first, NULL), IF(end % 2 = 1, end - 1, NULL))"
+    return (
+        ranges.selectExpr(order, "lo", "hi", f"explode(sequence(0, {_ADDRESS_BITS})) AS level")
+        .selectExpr(order, "level", "-shiftright(-lo, level) AS first", "shiftright(hi + 1, level) AS end")
+        .where("first < end")
+        .selectExpr("level", f"explode({leftovers}) AS block", f"{order} AS holder")
+        .where("block IS NOT NULL")
+    )
 
 
 def overlapping_earlier(ranges: DataFrame, order: str) -> DataFrame:
     """The ``order`` values of the ranges that share an address with a range of lower order.
 
-    Two ranges overlap if one holds the other's start. Each range is cut into the fewest aligned
-    blocks, at most two of each size, and each start lies in one block of each size. They meet in
-    a block, where only the lowest order on either side matters. So the work is linear even if
-    all ranges overlap.
+    Two ranges overlap if one holds the other's start. A sweep finds the starts that are held at all.
+    Such a start meets its holders in aligned blocks, where only the lowest order on either side
+    matters. So the work is linear even if all ranges overlap.
     """
-    levels = ranges.selectExpr(order, "lo", "hi", f"explode(sequence(0, {_ADDRESS_BITS})) AS level")
-    starts = levels.selectExpr(order, f"{_block('level', 'shiftright(lo, level)')} AS block")
-    pieces = (
-        levels.selectExpr(order, "level", "-shiftright(-lo, level) AS first", "shiftright(hi + 1, level) AS end")
-        .where("first < end")
-        .selectExpr(order, "level", "explode(array(IF(first % 2 = 1, first, NULL), IF(end % 2 = 1, end - 1, NULL))) AS i")
-        .where("i IS NOT NULL")
-        .selectExpr(order, f"{_block('level', 'i')} AS block")
+    swept = with_earlier(in_range_chunks(ranges, [], ["lo", order]), [], ["lo", order], reach=greatest("hi"))
+    starts = _blocks_around_start(swept.where("lo <= reach"), order)
+    meetings = starts.unionByName(_blocks_inside(ranges, order), allowMissingColumns=True)
+    firsts = (
+        meetings.groupBy("level", "block")
+        .agg(F.min("starter").alias("first_starter"), F.min("holder").alias("first_holder"))
+        .dropna()
     )
-    first_holders = pieces.groupBy("block").agg(F.min(order).alias("first_holder"))
-    held_starts = starts.join(first_holders, "block")
-    first_starts = held_starts.groupBy("block").agg(F.min(order).alias("first_start"))
     return (
-        held_starts.where(f"first_holder < {order}")
-        .select(order)
-        .union(pieces.join(first_starts, "block").where(f"first_start < {order}").select(order))
+        meetings.join(firsts, ["level", "block"])
+        .where("first_holder < starter OR first_starter < holder")
+        .selectExpr(f"coalesce(starter, holder) AS {order}")
         .distinct()
     )
 
@@ -69,7 +77,9 @@ def overlay(old: DataFrame, new: DataFrame, names: Sequence[str]) -> DataFrame:
 
     def borders(ranges: DataFrame, side: str) -> DataFrame:
         value = f"struct({', '.join(names)})"
-        return ranges.selectExpr(f"stack(2, lo, {value}, NULL, hi + 1, NULL, {value}) AS (point, {side}_opens, {side}_closes)")
+        return ranges.selectExpr(
+            f"stack(2, lo, {value}, NULL, hi + 1, NULL, {value}) AS (point, {side}_opens, {side}_closes)"
+        )
 
     def change(side: str) -> str:
         opens, closes = f"any_value({side}_opens, true)", f"any_value({side}_closes, true)"

@@ -77,7 +77,9 @@ def with_earlier(chunked: DataFrame, keys: Sequence[str], order: Sequence[str],
     return (
         values.selectExpr("*", "true AS _is_row")
         .unionByName(carried.selectExpr("*", "false AS _is_row"), allowMissingColumns=True)
-        .selectExpr(*chunked.columns, "_is_row", *(f"{s.running(n, within_chunk)} AS {n}" for n, s in summaries.items()))
+        .selectExpr(
+            *chunked.columns, "_is_row", *(f"{s.running(n, within_chunk)} AS {n}" for n, s in summaries.items())
+        )
         .where("_is_row")
         .drop("_is_row")
     )

@@ -12,7 +12,6 @@ from topicflow.functions.addresses import address_number
 
 PLACE = ("country", "province", "city")
 UNKNOWN = "unknown"
-BLOCK_RANGES_TYPE = "ARRAY<STRUCT<lo: BIGINT, hi: BIGINT, country: STRING, province: STRING, city: STRING>>"
 
 BROADCAST_BYTES = 256 * 2**20
 _ROW_BYTES = 80
@@ -48,37 +47,32 @@ class RegionIndex:
         most_rows = count + min(count + (addresses >> block_bits), 2 ** (32 - block_bits))
         return cls(ranges, block_bits, most_rows * largest_row <= broadcast_bytes)
 
-    def block_of(self, number: str) -> str:
+    def _block_of(self, number: str) -> str:
         return f"shiftright({number}, {self.block_bits})"
 
-    def _listed(self) -> DataFrame:
-        return self.ranges.selectExpr(
-            f"explode(sequence({self.block_of('lo')}, {self.block_of('hi')})) AS block",
-            "struct(*) AS span",
+    def listed(self) -> DataFrame:
+        """The other side of a lookup: ``_block``, ``_lo``, ``_hi``, and the three names as ``_place``."""
+        listed = self.ranges.selectExpr(
+            f"explode(sequence({self._block_of('lo')}, {self._block_of('hi')})) AS _block",
+            "lo AS _lo",
+            "hi AS _hi",
+            f"struct({', '.join(PLACE)}) AS _place",
         )
+        return F.broadcast(listed) if self.fits_broadcast else listed.hint("shuffle_hash")
 
-    def _for_join(self, side: DataFrame) -> DataFrame:
-        return F.broadcast(side) if self.fits_broadcast else side.hint("shuffle_hash")
+    def holds(self, number: str) -> str:
+        """The condition under which a listed range holds an address number."""
+        return f"_block = {self._block_of(number)} AND _lo <= {number} AND {number} <= _hi"
 
-    def ranges_by_block(self) -> DataFrame:
-        """One row per block with its ranges, of which it cannot have more than addresses."""
-        return self._for_join(self._listed().groupBy("block").agg(F.expr("collect_list(span) AS ranges")))
-
-    def with_place(self, rows: DataFrame, number: str, name: str = "place") -> DataFrame:
-        """Add the struct of the three names for a column of address numbers; null outside all ranges."""
-        side = self._for_join(self._listed().toDF("_block", "_span"))
-        holds = f"_block = {self.block_of(number)} AND _span.lo <= {number} AND {number} <= _span.hi"
-        names = ", ".join(f"_span.{part}" for part in PLACE)
+    def locate(self, rows: DataFrame, ip: str = "ip") -> DataFrame:
+        """Add ``ip_number`` and ``place``, the struct of the three names or null, for an address text."""
         return (
-            rows.join(side, F.expr(holds), "left")
-            .selectExpr("*", f"CASE WHEN _block IS NOT NULL THEN struct({names}) END AS {name}")
-            .drop("_block", "_span")
+            rows.selectExpr("*", f"{address_number(ip)} AS ip_number")
+            .join(self.listed(), F.expr(self.holds("ip_number")), "left")
+            .drop("_block", "_lo", "_hi")
+            .withColumnRenamed("_place", "place")
         )
 
-    def locate(self, rows: DataFrame, ip: str = "ip") -> DataFrame:
-        """Add ``ip_number`` and ``place`` for an address text."""
-        return self.with_place(rows.selectExpr("*", f"{address_number(ip)} AS ip_number"), "ip_number")
-
     def with_region(self, rows: DataFrame, ip: str = "ip") -> DataFrame:
         """Add country, province and city for an address text, "unknown" if no range holds it."""
         return self.locate(rows, ip).selectExpr("*", *region_columns()).drop("ip_number", "place")

@@ -13,99 +13,117 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from topicflow.functions.epochs import CALENDAR_PARTS, calendar_parts, text_epoch_ms
-from topicflow.functions.json_text import NO_MEMBERS, encode_members, entry_of, last_wins, member, object_members
+from topicflow.functions.json_text import (
+    MEMBERS_TYPE,
+    encode_record,
+    entry_of,
+    last_wins,
+    member,
+    object_members,
+    string_member,
+)
 from topicflow.functions.labels import assignments
-from topicflow.functions.text import bind, literal, once, whole_number
+from topicflow.functions.text import bind, bind_all, literal, once, whole_number
 from topicflow.operators.decode import failure_reason
 from topicflow.operators.regions import PLACE, RegionIndex
 
+FLATTENED_PARENTS = ("ext", "meta")
+REGION_KEYS = ("cip", *PLACE)
 # The keys of ``meta`` that the collector sends as text and that are published as numbers.
 NUMERIC_META_KEYS = ("line_number", "pos")
 
 
-def _own_text(members: str, key: str) -> str:
+def _text_in(members: str, key: str) -> str:
     return entry_of(members, literal(key)) + ".text"
 
 
-def _text(key: str) -> str:
-    """A top-level key's text once the assignments have been promoted."""
-    promoted = f"get(filter(_ab, pair -> pair.experiment = '{key}'), 0).variant"
-    return f"coalesce({promoted}, {_own_text('_own', key)})"
+def _with_parts(body: str) -> str:
+    """An expression over the parts of ``payload``.
 
+    ``own``, ``ext`` and ``meta`` are members, null for what is no object; ``trials`` are the assignments.
+    All but ``own`` are read as they stand once the assignments have been promoted.
+    """
 
-def _take_apart(records: DataFrame) -> DataFrame:
-    """Add the members of the payload, its assignments, and the members of ``ext`` and ``meta``."""
-    texts = f"array({_text('ext')}, {_text('meta')})"
-    opened = f"transform({texts}, inner -> struct(inner != '' AS sent, {object_members('inner')} AS members))"
-    return (
-        records.selectExpr("*", once(object_members("payload"), "_own"))
-        .selectExpr("*", once(bind(_own_text("_own", "ab"), "ab", assignments("ab")), "_ab"))
-        .selectExpr("*", once(opened, "_parents"))
-    )
-
+    def text(key: str) -> str:
+        return f"coalesce(get(filter(trials, trial -> trial.experiment = '{key}'), 0).variant, {_text_in('own', key)})"
 
-_EXT, _META = "_parents[0]", "_parents[1]"
+    parts = {
+        "own": object_members("payload"),
+        "ab_text": _text_in("own", "ab"),
+        "trials": assignments("ab_text"),
+        **{f"{key}_text": text(key) for key in ("ip", "server_time", *FLATTENED_PARENTS)},
+        **{parent: object_members(f"{parent}_text") for parent in FLATTENED_PARENTS},
+        "time_ms": text_epoch_ms("server_time_text"),
+    }
+    return bind_all(parts, body)
 
 
-def _with_reason(parts: DataFrame) -> DataFrame:
-    checks = {name: f"{inner}.sent AND {inner}.members IS NULL" for name, inner in (("ext", _EXT), ("meta", _META))}
+def _verdict() -> str:
+    """The fields ``bad_fields`` and ``reason`` of a struct, from the parts."""
+    checks = {parent: f"{parent}_text != '' AND {parent} IS NULL" for parent in FLATTENED_PARENTS}
     for key in NUMERIC_META_KEYS:
-        text = _own_text(f"{_META}.members", key)
-        checks[f"meta__{key}"] = f"{text} IS NOT NULL AND {whole_number(text)} IS NULL"
+        is_no_number = f"sent IS NOT NULL AND {whole_number('sent')} IS NULL"
+        checks[f"meta__{key}"] = bind(_text_in("meta", key), "sent", is_no_number)
     names = ", ".join(f"IF({failed}, '{name}', NULL)" for name, failed in checks.items())
-    return (
-        parts.selectExpr("*", f"concat_ws(',', {names}) AS _bad")
-        .selectExpr("*", "IF(_bad = '', NULL, _bad) AS bad_fields")
-        .selectExpr("*", f"{failure_reason('_own', 'bad_fields')} AS reason")
-    )
+    found = {"names": f"concat_ws(',', {names})", "bad": "IF(names = '', NULL, names)"}
+    return bind_all(found, f"struct(bad AS bad_fields, {failure_reason('own', 'bad')} AS reason)")
+
+
+def _number_member(key: str, number: str) -> str:
+    """A member with a whole number, for a key that needs no escapes."""
+    return bind(f"CAST({number} AS STRING)", "digits", member(key, "digits", f"""concat('"', {key}, '":', digits)"""))
+
 
+def _flattened(parent: str) -> str:
+    key = f"concat('{parent}_', child.key)"
+    flat = member(key, "child.text", f"""concat('"{parent}_', substr(child.json, 2))""")
+    if parent == "meta":
+        flat = f"IF(child.key IN {NUMERIC_META_KEYS}, {_number_member(key, whole_number('child.text'))}, {flat})"
+    return f"coalesce(transform({parent}, child -> {flat}), array())"
 
-def _flattened() -> str:
-    kept = "named_struct('key', concat('{}_', child.key), 'text', child.text, 'quoted', child.quoted)"
-    number = member("concat('meta_', child.key)", whole_number("child.text"), quoted="false")
-    ext = f"transform({_EXT}.members, child -> {kept.format('ext')})"
-    meta = f"transform({_META}.members, child -> IF(child.key IN {NUMERIC_META_KEYS}, {number}, {kept.format('meta')}))"
-    return f"concat(coalesce({ext}, {NO_MEMBERS}), coalesce({meta}, {NO_MEMBERS}))"
+
+def _pieces_without_region() -> str:
+    """The JSON pieces of the cleaned object, from the parts. The region keys are only cleared here."""
+    calendar = ", ".join(_number_member(literal(name), part) for name, part in calendar_parts("time_ms").items())
+    cleared = ", ".join(member(literal(name), "NULL", "NULL") for name in REGION_KEYS)
+    stages = (
+        f"transform(trials, trial -> {string_member('trial.experiment', 'trial.variant')})",
+        f"IF(time_ms IS NULL, array(), array({calendar}))",
+        f"CAST(array({cleared}) AS {MEMBERS_TYPE})",
+        *map(_flattened, FLATTENED_PARENTS),
+    )
+    members = last_wins(f"concat(own, {', '.join(stages)})")
+    is_consumed = f"entry.key IN {FLATTENED_PARENTS} OR entry.key = 'ab' AND size(trials) > 0"
+    return f"filter({members}, entry -> entry.text IS NOT NULL AND NOT ({is_consumed})).json"
 
 
 def with_schemaless_reason(records: DataFrame) -> DataFrame:
     """Add ``bad_fields`` and ``reason``, which is null for a record that would be written."""
-    return _with_reason(_take_apart(records)).select(*records.columns, "bad_fields", "reason")
+    return records.selectExpr("*", f"inline(array({_with_parts(_verdict())}))")
 
 
 def clean_schemaless(records: DataFrame, regions: RegionIndex) -> DataFrame:
-    """Add ``record``, the cleaned JSON text without null keys, and ``bad_fields`` and ``reason``."""
-    parts = _with_reason(_take_apart(records)).selectExpr(
-        "*", f"{text_epoch_ms(_text('server_time'))} AS _ms", f"{_text('ip')} AS _ip"
-    )
-    calendar = ", ".join(member(f"'{name}'", part, quoted="false") for name, part in calendar_parts("_ms").items())
-    stages = (
-        f"transform(_ab, pair -> {member('pair.experiment', 'pair.variant')})",
-        f"IF(_ms IS NULL, {NO_MEMBERS}, array({calendar}))",
-        "array(" + ", ".join([member("'cip'", "_ip"), *(member(f"'{name}'", name) for name in PLACE)]) + ")",
-        _flattened(),
-    )
-    stays = "entry.text IS NOT NULL AND entry.key NOT IN ('ext', 'meta') AND (entry.key != 'ab' OR size(_ab) = 0)"
-    members = "filter(" + last_wins(f"concat(_own, {', '.join(stages)})") + f", entry -> {stays})"
-    return regions.with_region(parts, "_ip").selectExpr(
-        *records.columns, f"CASE WHEN reason IS NULL THEN {encode_members(members)} END AS record", "bad_fields", "reason"
+    """Add ``record``, the cleaned JSON text without null keys, and ``bad_fields`` and ``reason``.
+
+    Members that no stage touches are copied as they were written.
+    """
+    draft = f"struct({_verdict()} AS verdict, ip_text AS cip, array_join({_pieces_without_region()}, ',') AS body)"
+    region = encode_record(f"struct(_draft.cip, {', '.join(PLACE)})")
+    record = f"concat('{{', _draft.body, IF(_draft.body = '', '', ','), substr({region}, 2))"
+    return regions.with_region(records.selectExpr("*", once(_with_parts(draft), "_draft")), "_draft.cip").selectExpr(
+        *records.columns, f"CASE WHEN _draft.verdict.reason IS NULL THEN {record} END AS record", "_draft.verdict.*"
     )
 
 
 def overwritten_keys(records: DataFrame) -> DataFrame:
     """One row of ``stage`` and ``key_name`` for every non-null value that a stage would replace."""
-    sent = "filter(_own, entry -> entry.text IS NOT NULL).key"
-    experiments = "transform(_ab, pair -> pair.experiment)"
-    promoted = f"concat(sent, {experiments})"
-    has_time = f"{text_epoch_ms(_text('server_time'))} IS NOT NULL"
     # The last three stages set different keys, so only the producer and the first stage precede them.
+    earlier = {"sent": "filter(own, entry -> entry.text IS NOT NULL).key", "present": "concat(sent, trials.experiment)"}
     clashes = {
-        "ab": f"array_intersect({experiments}, sent)",
-        "time": f"IF({has_time}, array_intersect({promoted}, array{CALENDAR_PARTS}), array())",
-        "region": f"array_intersect({promoted}, array{('cip', *PLACE)})",
-        "flatten": f"array_intersect({promoted}, {_flattened()}.key)",
+        "ab": "array_intersect(trials.experiment, sent)",
+        "time": f"IF(time_ms IS NULL, array(), array_intersect(present, array{CALENDAR_PARTS}))",
+        "region": f"array_intersect(present, array{REGION_KEYS})",
+        "flatten": f"array_intersect(present, concat({', '.join(map(_flattened, FLATTENED_PARENTS))}).key)",
     }
-    rows = ", ".join(
-        f"transform({keys}, name -> named_struct('stage', '{stage}', 'key_name', name))" for stage, keys in clashes.items()
-    )
-    return _take_apart(records).where("_own IS NOT NULL").selectExpr(f"inline({bind(sent, 'sent', f'concat({rows})')})")
+    rows = (f"transform({keys}, key_name -> struct('{stage}' AS stage, key_name))" for stage, keys in clashes.items())
+    return records.selectExpr(f"inline({_with_parts(bind_all(earlier, 'concat(' + ', '.join(rows) + ')'))})")

@@ -76,7 +76,9 @@ def read_configs(topic_configs: DataFrame) -> list[TopicConfig]:
     return [TopicConfig(*row) for row in rows]
 
 
-def _plan_each(spark: SparkSession, configs: Iterable[TopicConfig], plan: Callable[[TopicConfig], TopicPlan]) -> PlanSet:
+def _plan_each(
+    spark: SparkSession, configs: Iterable[TopicConfig], plan: Callable[[TopicConfig], TopicPlan]
+) -> PlanSet:
     def attempt(config: TopicConfig) -> TopicPlan | Refusal:
         try:
             return plan(config)

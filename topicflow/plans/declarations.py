@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from topicflow.functions.json_text import object_entries, object_members
-from topicflow.functions.text import once
+from topicflow.functions.json_text import json_string, json_type, object_entries, object_members, string_member
+from topicflow.functions.text import group_concat, once
 from topicflow.plans.schema import NESTING, SQL_TYPES
 
 
@@ -19,8 +20,9 @@ def declarations(topic_configs: DataFrame) -> DataFrame:
 
     An item has the ``key`` and the type name as ``value``; a parent also has such items as ``children``.
     """
-    children = f"CASE WHEN NOT item.quoted THEN {object_entries('item.text')} END"
-    items = f"transform({object_members('schema_json')}, item -> struct(item.key, item.text AS value, {children} AS children))"
+    children = f"CASE WHEN {json_type('item')} = 'object' THEN {object_entries('item.text')} END"
+    item = f"struct(item.key, item.text AS value, {children} AS children)"
+    items = f"transform({object_members('schema_json')}, item -> {item})"
     return topic_configs.selectExpr("topic", once(items, "declared")).where("size(declared) > 0")
 
 
@@ -42,3 +44,24 @@ def declared_columns(topic_configs: DataFrame) -> DataFrame:
             "leaf.key",
         )
     )
+
+
+def registered_schemas(fields: DataFrame) -> DataFrame:
+    """``topic`` and a ``schema_json`` that declares its fields in the rule catalogue.
+
+    A name like parent__child is nested, and of a name that is registered twice the highest id counts.
+    """
+
+    def braced(piece: str, order: str) -> str:
+        return f"concat('{{', {group_concat(piece, order)}, '}}')"
+
+    typed = string_member("element_at(path, -1)", "coalesce(field_type, 'String')") + ".json"
+    parent = f"concat({json_string('parent')}, ':', {braced('piece', 'id')})"
+    return (
+        fields.selectExpr("*", f"split(field_name, '{NESTING}', 2) AS path")
+        .selectExpr("topic", "id", "IF(size(path) = 2, path[0], NULL) AS parent", f"{typed} AS piece")
+        .groupBy("topic", "parent")
+        .agg(F.expr(f"IF(parent IS NULL, {group_concat('piece', 'id')}, {parent}) AS piece"))
+        .groupBy("topic")
+        .agg(F.expr(f"{braced('piece', 'parent')} AS schema_json"))
+    )

@@ -93,7 +93,9 @@ class SqlPlan(DeclaredPlan):
             try:
                 return spark.sql(self._for_each_day(records, days))
             except AnalysisException:
-                return union_all(spark.sql(self._for_day(f"{records} WHERE log_day = DATE'{day}'", day)) for day in days)
+                return union_all(
+                    spark.sql(self._for_day(f"{records} WHERE log_day = DATE'{day}'", day)) for day in days
+                )
 
     @staticmethod
     def _select(log_day: str) -> str:
@@ -141,7 +143,9 @@ class RulePlan(DeclaredPlan):
             rows = rows.where(enclosed(self.condition))
 
         sources = list(dict.fromkeys((output.function, output.column) for output in self.outputs))
-        calls = (f"{function or ''}({identifier(column)}) AS _{place}" for place, (function, column) in enumerate(sources))
+        calls = (
+            f"{function or ''}({identifier(column)}) AS _{place}" for place, (function, column) in enumerate(sources)
+        )
         fields = []
         for output in self.outputs:
             value = f"_{sources.index((output.function, output.column))}"

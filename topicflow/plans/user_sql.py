@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,10 +25,13 @@ _PER_RECORD_OPERATORS = frozenset(
     "WithCTE CTERelationDef SubqueryAlias View Project Filter Generate Unpivot LateralJoin Union "
     "Sort ResolvedHint Repartition RepartitionByExpression RebalancePartitions".split()
 )
+_COMBINES_RECORDS = "the SQL combines several records, so its result would depend on batch boundaries"
+# The joins with a lookup that treat each record by itself, if the records are on the left or on the right.
 _JOINS_LED_BY = (
     {"Inner", "Cross", "LeftOuter", "LeftSemi", "LeftAnti"},
     {"Inner", "Cross", "RightOuter"},
 )
+_CLOSING_SEMICOLON = re.compile(r""";(?:[\s;]|--[^\n'"`]*+)*+\Z""")
 # The SQL states of failures that a value causes: cardinality, data, constraint and raised errors.
 _DATA_ERROR = re.compile(r"SQLSTATE: (21|22|23|P0)")
 
@@ -36,18 +40,28 @@ class Refusal(ValueError):
     """A topic cannot run as it is configured; the message says why."""
 
 
-def is_data_error(error: BaseException) -> bool:
-    """Whether a query failed on a value, so that trying again cannot help, and not on a lost machine."""
-    return _DATA_ERROR.search(str(error)) is not None
+class DataError(RuntimeError):
+    """A query failed on a value, and not on a lost machine, so trying again cannot help."""
 
 
-def first_line(error: BaseException) -> str:
+@contextmanager
+def data_errors() -> Iterator[None]:
+    """Raise the failures of a block that a value caused as ``DataError``, and all others as they are."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if _DATA_ERROR.search(str(error)):
+            raise DataError(_first_line(error)) from error
+        raise
+
+
+def _first_line(error: BaseException) -> str:
     return str(error).strip().partition("\n")[0]
 
 
 def query_over(records_sql: str, sql_text: str) -> str:
     """A user's query with the view bound to other SQL. As a subquery, the text cannot be a command."""
-    body = sql_text.strip().rstrip(";")
+    body = _CLOSING_SEMICOLON.sub("", sql_text)
     return f"WITH {RECORDS_VIEW} AS ({records_sql}) SELECT * FROM (\n{body}\n)"
 
 
@@ -94,12 +108,14 @@ class SqlChecker:
 
     def result_schema(self, schema: TopicSchema, sql_text: str, per_record: bool) -> StructType:
         """The columns that a query returns. Refuses an invalid one, and if asked one that combines records."""
+        records = f"{self._typed_nulls(schema)} FROM {self._STAND_IN}" if per_record else self._typed_nulls(schema)
         try:
-            result = self._spark.sql(query_over(f"{self._typed_nulls(schema)} FROM {self._STAND_IN}", sql_text))
+            result = self._spark.sql(query_over(records, sql_text))
         except PySparkException as error:
-            raise Refusal(f"invalid SQL: {first_line(error)}") from error
+            in_subquery = error.getCondition() == "INVALID_SUBQUERY_EXPRESSION.STREAMING_QUERY"
+            raise Refusal(_COMBINES_RECORDS if in_subquery else f"invalid SQL: {_first_line(error)}") from error
         if per_record and _combines_records(result._jdf.queryExecution().analyzed()):
-            raise Refusal("the SQL combines several records, so its result would depend on batch boundaries")
+            raise Refusal(_COMBINES_RECORDS)
         return result.schema
 
     def check_condition(self, schema: TopicSchema, condition: str) -> None:
@@ -107,7 +123,7 @@ class SqlChecker:
         try:
             self._spark.sql(self._typed_nulls(schema)).where(condition).where(enclosed(condition))
         except PySparkException as error:
-            raise Refusal(f"invalid filter: {first_line(error)}") from error
+            raise Refusal(f"invalid filter: {_first_line(error)}") from error
 
 
 def _items(sequence) -> list:
@@ -115,8 +131,7 @@ def _items(sequence) -> list:
 
 
 def _combines_records(operator) -> bool:
-    if any(subquery.isStreaming() for subquery in _items(operator.subqueries())):
-        return True
+    """Whether an analysed query brings records together. Spark shows its operators only on the JVM side."""
     live = [(side, child) for side, child in enumerate(_items(operator.children())) if child.isStreaming()]
     if not live:
         return False

@@ -27,13 +27,16 @@ def release_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     release = accepted_ranges(read_table(spark, data_dir, "ip_lines"))
     runs = overlay(read_table(spark, data_dir, "ip_ranges"), release, PLACE).where("NOT old <=> new")
     change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'moved' END AS change"
-    return runs.selectExpr("lo", "hi", change, *(f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in PLACE))
+    return runs.selectExpr(
+        "lo", "hi", change, *(f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in PLACE)
+    )
 
 
 def unknown_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why events have no region, and for addresses that the table lacks, in which /24 block they lie."""
     rows = read_table(spark, data_dir, "track_events").select("record_id", "ip", "clt")
-    unplaced = distinct_events(read_regions(spark, data_dir).locate(rows).where("place IS NULL"), "ip", "ip_number", "clt")
+    located = read_regions(spark, data_dir).locate(rows)
+    unplaced = distinct_events(located.where("place IS NULL"), "ip", "ip_number", "clt")
     in_space = f"ip_number BETWEEN 0 AND {LAST_ADDRESS}"
     cause = (
         "CASE WHEN coalesce(ip, '') = '' THEN 'missing' WHEN ip_number IS NULL THEN 'unreadable'"

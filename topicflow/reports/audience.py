@@ -93,11 +93,13 @@ def activity_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per device and handset serial in its ``imeis`` lists, with the number of devices that list it."""
-    events = distinct_events(read_table(spark, data_dir, "track_events").where("clt != '' AND imeis != ''"), "clt", "imeis")
+    rows = read_table(spark, data_dir, "track_events").where("clt != '' AND imeis != ''")
+    pieces = "array_distinct(transform(split(imeis, ','), piece -> trim(piece)))"
     listed = (
-        events.groupBy("clt", "imeis")
+        distinct_events(rows, "clt", "imeis")
+        .groupBy("clt", "imeis")
         .count()
-        .selectExpr("clt", "count", "explode(array_distinct(transform(split(imeis, ','), piece -> trim(piece)))) AS imei")
+        .selectExpr("clt", "count", f"explode({pieces}) AS imei")
         .where(f"NOT {matches('imei', '0*')}")
         .groupBy("clt", "imei")
         .agg(F.expr("sum(count) AS n_events"))

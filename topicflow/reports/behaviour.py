@@ -80,14 +80,19 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("day", "clt")
         .agg(F.expr("max(reached) AS reached"))
         .groupBy("day")
-        .agg(F.expr("count(*) AS n_exposed"), F.expr("count_if(reached >= 2) AS n_clicked"), F.expr("count_if(reached = 3) AS n_paid"))
+        .agg(
+            F.expr("count(*) AS n_exposed"),
+            F.expr("count_if(reached >= 2) AS n_clicked"),
+            F.expr("count_if(reached = 3) AS n_paid"),
+        )
     )
 
 
 def slot_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposures, clicks and click rate of every page, block and slot, and its share of the page's clicks."""
-    rows = read_table(spark, data_dir, "track_events").where("act IN ('expose', 'click') AND pg != '' AND blk != '' AND pos != ''")
-    events = distinct_events(rows, "pg", "blk", "pos", "act = 'click' AS is_click", "IF(act = 'click' AND clt != '', clt, NULL) AS clicker")
+    rows = read_table(spark, data_dir, "track_events").where("pg != '' AND blk != '' AND pos != ''")
+    columns = ("pg", "blk", "pos", "act = 'click' AS is_click", "IF(act = 'click' AND clt != '', clt, NULL) AS clicker")
+    events = distinct_events(rows.where("act IN ('expose', 'click')"), *columns)
     slots = events.groupBy("pg", "blk", "pos").agg(
         F.expr("count_if(NOT is_click) AS n_exposes"),
         F.expr("count_if(is_click) AS n_clicks"),
@@ -95,7 +100,9 @@ def slot_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pages = events.groupBy("pg").agg(F.expr("count_if(is_click) AS page_clicks"))
     return slots.join(pages, "pg").selectExpr(
-        *slots.columns, "try_divide(n_clicks, n_exposes) AS click_rate", "try_divide(n_clicks, page_clicks) AS page_click_share"
+        *slots.columns,
+        "try_divide(n_clicks, n_exposes) AS click_rate",
+        "try_divide(n_clicks, page_clicks) AS page_click_share",
     )
 
 
@@ -130,8 +137,8 @@ def item_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and the tail of the time spent on each page, from one small sketch per page."""
-    views = distinct_events(read_table(spark, data_dir, "track_events").where("act = 'view' AND pg != '' AND dur > 0"), "pg", "dur")
-    sketches = views.groupBy("pg").agg(
+    views = read_table(spark, data_dir, "track_events").where("act = 'view' AND pg != '' AND dur > 0")
+    sketches = distinct_events(views, "pg", "dur").groupBy("pg").agg(
         F.expr("count(*) AS n_views"), F.expr(f"kll_sketch_agg_bigint(dur, {_DWELL_SKETCH_SIZE}) AS sketch")
     )
     quantiles = (f"kll_sketch_get_quantile_bigint(sketch, {p / 100}D) AS p{p}_ms" for p in (50, 90, 99))

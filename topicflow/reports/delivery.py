@@ -44,7 +44,9 @@ def collector_line_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = (
         read_table(spark, data_dir, "track_events")
         .where("meta__host != '' AND meta__file_name != ''")
-        .selectExpr("meta__host AS host", "meta__file_name AS file_name", f"{whole_number('meta__line_number')} AS number")
+        .selectExpr(
+            "meta__host AS host", "meta__file_name AS file_name", f"{whole_number('meta__line_number')} AS number"
+        )
         .groupBy("host", "file_name", F.expr("IF(number >= 1, number, NULL) AS line"))
         .count()
     )
@@ -102,10 +104,12 @@ def volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     The usual volume is the median of the same weekday in the four weeks before, if three are known.
     A topic has one row a day, so the windows are small.
     """
-    stored = read_daily_volumes(spark, data_dir).selectExpr("*", "lead(day) OVER (PARTITION BY topic ORDER BY day) AS next_day")
-    calendar = stored.selectExpr(
-        "topic", "day AS stored_day", "num_from_kafka", "explode(sequence(day, coalesce(date_sub(next_day, 1), day))) AS day"
-    ).selectExpr("topic", "day", "IF(day = stored_day, num_from_kafka, NULL) AS num_from_kafka")
+    calendar = (
+        read_daily_volumes(spark, data_dir)
+        .selectExpr("*", "lead(day) OVER (PARTITION BY topic ORDER BY day) AS next_day")
+        .selectExpr("*", "explode(sequence(day, coalesce(date_sub(next_day, 1), day))) AS any_day")
+        .selectExpr("topic", "IF(any_day = day, num_from_kafka, NULL) AS num_from_kafka", "any_day AS day")
+    )
     weeks = ", ".join(f"lag(num_from_kafka, {7 * n}) OVER (PARTITION BY topic ORDER BY day)" for n in (1, 2, 3, 4))
     median = "CASE size(usual) WHEN 3 THEN CAST(usual[1] AS DOUBLE) WHEN 4 THEN usual[1] / 2 + usual[2] / 2 END"
     alert = (
@@ -132,5 +136,11 @@ def chain_losses(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count(*) AS n_reporting"), F.expr("sum(num_into_kafka) AS n_sent"))
     )
     return sent.join(monitor, ["topic", "dt"]).selectExpr(
-        "topic", "dt", "n_feeders", "n_reporting", "n_sent", "num_from_kafka AS n_received", "n_sent - num_from_kafka AS n_lost"
+        "topic",
+        "dt",
+        "n_feeders",
+        "n_reporting",
+        "n_sent",
+        "num_from_kafka AS n_received",
+        "n_sent - num_from_kafka AS n_lost",
     )

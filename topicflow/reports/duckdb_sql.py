@@ -63,7 +63,8 @@ FROM device_events GROUP BY clt, day
 
 SESSIONS = f"""{EVENTS},
 paused AS (
-    SELECT *, coalesce(time_ms - lag(time_ms) OVER (PARTITION BY clt ORDER BY time_ms, record_id) > 1800000, true) AS opens
+    SELECT *,
+           coalesce(time_ms - lag(time_ms) OVER (PARTITION BY clt ORDER BY time_ms, record_id) > 1800000, true) AS opens
     FROM device_events),
 visits AS (SELECT *, sum(opens::INT) OVER (PARTITION BY clt ORDER BY time_ms, record_id)::INT AS session_no FROM paused)
 SELECT clt, session_no, min(time_ms) AS start_ms, max(time_ms) AS end_ms, count(*) AS n_events,
@@ -102,7 +103,8 @@ items AS (
     SELECT country, province, itemid, count(DISTINCT clt) AS n_devices, count(*) AS n_clicks
     FROM events WHERE act = 'click' AND clt != '' AND itemid != '' GROUP BY country, province, itemid)
 SELECT country, province,
-       row_number() OVER (PARTITION BY country, province ORDER BY n_devices DESC, n_clicks DESC, itemid)::INT AS item_rank,
+       row_number() OVER (PARTITION BY country, province
+                          ORDER BY n_devices DESC, n_clicks DESC, itemid)::INT AS item_rank,
        itemid, n_devices, n_clicks
 FROM items QUALIFY item_rank <= 10
 """
@@ -131,7 +133,8 @@ causes AS (
     FROM events WHERE NOT in_range)
 SELECT cause,
        IF(cause = 'uncovered',
-          printf('%d.%d.%d.0/24', ip_number // 16777216, ip_number // 65536 % 256, ip_number // 256 % 256), '') AS block,
+          printf('%d.%d.%d.0/24', ip_number // 16777216, ip_number // 65536 % 256, ip_number // 256 % 256),
+          '') AS block,
        count(*) AS n_events, count(DISTINCT ip) AS n_addresses, count(DISTINCT nullif(clt, '')) AS n_devices
 FROM causes GROUP BY cause, block
 """
@@ -184,7 +187,8 @@ FROM runs WHERE earlier IS DISTINCT FROM later GROUP BY earlier, later, run
 OFFSET_GAPS = """
 WITH steps AS (
     SELECT topic, partition_no, msg_offset,
-           coalesce(lead(msg_offset) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) - msg_offset - 1, 0) AS gap
+           coalesce(lead(msg_offset) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset)
+                    - msg_offset - 1, 0) AS gap
     FROM topic_records)
 SELECT topic, partition_no, count(*) AS n_records, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
        count(*) FILTER (gap > 0) AS n_gaps, sum(gap)::BIGINT AS n_missing, max(gap) AS longest_gap,
@@ -234,7 +238,8 @@ edges AS (
 CHAIN_LOSSES = f"""WITH {_TOPIC_EDGES}
 SELECT own.topic, own.dt, count(*) AS n_feeders, count(fed.topic) AS n_reporting,
        sum(fed.num_into_kafka)::BIGINT AS n_sent, own.num_from_kafka AS n_received, n_sent - n_received AS n_lost
-FROM flow_monitor own JOIN edges ON target = own.topic LEFT JOIN flow_monitor fed ON fed.topic = source AND fed.dt = own.dt
+FROM flow_monitor own JOIN edges ON target = own.topic
+LEFT JOIN flow_monitor fed ON fed.topic = source AND fed.dt = own.dt
 GROUP BY own.topic, own.dt, own.num_from_kafka HAVING n_reporting > 0
 """
 
@@ -256,7 +261,8 @@ WITH pieces AS (
     FROM transform_rules),
 mappings AS (
     SELECT r.id AS rule_id, list_position, a.topic_name AS input_topic, b.topic_name AS output_topic,
-           x.field_name AS input_field, x.field_type AS input_type, udf, y.field_name AS output_field, y.field_type AS output_type
+           x.field_name AS input_field, x.field_type AS input_type, udf,
+           y.field_name AS output_field, y.field_type AS output_type
     FROM pieces r
     JOIN topic_fields x ON x.id = {_whole("trim(input_field_ids, ' ')")} JOIN topic_info a ON a.id = x.topic_id
     JOIN topic_flows f ON f.id = pid JOIN topic_info b ON b.id = f.output_topic_id
@@ -288,7 +294,8 @@ FROM items GROUP BY input_topic, output_topic
 """
 
 READ_PROJECTIONS = f"""{_MAPPINGS},
-items AS (SELECT *, IF(shared, udf || '[''' || output_field || '''] AS ' || output_field, output_field) AS item FROM shares)
+items AS (
+    SELECT *, IF(shared, udf || '[''' || output_field || '''] AS ' || output_field, output_field) AS item FROM shares)
 SELECT input_topic, string_agg(item, ',' ORDER BY shared DESC, item) AS projection,
        count(*) FILTER (shared) AS n_map_reads, count(*) FILTER (NOT shared) AS n_plain
 FROM items GROUP BY input_topic
@@ -309,7 +316,8 @@ rules AS (
     LEFT JOIN rule_udfs u ON u.id = uid)
 SELECT id AS rule_id, 'bad_flow' AS fault FROM rules WHERE NOT has_flow
 UNION SELECT id, 'bad_input' FROM rules WHERE topic_id IS NULL
-UNION SELECT id, 'foreign_input' FROM rules WHERE has_flow AND topic_id IS NOT NULL AND topic_id IS DISTINCT FROM input_topic_id
+UNION SELECT id, 'foreign_input' FROM rules
+      WHERE has_flow AND topic_id IS NOT NULL AND topic_id IS DISTINCT FROM input_topic_id
 UNION SELECT id, 'bad_output' FROM rules WHERE has_flow AND output_field_ids IS NULL
 UNION SELECT id, 'bad_output' FROM rules JOIN pieces USING (id) WHERE has_flow AND NOT EXISTS (
     SELECT 1 FROM topic_fields y WHERE y.id = {_whole("trim(piece, ' ')")} AND y.topic_id = rules.output_topic_id)
@@ -317,3 +325,24 @@ UNION SELECT id, 'lost_function' FROM rules WHERE uid IS NOT NULL AND udf IS NUL
 UNION SELECT id, 'unknown_function' FROM rules
 WHERE udf NOT IN ('parse_region', 'parse_time', 'parse_ab', 'parse_gender', 'parse_path')
 """
+
+BATCH_SIZES = """
+WITH batches AS (SELECT topic, count(*) AS n FROM topic_records GROUP BY topic, floor(epoch_us(logged_at) / 5e6))
+SELECT topic, count(*) AS n_batches, sum(n)::BIGINT AS n_records,
+       list(n ORDER BY n)[(50 * count(*) + 99) // 100] AS p50_records,
+       list(n ORDER BY n)[(99 * count(*) + 99) // 100] AS p99_records, max(n) AS max_records
+FROM batches GROUP BY topic
+"""
+
+PARTITION_BALANCE = """
+WITH loads AS (
+    SELECT topic, partition_no, count(*) AS n_records, count(DISTINCT msg_key) AS n_keys
+    FROM topic_records GROUP BY topic, partition_no),
+busiest AS (
+    SELECT topic, partition_no, msg_key, count(*) AS n FROM topic_records WHERE msg_key IS NOT NULL
+    GROUP BY topic, partition_no, msg_key
+    QUALIFY row_number() OVER (PARTITION BY topic, partition_no ORDER BY count(*) DESC, msg_key) = 1)
+SELECT topic, partition_no, n_records, n_records / avg(n_records) OVER (PARTITION BY topic) AS relative_load,
+       n_keys, msg_key AS busiest_key, n / n_records AS busiest_share
+FROM loads LEFT JOIN busiest USING (topic, partition_no)
+"""

@@ -27,7 +27,8 @@ GROUP BY 1, 2, 3, 4
 def event_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the event table with its address number, country, province and city."""
     events = read_table(spark, data_dir, "track_events").select("record_id", "ip")
-    return read_regions(spark, data_dir).locate(events).selectExpr("record_id", "ip AS cip", "ip_number", *region_columns())
+    located = read_regions(spark, data_dir).locate(events)
+    return located.selectExpr("record_id", "ip AS cip", "ip_number", *region_columns())
 
 
 def event_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,11 @@ def profile_genders(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = SCHEMAS[PROFILES].narrowed(["uid"])
     profiles = decode(read_records(spark, data_dir, PROFILES), schema, flag_defaults=["gender"]).where(IS_SOUND)
     return profiles.selectExpr(
-        *POSITION, "record.uid", "record.gender", f"{gender_label('record.gender')} AS sex", "gender_defaulted AS defaulted"
+        *POSITION,
+        "record.uid",
+        "record.gender",
+        f"{gender_label('record.gender')} AS sex",
+        "gender_defaulted AS defaulted",
     )
 
 

@@ -17,8 +17,12 @@ def _served(events: DataFrame) -> DataFrame:
 
     A device repeats the same text on most of its events, so each text is parsed once per device.
     """
-    texts = events.where("clt != '' AND ab != ''").groupBy("clt", "ab").agg(F.expr("bool_or(act <=> 'click') AS clicked"))
-    return texts.selectExpr("clt", "clicked", f"inline({assignments('ab')})")
+    return (
+        events.where("clt != '' AND ab != ''")
+        .groupBy("clt", "ab")
+        .agg(F.expr("bool_or(act <=> 'click') AS clicked"))
+        .selectExpr("clt", "clicked", f"inline({assignments('ab')})")
+    )
 
 
 def variant_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,9 @@ def variant_lift(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"IF(variant = '{CONTROL_VARIANT}', NULL, {value})"
 
     return (
-        variants.selectExpr("*", f"{of_control('n_devices')} AS m_devices", f"{of_control('n_converted')} AS m_converted")
+        variants.selectExpr(
+            "*", f"{of_control('n_devices')} AS m_devices", f"{of_control('n_converted')} AS m_converted"
+        )
         .selectExpr(
             "*",
             "n_converted / n_devices AS rate",

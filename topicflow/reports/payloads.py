@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from topicflow.functions.epochs import LOG_DAY
 from topicflow.functions.json_text import declarable_type, json_type, object_members
 from topicflow.functions.sketches import distinct_sketch
-from topicflow.operators.any_topic import sent_keys
-from topicflow.operators.decode import EMPTY_PAYLOAD, decode, is_bad_as
+from topicflow.operators.any_topic import judge_any_topic, sent_keys
+from topicflow.operators.decode import BAD_FIELD, EMPTY_PAYLOAD, IS_SOUND, decode, is_bad_as
 from topicflow.operators.schemaless import overwritten_keys, with_schemaless_reason
-from topicflow.plans.declarations import declarations, declared_columns
+from topicflow.plans.declarations import declarations, declared_columns, registered_schemas
 from topicflow.plans.known_topics import SCHEMAS, TRACKING
+from topicflow.plans.rule_catalog import RuleCatalog
 from topicflow.sources.records import read_records
 from topicflow.sources.tables import read_table
 
@@ -34,7 +35,9 @@ def undeclared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("topic", "parent", "key")
         .agg(F.expr("count(*) AS n_records"), F.expr("min(log_day) AS first_day"), F.expr("max(log_day) AS last_day"))
     )
-    top_level = declarations(configs).selectExpr("topic", "CAST(NULL AS STRING) AS parent", "explode(declared.key) AS key")
+    top_level = declarations(configs).selectExpr(
+        "topic", "CAST(NULL AS STRING) AS parent", "explode(declared.key) AS key"
+    )
     known = declared_columns(configs).select("topic", "parent", "key").union(top_level)
     return (
         seen.alias("seen")
@@ -50,7 +53,8 @@ def field_health(spark: SparkSession, data_dir: str) -> DataFrame:
     itself = "struct(parent, key, column_name, data_type)"
     holders = "struct(parent, NULL AS key, NULL AS column_name, NULL AS data_type)"
     payload = "struct(NULL AS parent, NULL AS key, NULL AS column_name, NULL AS data_type)"
-    expected = declared_columns(configs).selectExpr("topic", f"inline(array({itself}, {holders}, {payload}))").distinct()
+    places = f"inline(array({itself}, {holders}, {payload}))"
+    expected = declared_columns(configs).selectExpr("topic", places).distinct()
 
     sent = sent_keys(read_records(spark, data_dir).select("topic", "payload"), configs).where("text IS NOT NULL")
     observed = (
@@ -80,6 +84,23 @@ def field_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def schema_change_impact(records: DataFrame, configs_now: DataFrame, configs_next: DataFrame) -> DataFrame:
+    """Count each topic's objects by their bad fields under two sets of schemas; null means that they decode."""
+    now = judge_any_topic(records.select("topic", "payload"), configs_now)
+    objects = now.where(f"{IS_SOUND} OR reason = '{BAD_FIELD}'").selectExpr("topic", "payload", "bad_fields AS bad_now")
+    return (
+        judge_any_topic(objects, configs_next)
+        .groupBy("topic", "bad_now", F.expr("bad_fields AS bad_next"))
+        .agg(F.expr("count(*) AS n_records"))
+    )
+
+
+def catalog_types_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would enter and leave the quarantine if each topic were decoded with the rule catalogue's fields."""
+    registered = registered_schemas(RuleCatalog.stored(spark, data_dir).fields())
+    return schema_change_impact(read_records(spark, data_dir), read_table(spark, data_dir, "topic_configs"), registered)
+
+
 def _top_level_values(spark: SparkSession, data_dir: str) -> DataFrame:
     members = read_records(spark, data_dir).selectExpr("topic", f"explode({object_members('payload')}) AS entry")
     return members.where("entry.text IS NOT NULL").selectExpr("topic", "entry.key AS key_name", "entry")
@@ -87,9 +108,10 @@ def _top_level_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggested_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A type for every top-level key of every topic: its most frequent kind, widened if Long meets Double."""
-    kinds = _top_level_values(spark, data_dir).groupBy("topic", "key_name", F.expr(f"{declarable_type('entry')} AS kind"))
     return (
-        kinds.count()
+        _top_level_values(spark, data_dir)
+        .groupBy("topic", "key_name", F.expr(f"{declarable_type('entry')} AS kind"))
+        .count()
         .groupBy("topic", "key_name")
         .agg(
             F.expr("sum(count) AS n_values"),

@@ -1,28 +1,16 @@
-"""What the rule catalogue says, where it is broken, and where its data flows."""
+"""What the rule catalogue and the declared schemas say, and where they are broken."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.named import RESULT_TYPES, register_functions
+from topicflow.functions.named import RESULT_TYPES
 from topicflow.functions.text import group_concat, literal
-from topicflow.operators.decode import IS_SOUND, decode
-from topicflow.operators.graphs import shortest_paths
-from topicflow.plans.compile import collect_settings, read_configs
 from topicflow.plans.declarations import declarations, declared_columns
 from topicflow.plans.rule_catalog import RuleCatalog
-from topicflow.plans.schema import SQL_TYPES, TopicSchema
-from topicflow.plans.user_sql import USER_SQL_SETTINGS, Refusal, SqlChecker, enclosed, is_data_error
-from topicflow.session import concurrently, configured, small_frame
-from topicflow.sources.records import read_records
-from topicflow.sources.tables import read_regions, read_table
+from topicflow.plans.schema import SQL_TYPES
+from topicflow.sources.tables import read_table
 
 
 def resolved_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +62,11 @@ def topic_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per transform rule and fault that would drop it silently, misroute it or stop its topic."""
+    is_resolved = "output_topic IS NOT NULL AND input_topic IS NOT NULL"
     faults = {
         "bad_flow": "output_topic IS NULL",
         "bad_input": "input_topic IS NULL",
-        "foreign_input": "output_topic IS NOT NULL AND input_topic IS NOT NULL AND NOT field_topic_id <=> input_topic_id",
+        "foreign_input": f"{is_resolved} AND NOT field_topic_id <=> input_topic_id",
         "bad_output": "output_topic IS NOT NULL AND output_field IS NULL",
         "lost_function": "uid IS NOT NULL AND udf IS NULL",
         "unknown_function": f"udf NOT IN {tuple(RESULT_TYPES)}",
@@ -120,110 +109,3 @@ def schema_catalog_differences(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("NOT config_type <=> catalog_type")
         .selectExpr("topic", "column_name", difference, "config_type", "catalog_type")
     )
-
-
-def filter_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every stored filter, superseded ones too, would keep and drop of its topic's records.
-
-    A topic's filters are counted in one pass. Only if one fails on a record are they tried singly.
-    """
-    present = read_table(spark, data_dir, "topic_records").select("topic").distinct()
-    configs = read_table(spark, data_dir, "topic_configs")
-    usable = configs.join(declarations(configs), "topic", "semi").join(present, "topic", "semi")
-    topics, rule_rows, _ = concurrently(
-        spark,
-        [
-            lambda: read_configs(usable),
-            lambda: collect_settings(RuleCatalog.stored(spark, data_dir).validation_rules()),
-            lambda: register_functions(spark, read_regions(spark, data_dir)),
-        ],
-    )
-    rules = defaultdict(list)
-    for rule in rule_rows:
-        rules[rule.topic].append(rule)
-
-    checker = SqlChecker(spark)
-    trials = [
-        partial(try_filters, read_records(spark, data_dir, config.topic), config.usable_schema(), rules[config.topic], checker)
-        for config in topics
-        if rules[config.topic]
-    ]
-    with configured(spark, USER_SQL_SETTINGS):
-        outcomes = [outcome for trial in concurrently(spark, trials) for outcome in trial]
-    return small_frame(
-        spark,
-        outcomes,
-        "rule_id bigint, topic string, in_force boolean, is_valid boolean,"
-        " n_records bigint, n_true bigint, n_false bigint, n_null bigint",
-    )
-
-
-def try_filters(records: DataFrame, schema: TopicSchema, rules: Sequence[Row], checker: SqlChecker) -> list[tuple]:
-    """One outcome per rule of one topic; none if no record decodes."""
-    decoded = decode(records, schema).where(IS_SOUND).select("record.*")
-    conditions = {}
-    for rule in rules:
-        condition = "true" if rule.filter_sql is None else rule.filter_sql
-        try:
-            checker.check_condition(schema, condition)
-        except Refusal:
-            continue
-        conditions[rule.rule_id] = condition
-
-    def count(rule_ids: Sequence[int]) -> tuple[int, dict[int, tuple[int, int]]] | None:
-        verdicts = [f"CAST({enclosed(conditions[rule_id])} AS BOOLEAN) AS _{place}" for place, rule_id in enumerate(rule_ids)]
-        tallies = [f"struct(count_if(_{place}), count_if(NOT _{place}))" for place in range(len(rule_ids))]
-        try:
-            n_records, *counts = decoded.selectExpr("1", *verdicts).selectExpr("count(*)", *tallies).first()
-        except (PySparkException, Py4JJavaError) as error:
-            if not rule_ids or not is_data_error(error):
-                raise
-            return None
-        return n_records, dict(zip(rule_ids, counts, strict=True))
-
-    parts = [count(list(conditions))]
-    if parts == [None]:
-        parts = [part for part in map(count, [[], *([rule_id] for rule_id in conditions)]) if part is not None]
-    n_records = parts[0][0]
-    counts = {rule_id: (kept, dropped, n_records - kept - dropped) for _, part in parts for rule_id, (kept, dropped) in part.items()}
-    in_force = max(rule.rule_id for rule in rules)
-    return [
-        (rule_id, topic, rule_id == in_force, rule_id in counts, n_records, *counts.get(rule_id, (None, None, None)))
-        for topic, rule_id, _ in (rules if n_records else [])
-    ]
-
-
-def downstream_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic that an outage or a schema change of each topic would reach, and in how many hops."""
-    edges = RuleCatalog.stored(spark, data_dir).topic_edges().toDF("source", "target")
-    paths = shortest_paths(edges)
-    senders = paths.where("hops = 1").selectExpr("source AS target", "true AS sends").distinct()
-    return paths.join(senders, "target", "left").selectExpr(
-        "source AS source_topic", "target AS target_topic", "hops", "sends IS NULL AS is_terminal"
-    )
-
-
-def field_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field that is made from each original field, and whether it can arrive unchanged.
-
-    A mapping without a function does not rename, so it starts at the field named like its output.
-    Such mappings also form a second copy of the graph, in which a path means a verbatim value.
-    """
-    edges = (
-        RuleCatalog.stored(spark, data_dir)
-        .mappings()
-        .selectExpr("*", "explode(IF(udf IS NULL, array(false, true), array(false))) AS verbatim")
-        .selectExpr(
-            "struct(input_topic AS topic, IF(udf IS NULL, output_field, input_field) AS field, verbatim) AS source",
-            "struct(output_topic AS topic, output_field AS field, verbatim) AS target",
-        )
-    )
-    paths = shortest_paths(edges).selectExpr(
-        "source.topic AS origin_topic", "source.field AS origin_field", "target.*", "hops"
-    )
-    derived = paths.where("hops = 1").selectExpr("topic AS origin_topic", "field AS origin_field")
-    return (
-        paths.join(derived, ["origin_topic", "origin_field"], "anti")
-        .groupBy("origin_topic", "origin_field", "topic", "field")
-        .agg(F.expr("min(hops) AS hops"), F.expr("bool_or(verbatim) AS verbatim"))
-    )

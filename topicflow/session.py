@@ -81,6 +81,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def column_names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as settings or counts, as a local relation that needs no Python worker."""
     struct = StructType.fromDDL(schema)

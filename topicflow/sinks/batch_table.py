@@ -6,9 +6,8 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from topicflow.session import small_frame
+from topicflow.session import column_names, small_frame
 from topicflow.storage import Storage
 
 
@@ -16,7 +15,7 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table in a folder; no rows if nothing has been written there yet."""
     if not Storage(spark).names(path):
         return small_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+    return spark.read.schema(schema).parquet(path).select(*column_names(schema))
 
 
 @dataclass(frozen=True)
@@ -28,7 +27,7 @@ class BatchTable:
     split_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.select(*StructType.fromDDL(self.schema).names)
+        rows = rows.select(*column_names(self.schema))
         if not self.split_by:
             rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
             return

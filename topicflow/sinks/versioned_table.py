@@ -8,12 +8,12 @@ from collections import deque
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from topicflow.session import small_frame
+from topicflow.session import column_names, small_frame
 from topicflow.storage import Storage
 
 FIRST_LOAD = -1
+UNSPLIT = "0"
 
 
 class VersionedTable:
@@ -28,7 +28,9 @@ class VersionedTable:
     superseded files are removed, but only those that this object wrote itself.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str = "0", retained: int = 100) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: str = UNSPLIT, retained: int = 100
+    ) -> None:
         self.path = path
         self.schema = schema
         self.partition = partition
@@ -54,7 +56,8 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions in which the given rows belong."""
-        return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()}
+        partitions = rows.selectExpr(self.partition)
+        return {row[0] for row in (partitions if rows.isLocal() else partitions.distinct()).collect()}
 
     def read(
         self, spark: SparkSession, partitions: Collection[int] | None = None, before: int | None = None
@@ -75,13 +78,10 @@ class VersionedTable:
         if latest is not None and latest > version:
             raise ValueError(f"{self.path} is at version {latest} and cannot go back to {version}")
         target = self._storage.unused_path(self.path, f"v{version}")
-        (
-            rows.select(*StructType.fromDDL(self.schema).names)
-            .selectExpr("*", f"{self.partition} AS part")
-            .hint("rebalance", "part")
-            .write.partitionBy("part")
-            .parquet(target)
-        )
+        rows = rows.select(*column_names(self.schema)).selectExpr("*", f"{self.partition} AS part")
+        if self.partition != UNSPLIT:
+            rows = rows.hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(target)
         folders = {partition: folder for partition, folder in self._folders(None).items() if partition not in replacing}
         for name in self._storage.names(target):
             folders[int(name.removeprefix("part="))] = posixpath.basename(target)

@@ -8,7 +8,7 @@ from topicflow.functions.addresses import LAST_ADDRESS
 from topicflow.functions.text import whole_number
 from topicflow.operators.intervals import overlapping_earlier
 from topicflow.operators.regions import PLACE
-from topicflow.sources.tables import spread
+from topicflow.session import pinned
 
 RANGE_COLUMNS = ("lo", "hi", *PLACE)
 
@@ -32,9 +32,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     The fields are null where the line has too few or a bad number.
     """
     in_space = " AND ".join(f"{bound} BETWEEN 0 AND {LAST_ADDRESS}" for bound in ("lo", "hi"))
-    fields = (
-        spread(lines, "line_no")
-        .selectExpr("line_no", "line", "split(line, ',') AS fields")
+    fields = pinned(
+        lines.selectExpr("line_no", "line", "split(line, ',') AS fields")
         .selectExpr(
             "*",
             f"{whole_number('get(fields, 0)')} AS lo",
@@ -42,12 +41,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
             *(f"get(fields, {place}) AS {name}" for place, name in enumerate(PLACE, start=2)),
         )
         .selectExpr(
-            "*",
+            "* EXCEPT (fields)",
             "CASE WHEN size(fields) < 5 THEN 'too_few_fields'"
             f" WHEN NOT coalesce({in_space}, false) THEN 'bad_number' WHEN lo > hi THEN 'reversed' END AS fault",
-        )
+        ),
+        eager=True,
     )
-    overlaps = overlapping_earlier(fields.where("fault IS NULL"), "line_no").selectExpr("*", "'overlap' AS clash")
+    sound = fields.where("fault IS NULL").select("line_no", "lo", "hi")
+    overlaps = overlapping_earlier(sound, "line_no").selectExpr("*", "'overlap' AS clash")
     return fields.join(overlaps, "line_no", "left").selectExpr(
         "line_no",
         "coalesce(fault, clash, 'ok') AS status",

@@ -28,14 +28,16 @@ def with_following_opens(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     Receipts and opens are never paired. Each device's opens are counted backwards in time, and the
     count is read at both ends of every receipt's span.
     """
-    ends = receipts.select("clt", "time_ms").distinct().selectExpr(
-        "clt", "time_ms AS receipt_ms", f"stack(2, -time_ms, 1, -(time_ms + {OPEN_WITHIN_MS}), -1) AS (back_ms, side)"
-    )
-    timeline = ends.unionByName(opens.selectExpr("clt", "-time_ms AS back_ms", "0 AS side", "n"), allowMissingColumns=True)
-    order = ["back_ms", "side"]
-    counted = with_earlier(
-        in_range_chunks(timeline, ["clt"], order), ["clt"], order, later=total("n"), next_ms=latest("IF(side = 0, -back_ms, NULL)")
+    both_ends = f"stack(2, -time_ms, 1, -(time_ms + {OPEN_WITHIN_MS}), -1) AS (back_ms, side)"
+    timeline = (
+        receipts.select("clt", "time_ms")
+        .distinct()
+        .selectExpr("clt", "time_ms AS receipt_ms", both_ends)
+        .unionByName(opens.selectExpr("clt", "-time_ms AS back_ms", "0 AS side", "n"), allowMissingColumns=True)
     )
+    keys, order = ["clt"], ["back_ms", "side"]
+    chunked = in_range_chunks(timeline, keys, order)
+    counted = with_earlier(chunked, keys, order, later=total("n"), next_ms=latest("IF(side = 0, -back_ms, NULL)"))
     spans = (
         counted.where("side != 0")
         .groupBy("clt", F.expr("receipt_ms AS time_ms"))
@@ -59,7 +61,9 @@ class PushOpenMatch(StreamJob):
             raise ValueError("a period must be at least as long as the time allowed for an open")
         period = slot("time_ms", period_ms)
         self.receipts = VersionedTable(spark, f"{self.folder}/receipts", _MATCH_SCHEMA, period)
-        self._opens = VersionedTable(spark, f"{self.folder}/state/opens", "clt string, time_ms bigint, n bigint", period)
+        self._opens = VersionedTable(
+            spark, f"{self.folder}/state/opens", "clt string, time_ms bigint, n bigint", period
+        )
 
     def stream(self) -> DataFrame:
         return self.source.stream(self.spark, [RECEIPTS, TRACKING])
@@ -69,7 +73,8 @@ class PushOpenMatch(StreamJob):
             return stored.unionByName(new).groupBy("clt", "time_ms").agg(F.expr("sum(n) AS n"))
 
         spark = batch.sparkSession
-        delivered = timed_records(batch, RECEIPTS, ["clt", "push_id", "campaign", "delivered"]).where("delivered AND clt != ''")
+        reported = timed_records(batch, RECEIPTS, ["clt", "push_id", "campaign", "delivered"])
+        delivered = reported.where("delivered AND clt != ''")
         # A payload can name the action only in plain letters or with escapes, so most need no parsing.
         possible_opens = batch.where(r"contains(payload, 'push_open') OR contains(payload, '\\u00')")
         opened = timed_records(possible_opens, TRACKING, ["clt", "act"]).where("act = 'push_open' AND clt != ''")
@@ -82,6 +87,6 @@ class PushOpenMatch(StreamJob):
             answered = new_opens.selectExpr(f"explode(array(time_ms, time_ms - {OPEN_WITHIN_MS})) AS time_ms")
             touched = self.receipts.partitions_of(new_receipts.select("time_ms").union(answered))
             if touched:
-                receipts = self.receipts.read(spark, touched, before=batch_id).select(*_RECEIPT).unionByName(new_receipts)
+                earlier = self.receipts.read(spark, touched, before=batch_id).select(*_RECEIPT)
                 opens = self._opens.read(spark, touched | {period + 1 for period in touched})
-                self.receipts.commit(with_following_opens(receipts, opens), batch_id)
+                self.receipts.commit(with_following_opens(earlier.unionByName(new_receipts), opens), batch_id)

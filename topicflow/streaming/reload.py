@@ -35,7 +35,8 @@ class Releases:
 
     def latest(self) -> int:
         """The number of the newest release; 0 if there is none."""
-        return max((int(name.removesuffix(".json")) for name in self._storage.names(f"{self._path}/published")), default=0)
+        published = self._storage.names(f"{self._path}/published")
+        return max((int(name.removesuffix(".json")) for name in published), default=0)
 
     def _folders(self, release: int) -> dict[str, str]:
         return json.loads(self._storage.read_text(f"{self._path}/published/{release}.json")) if release else {}

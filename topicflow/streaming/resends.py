@@ -20,6 +20,7 @@ RESEND_WINDOW_US = 10 * MINUTE_MS * 1000
 _RECORD = ["topic", "partition_no", "msg_offset"]
 _COPIES = ["topic", "partition_no", "digest", "slot"]
 _SIGHTING_SCHEMA = "topic string, partition_no int, msg_offset bigint, digest binary, logged_us bigint"
+_SPAN_SCHEMA = "batch_id bigint, first_us bigint, last_us bigint"
 
 
 def find_resends(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -60,16 +61,16 @@ class ResendFilter(StreamJob):
         super().__init__(spark, source, folder)
         self.kept = BatchTable(f"{self.folder}/kept", TABLE_SCHEMAS["topic_records"])
         self._sightings = BatchTable(f"{self.folder}/state/sightings", _SIGHTING_SCHEMA)
-        self._spans = VersionedTable(
-            spark, f"{self.folder}/state/spans", "batch_id bigint, first_us bigint, last_us bigint", "batch_id div 100000"
-        )
+        self._spans = VersionedTable(spark, f"{self.folder}/state/spans", _SPAN_SCHEMA, "batch_id div 100000")
 
     def stream(self) -> DataFrame:
         return self.source.stream(self.spark).where("payload != ''")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        digests = batch.selectExpr(*_RECORD, "unhex(sha2(payload, 256)) AS digest", "unix_micros(logged_at) AS logged_us")
+        digests = batch.selectExpr(
+            *_RECORD, "unhex(sha2(payload, 256)) AS digest", "unix_micros(logged_at) AS logged_us"
+        )
         with cached(batch), cached(digests) as sightings:
             first_us, last_us = sightings.selectExpr("min(logged_us)", "max(logged_us)").first()
             if first_us is None:

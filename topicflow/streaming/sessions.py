@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.epochs import DAY_MS, slot
 from topicflow.operators.sessions import SESSION_GAP_MS, SESSION_SLOT, number_sessions
 from topicflow.plans.known_topics import TRACKING
-from topicflow.session import cached
+from topicflow.session import cached, column_names
 from topicflow.sinks.versioned_table import VersionedTable
 from topicflow.sources.records import RecordSource, timed_records
 from topicflow.streaming.job import StreamJob
@@ -16,13 +16,18 @@ from topicflow.streaming.job import StreamJob
 SESSION_SCHEMA = "clt string, start_ms bigint, end_ms bigint, n_records bigint, n_views bigint"
 
 
-def _joined(spans: DataFrame, *keys: F.Column | str) -> DataFrame:
-    return spans.groupBy("clt", *keys).agg(
-        F.expr("min(start_ms) AS start_ms"),
-        F.expr("max(end_ms) AS end_ms"),
-        F.expr("sum(n_records) AS n_records"),
-        F.expr("sum(n_views) AS n_views"),
-    ).select("clt", "start_ms", "end_ms", "n_records", "n_views")
+def _joined(spans: DataFrame, key: Column | str) -> DataFrame:
+    """One span for all spans of a device that have the same key."""
+    return (
+        spans.groupBy("clt", key)
+        .agg(
+            F.expr("min(start_ms) AS start_ms"),
+            F.expr("max(end_ms) AS end_ms"),
+            F.expr("sum(n_records) AS n_records"),
+            F.expr("sum(n_views) AS n_views"),
+        )
+        .select(*column_names(SESSION_SCHEMA))
+    )
 
 
 class LiveSessions(StreamJob):
@@ -51,18 +56,23 @@ class LiveSessions(StreamJob):
             (first_ms,) = fresh.selectExpr("min(start_ms)").first()
             if first_ms is None:
                 return
-            first_period = (first_ms - SESSION_GAP_MS) // self._period_ms
-            periods = {period for period in self.sessions.partitions(before=batch_id) if period >= first_period}
-            reach = fresh.groupBy("clt").agg(
-                F.expr(f"min(start_ms) - {SESSION_GAP_MS} AS from_ms"), F.expr(f"max(end_ms) + {SESSION_GAP_MS} AS to_ms")
-            )
-            reopened = (
-                self.sessions.read(spark, periods, before=batch_id)
-                .join(reach, "clt")
-                .where("end_ms >= from_ms AND start_ms <= to_ms")
-                .drop("from_ms", "to_ms")
-            )
-            with cached(reopened), cached(_joined(number_sessions(reopened.unionByName(fresh)), "session_no")) as merged:
+            reopened = self._within_reach(fresh, first_ms, batch_id)
+            merged = _joined(number_sessions(reopened.unionByName(fresh)), "session_no")
+            with cached(reopened), cached(merged):
                 touched = self.sessions.partitions_of(reopened.unionByName(merged))
                 others = self.sessions.read(spark, touched, before=batch_id).join(reopened, ["clt", "start_ms"], "anti")
                 self.sessions.commit(others.unionByName(merged), batch_id, replacing=touched)
+
+    def _within_reach(self, fresh: DataFrame, first_ms: int, batch_id: int) -> DataFrame:
+        """The stored sessions that the fresh spans, which begin at ``first_ms``, may extend or join."""
+        first_period = (first_ms - SESSION_GAP_MS) // self._period_ms
+        periods = {period for period in self.sessions.partitions(before=batch_id) if period >= first_period}
+        reach = fresh.groupBy("clt").agg(
+            F.expr(f"min(start_ms) - {SESSION_GAP_MS} AS from_ms"), F.expr(f"max(end_ms) + {SESSION_GAP_MS} AS to_ms")
+        )
+        return (
+            self.sessions.read(fresh.sparkSession, periods, before=batch_id)
+            .join(reach, "clt")
+            .where("end_ms >= from_ms AND start_ms <= to_ms")
+            .drop("from_ms", "to_ms")
+        )

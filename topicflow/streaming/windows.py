@@ -71,16 +71,14 @@ class RegionTraffic(WindowJob):
 
     WINDOW = f"{10 * MINUTE_MS} milliseconds"
     _KEY = ("window_start_ms", "country", "province")
+    _SCHEMA = (
+        "window_start_ms bigint, country string, province string, n_records bigint, n_clicks bigint, n_devices bigint"
+    )
 
     def __init__(self, spark: SparkSession, source: RecordSource, folder: str, regions: RegionIndex, **options) -> None:
         super().__init__(spark, source, folder, **options)
         self.regions = regions
-        self.windows = VersionedTable(
-            spark,
-            f"{self.folder}/windows",
-            "window_start_ms bigint, country string, province string, n_records bigint, n_clicks bigint, n_devices bigint",
-            _WINDOW_DAY,
-        )
+        self.windows = VersionedTable(spark, f"{self.folder}/windows", self._SCHEMA, _WINDOW_DAY)
 
     def settings(self) -> Mapping[str, str]:
         return {**super().settings(), "spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
