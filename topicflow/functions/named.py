@@ -38,7 +38,7 @@ def _define(spark: SparkSession, signature: str, result: str, body: str) -> None
 def register_functions(spark: SparkSession, regions: RegionIndex) -> None:
     """Make all five functions callable in a session and in the streams that it starts later."""
     registered = spark.conf.get(_REGISTERED_REGIONS, None)
-    if registered is None:
+    if registered is None or not spark.catalog.functionExists("parse_ab"):
         _register_plain_functions(spark)
     if registered != regions.id:
         _register_region_function(spark, regions)

@@ -15,7 +15,7 @@ from topicflow.sources.tables import TABLE_SCHEMAS, read_regions, read_table
 
 def publish_ranges(lines: DataFrame, folder: str) -> DataFrame:
     """Write the safe ranges to ``ip_ranges.parquet`` and the other lines to ``rejects``; return both as stored."""
-    with cached(check_lines(lines)) as checked:
+    with cached(check_lines(lines), eager=True) as checked:
         accepted = checked.where("status = 'ok'").select(*RANGE_COLUMNS, "line_no")
         refused = checked.where("status != 'ok'").hint("rebalance")
         ranges, rejects = concurrently(
@@ -35,13 +35,14 @@ class EnrichedEvents:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._folder = folder
         schema = ", ".join([TABLE_SCHEMAS["track_events"], *(f"{name} string" for name in PLACE)])
-        self.table = VersionedTable(spark, f"{folder}/events", schema, f"coalesce({slot(time_ms(), 7 * DAY_MS)}, -1)")
+        week = f"coalesce({slot(time_ms(), 7 * DAY_MS)}, -1)"
+        self.table = VersionedTable(spark, f"{folder}/events", schema, week, rebalance=False)
 
     def load(self, events: DataFrame, regions: RegionIndex) -> None:
         """Make these events, each once, the content of the table."""
-        self.table.commit(regions.with_region(events.distinct()), self.table.next_version(), self.table.partitions())
+        located = regions.with_region(events.dropDuplicates(["record_id"]))
+        self.table.commit(located, self.table.next_version(), replacing=self.table.partitions())
 
     def apply_release(self, regions: RegionIndex) -> DataFrame:
         """Correct the events whose region differs under other ranges, and return them with both regions."""

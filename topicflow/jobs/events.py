@@ -30,7 +30,8 @@ def first_uploads(events: DataFrame) -> DataFrame:
     """The first record of each event, with ``n_uploads`` (its records) and ``n_rows`` (their copies).
 
     A client that retries sends the same device, launch, counter and clock under a new id. A record
-    without those is an event of its own. Only the columns that identify an event are grouped.
+    without those is an event of its own. Only the columns that identify an event are grouped, and
+    whole rows are shuffled once.
     """
     identity = ["clt", "lt", "eid", "et"]
     own_id = "IF(clt != '' AND eid > 0 AND et > 0, NULL, record_id)"
@@ -41,7 +42,7 @@ def first_uploads(events: DataFrame) -> DataFrame:
         .agg(F.expr("min(record_id) AS record_id"), F.expr("count(*) AS n_uploads"), F.expr("sum(count) AS n_rows"))
         .select("record_id", "n_uploads", "n_rows")
     )
-    return events.distinct().join(firsts, "record_id")
+    return events.dropDuplicates(["record_id"]).join(firsts, "record_id")
 
 
 def remove_retries(spark: SparkSession, data_dir: str) -> DataFrame:

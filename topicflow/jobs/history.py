@@ -38,16 +38,13 @@ class DailyBackfill:
             f" AND logged_at < timestamp_millis({day_start_ms(last_day) + DAY_MS})"
         )
         judged = decode(records.where(in_range).selectExpr("*", f"{LOG_DAY} AS log_day"), self._schema)
-        with cached(for_cache(judged)) as judged:
-            present = judged.selectExpr("log_day", IS_SOUND, IS_BROKEN).distinct().collect()
-            sound_days = {day for day, is_sound, _ in present if is_sound}
-            broken_days = {day for day, _, is_broken in present if is_broken}
-            sound, broken = judged.where(IS_SOUND).select(*POSITION, "log_day", "record.*"), judged.where(IS_BROKEN)
+        with cached(for_cache(judged), eager=True) as judged:
+            sound = judged.where(IS_SOUND).select(*POSITION, "log_day", "record.*")
             concurrently(
                 self._spark,
                 [
-                    partial(self._records.replace_days, sound, sound_days, first_day, last_day),
-                    partial(self._quarantine.replace_days, broken, broken_days, first_day, last_day),
+                    partial(self._records.replace_days, sound, first_day, last_day),
+                    partial(self._quarantine.replace_days, judged.where(IS_BROKEN), first_day, last_day),
                 ],
             )
 
@@ -84,7 +81,7 @@ class RecoverableTable:
 
     def load(self, records: DataFrame) -> None:
         """Decode records strictly. Loading the same ones again adds nothing to the output."""
-        with cached(for_cache(decode(records, self._schema))) as judged:
+        with cached(for_cache(decode(records, self._schema)), eager=True) as judged:
             concurrently(
                 self._spark,
                 [

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from topicflow.functions.epochs import HOUR_MS, LOGGED_MS, epoch_ms, slot
 from topicflow.operators.regions import UNKNOWN
 from topicflow.session import new_folder
-from topicflow.sources.records import POSITION, FolderSource, stored_log
+from topicflow.sources.records import POSITION, stored_log
 from topicflow.sources.tables import load_regions
-from topicflow.streaming.job import BACKLOG_BATCH_BYTES
 from topicflow.streaming.landing import EVENT_HOUR, HourlyLanding
 from topicflow.streaming.lateness import LateRecordSplit
 from topicflow.streaming.push_opens import PushOpenMatch
@@ -19,19 +18,10 @@ from topicflow.streaming.sessions import LiveSessions
 from topicflow.streaming.windows import BrokenShareWatch, RegionTraffic
 
 
-def _in_any_order(spark: SparkSession, data_dir: str) -> FolderSource:
-    return stored_log(spark, data_dir, BACKLOG_BATCH_BYTES)
-
-
-def _in_offset_order(spark: SparkSession, data_dir: str) -> FolderSource:
-    """Stored files may hold any offsets, so only a batch of all of them is sure to be in order."""
-    return stored_log(spark, data_dir)
-
-
 def land_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the tracking topic by event hour, and report each hour's records, devices and stragglers."""
     job = HourlyLanding(
-        spark, _in_any_order(spark, data_dir), new_folder(spark, "landing"), load_regions(spark, data_dir)
+        spark, stored_log(spark, data_dir), new_folder(spark, "landing"), load_regions(spark, data_dir)
     )
     logged_later = f"{slot(LOGGED_MS, HOUR_MS)} > {slot(epoch_ms('server_time'), HOUR_MS)}"
     return (
@@ -51,7 +41,7 @@ def count_region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracking records, clicks and devices per province, in ten-minute windows of event time."""
     job = RegionTraffic(
         spark,
-        _in_any_order(spark, data_dir),
+        stored_log(spark, data_dir),
         new_folder(spark, "region-traffic"),
         load_regions(spark, data_dir),
         state_partitions=spark.sparkContext.defaultParallelism,
@@ -61,29 +51,29 @@ def count_region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watch_broken_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's unparsable messages in sliding hours, with an alert where they pass a tenth."""
-    job = BrokenShareWatch(spark, _in_any_order(spark, data_dir), new_folder(spark, "broken-share"), state_partitions=4)
+    job = BrokenShareWatch(spark, stored_log(spark, data_dir), new_folder(spark, "broken-share"), state_partitions=4)
     return job.catch_up().windows.read(spark)
 
 
 def drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all topics that have a payload and are no resend within ten minutes."""
-    job = ResendFilter(spark, _in_offset_order(spark, data_dir), new_folder(spark, "resends"))
+    job = ResendFilter(spark, stored_log(spark, data_dir, in_offset_order=True), new_folder(spark, "resends"))
     return job.catch_up().kept.read(spark).select("topic", *POSITION, "msg_key", "payload")
 
 
 def split_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracking records that arrived more than ten minutes behind their partition."""
-    job = LateRecordSplit(spark, _in_offset_order(spark, data_dir), new_folder(spark, "lateness"))
+    job = LateRecordSplit(spark, stored_log(spark, data_dir, in_offset_order=True), new_folder(spark, "lateness"))
     return job.catch_up().late.read(spark).select(*POSITION, "clt", "time_ms", "behind_ms")
 
 
 def track_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device sessions of the tracking topic, those still open included."""
-    job = LiveSessions(spark, _in_any_order(spark, data_dir), new_folder(spark, "sessions"))
+    job = LiveSessions(spark, stored_log(spark, data_dir), new_folder(spark, "sessions"))
     return job.catch_up().sessions.read(spark)
 
 
 def match_push_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered push, with the app opens of its device in the next 30 minutes."""
-    job = PushOpenMatch(spark, _in_any_order(spark, data_dir), new_folder(spark, "push-opens"))
+    job = PushOpenMatch(spark, stored_log(spark, data_dir), new_folder(spark, "push-opens"))
     return job.catch_up().receipts.read(spark).drop("time_ms")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from topicflow.functions.json_text import entry_of, object_entries
 from topicflow.functions.text import bind, bind_all
 from topicflow.operators.decode import failure_reason, is_bad_as
+from topicflow.operators.lookups import join_settings
 from topicflow.plans.declarations import declarations, sql_type_of
 from topicflow.plans.schema import NESTING
 
@@ -27,7 +28,7 @@ def _with_checks(records: DataFrame, topic_configs: DataFrame) -> DataFrame:
         f"{_typed_keys('declared')} AS _typed",
         f"transform(filter(declared, item -> item.children IS NOT NULL), item -> {parent}) AS _parents",
     )
-    return records.join(checks, "topic")
+    return join_settings(records, checks, ["topic"])
 
 
 def _bad_keys(entries: str, typed: str) -> str:

@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicflow.operators.groups import with_group_totals
+from topicflow.operators.ordered import smallest, total
 from topicflow.session import cached, configured, pinned
 
 DAMPING = 0.85
@@ -37,17 +39,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The links are pairs of columns ``a`` and ``b``. This is the alternating large-star and small-star
     algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number
-    of edges never grows, and a node's neighbours meet only in a minimum that is combined map-side.
+    of edges never grows, and the neighbours of a node never meet in one task, however many they are.
     """
     edges = pinned(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while True:
-        smallest = edges.groupBy("node").agg(F.expr("min(root) AS next")).withColumnRenamed("node", "root")
-        shortened = edges.join(smallest, "root", "left").selectExpr(
-            "node", "coalesce(next, root) AS root", "next IS NOT NULL AS moved"
+        both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
+        shortened = pinned(
+            with_group_totals(both_ways, ["centre"], "neighbour", next=smallest("neighbour"))
+            .where("neighbour > centre")
+            .selectExpr("neighbour AS node", "least(next, centre) AS root", "next < centre AS moved")
         )
-        smallest = shortened.groupBy("node").agg(F.expr("min(root) AS least"))
         edges = pinned(
-            shortened.join(smallest, "node")
+            with_group_totals(shortened, ["node"], "root", least=smallest("root"))
             .selectExpr("IF(root = least, node, root) AS node", "least AS root", "moved OR root != least AS moved")
             .groupBy("node", "root")
             .agg(F.expr("max(moved) AS moved"))
@@ -56,7 +59,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.drop("moved")
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-8, steps_per_pass: int = 8) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-8, steps_per_pass: int = 6) -> DataFrame:
     """The long-run ``score`` of each ``node`` under a walk along edges of ``source``, ``target`` and ``weight``.
 
     The walk follows an edge with probability ``DAMPING``, and otherwise, or from a node without
@@ -68,17 +71,22 @@ def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-8, steps
     steps that leaves the least behind. Only a small matrix of sums leaves the executors.
     """
     routes = pinned(_routes(nodes, edges), eager=True)
-    start = pinned(routes.groupBy(F.expr("source AS node")).agg(F.expr("max(shard) AS last_shard")), eager=True)
+    start = routes.groupBy(F.expr("source AS node")).agg(F.expr("max(shard) AS last_shard"))
     state = start.selectExpr("*", "0D AS x", "1D AS r0")
+    n_routes, has_hubs = routes.selectExpr("count(*)", "bool_or(shard > 0)").first()
+    keys = ["source", "shard"] if has_hubs else ["source"]
 
     # The edges are partitioned once and stay where they are, so there is nothing to plan anew in each step.
-    tasks = 1 + routes.count() // _EDGES_PER_TASK
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with configured(nodes.sparkSession, settings), cached(routes.repartition("source", "shard")) as routes:
+    settings = {
+        "spark.sql.shuffle.partitions": str(1 + n_routes // _EDGES_PER_TASK),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
+    with configured(nodes.sparkSession, settings), cached(routes.repartition(*keys)) as routes:
         largest_residual, mass = np.inf, 0.0
         while largest_residual > tolerance:
             for step in range(steps_per_pass):
-                state = _push(state, routes, step)
+                state = _push(state, routes, keys, step)
             state, largest_residual, mass = _combine_steps(pinned(state, eager=True), steps_per_pass)
     return state.selectExpr("node", f"x / {mass!r}D AS score")
 
@@ -88,18 +96,18 @@ def _routes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Every node also has a route to itself without a share, which carries its own columns through a step.
     """
-    totals = edges.groupBy("source").agg(F.expr("sum(weight) AS total"), F.expr("count(*) AS degree"))
-    shard = f"pmod(hash(target), 1 + degree div {_EDGES_PER_TASK}) AS shard"
-    moves = edges.join(totals, "source").selectExpr("source", shard, "target", "weight / total AS share")
+    weighed = with_group_totals(edges, ["source"], "target", all_weight=total("weight"), degree=total("1"))
+    shard = f"pmod(xxhash64(target), 1 + degree div {_EDGES_PER_TASK}) AS shard"
+    moves = weighed.selectExpr("source", shard, "target", "weight / all_weight AS share")
     return moves.union(nodes.selectExpr("node", "0L", "node", "CAST(NULL AS DOUBLE)"))
 
 
-def _push(state: DataFrame, routes: DataFrame, step: int) -> DataFrame:
+def _push(state: DataFrame, routes: DataFrame, keys: list[str], step: int) -> DataFrame:
     """Add the column r<step + 1>, which is r<step> damped and moved along the edges."""
     senders = state.selectExpr("*", "node AS source", "explode(sequence(0L, last_shard)) AS shard")
     own = (F.expr(f"max(IF(share IS NULL, {name}, NULL)) AS {name}") for name in state.columns[1:])
     return (
-        routes.join(senders.hint("shuffle_hash"), ["source", "shard"])
+        routes.join(senders.hint("shuffle_hash"), keys)
         .groupBy(F.expr("target AS node"))
         .agg(*own, F.expr(f"coalesce({DAMPING}D * sum(share * r{step}), 0D) AS r{step + 1}"))
     )

@@ -7,7 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.operators.ordered import greatest, in_fixed_chunks, in_range_chunks, latest, total, with_earlier
+from topicflow.operators.groups import with_group_totals
+from topicflow.operators.ordered import (
+    greatest,
+    in_fixed_chunks,
+    in_range_chunks,
+    latest,
+    smallest,
+    total,
+    with_earlier,
+)
 
 _ADDRESS_BITS = 32
 _CHUNK_WIDTH = 2**20
@@ -41,14 +50,10 @@ def overlapping_earlier(ranges: DataFrame, order: str) -> DataFrame:
     swept = with_earlier(in_range_chunks(ranges, [], ["lo", order]), [], ["lo", order], reach=greatest("hi"))
     starts = _blocks_around_start(swept.where("lo <= reach"), order)
     meetings = starts.unionByName(_blocks_inside(ranges, order), allowMissingColumns=True)
-    firsts = (
-        meetings.groupBy("level", "block")
-        .agg(F.min("starter").alias("first_starter"), F.min("holder").alias("first_holder"))
-        .dropna()
-    )
+    firsts = {"first_starter": smallest("starter"), "first_holder": smallest("holder")}
     return (
-        meetings.join(firsts, ["level", "block"])
-        .where("first_holder < starter OR first_starter < holder")
+        with_group_totals(meetings, ["level", "block"], "starter, holder", **firsts)
+        .where("first_starter IS NOT NULL AND (first_holder < starter OR first_starter < holder)")
         .selectExpr(f"coalesce(starter, holder) AS {order}")
         .distinct()
     )

@@ -34,7 +34,7 @@ def in_fixed_chunks(rows: DataFrame, position: str, width: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Summary:
-    """How the values of a SQL expression are summarised: ``sum``, ``max`` or ``last``. Nulls are skipped."""
+    """How the values of a SQL expression are summarised: ``sum``, ``min``, ``max`` or ``last``. Nulls are skipped."""
 
     kind: str
     value: str
@@ -53,6 +53,10 @@ def total(value: str) -> Summary:
     return Summary("sum", value)
 
 
+def smallest(value: str) -> Summary:
+    return Summary("min", value)
+
+
 def greatest(value: str) -> Summary:
     return Summary("max", value)
 

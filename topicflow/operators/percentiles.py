@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.operators.ordered import in_range_chunks, total, with_earlier
+from topicflow.operators.ordered import CHUNK, in_range_chunks, total, with_earlier
 
 
 def exact_percentiles(
@@ -23,15 +23,20 @@ def exact_percentiles(
         F.expr(f"count({value}) AS _count"), *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
     )
     chunked = in_range_chunks(counts, keys, [value])
-    sizes = chunked.groupBy(F.struct(*keys).alias("_group")).agg(F.expr("sum(_count) AS _size"))
+    part = F.struct(*keys, CHUNK).alias("_part")
+    sizes = (
+        chunked.groupBy(*keys, CHUNK)
+        .agg(F.expr("sum(_count) AS _size"))
+        .select(part, F.expr(f"sum(_size) OVER (PARTITION BY {', '.join(keys)}) AS _size"))
+    )
     ranked = with_earlier(chunked, keys, [value], _below=total("_count"))
 
     def percentile(percent: int) -> str:
         return f"min(IF((coalesce(_below, 0) + _count) * 100 >= {percent} * _size, {value}, NULL))"
 
     return (
-        ranked.withColumn("_group", F.struct(*keys))
-        .join(sizes, "_group")
+        ranked.select("*", part)
+        .join(sizes, "_part")
         .groupBy(*keys)
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in sums),

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicflow.functions.addresses import address_number
+from topicflow.operators.lookups import BROADCAST_BYTES
 
 PLACE = ("country", "province", "city")
 UNKNOWN = "unknown"
 
-BROADCAST_BYTES = 256 * 2**20
 _ROW_BYTES = 80
 _WIDEST_BLOCK_BITS = 16
 

@@ -10,6 +10,8 @@ Four stages set top-level keys in order, each seeing and overwriting the keys be
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from topicflow.functions.epochs import CALENDAR_PARTS, calendar_parts, text_epoch_ms
@@ -19,6 +21,7 @@ from topicflow.functions.json_text import (
     entry_of,
     last_wins,
     member,
+    object_entries,
     object_members,
     string_member,
 )
@@ -37,7 +40,12 @@ def _text_in(members: str, key: str) -> str:
     return entry_of(members, literal(key)) + ".text"
 
 
-def _with_parts(body: str) -> str:
+def _keys_and_texts(text: str) -> str:
+    """Members without their JSON pieces, which is cheaper where nothing is written."""
+    return f"CAST({object_entries(text)} AS ARRAY<STRUCT<key: STRING, text: STRING>>)"
+
+
+def _with_parts(body: str, members_of: Callable[[str], str]) -> str:
     """An expression over the parts of ``payload``.
 
     ``own``, ``ext`` and ``meta`` are members, null for what is no object; ``trials`` are the assignments.
@@ -48,11 +56,11 @@ def _with_parts(body: str) -> str:
         return f"coalesce(get(filter(trials, trial -> trial.experiment = '{key}'), 0).variant, {_text_in('own', key)})"
 
     parts = {
-        "own": object_members("payload"),
+        "own": members_of("payload"),
         "ab_text": _text_in("own", "ab"),
         "trials": assignments("ab_text"),
         **{f"{key}_text": text(key) for key in ("ip", "server_time", *FLATTENED_PARENTS)},
-        **{parent: object_members(f"{parent}_text") for parent in FLATTENED_PARENTS},
+        **{parent: members_of(f"{parent}_text") for parent in FLATTENED_PARENTS},
         "time_ms": text_epoch_ms("server_time_text"),
     }
     return bind_all(parts, body)
@@ -99,7 +107,7 @@ def _pieces_without_region() -> str:
 
 def with_schemaless_reason(records: DataFrame) -> DataFrame:
     """Add ``bad_fields`` and ``reason``, which is null for a record that would be written."""
-    return records.selectExpr("*", f"inline(array({_with_parts(_verdict())}))")
+    return records.selectExpr("*", f"inline(array({_with_parts(_verdict(), _keys_and_texts)}))")
 
 
 def clean_schemaless(records: DataFrame, regions: RegionIndex) -> DataFrame:
@@ -110,7 +118,8 @@ def clean_schemaless(records: DataFrame, regions: RegionIndex) -> DataFrame:
     draft = f"struct({_verdict()} AS verdict, ip_text AS cip, array_join({_pieces_without_region()}, ',') AS body)"
     region = encode_record(f"struct(_draft.cip, {', '.join(PLACE)})")
     record = f"concat('{{', _draft.body, IF(_draft.body = '', '', ','), substr({region}, 2))"
-    return regions.with_region(records.selectExpr("*", once(_with_parts(draft), "_draft")), "_draft.cip").selectExpr(
+    drafts = records.selectExpr("*", once(_with_parts(draft, object_members), "_draft"))
+    return regions.with_region(drafts, "_draft.cip").selectExpr(
         *records.columns, f"CASE WHEN _draft.verdict.reason IS NULL THEN {record} END AS record", "_draft.verdict.*"
     )
 
@@ -119,11 +128,13 @@ def overwritten_keys(records: DataFrame) -> DataFrame:
     """One row of ``stage`` and ``key_name`` for every non-null value that a stage would replace."""
     # The last three stages set different keys, so only the producer and the first stage precede them.
     earlier = {"sent": "filter(own, entry -> entry.text IS NOT NULL).key", "present": "concat(sent, trials.experiment)"}
+    flattened = (f"coalesce(transform({p}.key, key -> concat('{p}_', key)), array())" for p in FLATTENED_PARENTS)
     clashes = {
         "ab": "array_intersect(trials.experiment, sent)",
         "time": f"IF(time_ms IS NULL, array(), array_intersect(present, array{CALENDAR_PARTS}))",
         "region": f"array_intersect(present, array{REGION_KEYS})",
-        "flatten": f"array_intersect(present, concat({', '.join(map(_flattened, FLATTENED_PARENTS))}).key)",
+        "flatten": f"array_intersect(present, concat({', '.join(flattened)}))",
     }
     rows = (f"transform({keys}, key_name -> struct('{stage}' AS stage, key_name))" for stage, keys in clashes.items())
-    return records.selectExpr(f"inline({_with_parts(bind_all(earlier, 'concat(' + ', '.join(rows) + ')'))})")
+    found = bind_all(earlier, f"concat({', '.join(rows)})")
+    return records.selectExpr(f"inline({_with_parts(found, _keys_and_texts)})")

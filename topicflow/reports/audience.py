@@ -9,7 +9,8 @@ from topicflow.functions.epochs import day_of
 from topicflow.functions.labels import account
 from topicflow.functions.text import matches, non_empty
 from topicflow.operators.graphs import connected_components
-from topicflow.operators.ordered import in_range_chunks, latest, with_earlier
+from topicflow.operators.groups import with_group_totals
+from topicflow.operators.ordered import in_range_chunks, latest, smallest, total, with_earlier
 from topicflow.operators.profiles import profile_states
 from topicflow.operators.regions import PLACE
 from topicflow.plans.known_topics import PROFILES, TRACKING
@@ -104,8 +105,7 @@ def shared_serials(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("clt", "imei")
         .agg(F.expr("sum(count) AS n_events"))
     )
-    sharing = listed.groupBy("imei").agg(F.expr("count(n_events) AS n_devices"))
-    return listed.join(sharing, "imei").select("clt", "imei", "n_events", "n_devices")
+    return with_group_totals(pinned(listed), ["imei"], "clt", n_devices=total("1"))
 
 
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +117,9 @@ def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "track_events").where("clt != ''").select("clt", *LINKING_IDS).distinct()
     devices = pinned(rows)
     ids = devices.unpivot("clt", list(LINKING_IDS), "kind", "id").where(f"NOT {matches('id', '[0-]*')}")
-    hubs = ids.groupBy("kind", "id").agg(F.expr("min(clt) AS hub"))
-    roots = connected_components(ids.join(hubs, ["kind", "id"]).selectExpr("clt AS a", "hub AS b"))
-    sizes = roots.groupBy(F.expr("root AS group_id")).agg(F.expr("count(*) + 1 AS n_devices"))
-    return (
-        devices.select("clt")
-        .distinct()
-        .join(roots.withColumnRenamed("node", "clt"), "clt", "left")
-        .selectExpr("clt", "coalesce(root, clt) AS group_id")
-        .join(sizes, "group_id", "left")
-        .selectExpr("clt", "group_id", "coalesce(n_devices, 1) AS n_devices")
+    links = with_group_totals(ids, ["kind", "id"], "clt", hub=smallest("clt")).selectExpr("clt AS a", "hub AS b")
+    roots = connected_components(links).withColumnRenamed("node", "clt")
+    members = devices.select("clt").distinct().join(roots, "clt", "left")
+    return with_group_totals(
+        members.selectExpr("clt", "coalesce(root, clt) AS group_id"), ["group_id"], "clt", n_devices=total("1")
     )

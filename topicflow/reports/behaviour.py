@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from topicflow.functions.epochs import HOUR_MS, MINUTE_MS, day_of, slot
 from topicflow.functions.text import group_concat, non_empty
 from topicflow.operators.graphs import page_rank
-from topicflow.operators.ordered import greatest, in_range_chunks, latest, with_earlier
+from topicflow.operators.groups import with_group_totals
+from topicflow.operators.ordered import greatest, in_range_chunks, latest, total, with_earlier
 from topicflow.operators.sessions import SESSION_GAP_MS, SESSION_SLOT, number_sessions
+from topicflow.session import pinned
 from topicflow.sources.tables import distinct_events, read_device_events, read_regions, read_table
 
 EVENT_ORDER = ["time_ms", "record_id"]
@@ -36,21 +38,29 @@ def page_trails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's visits, cut at pauses of more than 30 minutes, with their entry and exit pages."""
+    """Each device's visits, cut at pauses of more than 30 minutes, with their entry and exit pages.
+
+    Events are summed up per half hour and page first, so only those sums are put in order.
+    """
     events = distinct_events(read_device_events(spark, data_dir), "clt", "time_ms", f"{non_empty('pg')} AS pg")
-    events = events.selectExpr("*", f"{SESSION_SLOT} AS slot")
-    slots = events.groupBy("clt", "slot").agg(F.expr("min(time_ms) AS start_ms"), F.expr("max(time_ms) AS end_ms"))
-    page_order = f"IF(pg IS NULL, NULL, struct({', '.join(EVENT_ORDER)}))"
+    pages = events.groupBy("clt", F.expr(f"{SESSION_SLOT} AS slot"), "pg").agg(
+        F.expr("count(*) AS n"),
+        F.min(F.struct(*EVENT_ORDER)).alias("first"),
+        F.max(F.struct(*EVENT_ORDER)).alias("last"),
+    )
+    slots = events.groupBy("clt", F.expr(f"{SESSION_SLOT} AS slot")).agg(
+        F.expr("min(time_ms) AS start_ms"), F.expr("max(time_ms) AS end_ms")
+    )
     return (
-        events.join(number_sessions(slots).select("clt", "slot", "session_no"), ["clt", "slot"])
+        pages.join(number_sessions(slots), ["clt", "slot"])
         .groupBy("clt", "session_no")
         .agg(
-            F.expr("min(time_ms) AS start_ms"),
-            F.expr("max(time_ms) AS end_ms"),
-            F.expr("count(*) AS n_events"),
+            F.expr("min(start_ms) AS start_ms"),
+            F.expr("max(end_ms) AS end_ms"),
+            F.expr("sum(n) AS n_events"),
             F.expr("count(DISTINCT pg) AS n_pages"),
-            F.expr(f"min_by(pg, {page_order}) AS entry_page"),
-            F.expr(f"max_by(pg, {page_order}) AS exit_page"),
+            F.expr("min_by(pg, IF(pg IS NULL, NULL, first)) AS entry_page"),
+            F.expr("max_by(pg, IF(pg IS NULL, NULL, last)) AS exit_page"),
         )
     )
 
@@ -68,7 +78,7 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("itemid != '' AND act IN ('expose', 'click', 'pay')")
         .selectExpr("clt", "itemid", "act", *EVENT_ORDER, f"explode(array_distinct(array(day, {earlier_day}))) AS day")
     )
-    steps = in_range_chunks(steps, keys, EVENT_ORDER)
+    steps = in_range_chunks(steps.distinct(), keys, EVENT_ORDER)
     exposed = steps.where("act = 'expose'").select("day", "clt", F.expr("1 AS reached"))
     followers = with_earlier(steps, keys, EVENT_ORDER, seen_ms=greatest("IF(act = 'expose', time_ms, NULL)")).where(
         f"act != 'expose' AND time_ms - seen_ms <= {FUNNEL_MS}"
@@ -98,8 +108,7 @@ def slot_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(is_click) AS n_clicks"),
         F.expr("count(DISTINCT clicker) AS n_clickers"),
     )
-    pages = events.groupBy("pg").agg(F.expr("count_if(is_click) AS page_clicks"))
-    return slots.join(pages, "pg").selectExpr(
+    return with_group_totals(slots, ["pg"], "blk, pos", page_clicks=total("n_clicks")).selectExpr(
         *slots.columns,
         "try_divide(n_clicks, n_exposes) AS click_rate",
         "try_divide(n_clicks, page_clicks) AS page_click_share",
@@ -125,14 +134,14 @@ def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of items over the moves between a device's successive clicks, each weighted by its devices."""
     rows = read_device_events(spark, data_dir).where("act = 'click' AND itemid != ''")
-    clicks = in_range_chunks(rows.select("clt", "itemid", *EVENT_ORDER), ["clt"], EVENT_ORDER)
+    clicks = in_range_chunks(distinct_events(rows, "clt", "itemid", "time_ms"), ["clt"], EVENT_ORDER)
     moves = (
         with_earlier(clicks, ["clt"], EVENT_ORDER, previous=latest("struct(itemid, time_ms)"))
         .where(f"previous.itemid != itemid AND time_ms - previous.time_ms <= {SESSION_GAP_MS}")
         .groupBy(F.expr("previous.itemid AS source"), F.expr("itemid AS target"))
         .agg(F.expr("count(DISTINCT clt) AS weight"))
     )
-    return page_rank(clicks.selectExpr("itemid AS node").distinct(), moves).withColumnRenamed("node", "itemid")
+    return page_rank(clicks.selectExpr("itemid AS node").distinct(), pinned(moves)).withColumnRenamed("node", "itemid")
 
 
 def dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,8 @@ def profile_genders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event and experiment, with the variant that was served."""
-    events = distinct_events(read_table(spark, data_dir, "track_events").where("ab != ''"), "ab")
-    return events.selectExpr("record_id", f"inline({assignments('ab')})")
+    rows = spread(read_table(spark, data_dir, "track_events").where("ab != ''"), "record_id")
+    return distinct_events(rows, "ab").selectExpr("record_id", f"inline({assignments('ab')})")
 
 
 def query_events(spark: SparkSession, data_dir: str, sql_text: str = VARIANT_TRAFFIC_SQL) -> DataFrame:

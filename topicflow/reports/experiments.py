@@ -5,23 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicflow.functions.epochs import HOUR_MS, slot
 from topicflow.functions.labels import assignments
-from topicflow.operators.ordered import in_range_chunks, latest, with_earlier
+from topicflow.operators.groups import with_group_totals
+from topicflow.operators.ordered import greatest, in_range_chunks, latest, smallest, with_earlier
+from topicflow.session import pinned
 from topicflow.sources.tables import distinct_events, read_device_events, read_table
 
 CONTROL_VARIANT = "0"
 
 
-def _served(events: DataFrame) -> DataFrame:
+def _served(events: DataFrame, *also_by: str) -> DataFrame:
     """Each device's assignments, with whether it clicked under them.
 
     A device repeats the same text on most of its events, so each text is parsed once per device.
     """
     return (
         events.where("clt != '' AND ab != ''")
-        .groupBy("clt", "ab")
+        .groupBy("clt", "ab", *also_by)
         .agg(F.expr("bool_or(act <=> 'click') AS clicked"))
-        .selectExpr("clt", "clicked", f"inline({assignments('ab')})")
+        .selectExpr("clt", *also_by, "clicked", f"inline({assignments('ab')})")
     )
 
 
@@ -63,15 +66,17 @@ def variant_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices that were served more than one variant of an experiment, and when they first switched."""
+    """The devices that were served more than one variant of an experiment, and when they first switched.
+
+    Only the events of such devices are put in order. They are picked by device and hour, which
+    spreads a busy device over many tasks.
+    """
     keys, order = ["experiment", "clt"], ["time_ms", "record_id"]
-    events = read_device_events(spark, data_dir).where("ab != ''")
-    conflicts = _served(events).groupBy(*keys).agg(F.expr("min(variant) != max(variant) AS differs")).where("differs")
-    rows = (
-        events.join(conflicts, "clt", "semi")
-        .selectExpr("record_id", "clt", "time_ms", f"inline({assignments('ab')})")
-        .transform(lambda served: distinct_events(served, *keys, "time_ms", "variant"))
-    )
+    events = read_device_events(spark, data_dir).where("ab != ''").withColumn("hour", F.expr(slot("time_ms", HOUR_MS)))
+    extremes = {"lowest": smallest("variant"), "highest": greatest("variant")}
+    conflicts = with_group_totals(pinned(_served(events, "hour")), keys, "hour", **extremes).where("lowest != highest")
+    suspect = distinct_events(events.join(conflicts, ["clt", "hour"], "semi"), "clt", "time_ms", "ab")
+    rows = suspect.selectExpr("record_id", "clt", "time_ms", f"inline({assignments('ab')})")
     return (
         with_earlier(in_range_chunks(rows, keys, order), keys, order, previous=latest("variant"))
         .where("previous IS NULL OR previous != variant")

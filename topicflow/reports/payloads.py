@@ -13,22 +13,21 @@ from topicflow.functions.json_text import declarable_type, json_type, object_mem
 from topicflow.functions.sketches import distinct_sketch
 from topicflow.operators.any_topic import judge_any_topic, sent_keys
 from topicflow.operators.decode import BAD_FIELD, EMPTY_PAYLOAD, IS_SOUND, decode, is_bad_as
+from topicflow.operators.lookups import join_settings
 from topicflow.operators.schemaless import overwritten_keys, with_schemaless_reason
 from topicflow.plans.declarations import declarations, declared_columns, registered_schemas
 from topicflow.plans.known_topics import SCHEMAS, TRACKING
 from topicflow.plans.rule_catalog import RuleCatalog
-from topicflow.sources.records import read_records
+from topicflow.sources.records import POSITION, read_records
 from topicflow.sources.tables import read_table
 
-
-def _same_place(left: str, right: str) -> F.Column:
-    return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in ("topic", "parent", "key")))
+_PLACE = ("topic", "parent", "key")
 
 
 def undeclared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that producers send but the schema drops, at the top level ("") or in a declared parent."""
     configs = read_table(spark, data_dir, "topic_configs")
-    records = read_records(spark, data_dir).selectExpr("topic", "payload", f"{LOG_DAY} AS log_day")
+    records = read_records(spark, data_dir).selectExpr("topic", *POSITION, "payload", f"{LOG_DAY} AS log_day")
     seen = (
         sent_keys(records, configs)
         .where("key IS NOT NULL")
@@ -39,9 +38,10 @@ def undeclared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "CAST(NULL AS STRING) AS parent", "explode(declared.key) AS key"
     )
     known = declared_columns(configs).select("topic", "parent", "key").union(top_level)
+    same_place = F.expr(" AND ".join(f"seen.{name} <=> known.{name}" for name in _PLACE))
     return (
         seen.alias("seen")
-        .join(known.alias("known"), _same_place("seen", "known"), "anti")
+        .join(known.alias("known"), same_place, "anti")
         .selectExpr("topic", "coalesce(parent, '') AS parent", "key AS key_name", "n_records", "first_day", "last_day")
     )
 
@@ -56,11 +56,9 @@ def field_health(spark: SparkSession, data_dir: str) -> DataFrame:
     places = f"inline(array({itself}, {holders}, {payload}))"
     expected = declared_columns(configs).selectExpr("topic", places).distinct()
 
-    sent = sent_keys(read_records(spark, data_dir).select("topic", "payload"), configs).where("text IS NOT NULL")
-    observed = (
-        sent.alias("sent")
-        .join(expected.alias("expected"), _same_place("sent", "expected"))
-        .selectExpr("expected.*", "1 AS sent", "trim(text) = '' AS blank", f"{is_bad_as('text', 'data_type')} AS bad")
+    sent = sent_keys(read_records(spark, data_dir).select("topic", *POSITION, "payload"), configs)
+    observed = join_settings(sent.where("text IS NOT NULL"), expected, _PLACE).selectExpr(
+        *expected.columns, "1 AS sent", "trim(text) = '' AS blank", f"{is_bad_as('text', 'data_type')} AS bad"
     )
     counts = (
         observed.unionByName(expected, allowMissingColumns=True)
@@ -86,10 +84,9 @@ def field_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_change_impact(records: DataFrame, configs_now: DataFrame, configs_next: DataFrame) -> DataFrame:
     """Count each topic's objects by their bad fields under two sets of schemas; null means that they decode."""
-    now = judge_any_topic(records.select("topic", "payload"), configs_now)
-    objects = now.where(f"{IS_SOUND} OR reason = '{BAD_FIELD}'").selectExpr("topic", "payload", "bad_fields AS bad_now")
+    objects = judge_any_topic(records, configs_now).where(f"{IS_SOUND} OR reason = '{BAD_FIELD}'")
     return (
-        judge_any_topic(objects, configs_next)
+        judge_any_topic(objects.selectExpr(*records.columns, "bad_fields AS bad_now"), configs_next)
         .groupBy("topic", "bad_now", F.expr("bad_fields AS bad_next"))
         .agg(F.expr("count(*) AS n_records"))
     )

@@ -23,8 +23,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session; whatever is not given here comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """Return a session; whatever is not given here comes from ``spark-submit``.
+
+    Spark is told to drop the checkpoints that nothing refers to any more, which a stream would pile up.
+    """
+    settings = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -72,10 +76,16 @@ def pinned(rows: DataFrame, eager: bool = False) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in the cache for the length of a block."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep rows in the cache for the length of a block.
+
+    ``eager`` fills it first, so that jobs running side by side do not each compute the rows, and
+    so that Spark plans joins with their real size.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

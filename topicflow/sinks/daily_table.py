@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicflow.session import column_names, small_frame
 from topicflow.sinks.batch_table import read_folder
 from topicflow.storage import Storage
 
+_LEAST_ROWS_PER_FILE = 10_000
+
 
 @dataclass(frozen=True)
 class DailyTable:
@@ -20,17 +22,21 @@ class DailyTable:
     path: str
     schema: str
 
-    def replace_days(self, rows: DataFrame, days: Collection[date], first_day: date, last_day: date) -> None:
-        """Make the rows, which lie on the given days, the whole content of a range with both ends included."""
+    def replace_days(self, rows: DataFrame, first_day: date, last_day: date) -> None:
+        """Make the rows, which should be cached, the whole content of a range with both ends included.
+
+        A log is mostly in order of time, so the rows are shuffled only if they would give small files.
+        """
         spark = rows.sparkSession
-        (
-            rows.select(*column_names(self.schema))
-            .hint("rebalance", "log_day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("log_day")
-            .parquet(self.path)
-        )
+        files = rows.groupBy("log_day", F.spark_partition_id()).count()
+        sizes = files.groupBy("log_day").agg(F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_files")).collect()
+        days = {size.log_day for size in sizes}
+        rows = rows.select(*column_names(self.schema))
+        if sum(size.n_rows for size in sizes) < _LEAST_ROWS_PER_FILE * sum(size.n_files for size in sizes):
+            rows = rows.hint("rebalance", "log_day")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("log_day").parquet(self.path)
+
         # A dynamic overwrite passes over a day that has no rows any more, such as a mended quarantine.
         no_rows = small_frame(spark, [], self.schema).drop("log_day")
         for name in Storage(spark).names(self.path):

@@ -24,16 +24,24 @@ class VersionedTable:
     it reads the table as it was ``before`` that batch, and a second commit of a version is ignored.
     A crash at any point leaves the last published version intact. There is one writer at a time.
 
-    ``partition`` is an integer expression over the columns. Once ``retained`` newer versions exist,
-    superseded files are removed, but only those that this object wrote itself.
+    ``partition`` is an integer expression over the columns. ``rebalance`` shuffles rows by it before
+    a write, which avoids small files but does not pay for a few large partitions. Once ``retained``
+    newer versions exist, superseded files are removed, but only those that this object wrote itself.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str = UNSPLIT, retained: int = 100
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str = UNSPLIT,
+        rebalance: bool = True,
+        retained: int = 100,
     ) -> None:
         self.path = path
         self.schema = schema
         self.partition = partition
+        self._rebalance = rebalance and partition != UNSPLIT
         self._storage = Storage(spark)
         self._recent_files: deque[set[str]] = deque(maxlen=retained)
 
@@ -79,7 +87,7 @@ class VersionedTable:
             raise ValueError(f"{self.path} is at version {latest} and cannot go back to {version}")
         target = self._storage.unused_path(self.path, f"v{version}")
         rows = rows.select(*column_names(self.schema)).selectExpr("*", f"{self.partition} AS part")
-        if self.partition != UNSPLIT:
+        if self._rebalance:
             rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(target)
         folders = {partition: folder for partition, folder in self._folders(None).items() if partition not in replacing}

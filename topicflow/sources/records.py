@@ -18,6 +18,7 @@ from topicflow.storage import Storage
 POSITION = ("partition_no", "msg_offset")
 # How many offsets of a partition one task scans in order.
 OFFSETS_PER_CHUNK = 2**18
+_BACKLOG_BYTES_PER_CORE = 64 * 2**20
 
 
 class RecordSource(Protocol):
@@ -90,10 +91,14 @@ def from_broker_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def stored_log(spark: SparkSession, data_dir: str, bytes_per_batch: int | None = None) -> FolderSource:
-    """The table ``topic_records`` as the source of a stream."""
+def stored_log(spark: SparkSession, data_dir: str, in_offset_order: bool = False) -> FolderSource:
+    """The table ``topic_records`` as the source of a stream, in batches that fit the cluster's cache.
+
+    Stored files may hold any offsets, so a job that needs them in order gets one batch of all files.
+    """
+    batch_bytes = None if in_offset_order else _BACKLOG_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     partitions = spare_cores(read_table(spark, data_dir, "topic_records"))
-    return FolderSource(table_path(data_dir, "topic_records"), bytes_per_batch=bytes_per_batch, partitions=partitions)
+    return FolderSource(table_path(data_dir, "topic_records"), bytes_per_batch=batch_bytes, partitions=partitions)
 
 
 def read_records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:

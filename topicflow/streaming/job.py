@@ -14,14 +14,14 @@ from topicflow.session import configured
 from topicflow.sources.records import RecordSource
 
 BATCH_INTERVAL_SECONDS = 5
-# How much of a stored backlog one batch takes, for jobs to which the order of files does not matter.
-BACKLOG_BATCH_BYTES = 64 * 2**30
 
-# A batch is cached for seconds, so compressing it does not pay, nor does sorting it before a write.
 _BATCH_SETTINGS = {
     **USER_SQL_SETTINGS,
+    # A batch is cached for seconds, so compressing it does not pay, nor does sorting it before a write.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A small result must not keep all shuffle partitions only because it is cached.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 Job = TypeVar("Job", bound="StreamJob")

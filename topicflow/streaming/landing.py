@@ -40,7 +40,7 @@ class HourlyLanding(StreamJob):
         return self.source.stream(self.spark, [TRACKING])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(for_cache(decode(batch, SCHEMAS[TRACKING]))) as judged:
+        with cached(for_cache(decode(batch, SCHEMAS[TRACKING])), eager=True) as judged:
             kept = judged.where(f"{IS_SOUND} AND record.clt != ''").select(*POSITION, "logged_at", "record.*")
             events = (
                 self.regions.with_region(kept)

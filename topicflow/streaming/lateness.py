@@ -7,19 +7,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.epochs import MINUTE_MS
+from topicflow.functions.epochs import MINUTE_MS, time_ms
+from topicflow.operators.decode import IS_SOUND, decode
 from topicflow.operators.ordered import greatest, in_fixed_chunks, with_earlier
-from topicflow.plans.known_topics import TRACKING
+from topicflow.plans.known_topics import SCHEMAS, TRACKING
 from topicflow.session import cached, concurrently
 from topicflow.sinks.batch_table import BatchTable
 from topicflow.sinks.versioned_table import VersionedTable
-from topicflow.sources.records import OFFSETS_PER_CHUNK, POSITION, RecordSource, timed_records
+from topicflow.sources.records import OFFSETS_PER_CHUNK, POSITION, RecordSource
 from topicflow.sources.tables import TABLE_SCHEMAS
 from topicflow.streaming.job import StreamJob
 
 ALLOWED_DELAY_MS = 10 * MINUTE_MS
 
-_ON_TIME_SCHEMA = f"{TABLE_SCHEMAS['topic_records']}, clt string, time_ms bigint"
+_RECORD_SCHEMA = TABLE_SCHEMAS["topic_records"]
+
+
+def with_delays(times: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add ``behind_ms``: how far each ``time_ms`` lies before the greatest earlier one of its partition."""
+    # The saved marks come first, as if they were records before the lowest possible offset.
+    timeline = times.unionByName(marks.selectExpr("*", "-1L AS msg_offset"), allowMissingColumns=True)
+    chunked = in_fixed_chunks(timeline, "msg_offset", OFFSETS_PER_CHUNK)
+    marked = with_earlier(chunked, ["partition_no"], ["msg_offset"], mark=greatest("time_ms"))
+    return marked.selectExpr(*times.columns, "mark - time_ms AS behind_ms")
 
 
 class LateRecordSplit(StreamJob):
@@ -32,35 +42,31 @@ class LateRecordSplit(StreamJob):
 
     def __init__(self, spark: SparkSession, source: RecordSource, folder: str) -> None:
         super().__init__(spark, source, folder)
-        self.on_time = BatchTable(f"{self.folder}/on_time", _ON_TIME_SCHEMA)
-        self.late = BatchTable(f"{self.folder}/late", f"{_ON_TIME_SCHEMA}, behind_ms bigint")
+        self.on_time = BatchTable(f"{self.folder}/on_time", _RECORD_SCHEMA)
+        self.late = BatchTable(f"{self.folder}/late", f"{_RECORD_SCHEMA}, clt string, time_ms bigint, behind_ms bigint")
         self._marks = VersionedTable(spark, f"{self.folder}/state/marks", "partition_no int, time_ms bigint")
 
     def stream(self) -> DataFrame:
-        return timed_records(self.source.stream(self.spark, [TRACKING]), TRACKING, ["clt"])
+        return self.source.stream(self.spark, [TRACKING])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marks = self._marks.read(spark, before=batch_id)
-        with cached(batch):
-            times = batch.select(*POSITION, "time_ms")
-            # The saved marks come first, as if they were records at the lowest possible offset.
-            timeline = times.unionByName(marks.selectExpr("*", "-1L AS msg_offset"))
-            chunked = in_fixed_chunks(timeline, "msg_offset", OFFSETS_PER_CHUNK)
-            late = (
-                with_earlier(chunked, ["partition_no"], ["msg_offset"], mark=greatest("time_ms"))
-                .selectExpr(*POSITION, "mark - time_ms AS behind_ms")
-                .where(f"behind_ms > {ALLOWED_DELAY_MS}")
+        times = decode(batch, SCHEMAS[TRACKING].narrowed(["clt"])).selectExpr(
+            *POSITION, "record.clt", f"IF({IS_SOUND}, {time_ms('record.server_time')}, NULL) AS time_ms"
+        )
+        not_on_time = with_delays(times, marks).where(f"time_ms IS NULL OR behind_ms > {ALLOWED_DELAY_MS}")
+        # Once Spark knows that these records are few, it finds them without shuffling the payloads.
+        with cached(times, eager=True), cached(not_on_time, eager=True):
+            on_time = batch.join(not_on_time, list(POSITION), "anti")
+            late = batch.join(not_on_time.dropna(subset="time_ms"), list(POSITION)).hint("rebalance")
+            all_times = times.select(*marks.columns).union(marks)
+            new_marks = all_times.groupBy("partition_no").agg(F.expr("max(time_ms) AS time_ms"))
+            concurrently(
+                spark,
+                [
+                    partial(self.on_time.write, on_time, batch_id),
+                    partial(self.late.write, late, batch_id),
+                    partial(self._marks.commit, new_marks, batch_id),
+                ],
             )
-            new_marks = timeline.groupBy("partition_no").agg(F.expr("max(time_ms) AS time_ms"))
-            with cached(late):
-                # Once Spark knows that late records are few, it finds them without shuffling the payloads.
-                late.count()
-                concurrently(
-                    spark,
-                    [
-                        partial(self.on_time.write, batch.join(late, list(POSITION), "anti"), batch_id),
-                        partial(self.late.write, batch.join(late, list(POSITION)).hint("rebalance"), batch_id),
-                        partial(self._marks.commit, new_marks, batch_id),
-                    ],
-                )

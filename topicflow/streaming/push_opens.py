@@ -29,22 +29,17 @@ def with_following_opens(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     count is read at both ends of every receipt's span.
     """
     both_ends = f"stack(2, -time_ms, 1, -(time_ms + {OPEN_WITHIN_MS}), -1) AS (back_ms, side)"
-    timeline = (
-        receipts.select("clt", "time_ms")
-        .distinct()
-        .selectExpr("clt", "time_ms AS receipt_ms", both_ends)
-        .unionByName(opens.selectExpr("clt", "-time_ms AS back_ms", "0 AS side", "n"), allowMissingColumns=True)
+    timeline = receipts.selectExpr("*", both_ends).unionByName(
+        opens.selectExpr("clt", "-time_ms AS back_ms", "0 AS side", "n"), allowMissingColumns=True
     )
-    keys, order = ["clt"], ["back_ms", "side"]
+    keys, order = ["clt"], ["back_ms", "side", *POSITION]
     chunked = in_range_chunks(timeline, keys, order)
-    counted = with_earlier(chunked, keys, order, later=total("n"), next_ms=latest("IF(side = 0, -back_ms, NULL)"))
-    spans = (
-        counted.where("side != 0")
-        .groupBy("clt", F.expr("receipt_ms AS time_ms"))
-        .agg(F.expr("sum(side * coalesce(later, 0)) AS n_opens"), F.expr("min(next_ms - receipt_ms) AS delay"))
-    )
-    return receipts.join(spans, ["clt", "time_ms"]).selectExpr(
-        *receipts.columns, "n_opens", "IF(n_opens > 0, delay, NULL) AS first_delay_ms"
+    return (
+        with_earlier(chunked, keys, order, later=total("n"), next_ms=latest("IF(side = 0, -back_ms, NULL)"))
+        .where("side != 0")
+        .groupBy(*receipts.columns)
+        .agg(F.expr("sum(side * coalesce(later, 0)) AS n_opens"), F.expr("min(next_ms - time_ms) AS delay"))
+        .selectExpr(*receipts.columns, "n_opens", "IF(n_opens > 0, delay, NULL) AS first_delay_ms")
     )
 
 
@@ -66,7 +61,9 @@ class PushOpenMatch(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        return self.source.stream(self.spark, [RECEIPTS, TRACKING])
+        # A payload can name the action only in plain letters or with escapes, so most need no parsing.
+        may_be_open = r"contains(payload, 'push_open') OR contains(payload, '\\u00')"
+        return self.source.stream(self.spark, [RECEIPTS, TRACKING]).where(f"topic = '{RECEIPTS}' OR {may_be_open}")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def summed(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -75,9 +72,7 @@ class PushOpenMatch(StreamJob):
         spark = batch.sparkSession
         reported = timed_records(batch, RECEIPTS, ["clt", "push_id", "campaign", "delivered"])
         delivered = reported.where("delivered AND clt != ''")
-        # A payload can name the action only in plain letters or with escapes, so most need no parsing.
-        possible_opens = batch.where(r"contains(payload, 'push_open') OR contains(payload, '\\u00')")
-        opened = timed_records(possible_opens, TRACKING, ["clt", "act"]).where("act = 'push_open' AND clt != ''")
+        opened = timed_records(batch, TRACKING, ["clt", "act"]).where("act = 'push_open' AND clt != ''")
         with (
             cached(batch),
             cached(delivered.select(*_RECEIPT)) as new_receipts,

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from topicflow.functions.epochs import MINUTE_MS, slot
+from topicflow.operators.ordered import CHUNK, in_fixed_chunks
 from topicflow.session import cached, concurrently, small_frame
 from topicflow.sinks.batch_table import BatchTable
 from topicflow.sinks.versioned_table import VersionedTable
-from topicflow.sources.records import RecordSource
+from topicflow.sources.records import OFFSETS_PER_CHUNK, RecordSource
 from topicflow.sources.tables import TABLE_SCHEMAS
 from topicflow.streaming.job import StreamJob
 
 RESEND_WINDOW_US = 10 * MINUTE_MS * 1000
 
 _RECORD = ["topic", "partition_no", "msg_offset"]
-_COPIES = ["topic", "partition_no", "digest", "slot"]
+_COPIES = ["topic", "partition_no", "digest"]
+_CELL = [*_COPIES, "slot", CHUNK]
 _SIGHTING_SCHEMA = "topic string, partition_no int, msg_offset bigint, digest binary, logged_us bigint"
 _SPAN_SCHEMA = "batch_id bigint, first_us bigint, last_us bigint"
 
@@ -27,23 +29,39 @@ def find_resends(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
     """The positions of sightings that repeat one with a lower offset, logged at most ten minutes apart.
 
     Within a ten-minute slot, only the first copy can be an original. Each sighting is therefore
-    compared with at most three others, the firsts of its own and the adjacent slots, however many
-    copies there are.
+    compared with at most three others, the firsts of its own and the adjacent slots. They reach it
+    through its *cell*, the copies of one slot and chunk of offsets, so no flood of copies fills a task.
     """
-    own_slot = slot("logged_us", RESEND_WINDOW_US)
-    slotted = sightings.selectExpr("*", f"{own_slot} AS slot")
-    firsts = slotted.groupBy(*_COPIES).agg(
-        F.expr("min(msg_offset) AS first_offset"), F.expr("min_by(logged_us, msg_offset) AS first_us")
+    witnesses = (
+        sightings.selectExpr("*", "true AS is_new")
+        .unionByName(earlier.selectExpr("*", "false AS is_new"))
+        .withColumn("slot", F.expr(slot("logged_us", RESEND_WINDOW_US)))
+        .transform(in_fixed_chunks, "msg_offset", OFFSETS_PER_CHUNK)
+    )
+
+    def slots(first: int, last: int) -> WindowSpec:
+        return Window.partitionBy(*_COPIES).orderBy("slot").rangeBetween(first, last)
+
+    new_offset = "IF(is_new, msg_offset, NULL)"
+    first = F.expr("IF(first_offset IS NULL, NULL, struct(first_offset, first_us, slot AS first_slot))")
+    cells = (
+        witnesses.groupBy(*_CELL)
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr(f"min({new_offset}) AS first_offset"),
+            F.expr(f"min_by(logged_us, {new_offset}) AS first_us"),
+        )
+        .withColumn("n_nearby", F.sum("n").over(slots(-1, 1)))
+        .where("n_nearby > 1")
+        .select(*_CELL, F.array(*(F.min(first).over(slots(step, step)) for step in (-1, 0, 1))).alias("firsts"))
     )
-    witnesses = sightings.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
     resent = (
-        "CASE WHEN is_new AND step = 0 AND msg_offset > first_offset THEN msg_offset"
+        "CASE WHEN is_new AND slot = first_slot AND msg_offset > first_offset THEN msg_offset"
         f" WHEN msg_offset < first_offset AND abs(logged_us - first_us) <= {RESEND_WINDOW_US} THEN first_offset END"
     )
     return (
-        witnesses.selectExpr("*", "explode(array(-1, 0, 1)) AS step")
-        .selectExpr("*", f"{own_slot} + step AS slot")
-        .join(firsts, _COPIES)
+        witnesses.join(cells, _CELL)
+        .selectExpr("*", "inline(firsts)")
         .selectExpr("topic", "partition_no", f"{resent} AS msg_offset")
         .dropna()
         .distinct()
@@ -68,23 +86,21 @@ class ResendFilter(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        digests = batch.selectExpr(
-            *_RECORD, "unhex(sha2(payload, 256)) AS digest", "unix_micros(logged_at) AS logged_us"
+        digest, logged = "unhex(sha2(payload, 256)) AS digest", "unix_micros(logged_at) AS logged_us"
+        self._sightings.write(batch.selectExpr(*_RECORD, digest, logged), batch_id)
+        sightings = self._sightings.read_batches(spark, [batch_id])
+        first_us, last_us = sightings.selectExpr("min(logged_us)", "max(logged_us)").first()
+        if first_us is None:
+            return
+        earlier = self._seen_between(spark, first_us - RESEND_WINDOW_US, last_us + RESEND_WINDOW_US, batch_id)
+        span = small_frame(spark, [(batch_id, first_us, last_us)], _SPAN_SCHEMA)
+        concurrently(
+            spark,
+            [
+                partial(self._pass_on, batch, find_resends(sightings, earlier), batch_id),
+                partial(self._spans.merge, span, batch_id, lambda stored, new: stored.union(new)),
+            ],
         )
-        with cached(batch), cached(digests) as sightings:
-            first_us, last_us = sightings.selectExpr("min(logged_us)", "max(logged_us)").first()
-            if first_us is None:
-                return
-            earlier = self._seen_between(spark, first_us - RESEND_WINDOW_US, last_us + RESEND_WINDOW_US, batch_id)
-            span = small_frame(spark, [(batch_id, first_us, last_us)], self._spans.schema)
-            concurrently(
-                spark,
-                [
-                    partial(self._pass_on, batch, find_resends(sightings, earlier), batch_id),
-                    partial(self._sightings.write, sightings, batch_id),
-                    partial(self._spans.merge, span, batch_id, lambda stored, new: stored.union(new)),
-                ],
-            )
 
     def _seen_between(self, spark: SparkSession, first_us: int, last_us: int, batch_id: int) -> DataFrame:
         near = self._spans.read(spark, before=batch_id).where(f"last_us >= {first_us} AND first_us <= {last_us}")
@@ -92,7 +108,6 @@ class ResendFilter(StreamJob):
         return sightings.where(f"logged_us BETWEEN {first_us} AND {last_us}")
 
     def _pass_on(self, batch: DataFrame, resends: DataFrame, batch_id: int) -> None:
-        with cached(resends):
-            # Once Spark knows that the resends are few, it drops them without shuffling the payloads.
-            resends.count()
+        # Once Spark knows that the resends are few, it drops them without shuffling the payloads.
+        with cached(resends, eager=True):
             self.kept.write(batch.join(resends, _RECORD, "anti"), batch_id)
