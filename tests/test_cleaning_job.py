@@ -97,6 +97,14 @@ def test_messages_count_on_the_log_day_of_their_record(spark, inbox, folder, reg
     assert_rows(job.monitor.read(spark), [("20241231", "t", 3, 3), ("20250101", "t", 2, 1)])
 
 
+@pytest.mark.parametrize("condition", ["false", "n < 0", "parse_region(ip)['city'] = 'nowhere'"])
+def test_sql_that_keeps_nothing_still_counts_what_it_read(spark, inbox, folder, regions, condition):
+    inbox.deliver(records_of("t", ["{}"], logged_at=OLD_YEAR) + records_of("t", ["{}"], 1, logged_at=NEW_YEAR))
+    job = sql_job(spark, inbox.source, folder, regions, t=f"SELECT n FROM tbl_filtered_data WHERE {condition}")
+    assert messages_of(job.catch_up()) == []
+    assert_rows(job.monitor.read(spark), [("20241231", "t", 1, 0), ("20250101", "t", 1, 0)])
+
+
 def test_batch_sql_sees_one_batch_at_a_time(spark, inbox, folder, regions):
     inbox.deliver(records_of("t", ['{"n":1}', '{"n":2}']))
     inbox.deliver(records_of("t", ["", "{"], 2))

@@ -14,6 +14,7 @@ from topicflow.functions.text import group_concat, identifier, literal
 from topicflow.operators.decode import decode
 from topicflow.operators.schemaless import clean_schemaless
 from topicflow.plans.schema import TopicSchema, UnusableSchema
+from topicflow.plans.user_sql import run_sql
 from topicflow.session import configured, small_frame
 
 KEYS = ["a", "A", "n", "d", "b", "ext", "meta", "pos", "ab", "val", "ip", "server_time", "year", "", 'q"`$', "{,", "值"]
@@ -131,6 +132,25 @@ def test_named_functions(spark, made_up, regions, either_mode, name, values):
     assert evaluate(spark, f"{name}(x)", values) == {value: function(value) for value in values}
 
 
+@pytest.mark.parametrize(
+    "sql_text, wanted",
+    [
+        ("SELECT explode(parse_ab(ab)) FROM tbl_filtered_data", [("size", "1")]),
+        ("SELECT v FROM tbl_filtered_data LATERAL VIEW explode(PARSE_AB (trim(ab))) AS k, v", [("1",)]),
+        ("SELECT given FROM tbl_filtered_data ORDER BY parse_time(given)['minute'] DESC", [(60_000,), (0,)]),
+        (
+            "SELECT transform(array(given, 1), x -> parse_gender(x /* ) */)), 'parse_ab(\\')' -- parse_time(\n"
+            "FROM tbl_filtered_data WHERE given = 0",
+            [(["女", "男"], "parse_ab(')")],
+        ),
+    ],
+)
+def test_named_functions_in_generators_sort_orders_and_lambdas(spark, regions, sql_text, wanted):
+    register_functions(spark, regions)
+    records = small_frame(spark, [(0, '{"size":{"val":1}}'), (60_000, None)], "given bigint, ab string")
+    assert list(map(tuple, run_sql(records, sql_text).collect())) == wanted
+
+
 def test_named_functions_take_numbers(spark, regions):
     register_functions(spark, regions)
     labels = evaluate(spark, "parse_gender(CAST(x AS INT))", ["0", "1", "2", "-1", None])

@@ -1,12 +1,14 @@
 """The five functions that rules and user SQL call by name.
 
 They are SQL functions, which Catalyst inlines; ``parse_region`` becomes a hash join. Spark accepts
-such functions in select lists, filters, groupings, windows and joins. To sort by one, explode it or
-use it inside a lambda, name its result in a subquery first.
+such functions in select lists, filters, groupings and windows, but not in a sort order, a generator
+or a lambda. There all but ``parse_region`` can be ``written_out``.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 from topicflow.functions.addresses import address_number
@@ -30,6 +32,37 @@ RESULT_TYPES = {
     "parse_time": (_NUMBER_MAP, "bigint"),
 }
 
+# A quoted text or comment, which is passed over; or a bracket, an opening one with the name before it.
+_BRACKET = re.compile(r"""(['"])(?:\\.|(?!\1).)*+\1|`[^`]*`|--[^\n]*|/\*.*?\*/|(?P<name>\w*+)\s*+\(|\)""", re.DOTALL)
+
+
+def _plain_bodies() -> dict[str, str]:
+    """The functions that need no table, as expressions of the text ``given``."""
+    parts = ", ".join(f"'{name}', {part}" for name, part in calendar_parts("ms").items())
+    calendar = f"CASE WHEN ms IS NOT NULL THEN map('time', CAST(given AS BIGINT), {parts}) END"
+    code = f"CASE WHEN given IS NOT NULL THEN coalesce({decimal_number('trim(given)')}, -1) END"
+    return {
+        "parse_ab": f"map_from_entries({assignments('given')})",
+        "parse_gender": bind(code, "code", gender_label("code")),
+        "parse_path": path_parts(),
+        "parse_time": bind(text_epoch_ms("given"), "ms", calendar),
+    }
+
+
+def written_out(sql_text: str) -> str:
+    """The same SQL, with each call of a function that needs no table replaced by its expression."""
+    bodies, closings = _plain_bodies(), []
+
+    def replace(found: re.Match) -> str:
+        if found["name"] is None:
+            return closings.pop() if found[0] == ")" and closings else found[0]
+        body = bodies.get(found["name"].lower())
+        opening, closing = bind("CAST(\0 AS STRING)", "given", body).split("\0") if body else (found[0], ")")
+        closings.append(closing)
+        return opening
+
+    return _BRACKET.sub(replace, sql_text)
+
 
 def _define(spark: SparkSession, signature: str, result: str, body: str) -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS {result} RETURN {body}")
@@ -39,23 +72,13 @@ def register_functions(spark: SparkSession, regions: RegionIndex) -> None:
     """Make all five functions callable in a session and in the streams that it starts later."""
     registered = spark.conf.get(_REGISTERED_REGIONS, None)
     if registered is None or not spark.catalog.functionExists("parse_ab"):
-        _register_plain_functions(spark)
+        for name, body in _plain_bodies().items():
+            _define(spark, f"{name}(given STRING)", RESULT_TYPES[name][0], body)
     if registered != regions.id:
         _register_region_function(spark, regions)
         spark.conf.set(_REGISTERED_REGIONS, regions.id)
 
 
-def _register_plain_functions(spark: SparkSession) -> None:
-    parts = ", ".join(f"'{name}', {part}" for name, part in calendar_parts("ms").items())
-    calendar = f"CASE WHEN ms IS NOT NULL THEN map('time', CAST(epoch AS BIGINT), {parts}) END"
-    code = f"CASE WHEN code IS NOT NULL THEN coalesce({decimal_number('trim(code)')}, -1) END"
-
-    _define(spark, "parse_ab(ab STRING)", _TEXT_MAP, f"map_from_entries({assignments('ab')})")
-    _define(spark, "parse_gender(code STRING)", "STRING", bind(code, "number", gender_label("number")))
-    _define(spark, "parse_path(path STRING)", _TEXT_MAP, path_parts())
-    _define(spark, "parse_time(epoch STRING)", _NUMBER_MAP, bind(text_epoch_ms("epoch"), "ms", calendar))
-
-
 def _register_region_function(spark: SparkSession, regions: RegionIndex) -> None:
     """Point ``parse_region`` at a release of the address ranges. Spark plans its subquery as a hash join."""
     regions.listed().createOrReplaceTempView(_RANGES_VIEW)

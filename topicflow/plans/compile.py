@@ -126,9 +126,9 @@ def sql_plans(
         if config.sql_text is None:
             _refuse_repeats(schema.columns)
             return DeclaredPlan(config.topic, output_topic, schema)
-        result = checker.result_schema(schema, config.sql_text, per_record)
+        sql_text, result = checker.check_query(schema, config.sql_text, per_record)
         _refuse_repeats(result.names)
-        return SqlPlan(config.topic, output_topic, schema, config.sql_text, result, per_record)
+        return SqlPlan(config.topic, output_topic, schema, sql_text, result, per_record)
 
     return replace(_plan_each(spark, configs, plan), regions=regions)
 

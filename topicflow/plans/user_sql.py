@@ -8,11 +8,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from topicflow.functions.epochs import ZONE
+from topicflow.functions.named import written_out
 from topicflow.functions.text import identifier
 from topicflow.plans.schema import TopicSchema
 from topicflow.session import configured
@@ -31,6 +32,7 @@ _JOINS_LED_BY = (
     {"Inner", "Cross", "LeftOuter", "LeftSemi", "LeftAnti"},
     {"Inner", "Cross", "RightOuter"},
 )
+_MISPLACED_FUNCTION = ("UNSUPPORTED_SQL_UDF_USAGE", "MISSING_ATTRIBUTES")
 _CLOSING_SEMICOLON = re.compile(r""";(?:[\s;]|--[^\n'"`]*+)*+\Z""")
 # The SQL states of failures that a value causes: cardinality, data, constraint and raised errors.
 _DATA_ERROR = re.compile(r"SQLSTATE: (21|22|23|P0)")
@@ -81,11 +83,22 @@ def as_view(rows: DataFrame) -> Iterator[str]:
         rows.sparkSession.catalog.dropTempView(name)
 
 
+def _analyse(spark: SparkSession, records_sql: str, sql_text: str) -> tuple[str, DataFrame]:
+    """A user's query as a frame, and its text: as given, unless Spark takes no SQL function where it has one."""
+    try:
+        return sql_text, spark.sql(query_over(records_sql, sql_text))
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith(_MISPLACED_FUNCTION):
+            raise
+    sql_text = written_out(sql_text)
+    return sql_text, spark.sql(query_over(records_sql, sql_text))
+
+
 def run_sql(records: DataFrame, sql_text: str) -> DataFrame:
     """The result of a user's query on the given records, in the zone UTC+8."""
     spark = records.sparkSession
     with configured(spark, USER_SQL_SETTINGS), as_view(records.alias("records")) as view:
-        return spark.sql(query_over(f"SELECT * FROM {view}", sql_text))
+        return _analyse(spark, f"SELECT * FROM {view}", sql_text)[1]
 
 
 class SqlChecker:
@@ -106,17 +119,17 @@ class SqlChecker:
         columns = (f"CAST(NULL AS {field.sql_type}) AS {identifier(field.column)}" for field in schema.fields)
         return f"SELECT {', '.join(columns)}"
 
-    def result_schema(self, schema: TopicSchema, sql_text: str, per_record: bool) -> StructType:
-        """The columns that a query returns. Refuses an invalid one, and if asked one that combines records."""
+    def check_query(self, schema: TopicSchema, sql_text: str, per_record: bool) -> tuple[str, StructType]:
+        """The text to run and the columns it returns. Refuses invalid SQL, and if asked SQL that combines records."""
         records = f"{self._typed_nulls(schema)} FROM {self._STAND_IN}" if per_record else self._typed_nulls(schema)
         try:
-            result = self._spark.sql(query_over(records, sql_text))
+            sql_text, result = _analyse(self._spark, records, sql_text)
         except PySparkException as error:
             in_subquery = error.getCondition() == "INVALID_SUBQUERY_EXPRESSION.STREAMING_QUERY"
             raise Refusal(_COMBINES_RECORDS if in_subquery else f"invalid SQL: {_first_line(error)}") from error
         if per_record and _combines_records(result._jdf.queryExecution().analyzed()):
             raise Refusal(_COMBINES_RECORDS)
-        return result.schema
+        return sql_text, result.schema
 
     def check_condition(self, schema: TopicSchema, condition: str) -> None:
         """Refuse a text that is not one condition on the declared columns."""
