@@ -18,8 +18,7 @@ MANY_CHUNKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Many small queries finish sooner with the quick compiler alone and a larger cache of generated code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Many small queries finish sooner if they share their generated code.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",

@@ -158,10 +158,10 @@ judged AS (
                    WHEN lo IS NULL OR hi IS NULL OR least(lo, hi) < 0 OR greatest(lo, hi) > 4294967295 THEN 'bad_number'
                    WHEN lo > hi THEN 'reversed' END AS fault
     FROM parsed),
-sound AS (SELECT line_no, lo, hi FROM judged WHERE fault IS NULL),
+sound AS (SELECT line_no, lo, hi, unnest(generate_series(lo >> 20, hi >> 20)) AS area FROM judged WHERE fault IS NULL),
 clashes AS (
-    SELECT DISTINCT greatest(a.line_no, b.line_no) AS line_no
-    FROM sound a JOIN sound b ON a.lo <= b.hi AND b.lo <= a.hi WHERE a.line_no != b.line_no),
+    SELECT a.line_no FROM sound a JOIN sound b ON a.area = b.area AND a.lo <= b.hi AND b.lo <= a.hi
+    GROUP BY a.line_no HAVING min(b.line_no) < a.line_no),
 checked AS (
     SELECT *, coalesce(fault, IF(line_no IN (FROM clashes), 'overlap', 'ok')) AS status FROM judged),
 accepted AS (SELECT lo, hi, f[3] AS country, f[4] AS province, f[5] AS city FROM checked WHERE status = 'ok')
