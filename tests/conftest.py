@@ -1,6 +1,7 @@
 """One Spark session, and the two kinds of tables on which every query is checked."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.made_up import write_made_up_tables
 from tests.tables import Inbox, Tables
 from topicflow.session import build_session, configured
+from topicflow.sources.database import Database
 from topicflow.sources.tables import read_regions
 
 # Without coalescing, even a few rows are cut into several chunks, as large data would be.
@@ -78,3 +80,15 @@ def inbox(tmp_path):
 def folder(tmp_path):
     """A path for the outputs of the job under test."""
     return str(tmp_path / "job")
+
+
+@pytest.fixture
+def database(spark):
+    """Derby in the memory of Spark's own process, which needs no server."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    database = Database(url, {"pushDownPredicate": "false"}, {"flow_monitor": "counts"})
+    with database.transaction(spark) as run:
+        run("CREATE TABLE counts (dt CHAR(8), topic VARCHAR(12), num_from_kafka BIGINT, num_into_kafka BIGINT)")
+        run("INSERT INTO counts VALUES ('20250101', 'ours', 10, 9), ('20250101', 'theirs', 1, 1)")
+    return database

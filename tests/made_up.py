@@ -19,37 +19,14 @@ EVENTS_START, RECORDS_START = 1_734_537_600_000, 1_735_574_400_000
 DEVICES = ["hot"] * 9 + [f"d{n}" for n in range(12)] + ["D1", " ", "设备", "😀", "～", "", None]
 ACCOUNTS = ["u1", "u1", "u1", "u2", "u3", "U1", "0", "00", "", None]
 ACTS = [
-    "expose",
-    "expose",
-    "click",
-    "click",
-    "click",
-    "pay",
-    "view",
-    "view",
-    "push_open",
-    "reply",
-    "share",
-    "Click",
-    "",
+    "expose", "expose", "click", "click", "click", "pay", "view", "view", "push_open", "reply", "share", "Click", "",
     None,
 ]
 ADDRESSES = ["1.0.0.7"] * 12 + [
-    *("1.0.0.0", "1.0.0.255", "1.0.1.0", "1.2.3.4", "1.2.3.4..", "001.002.003.004", "+1.2.3.4", "16909060", "2.0.0.1"),
-    *(
-        "1.3.0.0",
-        "1.3.0.9",
-        "0.0.0.1",
-        "1.2",
-        "255.255.255.255",
-        "256.0.0.0",
-        "-1.0",
-        "1.-2.3.4",
-        "1..2",
-        ".",
-        "1.2.3.4\n",
-    ),
-    *(" 1.2.3.4", "1.2.3.4:80", "::1", "١.2.3.4", "127.255.255.255.255.255.255.255", "128.0.0.0.0.0.0.0", "", None),
+    "1.0.0.0", "1.0.0.255", "1.0.1.0", "1.2.3.4", "1.2.3.4..", "001.002.003.004", "+1.2.3.4", "16909060", "2.0.0.1",
+    "1.3.0.0", "1.3.0.9", "0.0.0.1", "1.2", "255.255.255.255", "256.0.0.0", "-1.0", "1.-2.3.4", "1..2", ".",
+    "1.2.3.4\n", " 1.2.3.4", "1.2.3.4:80", "::1", "١.2.3.4", "127.255.255.255.255.255.255.255", "128.0.0.0.0.0.0.0",
+    "", None,
 ]
 ODD_EPOCHS = [0, -5, 7, -100_000_000, -1_000_000_000, 253_402_272_000_000, -62_135_625_600_001, 2**63 - 1, -(2**63)]
 AB_TEXTS = [
@@ -65,77 +42,18 @@ AB_TEXTS = [
 ]
 # JSON values as they stand in a payload.
 ODD_VALUES = [
-    *(
-        "null",
-        '""',
-        '"  "',
-        '" 12 "',
-        '"+7"',
-        '"007"',
-        '"12\\n"',
-        '"\\t3"',
-        "-0",
-        "1.0",
-        "1.50",
-        "1e3",
-        "2E-2",
-        "0.00001",
-        "12345678.5",
-    ),
-    *(
-        "2147483648",
-        "9223372036854775808",
-        "123456789012345678901234567890",
-        '"NaN"',
-        '"1f"',
-        '".5"',
-        '"0x1F"',
-        "true",
-        '"YES"',
-        '"f"',
-    ),
-    *(
-        '"a\\"b\\\\"',
-        '"\\u4e2d\\ud83d\\ude00"',
-        '"true"',
-        '"[1]"',
-        "[]",
-        '[1.10, "2.20", null]',
-        "{}",
-        '{ "k" : 1.0, "k" : [ ] }',
-    ),
+    "null", '""', '"  "', '" 12 "', '"+7"', '"007"', '"12\\n"', '"\\t3"', "-0", "1.0", "1.50", "1e3", "2E-2",
+    "0.00001", "12345678.5", "2147483648", "9223372036854775808", "123456789012345678901234567890", '"NaN"', '"1f"',
+    '".5"', '"0x1F"', "true", '"YES"', '"f"', '"a\\"b\\\\"', '"\\u4e2d\\ud83d\\ude00"', '"true"', '"[1]"', "[]",
+    '[1.10, "2.20", null]', "{}", '{ "k" : 1.0, "k" : [ ] }',
 ]
 ODD_PARENTS = [
-    "null",
-    '""',
-    '" "',
-    "{}",
-    '"{}"',
-    "7",
-    "[]",
-    '"null"',
-    '"{\\"pos\\":"',
-    '"\\"{}\\""',
-    '{"pos":null,"extra":1.0}',
+    "null", '""', '" "', "{}", '"{}"', "7", "[]", '"null"', '"{\\"pos\\":"', '"\\"{}\\""', '{"pos":null,"extra":1.0}',
     '{"pos":""}',
 ]
 BROKEN_PAYLOADS = [
-    None,
-    "",
-    "",
-    "  ",
-    "null",
-    "42",
-    '"{}"',
-    "[{}]",
-    '{"clt":"a"',
-    '{"clt":"a"} x',
-    '{"clt":"a"}{}',
-    "{'clt':'a'}",
-    '{"dur":NaN}',
-    '{"dur":01}',
-    '{"a":"\t"}',
-    "{1.0:2}",
+    None, "", "", "  ", "null", "42", '"{}"', "[{}]", '{"clt":"a"', '{"clt":"a"} x', '{"clt":"a"}{}', "{'clt':'a'}",
+    '{"dur":NaN}', '{"dur":01}', '{"a":"\t"}', "{1.0:2}",
 ]
 EXTRA_KEYS = ["CLT", "year", "cip", "city", "ext_label", "meta_host", "a__b", "dotted.key", "", "来源", 'quo"te']
 
@@ -150,29 +68,10 @@ RANGES = [
     (4294967040, 4294967295, "C4", "P4", "T4"),
 ]
 LINES = [
-    *(
-        "lo,hi,country,province,city",
-        "",
-        "1,2,a,b",
-        "5,4,a,b,c",
-        "-1,4,a,b,c",
-        "1,4294967296,a,b,c",
-        " 1,2,a,b,c",
-        "1.0.0.0,9,a,b,c",
-    ),
-    *(
-        "16777216,16777300,C1,P1,T1",
-        "16777301,16777472,C1,P1,T1,extra",
-        "+16777473,16800000,C2,P2,",
-        "16777216,16777300,C1,P1,T1",
-    ),
-    *(
-        "16800000,16900000,C5,,",
-        "16900000,16909060,C6,,",
-        "16973824,16973830,,,",
-        "50331640,50331655,C3,,",
-        "4294967295,4294967295,C4,P4,T4",
-    ),
+    "lo,hi,country,province,city", "", "1,2,a,b", "5,4,a,b,c", "-1,4,a,b,c", "1,4294967296,a,b,c", " 1,2,a,b,c",
+    "1.0.0.0,9,a,b,c", "16777216,16777300,C1,P1,T1", "16777301,16777472,C1,P1,T1,extra", "+16777473,16800000,C2,P2,",
+    "16777216,16777300,C1,P1,T1", "16800000,16900000,C5,,", "16900000,16909060,C6,,", "16973824,16973830,,,",
+    "50331640,50331655,C3,,", "4294967295,4294967295,C4,P4,T4",
 ]
 
 

@@ -14,9 +14,11 @@ from topicflow.jobs.duckdb_sql import CHECKED_ADDRESS_LINES
 from topicflow.jobs.history import RecoverableTable
 from topicflow.plans.compile import TopicConfig, sql_plans
 from topicflow.plans.known_topics import SCHEMAS
+from topicflow.plans.rule_catalog import RULE_TABLES
 from topicflow.reports.duckdb_sql import OFFSET_GAPS
 from topicflow.sinks.messages import FolderSink
 from topicflow.sinks.monitor import FlowMonitor
+from topicflow.sources.tables import read_table
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -80,6 +82,23 @@ def test_a_rule_job(made_up, inbox, stream, tmp_path, origin):
     )
 
 
+def test_a_rule_job_on_a_database(spark, made_up, inbox, stream, database):
+    for name in RULE_TABLES:
+        read_table(spark, made_up.folder, name).write.jdbc(database.url, name)
+    inbox.deliver(records_of("user_profile", ['{"vip":true,"gender":1}', '{"vip":false}']))
+    settings = f"""
+        mode = "rules"
+        topics.user_profile = {{}}
+        [database]
+        url = "{database.url}"
+        options.pushDownPredicate = "false"
+        table_names.flow_monitor = "counts"
+    """
+    assert [(topic, message["sex"]) for topic, message in stream(settings)] == [("profile_out", "男")]
+    counts = database.read(spark, "flow_monitor").where("topic = 'user_profile'")
+    assert_rows(counts, [("20250101", "user_profile", 2, 1)])
+
+
 @pytest.mark.parametrize("mode, kind", (STATEFUL_MODES | REGIONAL_MODES).items())
 def test_every_other_mode_builds_its_job(spark, made_up, mode, kind):
     text = f'mode = "{mode}"\nfolder = "unused"\nsource.path = "unused"\nranges = "{made_up.folder}/ip_ranges.parquet"'

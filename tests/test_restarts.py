@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import expected, plain
-from tests.tables import assert_rows
+from tests.tables import assert_rows, records_of
 from topicflow.jobs.cleaning import known_config
 from topicflow.jobs.duckdb_sql import RECORDS_WITHOUT_RESENDS
 from topicflow.plans.compile import sql_plans
@@ -102,6 +102,16 @@ def test_region_traffic(spark, made_up, regions, shuffled, folder):
     assert_rows(job.windows.read(spark), expected.region_windows(made_up))
 
 
+def test_a_limit_on_lateness_closes_old_windows(spark, regions, inbox, folder):
+    start_ms = 1_735_574_400_000
+    for offset, (clt, hours) in enumerate([("a", 0), ("b", 5), ("b", 5), ("too late", 0), ("late", 4)]):
+        payload = json.dumps({"clt": clt, "server_time": start_ms + hours * expected.HOUR})
+        inbox.deliver(records_of(TRACKING, [payload], offset))
+    job = RegionTraffic(spark, inbox.source, folder, regions, max_lateness="2 hours", state_partitions=1).catch_up()
+    hour = f"(window_start_ms - {start_ms}) div {expected.HOUR}"
+    assert_rows(job.windows.read(spark).selectExpr(hour, "n_records", "n_devices"), [(0, 1, 1), (4, 1, 1), (5, 2, 1)])
+
+
 def test_broken_share(spark, made_up, shuffled, folder):
     job = after_a_crash(lambda: BrokenShareWatch(spark, shuffled, folder, state_partitions=2))
     windows = expected.broken_windows(made_up)

@@ -1,6 +1,5 @@
 """The tables that jobs keep: versions, replays, backfills, recovery and the monitor. The rows are made up."""
 
-import uuid
 from datetime import date, datetime, timezone
 from functools import partial
 from pathlib import Path
@@ -18,7 +17,6 @@ from topicflow.reports.duckdb_sql import FILTERS_IN_FORCE, RESOLVED_MAPPINGS
 from topicflow.session import small_frame
 from topicflow.sinks.monitor import DatabaseMonitor, FlowMonitor
 from topicflow.sinks.versioned_table import VersionedTable
-from topicflow.sources.database import Database
 from topicflow.sources.tables import read_table
 
 PAIRS = "k int, v string"
@@ -109,18 +107,6 @@ def test_a_topic_that_joins_later_continues_its_stored_counts(spark, folder):
     assert_rows(monitor.read(spark), [("20250101", "a", 12, 11), ("20250101", "b", 101, 91), ("20250102", "a", 1, 0)])
 
 
-@pytest.fixture
-def database(spark):
-    """Derby in the memory of Spark's own process, which needs no server."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-    database = Database(url, {"pushDownPredicate": "false"}, {"flow_monitor": "counts"})
-    with database.transaction(spark) as run:
-        run("CREATE TABLE counts (dt CHAR(8), topic VARCHAR(9), num_from_kafka BIGINT, num_into_kafka BIGINT)")
-        run("INSERT INTO counts VALUES ('20250101', 'ours', 10, 9), ('20250101', 'theirs', 1, 1)")
-    return database
-
-
 def test_rules_are_read_from_a_database(spark, made_up, database):
     for name in RULE_TABLES:
         read_table(spark, made_up.folder, name).write.jdbc(database.url, name)

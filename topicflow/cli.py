@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from topicflow import jobs, models, reports
@@ -164,6 +165,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("topicflow").setLevel(logging.INFO)
+    # A refused topic is reported in one line; PySpark would add a stack trace for each.
+    PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
     try:
         arguments.action(arguments)
     except (BadJobFile, Refusal, UsageError) as error:

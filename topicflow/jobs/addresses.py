@@ -10,7 +10,7 @@ from topicflow.operators.regions import PLACE, RegionIndex, region_columns
 from topicflow.session import cached, concurrently, new_folder, pinned, stored
 from topicflow.sinks.versioned_table import VersionedTable
 from topicflow.sources.address_file import RANGE_COLUMNS, accepted_ranges, check_lines
-from topicflow.sources.tables import TABLE_SCHEMAS, read_regions, read_table
+from topicflow.sources.tables import TABLE_SCHEMAS, read_regions, read_table, whole_events
 
 
 def publish_ranges(lines: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ class EnrichedEvents:
 
     def load(self, events: DataFrame, regions: RegionIndex) -> None:
         """Make these events, each once, the content of the table."""
-        located = regions.with_region(events.dropDuplicates(["record_id"]))
+        located = regions.with_region(whole_events(events))
         self.table.commit(located, self.table.next_version(), replacing=self.table.partitions())
 
     def apply_release(self, regions: RegionIndex) -> DataFrame:

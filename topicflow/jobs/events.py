@@ -12,7 +12,7 @@ from topicflow.functions.text import non_empty
 from topicflow.operators.regions import RegionIndex, region_columns
 from topicflow.session import new_folder, stored
 from topicflow.sinks.versioned_table import VersionedTable
-from topicflow.sources.tables import distinct_events, read_device_events, read_regions, read_table
+from topicflow.sources.tables import distinct_events, read_device_events, read_regions, read_table, whole_events
 
 ROLLING_DAYS = 7
 
@@ -42,7 +42,7 @@ def first_uploads(events: DataFrame) -> DataFrame:
         .agg(F.expr("min(record_id) AS record_id"), F.expr("count(*) AS n_uploads"), F.expr("sum(count) AS n_rows"))
         .select("record_id", "n_uploads", "n_rows")
     )
-    return events.dropDuplicates(["record_id"]).join(firsts, "record_id")
+    return whole_events(events).join(firsts, "record_id")
 
 
 def remove_retries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicflow.operators.lookups import join_with_nulls
 from topicflow.operators.ordered import Summary
 
 _SALTS = 1024
@@ -19,11 +20,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], salt_by: str, **summ
     salted by a hash of ``salt_by``, which should tell its rows apart. Only one summary per salt meets
     the others, and the totals return to the rows by key and salt.
     """
-    salt = f"pmod(hash({salt_by}), {_SALTS})"
-    salted = rows.selectExpr("*", f"struct(struct({', '.join(keys)}) AS keys, {salt} AS salt) AS _part")
+    salted = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {_SALTS}) AS _salt")
+    whole_group = f"OVER (PARTITION BY {', '.join(keys)})"
     totals = (
-        salted.groupBy("_part")
+        salted.groupBy("_salt", *keys)
         .agg(*(F.expr(f"{summary.kind}({summary.value}) AS {name}") for name, summary in summaries.items()))
-        .selectExpr("_part", *(f"{s.kind}({n}) OVER (PARTITION BY _part.keys) AS {n}" for n, s in summaries.items()))
+        .withColumns({name: F.expr(f"{summary.kind}({name}) {whole_group}") for name, summary in summaries.items()})
     )
-    return salted.join(totals, "_part").drop("_part")
+    return join_with_nulls(salted, totals, ["_salt", *keys]).drop("_salt")

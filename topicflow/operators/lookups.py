@@ -1,4 +1,4 @@
-"""Join many rows to a table of settings on a key as lopsided as the topic."""
+"""Joins on keys that may be null, or as lopsided as the topic."""
 
 from __future__ import annotations
 
@@ -12,6 +12,13 @@ from topicflow.session import pinned
 BROADCAST_BYTES = 256 * 2**20
 
 
+def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on columns of the same names, in which null matches null."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same_keys).drop(*renamed.values())
+
+
 def join_settings(
     rows: DataFrame, settings: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -20,14 +27,11 @@ def join_settings(
     The settings are measured, since Spark's guess for a derived table can be far off, and broadcast
     if they are small enough. Otherwise each core gets a copy of them and a share of every key's rows.
     """
-    settings = pinned(settings.withColumnsRenamed({key: f"_{key}" for key in keys}))
+    settings = pinned(settings)
     (size,) = settings.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
     if size <= broadcast_bytes:
-        settings = F.broadcast(settings)
-    else:
-        copies = rows.sparkSession.sparkContext.defaultParallelism
-        rows = rows.selectExpr("*", f"pmod(xxhash64(*), {copies}) AS _salt")
-        settings = settings.selectExpr("*", f"explode(sequence(0L, {copies - 1})) AS __salt")
-        keys = [*keys, "_salt"]
-    same_keys = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
-    return rows.join(settings, same_keys).drop("_salt", *(f"_{key}" for key in keys))
+        return join_with_nulls(rows, F.broadcast(settings), keys)
+    copies = rows.sparkSession.sparkContext.defaultParallelism
+    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {copies}) AS _salt")
+    copied = settings.selectExpr("*", f"explode(sequence(0L, {copies - 1})) AS _salt")
+    return join_with_nulls(salted, copied, ["_salt", *keys]).drop("_salt")

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicflow.operators.lookups import join_with_nulls
 from topicflow.operators.ordered import CHUNK, in_range_chunks, total, with_earlier
 
 
@@ -23,11 +24,10 @@ def exact_percentiles(
         F.expr(f"count({value}) AS _count"), *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
     )
     chunked = in_range_chunks(counts, keys, [value])
-    part = F.struct(*keys, CHUNK).alias("_part")
     sizes = (
         chunked.groupBy(*keys, CHUNK)
         .agg(F.expr("sum(_count) AS _size"))
-        .select(part, F.expr(f"sum(_size) OVER (PARTITION BY {', '.join(keys)}) AS _size"))
+        .selectExpr(*keys, CHUNK, f"sum(_size) OVER (PARTITION BY {', '.join(keys)}) AS _size")
     )
     ranked = with_earlier(chunked, keys, [value], _below=total("_count"))
 
@@ -35,8 +35,7 @@ def exact_percentiles(
         return f"min(IF((coalesce(_below, 0) + _count) * 100 >= {percent} * _size, {value}, NULL))"
 
     return (
-        ranked.select("*", part)
-        .join(sizes, "_part")
+        join_with_nulls(ranked, sizes, [*keys, CHUNK])
         .groupBy(*keys)
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in sums),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicflow.functions.epochs import day_of, monitor_day, time_ms
 from topicflow.operators.regions import RegionIndex
@@ -70,6 +71,15 @@ def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     return events.selectExpr("record_id", *columns).distinct()
 
 
+def whole_events(events: DataFrame) -> DataFrame:
+    """Each event once with all its columns, partitioned by ``record_id``.
+
+    Spark drops the copies within a task before it shuffles, and unlike a grouping never unpacks a row.
+    """
+    copy_no = F.expr("row_number() OVER (PARTITION BY record_id ORDER BY record_id)")
+    return events.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+
+
 def spare_cores(rows: DataFrame) -> int | None:
     """The number of cores, if the rows come from too few and too small files to keep them busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
