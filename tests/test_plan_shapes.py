@@ -6,11 +6,12 @@ import pytest
 
 from tests.tables import plan_of
 from topicflow.cli import ready_made_runs
-from topicflow.operators.decode import decode, sound_records
+from topicflow.operators.decode import decode, for_cache, sound_records
 from topicflow.plans.known_topics import SCHEMAS, TRACKING
 from topicflow.reports import behaviour, delivery, enrichment, filters
 from topicflow.session import configured
 from topicflow.sources.records import read_records
+from topicflow.sources.tables import read_table
 
 # These run their whole work while they are called, so their plans show only a stored result.
 EAGER = (behaviour.item_ranks, filters.filter_trial)
@@ -37,6 +38,12 @@ def test_filters_reach_the_files(spark, sample):
     assert "EqualTo(act,click)" in plan_of(behaviour.top_items(spark, sample.folder))
 
 
+def test_decoded_columns_are_built_in_generated_code(spark, sample):
+    judged = for_cache(decode(read_table(spark, sample.folder, "topic_records"), SCHEMAS[TRACKING]))
+    projections = re.findall(r"^\(\d+\) Project.*", plan_of(judged), re.MULTILINE)
+    assert projections and all("codegen id" in line for line in projections)
+
+
 def test_filters_on_decoded_columns_do_not_parse_again(spark, sample):
     records, schema = read_records(spark, sample.folder, TRACKING), SCHEMAS[TRACKING]
     filtered = sound_records(records, schema, ["clt", "dur"]).where("clt != '' AND dur > 0")

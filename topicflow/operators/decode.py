@@ -115,11 +115,9 @@ class _Texts:
             return self._top_level(field.key)
         return f"{self._top_level(field.parent)}.k{self._parents[field.parent].index(field.key)}"
 
-    def value(self, field: Field) -> str:
-        text = self.text(field)
-        if field.sql_type == "string":
-            return text
-        is_held = "true"
+    def converted(self, field: Field) -> str:
+        """The value of a field that is no string; null if it is bad or has no parent."""
+        text, is_held = self.text(field), "true"
         if field.parent is not None:
             is_held = f"{self._top_level(field.parent)} IS NOT NULL AND NOT {self.is_bad_parent(field.parent)}"
         return (
@@ -136,21 +134,24 @@ def decode(records: DataFrame, schema: TopicSchema, flag_defaults: Sequence[str]
     ``flag_defaults``, ``<column>_defaulted`` tells whether its text was null or blank.
     """
     texts = _Texts(schema)
-    checks = [(f.column, is_bad(texts.text(f), f.sql_type)) for f in schema.fields if f.sql_type != "string"]
+    typed = {field: f"_typed{place}" for place, field in enumerate(schema.fields) if field.sql_type != "string"}
+    checks = [(field.column, f"{name} IS NULL AND {texts.text(field)} IS NOT NULL") for field, name in typed.items()]
     checks += [(parent, texts.is_bad_parent(parent)) for parent in schema.parents]
     bad_names = ", ".join(["''", *(f"IF({failed}, {literal(',' + name)}, '')" for name, failed in sorted(checks))])
-    values = ", ".join(f"{literal(field.column)}, {texts.value(field)}" for field in schema.fields)
+    values = ", ".join(f"{literal(field.column)}, {typed.get(field) or texts.text(field)}" for field in schema.fields)
     flags = [
         f"coalesce(trim({texts.text(field)}), '') = '' AS {identifier(field.column + '_defaulted')}"
         for field in schema.fields
         if field.column in flag_defaults
     ]
+    # The record comes last: a step with both it and the texts would be too wide for generated code.
     return (
         records.selectExpr("*", once(texts.parse("payload"), "_texts"))
+        .selectExpr("*", *(f"{texts.converted(field)} AS {name}" for field, name in typed.items()))
         .selectExpr("*", f"concat({bad_names}) AS _bad", *flags)
-        .selectExpr("*", f"named_struct({values}) AS record", "IF(_bad = '', NULL, substr(_bad, 2)) AS bad_fields")
-        .selectExpr("*", f"{failure_reason('_texts', 'bad_fields')} AS reason")
-        .drop("_texts", "_bad")
+        .selectExpr("*", "IF(_bad = '', NULL, substr(_bad, 2)) AS bad_fields")
+        .selectExpr("*", f"{failure_reason('_texts', 'bad_fields')} AS reason", f"named_struct({values}) AS record")
+        .drop("_texts", "_bad", *typed.values())
     )
 
 

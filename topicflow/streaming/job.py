@@ -20,6 +20,8 @@ _BATCH_SETTINGS = {
     # A batch is cached for seconds, so compressing it does not pay, nor does sorting it before a write.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The JVM never compiles a longer method, so a wide schema is faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A small result must not keep all shuffle partitions only because it is cached.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
