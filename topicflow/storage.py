@@ -1,4 +1,4 @@
-"""Listings and small text files on any file system that Spark can read."""
+"""Listings and small files on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -45,7 +45,15 @@ class Storage:
         finally:
             stream.close()
 
+    def rename(self, path: str, new_path: str) -> None:
+        files, location = self._locate(path)
+        if not files.rename(location, self._path(new_path)):
+            raise OSError(f"could not rename {path} to {new_path}")
+
     def publish_text(self, path: str, text: str) -> None:
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
         files, location = self._locate(path)
         if files.exists(location):
@@ -53,7 +61,7 @@ class Storage:
         draft = self._path(location.getParent(), f".{uuid.uuid4().hex}")
         stream = files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not files.rename(draft, location):
