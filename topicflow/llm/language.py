@@ -99,16 +99,19 @@ def _compressed_sizes(texts: list[str], contents: tuple[bytes, ...]) -> np.ndarr
 
 @lru_cache(maxsize=1)
 def _compressors(contents: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
-    """One compressor per dictionary, filled up to two with compressors that have none."""
+    """One compressor per dictionary, filled up to two with compressors that have none.
+
+    They parse optimally, as a greedy parser takes matches that cost more than they save, which blurs the sizes.
+    """
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=zstandard.STRATEGY_BTOPT,
         window_log=max([17, *(len(content).bit_length() + 1 for content in contents)]),
         hash_log=17,
         chain_log=16,
         search_log=2,
-        min_match=5,
+        min_match=3,
     )
     compressors = []
     for content in contents:
