@@ -7,40 +7,66 @@ from typing import NamedTuple
 
 import numpy as np
 
-from topicflow.llm.arrays import distinct_per_owner, owners
-
 MAX_FEATURES = 8192
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
-_L1_PENALTY = 0.5
-_L2_PENALTY = 0.01
+# The penalties of a feature whose log-odds ratio is 1; a more telling one pays less (Wang and Manning, 2012).
+_L1_PENALTY, _L2_PENALTY = 0.5, 20.0
+_DENSE_L2_PENALTY = 0.1
 _STEPS = 300
+# A feature's density in a row of n features is 1000 / (n + 250), so about 1 in a page of text.
+_DENSITY_SCALE, _DENSITY_SMOOTHING = 1000, 250
 _FILTER_MASK = np.uint32(2**18 - 1)
 
 
 class Features(NamedTuple):
-    """The row ``rows[i]`` has the 32-bit feature ``values[i]``. Having it twice is the same as once."""
+    """The different 32-bit features of some rows, end to end, and the borders between the rows."""
 
-    rows: np.ndarray
     values: np.ndarray
-    n_rows: int
+    borders: np.ndarray
+
+    @property
+    def n_rows(self) -> int:
+        return len(self.borders) - 1
+
+    def of_rows(self, chosen: np.ndarray) -> np.ndarray:
+        return self.values[np.repeat(chosen, np.diff(self.borders))]
+
+
+class _Inputs:
+    """The matrix of a model's inputs: each known feature's presence, then its density, some dense columns and a 1."""
+
+    def __init__(self, features: Features, vocabulary: np.ndarray, dense: np.ndarray) -> None:
+        might_be_known = np.zeros(_FILTER_MASK + 1, bool)
+        might_be_known[vocabulary & _FILTER_MASK] = True
+        likely = np.flatnonzero(might_be_known[features.values & _FILTER_MASK])
+        known = likely[np.isin(features.values[likely], vocabulary)]
+        rows = np.searchsorted(features.borders, known, "right") - 1
+        places = np.searchsorted(vocabulary, features.values[known])
+        density = _DENSITY_SCALE / (np.diff(features.borders) + _DENSITY_SMOOTHING)
+
+        dense = np.column_stack([dense, np.ones(features.n_rows)])
+        dense_rows, dense_places = np.indices(dense.shape).reshape(2, -1)
+        self._rows = np.concatenate([rows, rows, dense_rows])
+        self._columns = np.concatenate([places, len(vocabulary) + places, 2 * len(vocabulary) + dense_places])
+        self._values = np.concatenate([np.ones(len(rows)), density[rows], dense.ravel()])
+
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, self._values * weights[self._columns])
 
-    def among(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the place in a sorted vocabulary of each feature that is in it."""
-        might_be = np.zeros(_FILTER_MASK + 1, bool)
-        might_be[vocabulary & _FILTER_MASK] = True
-        likely = np.flatnonzero(might_be[self.values & _FILTER_MASK])
-        values, borders = distinct_per_owner(self.rows[likely], self.values[likely], self.n_rows)
-        places = np.searchsorted(vocabulary, values).clip(max=len(vocabulary) - 1)
-        found = vocabulary[places] == values
-        return owners(np.diff(borders))[found], places[found]
+    def column_sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._columns, self._values * weights[self._rows])
+
+    def probabilities(self, weights: np.ndarray) -> np.ndarray:
+        return 0.5 + 0.5 * np.tanh(self.row_sums(weights) / 2)
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights for a vocabulary of features, then for some dense inputs, then the intercept.
+    """A sorted vocabulary of features, and a weight for each input.
 
-    Features can only speak for the label, so padding a text with harmless words does not hide it.
+    A word that is telling wherever it stands gets its weight for presence, and one that any long text may
+    hold gets it for density. Neither is negative, so harmless words cannot outweigh a telling one.
     """
 
     vocabulary: np.ndarray
@@ -48,52 +74,45 @@ class LinearModel:
 
     @classmethod
     def fit(cls, features: Features, dense: np.ndarray, positive: np.ndarray, used: np.ndarray) -> LinearModel:
-        """Learn from the ``used`` rows, by accelerated projected gradient descent with an elastic-net penalty."""
-        if not (positive & used).any():
-            return cls(np.zeros(0, np.uint32), np.append(np.zeros(dense.shape[1]), -np.inf))
-        vocabulary = _telling_features(features, positive, used)
-        rows, places = features.among(vocabulary)
-        dense, n_sparse = _with_intercept(dense), len(vocabulary)
+        """Learn from the ``used`` rows, by accelerated projected gradient descent with an elastic-net penalty.
 
-        def per_weight(per_row: np.ndarray) -> np.ndarray:
-            return np.concatenate([np.bincount(places, per_row[rows], n_sparse), per_row @ dense])
+        Positive rows count by the square root of how much rarer they are.
+        """
+        positive, negative = positive & used, ~positive & used
+        if not positive.any():
+            return cls(np.zeros(0, np.uint32), np.append(np.zeros(dense.shape[1]), -np.inf))
+        vocabulary, log_odds = _telling_features(features, positive, negative)
+        inputs, log_odds, n_sparse = _Inputs(features, vocabulary, dense), np.tile(log_odds, 2), 2 * len(vocabulary)
+        importance = negative + positive * np.sqrt(max(1, negative.sum() / positive.sum()))
+        l2_penalties = np.append(_L2_PENALTY / log_odds**2, [_DENSE_L2_PENALTY] * (dense.shape[1] + 1))
 
         # With these steps, one per weight, no update overshoots, as the logistic curve's slope is at most 1/4.
-        inputs_per_row = np.bincount(rows, minlength=len(dense)) + dense.sum(axis=1)
-        steps = 1 / (per_weight(used * inputs_per_row) / 4 + _L2_PENALTY)
+        steps = 1 / (inputs.column_sums(importance * inputs.row_sums(np.ones(len(l2_penalties)))) / 4 + l2_penalties)
         weights = ahead = np.zeros(len(steps))
         for step in range(_STEPS):
-            errors = used * (_probabilities(ahead, rows, places, dense) - positive)
-            moved = ahead - steps * (per_weight(errors) + _L2_PENALTY * ahead)
-            moved[:n_sparse] = (moved[:n_sparse] - steps[:n_sparse] * _L1_PENALTY).clip(0)
+            errors = importance * (inputs.probabilities(ahead) - positive)
+            moved = ahead - steps * (inputs.column_sums(errors) + l2_penalties * ahead)
+            moved[:n_sparse] = (moved[:n_sparse] - steps[:n_sparse] * _L1_PENALTY / log_odds).clip(0)
             weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-        needed = np.concatenate([weights[:n_sparse] > 0, np.ones(dense.shape[1], bool)])
-        return cls(vocabulary[needed[:n_sparse]], weights[needed])
+        return cls(vocabulary, weights)
 
     def predict(self, features: Features, dense: np.ndarray) -> np.ndarray:
-        return _probabilities(self.weights, *features.among(self.vocabulary), _with_intercept(dense))
-
-
-def _with_intercept(dense: np.ndarray) -> np.ndarray:
-    return np.column_stack([dense, np.ones(len(dense))])
-
-
-def _probabilities(weights: np.ndarray, rows: np.ndarray, places: np.ndarray, dense: np.ndarray) -> np.ndarray:
-    scores = np.bincount(rows, weights[places], len(dense)) + (dense * weights[-dense.shape[1] :]).sum(axis=1)
-    return 0.5 + 0.5 * np.tanh(scores / 2)
+        return _Inputs(features, self.vocabulary, dense).probabilities(self.weights)
 
 
-def _telling_features(features: Features, positive: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """The features, sorted, that a G-test finds more often in positive rows; the best ``MAX_FEATURES`` of them."""
-    n_rows, n_positive = used.sum(), (used & positive).sum()
-    values, hits = np.unique(features.values[(used & positive)[features.rows]], return_counts=True)
-    others = features.values[(used & ~positive)[features.rows]]
+def _telling_features(features: Features, positive: np.ndarray, negative: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best ``MAX_FEATURES`` of those that a G-test finds more often in positive rows, and their log-odds ratios."""
+    n_positive, n_negative = positive.sum(), negative.sum()
+    values, hits = np.unique(features.of_rows(positive), return_counts=True)
+    others = features.of_rows(negative)
     others.sort()
     misses = np.searchsorted(others, values, "right") - np.searchsorted(others, values, "left")
 
-    seen = np.array([hits, misses, n_positive - hits, n_rows - n_positive - misses], float)
-    share = (hits + misses) / n_rows
-    expected = np.array([part * size for part in (share, 1 - share) for size in (n_positive, n_rows - n_positive)])
+    seen = np.array([hits, misses, n_positive - hits, n_negative - misses], float)
+    share = (hits + misses) / (n_positive + n_negative)
+    expected = np.array([part * size for part in (share, 1 - share) for size in (n_positive, n_negative)])
     statistic = 2 * (seen * np.log(seen.clip(1e-9) / expected.clip(1e-9))).sum(axis=0) * (hits > expected[0])
     best = np.argsort(-statistic, kind="stable")[:MAX_FEATURES]
-    return np.sort(values[best[statistic[best] >= _SIGNIFICANT]])
+    best = np.sort(best[statistic[best] >= _SIGNIFICANT])
+    prior = n_positive / (n_positive + n_negative)
+    return values[best], np.log((hits[best] + prior) / (misses[best] + 1 - prior) * n_negative / n_positive)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.llm.arrays import GOLDEN, distinct_per_owner, mix, owners
+from topicflow.llm.arrays import GOLDEN, borders_of, distinct_per_owner, mix, owners
 from topicflow.llm.batches import lists, text_of, with_computed
 from topicflow.llm.frames import bounded_sample, column
 from topicflow.llm.linear import Features, LinearModel
@@ -67,9 +67,8 @@ def fit_chain(
         .toArrow()
     )
 
-    counts = pc.list_value_length(sample["features"]).to_numpy()
     values = pc.list_flatten(sample["features"]).to_numpy().view(np.uint32)
-    features = Features(np.repeat(np.arange(len(sample), dtype=np.int32), counts), values, len(sample))
+    features = Features(values, borders_of(pc.list_value_length(sample["features"]).to_numpy()))
     folds = sample["fold"].to_numpy()
     earlier, models = np.zeros((len(sample), 0)), []
     for target in targets:
@@ -130,9 +129,9 @@ def text_features(texts: pa.Array) -> Features:
     for kind, grades in enumerate(shapes, start=1):
         rows.append(np.arange(n_texts))
         values.append(mix((grades.astype(np.uint64) + np.uint64(64 * kind)) * GOLDEN))
-    return Features(np.concatenate(rows), np.concatenate(values).astype(np.uint32), n_texts)
+    return Features(*distinct_per_owner(np.concatenate(rows), np.concatenate(values).astype(np.uint32), n_texts))
 
 
 def _feature_lists(texts: pa.Array) -> list[pa.Array]:
-    values, borders = distinct_per_owner(*text_features(texts))
+    values, borders = text_features(texts)
     return [lists(values.view(np.int32), borders)]
