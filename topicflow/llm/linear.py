@@ -13,6 +13,8 @@ _SIGNIFICANT = 10.83
 # The penalties of a feature whose log-odds ratio is 1; a more telling one pays less (Wang and Manning, 2012).
 _L1_PENALTY, _L2_PENALTY = 0.5, 20.0
 _DENSE_L2_PENALTY = 0.1
+# Above this log-odds ratio, presence is cheaper than density, so a decisive word counts in a text of any length.
+_DECISIVE_LOG_ODDS = 3.0
 _STEPS = 300
 # A feature's density in a row of n features is 1000 / (n + 250), so about 1 in a page of text.
 _DENSITY_SCALE, _DENSITY_SMOOTHING = 1000, 250
@@ -82,9 +84,10 @@ class LinearModel:
         if not positive.any():
             return cls(np.zeros(0, np.uint32), np.append(np.zeros(dense.shape[1]), -np.inf))
         vocabulary, log_odds = _telling_features(features, positive, negative)
-        inputs, log_odds, n_sparse = _Inputs(features, vocabulary, dense), np.tile(log_odds, 2), 2 * len(vocabulary)
+        inputs, n_sparse = _Inputs(features, vocabulary, dense), 2 * len(vocabulary)
+        trust = np.concatenate([log_odds**3 / _DECISIVE_LOG_ODDS**2, log_odds.clip(max=_DECISIVE_LOG_ODDS)])
         importance = negative + positive * np.sqrt(max(1, negative.sum() / positive.sum()))
-        l2_penalties = np.append(_L2_PENALTY / log_odds**2, [_DENSE_L2_PENALTY] * (dense.shape[1] + 1))
+        l2_penalties = np.append(_L2_PENALTY / trust**2, [_DENSE_L2_PENALTY] * (dense.shape[1] + 1))
 
         # With these steps, one per weight, no update overshoots, as the logistic curve's slope is at most 1/4.
         steps = 1 / (inputs.column_sums(importance * inputs.row_sums(np.ones(len(l2_penalties)))) / 4 + l2_penalties)
@@ -92,7 +95,7 @@ class LinearModel:
         for step in range(_STEPS):
             errors = importance * (inputs.probabilities(ahead) - positive)
             moved = ahead - steps * (inputs.column_sums(errors) + l2_penalties * ahead)
-            moved[:n_sparse] = (moved[:n_sparse] - steps[:n_sparse] * _L1_PENALTY / log_odds).clip(0)
+            moved[:n_sparse] = (moved[:n_sparse] - steps[:n_sparse] * _L1_PENALTY / trust).clip(0)
             weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
         return cls(vocabulary, weights)
 
