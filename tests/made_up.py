@@ -47,6 +47,11 @@ ODD_VALUES = [
     '".5"', '"0x1F"', "true", '"YES"', '"f"', '"a\\"b\\\\"', '"\\u4e2d\\ud83d\\ude00"', '"true"', '"[1]"', "[]",
     '[1.10, "2.20", null]', "{}", '{ "k" : 1.0, "k" : [ ] }',
 ]
+# Texts that would be one object if they could close the brackets that the parser puts around them.
+ESCAPING_TEXTS = [
+    '{"clt":"a"},null]}junk', '{"clt":"a"},null],"x":[1', '{"clt":"a"}],"items":[{"clt":"b"}',
+    '{"size":{"val":1}},null],"x":null}}', '{"clt":"a"},null]},"x":{"items":[1',
+]
 ODD_PARENTS = [
     "null", '""', '" "', "{}", '"{}"', "7", "[]", '"null"', '"{\\"pos\\":"', '"\\"{}\\""', '{"pos":null,"extra":1.0}',
     '{"pos":""}',

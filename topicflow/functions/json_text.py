@@ -10,11 +10,14 @@ Left alone, ``from_json`` accepts single quotes and trailing junk, respells numb
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Mapping
 
 from topicflow.functions.text import bind, identifier, literal, matches, whole_number
 
 MEMBERS_TYPE = "ARRAY<STRUCT<key: STRING, text: STRING, json: STRING>>"
+# Drawn anew by every process, so that no payload holds it, by chance or on purpose.
+MARKER = f"m{secrets.token_hex(8)}_"
 
 _TEXT_MAP = "MAP<STRING, STRING>"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
@@ -26,9 +29,8 @@ _STABLE_NUMBER = r"-?[1-9]\d*+|0|-?(?!0\.000)\d{1,7}\.\d{0,7}[1-9]"
 _END = r"[\s,\]}]"
 _UNSTABLE_NUMBER = rf'[:,\[](?!")\s*+(?!(?:{_STABLE_NUMBER}){_END}){_NUMBER}{_END}'
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?!\s*+:)'
-# Tags a number while it travels as a string. Unicode reserves both brackets for internal use.
-_TAG = "\ufdd0number\ufdd1"
-_TAGGED_NUMBER = rf'\\"{_TAG}([-+.\w]++)\\"|{_TAG}'
+# The marker tags a number while it travels as a string.
+_TAGGED_NUMBER = rf'\\"{MARKER}([-+.\w]++)\\"|{MARKER}'
 # Members that are nested no deeper than this are cut out of the text as they stand; others are written anew.
 _USUAL_DEPTH = 5
 
@@ -45,12 +47,14 @@ def _if_braced(text: str, value: str) -> str:
 def _parse(text: str, shape: str) -> str:
     """The text as the SQL type ``shape`` if it is exactly one value of that shape, else null.
 
-    It is parsed as the first of two array items, so that anything after its end is an error.
+    It is parsed as the first of two array items, so that anything after its end is an error. A text that
+    closes this array itself cannot go unnoticed: the marker must be the very next key, and the last one.
     """
-    wrapped = f"""concat('{{"items":[', {text}, ',null]}}')"""
-    parsed = f"from_json({wrapped}, {literal(f'items ARRAY<{shape}>, unread STRING')}, {_STRICT})"
-    whole = "doc.unread IS NULL AND size(doc.items) = 2 AND doc.items[1] IS NULL"
-    return bind(parsed, "doc", f"CASE WHEN {whole} THEN doc.items[0] END")
+    wrapped = f"""concat('{{"{MARKER}":{{"items":[', {text}, ',null],"{MARKER}":null}}}}')"""
+    parsed = f"from_json({wrapped}, {literal(f'{MARKER} MAP<STRING, ARRAY<{shape}>>, unread STRING')}, {_STRICT})"
+    items = f"doc.{MARKER}['items']"
+    whole = f"doc.unread IS NULL AND map_keys(doc.{MARKER}) = array('items', '{MARKER}') AND size({items}) = 2"
+    return bind(parsed, "doc", f"CASE WHEN {whole} THEN {items}[0] END")
 
 
 def _numbers_kept(text: str) -> str:
@@ -58,7 +62,7 @@ def _numbers_kept(text: str) -> str:
 
     The rare object with such a number takes a detour that turns all its values into strings.
     """
-    tagged = _substitute(text, _NEXT_NUMBER, f'$1"{_TAG}$2"')
+    tagged = _substitute(text, _NEXT_NUMBER, f'$1"{MARKER}$2"')
     as_strings = _substitute(f"to_json({_parse(tagged, _TEXT_MAP)})", _TAGGED_NUMBER, "$1")
     return _if_braced(text, f"IF({has_unstable_number(text)}, {as_strings}, {text})")
 

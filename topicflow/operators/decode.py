@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from topicflow.functions.json_text import (
+    MARKER,
     has_unstable_number,
     looks_respelled,
     numbered_type,
@@ -31,8 +32,6 @@ IS_SOUND = "reason IS NULL"
 IS_BROKEN = f"reason != '{EMPTY_PAYLOAD}'"
 
 _DEFAULTS = {"int": "0", "bigint": "0L", "double": "0D", "boolean": "false"}
-# A key that no producer sends, as Unicode reserves its character for internal use.
-_UNSENT_KEY = "\ufdd0"
 _FEW_COLUMNS = 8
 
 
@@ -75,7 +74,7 @@ class _Texts:
         self._fields = schema.fields
         self._leaves = [field.key for field in schema.fields if field.parent is None]
         self._parents = {
-            parent: [_UNSENT_KEY, *(field.key for field in schema.fields if field.parent == parent)]
+            parent: [MARKER, *(field.key for field in schema.fields if field.parent == parent)]
             for parent in schema.parents
         }
         self._top = [*self._leaves, *self._parents]
