@@ -2,15 +2,18 @@
 
 import json
 import random
+import re
 
 import pytest
 
 from tests import plain
-from tests.made_up import AB_TEXTS, ADDRESSES, BROKEN_PAYLOADS, ODD_EPOCHS, ODD_VALUES
+from tests.made_up import AB_TEXTS, ADDRESSES, BROKEN_PAYLOADS, ESCAPING_TEXTS, ODD_EPOCHS, ODD_VALUES
+from tests.tables import frame_of, plan_of, records_of
 from topicflow.functions import json_text
 from topicflow.functions.addresses import address_number
 from topicflow.functions.named import register_functions
 from topicflow.functions.text import group_concat, identifier, literal
+from topicflow.operators.any_topic import judge_any_topic
 from topicflow.operators.decode import decode
 from topicflow.operators.schemaless import clean_schemaless
 from topicflow.plans.schema import TopicSchema, UnusableSchema
@@ -46,6 +49,8 @@ def random_json(draw, depth, kind=None):
 def documents():
     draw = random.Random(5)
     whole = [random_json(draw, 3, "object") for _ in range(1500)]
+    whole += [*ESCAPING_TEXTS, *(json.dumps({key: text}) for key in ("meta", "ext", "ab") for text in ESCAPING_TEXTS)]
+    whole += ['{"ext":{"\ufdd0":"x","a":"y"}}', '{"a":"\ufdd0number\ufdd11","d":1.50}']
     cuts = ((text, draw.randrange(len(text))) for text in whole[:500])
     damaged = [text[:place] + draw.choice(["", '"', "}", ",", "0", "\\"]) + text[place + 1 :] for text, place in cuts]
     # Half a surrogate pair is no Unicode text, so there is no right answer for it.
@@ -111,6 +116,12 @@ def test_schemaless_messages_of_random_documents(spark, documents, either_mode,
             assert len(list(plain.written_members(row.record))) == len(wanted.message), row.payload
 
 
+def test_no_text_escapes_the_parser_under_any_topic(spark):
+    records = frame_of(spark, "topic_records", records_of("t", ESCAPING_TEXTS))
+    judged = judge_any_topic(records, frame_of(spark, "topic_configs", [("t", "out", '{"clt":"String"}', None)]))
+    assert [row.reason for row in judged.collect()] == ["not_object"] * len(ESCAPING_TEXTS)
+
+
 def test_address_numbers(spark, either_mode):
     numbers = evaluate(spark, address_number("x"), ADDRESSES)
     assert numbers == {ip: plain.address_number(ip) for ip in ADDRESSES}
@@ -151,6 +162,34 @@ def test_named_functions_in_generators_sort_orders_and_lambdas(spark, regions, s
     assert list(map(tuple, run_sql(records, sql_text).collect())) == wanted
 
 
+@pytest.mark.parametrize(
+    "sql_text, wanted",
+    [
+        ("SELECT n FROM tbl_filtered_data ORDER BY parse_region(ip)['city'] DESC, n", [(3,), (2,), (1,), (4,)]),
+        ("SELECT v FROM tbl_filtered_data LATERAL VIEW explode(parse_region(ip)) AS k, v WHERE v = 'P4'", [("P4",)]),
+        (
+            "SELECT a.n, b.n FROM tbl_filtered_data a JOIN tbl_filtered_data b"
+            " ON parse_region(a.ip)['city'] = parse_region(b.ip)['city'] AND a.n < b.n",
+            [(1, 4)],
+        ),
+    ],
+)
+def test_regions_in_sort_orders_generators_and_joins(spark, regions, sql_text, wanted):
+    register_functions(spark, regions)
+    records = small_frame(spark, enumerate(["1.0.0.1", "255.255.255.255", None, "1.2.3.4"], 1), "n int, ip string")
+    result = run_sql(records, sql_text)
+    assert list(map(tuple, result.collect())) == wanted
+    assert not re.search("NestedLoop|Cartesian|Python", plan_of(result))
+
+
+def test_regions_in_a_lambda_equal_those_of_the_join(spark, made_up, regions, either_mode):
+    register_functions(spark, regions)
+    borders = [str(end + step) for span in made_up.rows("ip_ranges") for end in span[:2] for step in (-1, 0, 1)]
+    records = small_frame(spark, [(ADDRESSES + borders,)], "ips array<string>")
+    (found,) = run_sql(records, "SELECT transform(ips, x -> parse_region(x)) FROM tbl_filtered_data").first()
+    assert found == list(map(plain.named_functions(made_up.region)["parse_region"], ADDRESSES + borders))
+
+
 def test_named_functions_take_numbers(spark, regions):
     register_functions(spark, regions)
     labels = evaluate(spark, "parse_gender(CAST(x AS INT))", ["0", "1", "2", "-1", None])

@@ -1,8 +1,8 @@
 """The five functions that rules and user SQL call by name.
 
 They are SQL functions, which Catalyst inlines; ``parse_region`` becomes a hash join. Spark accepts
-such functions in select lists, filters, groupings and windows, but not in a sort order, a generator
-or a lambda. There all but ``parse_region`` can be ``written_out``.
+such functions in select lists, filters, groupings and windows, but not in a sort order, a generator,
+a lambda or every join condition. A text with such a call is ``written_out``.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from topicflow.functions.epochs import calendar_parts, text_epoch_ms
 from topicflow.functions.json_text import struct_type
 from topicflow.functions.labels import assignments, gender_label, path_parts
 from topicflow.functions.text import bind, decimal_number
-from topicflow.operators.regions import PLACE, UNKNOWN, RegionIndex
+from topicflow.operators.regions import PLACE, UNKNOWN, RegionIndex, searched_place
 
 _RANGES_VIEW = "topicflow_address_ranges"
+_SORTED_RANGES_VIEW = "topicflow_address_ranges_small_enough_to_broadcast"
+_SUBQUERIES_IN_LAMBDAS = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
 _REGISTERED_REGIONS = "topicflow.registeredRegions"
 _TEXT_MAP = "map<string,string>"
 _NUMBER_MAP = "map<string,bigint>"
@@ -49,9 +51,18 @@ def _plain_bodies() -> dict[str, str]:
     }
 
 
+def _region_map(ip: str, place: str) -> str:
+    names = ", ".join(f"'{name}', coalesce({place}.{name}, '{UNKNOWN}')" for name in PLACE)
+    return f"map('cip', {ip}, {names})"
+
+
 def written_out(sql_text: str) -> str:
-    """The same SQL, with each call of a function that needs no table replaced by its expression."""
-    bodies, closings = _plain_bodies(), []
+    """The same SQL, with each call replaced by an expression that may stand wherever a scalar can.
+
+    ``parse_region`` then searches a copy of the ranges in each task, so they must be small enough to broadcast.
+    """
+    place = searched_place(f"(SELECT * FROM {_SORTED_RANGES_VIEW})", address_number("given"))
+    bodies, closings = _plain_bodies() | {"parse_region": bind(place, "place", _region_map("given", "place"))}, []
 
     def replace(found: re.Match) -> str:
         if found["name"] is None:
@@ -82,12 +93,16 @@ def register_functions(spark: SparkSession, regions: RegionIndex) -> None:
 def _register_region_function(spark: SparkSession, regions: RegionIndex) -> None:
     """Point ``parse_region`` at a release of the address ranges. Spark plans its subquery as a hash join."""
     regions.listed().createOrReplaceTempView(_RANGES_VIEW)
+    if regions.fits_broadcast:
+        regions.as_one_row().createOrReplaceTempView(_SORTED_RANGES_VIEW)
+        spark.conf.set(_SUBQUERIES_IN_LAMBDAS, "true")
+    else:
+        spark.catalog.dropTempView(_SORTED_RANGES_VIEW)
     place_type = struct_type(dict.fromkeys(PLACE, "STRING"))
     lookup = f"(SELECT _place FROM {_RANGES_VIEW} WHERE {regions.holds('number')})"
-    names = ", ".join(f"'{name}', coalesce(place.{name}, '{UNKNOWN}')" for name in PLACE)
 
     _define(spark, "topicflow_place(number BIGINT)", place_type, lookup)
-    _define(spark, f"topicflow_region(ip STRING, place {place_type})", _TEXT_MAP, f"map('cip', ip, {names})")
+    _define(spark, f"topicflow_region(ip STRING, place {place_type})", _TEXT_MAP, _region_map("ip", "place"))
     _define(
         spark, "parse_region(ip STRING)", _TEXT_MAP, f"topicflow_region(ip, topicflow_place({address_number('ip')}))"
     )

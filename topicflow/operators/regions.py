@@ -5,11 +5,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.addresses import address_number
+from topicflow.functions.text import bind, bind_all
 from topicflow.operators.lookups import BROADCAST_BYTES
+from topicflow.session import small_frame
 
 PLACE = ("country", "province", "city")
 UNKNOWN = "unknown"
@@ -47,6 +49,12 @@ class RegionIndex:
         most_rows = count + min(count + (addresses >> block_bits), 2 ** (32 - block_bits))
         return cls(ranges, block_bits, most_rows * largest_row <= broadcast_bytes)
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> RegionIndex:
+        """An index under which every address is in an unknown region."""
+        schema = ", ".join(["lo bigint, hi bigint", *(f"{name} string" for name in PLACE)])
+        return cls(small_frame(spark, [], schema), block_bits=0, fits_broadcast=True)
+
     def _block_of(self, number: str) -> str:
         return f"shiftright({number}, {self.block_bits})"
 
@@ -64,6 +72,10 @@ class RegionIndex:
         """The condition under which a listed range holds an address number."""
         return f"_block = {self._block_of(number)} AND _lo <= {number} AND {number} <= _hi"
 
+    def as_one_row(self) -> DataFrame:
+        """All ranges in one sorted array, for ``searched_place``. Only for an index that ``fits_broadcast``."""
+        return self.ranges.selectExpr(f"sort_array(collect_list(struct(lo, hi, struct({', '.join(PLACE)}) AS place)))")
+
     def locate(self, rows: DataFrame, ip: str = "ip") -> DataFrame:
         """Add ``ip_number`` and ``place``, the struct of the three names or null, for an address text."""
         return (
@@ -78,6 +90,14 @@ class RegionIndex:
         return self.locate(rows, ip).selectExpr("*", *region_columns()).drop("ip_number", "place")
 
 
+def searched_place(ranges: str, number: str) -> str:
+    """The place of an address number by binary search in a sorted array, where no join can stand; null if none."""
+    step = "(low, bit) -> IF(get(ranges, low + bit).lo <= number, low + bit, low)"
+    found = bind("get(ranges, low)", "span", "IF(span.lo <= number AND number <= span.hi, span.place, NULL)")
+    bits = ", ".join(str(2**bit) for bit in reversed(range((BROADCAST_BYTES // _ROW_BYTES).bit_length())))
+    return bind_all({"number": number, "ranges": ranges}, f"aggregate(array({bits}), 0, {step}, low -> {found})")
+
+
 def region_columns(place: str = "place", prefix: str = "") -> list[str]:
     """The names of a place as ``selectExpr`` items, "unknown" where there is no place."""
     return [f"coalesce({place}.{name}, '{UNKNOWN}') AS {prefix}{name}" for name in PLACE]

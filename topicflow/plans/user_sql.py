@@ -32,7 +32,7 @@ _JOINS_LED_BY = (
     {"Inner", "Cross", "LeftOuter", "LeftSemi", "LeftAnti"},
     {"Inner", "Cross", "RightOuter"},
 )
-_MISPLACED_FUNCTION = ("UNSUPPORTED_SQL_UDF_USAGE", "MISSING_ATTRIBUTES")
+_MISPLACED_FUNCTION = ("UNSUPPORTED_SQL_UDF_USAGE", "MISSING_ATTRIBUTES", "UNSUPPORTED_SUBQUERY_EXPRESSION_CATEGORY")
 _CLOSING_SEMICOLON = re.compile(r""";(?:[\s;]|--[^\n'"`]*+)*+\Z""")
 # The SQL states of failures that a value causes: cardinality, data, constraint and raised errors.
 _DATA_ERROR = re.compile(r"SQLSTATE: (21|22|23|P0)")

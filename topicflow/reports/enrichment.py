@@ -23,6 +23,20 @@ WHERE clt != '' AND parse_region(ip)['country'] != 'unknown'
 GROUP BY 1, 2, 3, 4
 """
 
+# One that calls the region function in a lambda, a join condition, a generator and a sort order.
+HOME_CITY_SQL = """
+WITH d AS (
+    SELECT clt, max_by(ip, record_id) AS last_ip,
+           size(filter(collect_set(ip), x -> parse_region(x)['country'] = 'unknown')) AS n_unknown
+    FROM tbl_filtered_data WHERE clt != '' AND ip != '' GROUP BY clt
+)
+SELECT d.clt, last_ip, n_unknown, region_key, region_value, count(*) AS n_local
+FROM d JOIN tbl_filtered_data e ON e.clt = d.clt AND parse_region(e.ip)['city'] = parse_region(last_ip)['city']
+LATERAL VIEW explode(parse_region(last_ip)) r AS region_key, region_value
+GROUP BY 1, 2, 3, 4, 5
+ORDER BY parse_region(last_ip)['city']
+"""
+
 
 def event_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the event table with its address number, country, province and city."""
@@ -64,3 +78,8 @@ def query_events(spark: SparkSession, data_dir: str, sql_text: str = VARIANT_TRA
     """Run an analyst's SQL, with the five named functions, on the event table as ``tbl_filtered_data``."""
     register_functions(spark, read_regions(spark, data_dir))
     return run_sql(spread(read_table(spark, data_dir, "track_events"), "record_id"), sql_text)
+
+
+def device_home_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region of each device's last address, and how many of its events came from that city, ordered by city."""
+    return query_events(spark, data_dir, HOME_CITY_SQL)
