@@ -88,14 +88,18 @@ def client_clock_skews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per API endpoint and log day: requests, server errors, bytes and exact latency percentiles."""
+    """Per API endpoint and log day: requests, server errors, bytes and exact latency percentiles.
+
+    The bytes are null for a group whose sum does not fit 64 bits.
+    """
     requests = (
         sound_records(read_records(spark, data_dir, REQUESTS), SCHEMAS[REQUESTS], ["path", "status", "cost", "bytes"])
         .where("path != '' AND status > 0")
         .selectExpr("substring_index(path, '?', 1) AS endpoint", f"{LOG_DAY} AS log_day", "status", "cost", "bytes")
     )
-    sums = {"n_requests": "1", "n_errors": "IF(status >= 500, 1, 0)", "total_bytes": "bytes"}
-    return exact_percentiles(requests, ["endpoint", "log_day"], "cost", {"p50_cost": 50, "p95_cost": 95}, sums)
+    sums = {"n_requests": "1", "n_errors": "IF(status >= 500, 1, 0)", "total_bytes": "CAST(bytes AS DECIMAL(19))"}
+    health = exact_percentiles(requests, ["endpoint", "log_day"], "cost", {"p50_cost": 50, "p95_cost": 95}, sums)
+    return health.withColumn("total_bytes", F.col("total_bytes").try_cast("bigint"))
 
 
 def volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
