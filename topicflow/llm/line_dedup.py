@@ -112,20 +112,21 @@ def _first_occurrences(texts: DataFrame, bound: _Threshold, rarity_slots: int) -
     """Each different set of words once, with the ``place`` of its first line and a number for it, ``line``.
 
     A set is described by its ``size``, ``prefix`` and bitmap. Its ``families`` are hashes of a few runs of
-    words at the end of the prefix, which small edits move but seldom break.
+    words, of which a small edit leaves some intact.
     """
     rarity = _rarity_grades(texts, rarity_slots).scalar()
     hashes = F.expr(f"array_distinct(transform({_words('content')}, word -> xxhash64(word)))")
     tokens = F.transform(
-        hashes,
+        "words",
         lambda word: F.shiftleft(F.get(rarity, F.pmod(word, F.lit(rarity_slots)).cast("int")).cast("bigint"), _HASH_BITS)
         + F.shiftrightunsigned(word, 64 - _HASH_BITS),
     )
-    families = (f"hash(slice(tokens, {bound.prefix('size')} + {shift}, 3))" for shift in range(3))
+    families = (f"hash(slice(words, {start}, 3))" for start in (1, 4, -3))
     described = (
         texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (line_no, content)")
         .where(r"content RLIKE '\\S'")
-        .select(F.struct("doc", "line_no").alias("place"), F.sort_array(tokens).alias("tokens"))
+        .select(F.struct("doc", "line_no").alias("place"), hashes.alias("words"))
+        .withColumn("tokens", F.sort_array(tokens))
         .selectExpr("*", "size(tokens) AS size")
         .selectExpr(
             "place",
@@ -173,7 +174,7 @@ def _family_pairs(sets: DataFrame, bound: _Threshold) -> DataFrame:
     large = members.groupBy("family").count().where(f"count >= {_FAMILY_SIZE}").select("family")
     members = members.join(lookup_side(large, "large-families"), "family")
     leaders = (
-        members.groupBy("family", F.pmod(F.hash("place"), F.lit(_LEADERS)))
+        members.groupBy("family", F.pmod(F.hash("family", "place"), F.lit(_LEADERS)))
         .agg(F.min(F.struct("place", "line", "size", *_PARITIES)).alias("leader"))
         .select("family", "leader.*")
     )
