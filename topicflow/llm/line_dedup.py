@@ -12,13 +12,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicflow.functions.text import once
 from topicflow.llm.frames import column, lookup_side, private_name, saved
 from topicflow.session import configured
 
-_HASH_BITS = 40
 _PARITIES = [f"parity{quarter}" for quarter in range(4)]
 # The sizes above which a set needs each word of its bitmap, to tell it from an unrelated set.
 _PARITY_NEEDED_ABOVE = (0, 128, 48, 128)
@@ -62,17 +62,17 @@ def remove_repeated_lines(
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
-    rarity_slots: int = 2**20,
+    rarity_bits: int = 20,
 ) -> DataFrame:
     """Rewrite each text without its repeated lines, and add ``n_lines`` and ``removed_lines``, numbered from 0.
 
-    Lines end at a line feed, and their words are what ASCII white space separates, in lower case. A line goes
+    Lines end at a line feed, and their words are what spaces, tabs and carriage returns separate, in lower case. A line goes
     if its set of words has a Jaccard similarity of at least ``threshold`` with any earlier line, even one
     that goes itself. Earlier means a smaller id, null first, and then a smaller line number. Texts under
     one id are ordered by a hash. Rows that repeat both id and text are one document and get the same result.
 
     Blank lines stay. Every row stays too, if need be with an empty text; a null text stays null and has no
-    lines, and an empty table stays empty. Words are counted in ``rarity_slots`` hashed counters, whose
+    lines, and an empty table stays empty. Words are counted in 2 ** ``rarity_bits`` hashed counters, whose
     number bounds what is broadcast and affects only the speed.
     """
     if not 0 < threshold <= 1:
@@ -83,7 +83,7 @@ def remove_repeated_lines(
     texts = docs.select(doc.alias("doc"), text.alias("text"))
 
     with configured(docs.sparkSession, _SUBQUERY_IN_LAMBDA):
-        sets = saved(_first_occurrences(texts, bound, rarity_slots), "line-sets")
+        sets = saved(_first_occurrences(texts, bound, rarity_bits), "line-sets")
     settled = lookup_side(_later_matches(_family_pairs(sets, bound), sets, texts, bound), "settled-lines")
     matched = _later_matches(_prefix_pairs(sets, settled, bound), sets, texts, bound)
     survivors = sets.join(lookup_side(settled.union(matched), "matched-lines"), "line", "left_anti")
@@ -91,66 +91,78 @@ def remove_repeated_lines(
     key, kept, lines, removed = (private_name(name) for name in ("doc", "kept", "lines", "removed"))
     kept_per_doc = survivors.groupBy(F.col("place.doc").alias(key)).agg(F.collect_list("place.line_no").alias(kept))
     numbers = f"transform({lines}, (line, n) -> n)"
-    filled = rf"filter({numbers}, n -> {lines}[n] RLIKE '\\S')"
+    filled = f"filter({numbers}, n -> {_is_filled(f'{lines}[n]')})"
     remaining = f"array_join(transform(array_except({numbers}, {removed}), n -> {lines}[n]), '\\n')"
     return (
         docs.join(lookup_side(kept_per_doc, "kept-lines"), doc == F.col(key), "left")
         .withColumn(lines, F.coalesce(F.split(text, "\n"), F.array().cast("array<string>")))
         .withColumn(removed, F.expr(f"array_except({filled}, nvl({kept}, array()))"))
-        .withColumns(
-            {text_col: F.when(text.isNotNull(), F.expr(remaining)), "n_lines": F.size(lines), "removed_lines": F.col(removed)}
-        )
+        .withColumn(text_col, F.when(text.isNotNull(), F.expr(remaining)))
+        .withColumns({"n_lines": F.size(lines), "removed_lines": F.col(removed)})
         .drop(key, kept, lines, removed)
     )
 
 
-def _words(text: str) -> str:
-    return rf"array_remove(split(lower({text}), '\\s'), '')"
+def _pieces(line: str) -> str:
+    """The words of a line and some empty texts. Splitting at one character is much faster than at a pattern."""
+    return rf"split(replace(replace(lower({line}), '\t', ' '), '\r', ' '), ' ')"
+
+
+def _is_filled(line: str) -> str:
+    return rf"(ascii({line}) > 32 OR {line} RLIKE '[^ \t\r]')"
 
 
-def _first_occurrences(texts: DataFrame, bound: _Threshold, rarity_slots: int) -> DataFrame:
-    """Each different set of words once, with the ``place`` of its first line and a number for it, ``line``.
+def _first_occurrences(texts: DataFrame, bound: _Threshold, rarity_bits: int) -> DataFrame:
+    """Each different line once, with the ``place`` where it first occurs and a number for it, ``line``.
 
-    A set is described by its ``size``, ``prefix`` and bitmap. Its ``families`` are hashes of a few runs of
-    words, of which a small edit leaves some intact.
+    A word's *token* is its grade of rarity followed by a part of its hash. Words that share a token only let
+    more pairs through. A line is described by its ``size``, the ``prefix`` of its tokens and their bitmap.
+    Its ``families`` are hashes of a few runs of words, of which a small edit leaves some intact.
     """
-    rarity = _rarity_grades(texts, rarity_slots).scalar()
-    hashes = F.expr(f"array_distinct(transform({_words('content')}, word -> xxhash64(word)))")
-    tokens = F.transform(
-        "words",
-        lambda word: F.shiftleft(F.get(rarity, F.pmod(word, F.lit(rarity_slots)).cast("int")).cast("bigint"), _HASH_BITS)
-        + F.shiftrightunsigned(word, 64 - _HASH_BITS),
-    )
-    families = (f"hash(slice(words, {start}, 3))" for start in (1, 4, -3))
+    masks = _rarity_masks(texts, rarity_bits).scalar()
+
+    def token(word: Column) -> Column:
+        mask = masks[F.shiftrightunsigned(word, 64 - rarity_bits)]
+        return F.coalesce(mask, F.lit(0)).bitwiseXOR(F.shiftright(word, 32).cast("int"))
+
+    hashes = f"array_remove(array_distinct(transform({_pieces('content')}, word -> xxhash64(word))), xxhash64(''))"
     described = (
         texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (line_no, content)")
-        .where(r"content RLIKE '\\S'")
-        .select(F.struct("doc", "line_no").alias("place"), hashes.alias("words"))
-        .withColumn("tokens", F.sort_array(tokens))
-        .selectExpr("*", "size(tokens) AS size")
-        .selectExpr(
+        .where(_is_filled("content"))
+        .selectExpr("struct(doc, line_no) AS place", f"{hashes} AS words")
+        .select(
             "place",
-            "xxhash64(tokens) AS digest",
-            "size",
-            f"slice(tokens, 1, {bound.prefix('size')}) AS prefix",
-            f"array({', '.join(families)}) AS families",
-            *(_parity(quarter) for quarter in range(4)),
+            F.xxhash64("words").alias("digest"),
+            F.size("words").alias("size"),
+            F.array(*(F.hash(F.slice("words", start, 3)) for start in (1, 4, -3))).alias("families"),
+            F.sort_array(F.transform("words", token)).alias("tokens"),
         )
+        .selectExpr("* EXCEPT (tokens)", f"slice(tokens, 1, {bound.prefix('size')}) AS prefix", *map(_parity, range(4)))
     )
     firsts = described.groupBy(*described.columns[1:]).agg(F.min("place").alias("place"))
     return firsts.drop("digest").withColumn("line", F.monotonically_increasing_id())
 
 
-def _rarity_grades(texts: DataFrame, slots: int) -> DataFrame:
-    """One row with an array: for each counter, a logarithm of how often its words occur in the whole corpus."""
-    words = texts.selectExpr(f"explode({_words('text')}) AS word").selectExpr(f"pmod(xxhash64(word), {slots}) AS slot")
-    grades = (
-        words.union(texts.sparkSession.range(slots))
-        .groupBy("slot")
-        .agg(F.expr("slot * 256 + floor(2 * log2(count(*))) AS graded"))
-        .agg(F.expr("transform(sort_array(collect_list(graded)), graded -> tinyint(graded % 256)) AS grades"))
+def _rarity_masks(texts: DataFrame, bits: int) -> DataFrame:
+    """One row with an array that has an entry for each value of the first bits of a word's hash.
+
+    Its grade is a logarithm of how often such words occur in the whole corpus. The entry is the mask that,
+    by exclusive or, puts this grade in the place of the hash's first six bits.
+    """
+    counts = (
+        texts.selectExpr(r"explode(split(text, '\n')) AS content")
+        .selectExpr(f"explode({_pieces('content')}) AS word")
+        .groupBy(F.expr(f"shiftrightunsigned(xxhash64(word), {64 - bits}) AS slot"))
+        .count()
+        .union(texts.sparkSession.range(2**bits).selectExpr("id", "1L"))
+    )
+    grade = "int(least(1.5 * log2(sum(count)), 63)) - 32"
+    masks = (
+        counts.groupBy("slot")
+        .agg(F.expr(f"slot * 64 + ((({grade}) ^ shiftright(slot, {bits - 6})) & 63) AS entry"))
+        .agg(F.expr("transform(sort_array(collect_list(entry)), entry -> shiftleft(int(entry % 64), 26)) AS masks"))
     )
-    return saved(grades, "word-rarity")
+    return saved(masks, "word-rarity")
 
 
 def _parity(quarter: int) -> str:
@@ -158,7 +170,7 @@ def _parity(quarter: int) -> str:
 
     So the first word is a bitmap of all tokens by itself, and the others refine it.
     """
-    flipped = "bits ^ shiftleft(1L, int(token & 63))"
+    flipped = "bits ^ shiftleft(1L, token)"
     step = f"IF((token & 255) >= {64 * quarter}, {flipped}, bits)" if quarter else flipped
     word = f"aggregate(tokens, 0L, (bits, token) -> {step})"
     return f"IF(size > {_PARITY_NEEDED_ABOVE[quarter]}, {word}, NULL) AS {_PARITIES[quarter]}"
@@ -209,13 +221,13 @@ def _later_matches(pairs: DataFrame, sets: DataFrame, texts: DataFrame, bound: _
     )
     contents = saved(
         texts.join(lookup_side(wanted, "wanted-lines"), "doc")
-        .selectExpr("doc", "wanted", r"explode(array(split(text, '\n'))) AS lines")
-        .selectExpr("doc", "inline(transform(wanted, w -> struct(w.line, w.line_no, lines[w.line_no]))) AS (line, line_no, content)")
+        .selectExpr("doc", "wanted", once(r"split(text, '\n')", "lines"))
+        .selectExpr("doc", "inline(transform(wanted, w -> struct(w.line, w.line_no, lines[w.line_no] AS content)))")
         .selectExpr("line", "struct(doc, line_no) AS place", "content")
         .distinct(),
         "paired-contents",
     )
-    words = contents.selectExpr("line", "place", f"array_distinct({_words('content')}) AS words")
+    words = contents.selectExpr("line", "place", f"array_except({_pieces('content')}, array('')) AS words")
     words = words.withColumn("size", F.size("words"))
     return (
         pairs.join(words.alias("a"), F.expr("one = a.line"))
