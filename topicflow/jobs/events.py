@@ -10,8 +10,8 @@ from topicflow.functions.labels import account
 from topicflow.functions.sketches import distinct_sketch
 from topicflow.functions.text import non_empty
 from topicflow.operators.regions import RegionIndex, region_columns
-from topicflow.session import new_folder, stored
-from topicflow.sinks.versioned_table import VersionedTable
+from topicflow.session import cached, new_folder, stored
+from topicflow.sinks.keyed_table import KeyedTable
 from topicflow.sources.tables import distinct_events, read_device_events, read_regions, read_table, whole_events
 
 ROLLING_DAYS = 7
@@ -55,7 +55,8 @@ class DeviceTable:
     """Each device's latest known account, app version and region, kept up by numbered deliveries.
 
     Every latest value is stored with its time and record id, so a delivery may hold older events
-    than the one before. Deliveries must not share records.
+    than the one before. Deliveries must not share records. Each merges and writes only its own devices,
+    in a table that a hash of the device splits into ``buckets``.
     """
 
     _LATEST = {
@@ -64,19 +65,18 @@ class DeviceTable:
         "place": "struct<country: string, province: string, city: string>",
     }
 
-    def __init__(self, spark: SparkSession, path: str, regions: RegionIndex) -> None:
+    def __init__(self, spark: SparkSession, path: str, regions: RegionIndex, buckets: int = 16) -> None:
         self._spark = spark
         self._regions = regions
         dated = (
             f"{name} struct<time_ms: bigint, record_id: bigint, value: {kind}>" for name, kind in self._LATEST.items()
         )
-        self._table = VersionedTable(
-            spark, path, f"clt string, first_ms bigint, last_ms bigint, n_events bigint, {', '.join(dated)}"
-        )
+        schema = f"clt string, first_ms bigint, last_ms bigint, n_events bigint, {', '.join(dated)}"
+        self._table = KeyedTable(spark, path, schema, ["clt"], f"pmod(xxhash64(clt), {buckets})")
 
     def apply(self, events: DataFrame, delivery: int) -> None:
         """Merge events with a device and a ``time_ms``. A delivery that was applied before is ignored."""
-        if delivery < self._table.next_version():
+        if delivery < self._table.log.next_version():
             return
         distinct = distinct_events(events, "clt", "time_ms", "ip", f"{account()} AS uid", f"{non_empty('av')} AS av")
         sightings = self._regions.locate(distinct).selectExpr(
@@ -89,17 +89,16 @@ class DeviceTable:
                 for name in self._LATEST
             ),
         )
-        merged = (
-            self._table.read(self._spark)
-            .unionByName(sightings)
-            .groupBy("clt")
-            .agg(
-                F.expr("min(first_ms) AS first_ms"),
-                F.expr("sum(n_events) AS n_events"),
-                *(F.expr(f"max({name}) AS {name}") for name in ("last_ms", *self._LATEST)),
-            )
+        with cached(self._per_device(sightings), eager=True) as delivered:
+            known = self._table.read(self._spark, narrow=lambda entries: entries.join(delivered, "clt", "semi"))
+            self._table.upsert(self._per_device(known.unionByName(delivered)), delivery)
+
+    def _per_device(self, sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy("clt").agg(
+            F.expr("min(first_ms) AS first_ms"),
+            F.expr("sum(n_events) AS n_events"),
+            *(F.expr(f"max({name}) AS {name}") for name in ("last_ms", *self._LATEST)),
         )
-        self._table.commit(merged, delivery)
 
     def read(self) -> DataFrame:
         latest = ("uid.value AS uid", "av.value AS av", *region_columns("place.value"))

@@ -1,4 +1,4 @@
-"""A Parquet table whose partitions are replaced all at once or not at all."""
+"""A Parquet table whose partitions are replaced or added to all at once or not at all."""
 
 from __future__ import annotations
 
@@ -14,13 +14,14 @@ from topicflow.storage import Storage
 
 FIRST_LOAD = -1
 UNSPLIT = "0"
+MAX_FOLDERS = 32
 
 
 class VersionedTable:
     """The target of merges that must count once, however often a batch is replayed.
 
     Each commit writes the partitions that change to a new folder, and then publishes a small file
-    that names the current folder of every partition. A job uses its batch number as the version:
+    that names the current folders of every partition. A job uses its batch number as the version:
     it reads the table as it was ``before`` that batch, and a second commit of a version is ignored.
     A crash at any point leaves the last published version intact. There is one writer at a time.
 
@@ -54,10 +55,10 @@ class VersionedTable:
     def _listing_path(self, version: int) -> str:
         return f"{self.path}/versions/{version}.json"
 
-    def _folders(self, before: int | None) -> dict[int, str]:
+    def _folders(self, before: int | None) -> dict[int, list[str]]:
         earlier = [version for version in self.versions() if before is None or version < before]
         listing = json.loads(self._storage.read_text(self._listing_path(earlier[-1]))) if earlier else {}
-        return {int(partition): folder for partition, folder in listing.items()}
+        return {int(partition): folders.split() for partition, folders in listing.items()}
 
     def partitions(self, before: int | None = None) -> set[int]:
         return set(self._folders(before))
@@ -73,13 +74,27 @@ class VersionedTable:
         """The rows of some or all partitions, in the latest version or the last one before a given one."""
         paths = [
             f"{self.path}/{folder}/part={partition}"
-            for partition, folder in self._folders(before).items()
+            for partition, folders in self._folders(before).items()
             if partitions is None or partition in partitions
+            for folder in folders
         ]
         return spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(spark, [], self.schema)
 
     def commit(self, rows: DataFrame, version: int, replacing: Collection[int] = ()) -> None:
         """Make the rows the whole content of their partitions, and of those named in ``replacing``."""
+        self._publish(rows, version, replacing, appending=False)
+
+    def append(
+        self, rows: DataFrame, version: int, compact: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    ) -> None:
+        """Add rows to their partitions. One that has ``MAX_FOLDERS`` additions is rewritten through ``compact``."""
+        crowded = {partition for partition, folders in self._folders(None).items() if len(folders) >= MAX_FOLDERS}
+        if crowded:
+            stored = compact(self.read(rows.sparkSession, crowded))
+            rows = stored.unionByName(rows.select(*stored.columns))
+        self._publish(rows, version, crowded, appending=True)
+
+    def _publish(self, rows: DataFrame, version: int, replacing: Collection[int], appending: bool) -> None:
         latest = max(self.versions(), default=None)
         if latest == version:
             return
@@ -90,12 +105,15 @@ class VersionedTable:
         if self._rebalance:
             rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(target)
-        folders = {partition: folder for partition, folder in self._folders(None).items() if partition not in replacing}
+        folders = {partition: own for partition, own in self._folders(None).items() if partition not in replacing}
         for name in self._storage.names(target):
-            folders[int(name.removeprefix("part="))] = posixpath.basename(target)
-        self._storage.publish_text(self._listing_path(version), json.dumps(folders))
+            partition = int(name.removeprefix("part="))
+            folders[partition] = [*(folders.get(partition, []) if appending else []), posixpath.basename(target)]
+        listing = {partition: " ".join(own) for partition, own in folders.items()}
+        self._storage.publish_text(self._listing_path(version), json.dumps(listing))
 
-        self._recent_files.append({self._listing_path(version), *(f"{self.path}/{f}" for f in folders.values())})
+        in_use = {f"{self.path}/{folder}" for own in folders.values() for folder in own}
+        self._recent_files.append({self._listing_path(version), *in_use})
         if len(self._recent_files) == self._recent_files.maxlen:
             self._storage.discard_own(keep=set().union(*self._recent_files))
 
