@@ -34,6 +34,25 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
+def paths_from_origins(edges: DataFrame, steps_per_pass: int = 6) -> DataFrame:
+    """``source``, ``target`` and ``hops`` of the shortest paths that begin with an edge marked ``is_first``.
+
+    Only the frontier is extended, so the work follows the result and not the closure of the whole graph.
+    """
+    edges = pinned(edges.distinct(), eager=True)
+    onward = edges.selectExpr("source AS target", "target AS next")
+    paths = frontier = edges.where("is_first").selectExpr("source", "target", "1 AS hops")
+    covered = 1
+    while not frontier.isEmpty():
+        for _ in range(steps_per_pass):
+            frontier = frontier.join(onward, "target").selectExpr("source", "next AS target", "hops + 1 AS hops").distinct()
+            paths = paths.unionByName(frontier)
+        paths = pinned(paths.groupBy("source", "target").agg(F.expr("min(hops) AS hops")), eager=True)
+        covered += steps_per_pass
+        frontier = paths.where(f"hops = {covered}")
+    return paths
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its component as ``root``; roots themselves have no row.
 
