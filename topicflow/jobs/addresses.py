@@ -16,7 +16,7 @@ from topicflow.sources.tables import TABLE_SCHEMAS, read_regions, read_table, wh
 def publish_ranges(lines: DataFrame, folder: str) -> DataFrame:
     """Write the safe ranges to ``ip_ranges.parquet`` and the other lines to ``rejects``; return both as stored."""
     with cached(check_lines(lines), eager=True) as checked:
-        accepted = checked.where("status = 'ok'").select(*RANGE_COLUMNS, "line_no")
+        accepted = checked.where("status = 'ok'").select(*RANGE_COLUMNS, *lines.drop("line").columns)
         refused = checked.where("status != 'ok'").hint("rebalance")
         ranges, rejects = concurrently(
             lines.sparkSession,

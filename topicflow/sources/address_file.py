@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicflow.functions.addresses import LAST_ADDRESS
 from topicflow.functions.text import whole_number
 from topicflow.operators.intervals import overlapping_earlier
+from topicflow.operators.lookups import join_settings
 from topicflow.operators.regions import PLACE
 from topicflow.session import pinned
 
@@ -14,15 +16,31 @@ RANGE_COLUMNS = ("lo", "hi", *PLACE)
 
 
 def read_address_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of one text file, with a ``line_no`` that grows in their order.
+    """The lines of a file, folder or pattern, with ``file_name``, ``line_in_file`` and the release's ``line_no``.
 
-    Numbering without gaps would need a second pass, so a file of several blocks skips numbers.
+    Both count from 1, and files follow each other by name. Blocks are read side by side; only their numbers
+    of lines meet in one place.
     """
-    lines = spark.read.text(path)
-    if len(lines.inputFiles()) != 1:
-        raise ValueError(f"{path} must be one file, as the order of its lines settles overlaps")
-    place_in_block = "monotonically_increasing_id() - shiftleft(CAST(spark_partition_id() AS BIGINT), 33)"
-    return lines.selectExpr(f"_metadata.file_block_start + {place_in_block} + 1 AS line_no", "value AS line")
+    block = ["file_name", "file_path", "file_block_start"]
+    numbered = spark.read.text(path).selectExpr(
+        *(f"_metadata.{name}" for name in block), "monotonically_increasing_id() AS id", "value AS line"
+    )
+    lines, in_order = pinned(numbered, eager=True), f"ORDER BY {', '.join(block)}"
+    shifts = (
+        lines.groupBy(block)
+        .agg(F.expr("max(id) AS last_id"), F.expr("count(*) AS n_lines"))
+        .selectExpr(
+            *block,
+            f"sum(n_lines) OVER ({in_order}) - last_id AS to_release",
+            f"sum(n_lines) OVER (PARTITION BY file_path {in_order}) - last_id AS to_file",
+        )
+    )
+    return join_settings(lines, shifts, block).selectExpr(
+        "url_decode(replace(file_name, '+', '%2B')) AS file_name",
+        "id + to_file AS line_in_file",
+        "id + to_release AS line_no",
+        "line",
+    )
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -33,7 +51,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     in_space = " AND ".join(f"{bound} BETWEEN 0 AND {LAST_ADDRESS}" for bound in ("lo", "hi"))
     fields = pinned(
-        lines.selectExpr("line_no", "line", "split(line, ',') AS fields")
+        lines.selectExpr("*", "split(line, ',') AS fields")
         .selectExpr(
             "*",
             f"{whole_number('get(fields, 0)')} AS lo",
@@ -50,7 +68,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     sound = fields.where("fault IS NULL").select("line_no", "lo", "hi")
     overlaps = overlapping_earlier(sound, "line_no").selectExpr("*", "'overlap' AS clash")
     return fields.join(overlaps, "line_no", "left").selectExpr(
-        "line_no",
+        *lines.drop("line").columns,
         "coalesce(fault, clash, 'ok') AS status",
         *(f"IF(fault IN ('too_few_fields', 'bad_number'), NULL, {name}) AS {name}" for name in RANGE_COLUMNS),
         "line",
