@@ -96,6 +96,14 @@ def rule_messages(tables, topic, schema_text=None):
     return mappings[0][0], [(record, {m[3]: value(values, *m[1:]) for m in mappings}) for record, values in pairs]
 
 
+def cells(message):
+    """A message's non-null values by field, a map giving one per entry as name.key."""
+    flat = {}
+    for name, value in message.items():
+        flat |= {f"{name}.{key}": entry for key, entry in value.items()} if isinstance(value, dict) else {name: value}
+    return {field: value for field, value in flat.items() if value is not None}
+
+
 def field_profile(topic, output_topic, messages):
     for field in messages[0] if messages else ():
         present = [message[field] for message in messages if message[field] is not None]

@@ -345,6 +345,23 @@ def _monitor(draw):
     return rows
 
 
+def _next_release(tables):
+    """Edits that mend some records and break a topic, change a filter, and unshare or swap a function."""
+    loosened = {name: json.dumps(dict.fromkeys(KNOWN_SCHEMAS[name], "String")) for name in KNOWN_SCHEMAS}
+    twice_if_known = "SELECT explode(array(1, 2)) AS n, parse_region(ip) AS place FROM tbl_filtered_data WHERE uid = 'u1'"
+    rules = [rule for rule in tables["transform_rules"] if rule[0] not in (2, 15)]
+    return {
+        "topic_configs_next": [
+            ("app_track", "app_track_clean", loosened["app_track"], None),
+            ("user_profile", "profiles", loosened["user_profile"], twice_if_known),
+            ("push_receipt", "push_receipt_clean", loosened["push_receipt"], "SELECT missing FROM tbl_filtered_data"),
+        ],
+        "topic_fields_next": [(*row[:2], "lt" if row[2] == "et" else row[2], row[3]) for row in tables["topic_fields"]],
+        "transform_rules_next": [(*rule[:4], 6) if rule[0] == 9 else rule for rule in rules],
+        "validation_rules_next": [*tables["validation_rules"], (99, 1, "act != 'click'")],
+    }
+
+
 def write_made_up_tables(folder):
     draw = random.Random(11)
     starts = (draw.randrange(2**20, 2**20 + 3000) for _ in range(150))
@@ -359,5 +376,5 @@ def write_made_up_tables(folder):
         "flow_monitor": _monitor(draw),
         **_catalog(draw),
     }
-    for name, rows in tables.items():
+    for name, rows in (tables | _next_release(tables)).items():
         write_table(folder, name, rows)

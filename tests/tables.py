@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tests import plain
 from topicflow.sources.records import FolderSource
-from topicflow.sources.tables import TABLE_SCHEMAS
+from topicflow.sources.tables import NEXT_RELEASE, TABLE_SCHEMAS
 
 
 class Tables:
@@ -83,9 +83,17 @@ class Tables:
         return sorted((pair for pair in timed if pair[0] is not None), key=lambda pair: (pair[0], pair[1].record_id))
 
 
+def next_release(tables, folder, *names):
+    """A copy of some tables, in which the named ones are replaced by their next release."""
+    for name in TABLE_SCHEMAS:
+        source = name + NEXT_RELEASE if name in names else name
+        (Path(folder) / f"{name}.parquet").symlink_to(f"{tables.folder}/{source}.parquet")
+    return Tables(folder)
+
+
 def arrow_table(name, rows):
     """Rows, as tuples or as dicts that may lack columns, with the schema of a stored table."""
-    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name.removesuffix(NEXT_RELEASE)]))
     return pa.Table.from_pylist(
         [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
     )

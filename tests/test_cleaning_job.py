@@ -2,17 +2,21 @@
 
 import json
 from datetime import datetime, timezone
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.tables import assert_rows, frame_of, records_of
-from topicflow.plans.compile import TopicConfig, rule_plans, sql_plans
+from topicflow.plans.compile import PlanSet, TopicConfig, rule_plans, sql_plans
 from topicflow.plans.known_topics import SCHEMAS, TRACKING
 from topicflow.plans.rule_catalog import RuleCatalog
+from topicflow.plans.schema import TopicSchema
+from topicflow.plans.topic_plans import OutputField, RulePlan
 from topicflow.plans.user_sql import Refusal
-from topicflow.session import configured, small_frame
-from topicflow.sinks.messages import BrokerSink, to_broker_rows
-from topicflow.sources.records import BrokerSource, FolderSource, from_broker_rows
+from topicflow.session import small_frame
+from topicflow.sinks.messages import BrokerSink, FolderSink, to_broker_rows
+from topicflow.sources.records import BrokerSource, FolderSource, StoredSpans, from_broker_rows
 from topicflow.sources.tables import read_table
 from topicflow.streaming.cleaning import CleaningJob
 from topicflow.streaming.reload import RELEASED_TABLES, Releases, ReloadingPlanner
@@ -23,9 +27,9 @@ OLD_YEAR = datetime(2024, 12, 31, 15, 59, 59, tzinfo=timezone.utc)
 NEW_YEAR = datetime(2024, 12, 31, 16, tzinfo=timezone.utc)
 
 
-def sql_job(spark, source, folder, regions, per_record=True, **sql_by_topic):
+def sql_job(spark, source, folder, regions, per_record=True, strict=False, **sql_by_topic):
     configs = [TopicConfig(topic, "out", SCHEMA, sql_text) for topic, sql_text in sql_by_topic.items()]
-    return CleaningJob(spark, source, folder, sql_plans(spark, configs, regions, per_record))
+    return CleaningJob(spark, source, folder, sql_plans(spark, configs, regions, per_record, strict))
 
 
 def messages_of(job):
@@ -105,6 +109,18 @@ def test_sql_that_keeps_nothing_still_counts_what_it_read(spark, inbox, folder,
     assert_rows(job.monitor.read(spark), [("20241231", "t", 1, 0), ("20250101", "t", 1, 0)])
 
 
+def test_a_job_may_join_on_regions_and_explode_them(spark, inbox, folder, regions):
+    for offset, logged_at in enumerate([OLD_YEAR, NEW_YEAR]):
+        inbox.deliver(records_of("t", ['{"ip":"1.0.0.1"}', "{}"], 2 * offset, logged_at))
+    sql_text = """
+        SELECT k FROM tbl_filtered_data JOIN VALUES '1.2.3.4' AS offices(office)
+        ON parse_region(ip)['city'] = parse_region(office)['city']
+        LATERAL VIEW explode(parse_region(ip)) AS k, v WHERE v = 'P1'
+    """
+    job = sql_job(spark, FolderSource(str(inbox.folder)), folder, regions, t=sql_text).catch_up()
+    assert messages_of(job) == [{"k": "province"}] * 2
+
+
 def test_batch_sql_sees_one_batch_at_a_time(spark, inbox, folder, regions):
     inbox.deliver(records_of("t", ['{"n":1}', '{"n":2}']))
     inbox.deliver(records_of("t", ["", "{"], 2))
@@ -113,20 +129,52 @@ def test_batch_sql_sees_one_batch_at_a_time(spark, inbox, folder, regions):
     assert messages_of(job.catch_up()) == [{"n": 3}, {"n": 5}]
 
 
-def test_sql_that_fails_on_a_value_loses_nothing(spark, inbox, folder, regions):
-    strict = "SELECT CAST(name AS INT) AS code FROM tbl_filtered_data"
-    inbox.deliver(records_of("t", ['{"name":"1"}', '{"name":"x"}', "{"]) + records_of("other", ['{"name":"2"}']))
-    job = sql_job(spark, inbox.source, folder, regions, t=strict, other=strict).catch_up()
-    assert messages_of(job) == [{"code": 2}]
-    assert_rows(job.monitor.read(spark), [("20250101", "t", 3, 0), ("20250101", "other", 1, 1)])
-    assert_rows(
-        job.quarantine.read(spark).select("payload", "reason"),
-        [('{"name":"1"}', "query_failed"), ('{"name":"x"}', "query_failed"), ("{", "not_object")],
-    )
-
-    with configured(spark, {"spark.sql.ansi.enabled": "false"}):
-        replay = sql_job(spark, FolderSource(f"{folder}/quarantine/*"), f"{folder}-replay", regions, t=strict)
-        assert messages_of(replay.catch_up()) == [{"code": 1}, {}]
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+@pytest.mark.parametrize("strict", [False, True], ids=["lenient", "strict"])
+def test_a_bad_value_affects_only_its_own_record(spark, inbox, folder, regions, files_per_batch, strict):
+    for number, payloads in enumerate([['{"name":"1"}', '{"name":"x"}'], ["{", '{"name":"2"}'], ['{"name":"y"}']]):
+        inbox.deliver([row for topic in ("sql", "rule") for row in records_of(topic, payloads, 2 * number)])
+    config = TopicConfig("sql", "out", SCHEMA, "SELECT CAST(name AS INT) AS code FROM tbl_filtered_data")
+    name = OutputField("name", "string", "name")
+    rule = RulePlan("rule", "out", TopicSchema.parse(SCHEMA), "CAST(name AS INT) > 0", (name,))
+    plans = PlanSet(sql_plans(spark, [config], regions, strict=strict).plans | {"rule": rule}, strict=strict)
+    job = CleaningJob(spark, FolderSource(str(inbox.folder), files_per_batch), folder, plans).catch_up()
+
+    published = ['{"code":1}', '{"code":2}', '{"name":"1"}', '{"name":"2"}'] + ["{}", "{}"] * (not strict)
+    assert sorted(row.payload for row in job.sink.read(spark).collect()) == published
+    set_aside = [(2, "not_object")] + [(1, "query_failed"), (4, "query_failed")] * strict
+    assert_rows(job.quarantine.read(spark).select("msg_offset", "reason"), set_aside * 2)
+    assert_rows(job.monitor.read(spark), [("20250101", "sql", 5, 2 if strict else 4), ("20250101", "rule", 5, 2)])
+
+
+def test_sql_that_fails_everywhere_stops_the_job_and_loses_nothing(spark, inbox, folder, regions):
+    inbox.deliver(records_of("t", ['{"n":1}'] * 200))
+    with pytest.raises(StreamingQueryException, match="fails on more than"):
+        sql_job(spark, inbox.source, folder, regions, t="SELECT int(assert_true(n = 0)) FROM tbl_filtered_data").catch_up()
+    mended = sql_job(spark, inbox.source, folder, regions, t="SELECT n FROM tbl_filtered_data").catch_up()
+    assert messages_of(mended) == [{"n": 1}] * 200
+
+
+def test_many_topics_are_written_at_once_and_counted_apart(spark, inbox, folder, regions):
+    texts = [None, "SELECT explode(sequence(1, n)) AS n FROM tbl_filtered_data"]
+    configs = [TopicConfig(f"t{n}", f"out{n}", SCHEMA, texts[n % 2]) for n in range(1, 41)]
+    inbox.deliver([row for n in range(1, 41) for row in records_of(f"t{n}", [f'{{"n":{n}}}', "{"])])
+    job = CleaningJob(spark, inbox.source, folder, sql_plans(spark, configs, regions))
+    with patch.object(FolderSink, "write", autospec=True, side_effect=FolderSink.write) as write:
+        job.catch_up()
+    written = {n: n if n % 2 else 1 for n in range(1, 41)}
+    assert write.call_count == 1
+    assert_rows(job.sink.read(spark).groupBy("output_topic").count(), [(f"out{n}", k) for n, k in written.items()])
+    assert_rows(job.monitor.read(spark), [("20250101", f"t{n}", 2, k) for n, k in written.items()])
+
+
+def test_a_replay_by_spans_resumes_after_the_spans_that_are_done(spark, inbox, folder, regions):
+    source, total = StoredSpans(str(inbox.folder)), "SELECT sum(n) AS n FROM tbl_filtered_data"
+    for offset, logged_at in enumerate([OLD_YEAR, OLD_YEAR, NEW_YEAR]):
+        inbox.deliver(records_of("t", ['{"n":1}'], offset, logged_at))
+        if offset:
+            job = sql_job(spark, source, folder, regions, per_record=False, t=total).catch_up()
+    assert messages_of(job) == [{"n": 2}, {"n": 1}] and job.batches_of_run == range(1, 2)
 
 
 def test_a_new_job_does_not_overwrite_the_messages_of_another(spark, inbox, folder, regions):

@@ -1,8 +1,10 @@
 """The tables that jobs keep: versions, replays, backfills, recovery and the monitor. The rows are made up."""
 
+import time
 from datetime import date, datetime, timezone
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,6 +17,9 @@ from topicflow.plans.rule_catalog import RULE_TABLES, RuleCatalog
 from topicflow.plans.schema import TopicSchema
 from topicflow.reports.duckdb_sql import FILTERS_IN_FORCE, RESOLVED_MAPPINGS
 from topicflow.session import small_frame
+from topicflow.sinks import versioned_table
+from topicflow.sinks.compacted_table import CompactedTable
+from topicflow.sinks.keyed_table import KeyedTable
 from topicflow.sinks.monitor import DatabaseMonitor, FlowMonitor
 from topicflow.sinks.versioned_table import VersionedTable
 from topicflow.sources.tables import read_table
@@ -58,6 +63,35 @@ def test_a_writer_removes_only_its_own_superseded_files(spark, folder):
     assert_rows(table.read(spark), [(1, "5"), (2, "still current")])
 
 
+def test_a_keyed_table_keeps_the_newest_rows_across_compactions(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned_table, "MAX_FOLDERS", 2)
+    table, pairs = KeyedTable(spark, folder, PAIRS, ["k"], "0"), partial(small_frame, spark, schema=PAIRS)
+    table.upsert(pairs([(1, "a"), (2, "b"), (3, "c")]), 0)
+    table.upsert(pairs([(1, "new")]), 1, removed=pairs([(1, "a"), (2, "b")]))
+    table.upsert(pairs([(4, "d")]), 2, removed=pairs([(3, "c")]))
+    table.upsert(pairs([(4, "replayed")]), 2)
+    assert_rows(table.read(spark), [(1, "new"), (4, "d")])
+    assert_rows(table.read(spark, before=2), [(1, "new"), (3, "c")])
+    assert table.log.read(spark).count() == 4
+
+
+def test_compaction_survives_replays_late_rows_and_files_that_stay(spark, folder):
+    pairs, rows = partial(small_frame, spark, schema=PAIRS), [(1, "a"), (None, "b"), (2, "c"), (1, "d"), (None, "e")]
+    first = CompactedTable(spark, folder, PAIRS, ("k",))
+    first.write(pairs(rows[:3]), 0)
+    first.write(pairs(rows[3:]), 1)
+    untouched = files_in(f"{folder}/k=2")
+    assert first.compact() == [] and len(files_in(folder)) == 3 and files_in(f"{folder}/k=2") == untouched
+
+    first.write(pairs(rows[3:]), 1)
+    first.write(pairs([(1, "late")]), 2)
+    later, before = CompactedTable.existing(spark, folder), files_in(folder)
+    for _ in range(2):
+        assert_rows(later.read(spark).select("k", "v"), [*rows, (1, "late")])
+        assert len(later.compact()) == 4
+    assert before < files_in(folder) and len(files_in(folder)) == len(before) + 1
+
+
 def test_a_backfill_touches_only_its_days(spark, folder):
     def logged(day, payloads):
         return records_of("t", payloads, 10 * day, datetime(2025, 1, day, tzinfo=timezone.utc))
@@ -130,6 +164,32 @@ def test_counts_reach_the_database_every_five_minutes(spark, database, folder):
     assert_rows(database.read(spark, "flow_monitor"), after)
 
 
+def test_counts_reach_the_database_when_idle_and_at_a_stop(spark, database, folder):
+    def wait_for(count):
+        deadline = time.monotonic() + 60
+        while database.read(spark, "flow_monitor").where(f"num_from_kafka = {count}").isEmpty():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    now, stream = 0, SimpleNamespace(isActive=True)
+    monitor = DatabaseMonitor(spark, folder, database, ["ours"], clock=lambda: now)
+    monitor.follow(spark, stream)
+    try:
+        monitor.add(frame_of(spark, "flow_monitor", [("20250101", "ours", 5, 4)]), 0)
+        now = 300
+        wait_for(15)
+        monitor.add(frame_of(spark, "flow_monitor", [("20250101", "ours", 1, 1)]), 1)
+    finally:
+        stream.isActive = False
+    wait_for(16)
+
+
+def test_an_upsert_takes_many_batches_of_statements(spark, database):
+    rows = [(f"{20250101 + n}", "ours", n, 0) for n in range(2100)]
+    database.upsert(frame_of(spark, "flow_monitor", rows), "flow_monitor", ["dt", "topic"])
+    assert_rows(database.read(spark, "flow_monitor"), [*rows, ("20250101", "theirs", 1, 1)])
+
+
 def test_an_upsert_is_all_or_nothing(spark, database):
     before = rows_of(database.read(spark, "flow_monitor"))
     changes = frame_of(spark, "flow_monitor", [("20250101", "ours", 0, 0), ("20250101", "a name too long", 0, 0)])

@@ -7,6 +7,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import signal
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -19,15 +20,17 @@ from topicflow import jobs, models, reports
 from topicflow.job_file import BadJobFile, JobFile
 from topicflow.jobs.addresses import publish_ranges
 from topicflow.jobs.history import DailyBackfill, RecoverableTable
-from topicflow.plans.compile import TopicConfig
+from topicflow.jobs.requeue import requeue
+from topicflow.plans.compile import TopicConfig, read_configs
 from topicflow.plans.known_topics import SCHEMAS, TRACKING
 from topicflow.plans.schema import TopicSchema
 from topicflow.plans.user_sql import Refusal
 from topicflow.reports.enrichment import query_events
 from topicflow.session import build_session
+from topicflow.sinks.compacted_table import TARGET_FILE_BYTES, CompactedTable
 from topicflow.sources.address_file import read_address_lines
 from topicflow.sources.records import read_records
-from topicflow.sources.tables import read_table
+from topicflow.sources.tables import load_regions, read_table
 from topicflow.streaming.reload import RELEASED_TABLES, Releases
 
 
@@ -54,7 +57,8 @@ def _stream(arguments: argparse.Namespace) -> None:
     if arguments.once:
         job.catch_up()
     else:
-        job.start(settings.interval_seconds).awaitTermination()
+        signal.signal(signal.SIGTERM, lambda *_: sys.exit())
+        job.run(settings.interval_seconds)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -73,7 +77,7 @@ def _run(arguments: argparse.Namespace) -> None:
     for name, _, text in (setting.partition("=") for setting in arguments.set):
         if name not in list(defaults)[2:]:
             raise UsageError(f"{arguments.name} has no parameter {name}")
-        chosen[name] = date.fromisoformat(text) if isinstance(defaults[name], date) else text
+        chosen[name] = {date: date.fromisoformat, int: int}.get(type(defaults[name]), str)(text)
     _deliver(function(build_session(), arguments.data, **chosen), arguments.output)
 
 
@@ -110,6 +114,19 @@ def _release(arguments: argparse.Namespace) -> None:
     print(f"published release {Releases(spark, arguments.folder).publish(tables)}")
 
 
+def _requeue(arguments: argparse.Namespace) -> None:
+    """Feed a job's quarantine through mended settings; what stays broken goes to the quarantine in the new folder."""
+    spark = build_session()
+    configs = read_configs(read_table(spark, arguments.data, arguments.settings))
+    requeue(spark, arguments.quarantine, arguments.folder, configs, load_regions(spark, arguments.data))
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files of a landed table, and name the folders that this makes obsolete."""
+    for folder in CompactedTable.existing(build_session(), arguments.table).compact(arguments.target_bytes):
+        print(folder)
+
+
 def _schema(arguments: argparse.Namespace) -> TopicSchema:
     declared = arguments.schema.read_text(encoding="utf-8") if arguments.schema else SCHEMAS.get(arguments.topic)
     return TopicConfig(arguments.topic, schema=declared).usable_schema()
@@ -155,7 +172,13 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first-day", type=date.fromisoformat, default=date.min)
     backfill.add_argument("--last-day", type=date.fromisoformat, default=date.max)
     command(_recover, data, folder, topic)
-    command(_addresses, folder).add_argument("address_file")
+    command(_addresses, folder).add_argument("address_file", help="a file, a folder or a pattern")
+    mended = command(_requeue, data, folder)
+    mended.add_argument("quarantine")
+    mended.add_argument("--settings", choices=["topic_configs", "topic_configs_next"], default="topic_configs_next")
+    compact = command(_compact)
+    compact.add_argument("table")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     release = command(_release, data, folder)
     release.add_argument("--table", action="append", choices=RELEASED_TABLES, help="publish only this table")
     return parser

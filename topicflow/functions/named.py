@@ -75,6 +75,11 @@ def written_out(sql_text: str) -> str:
     return _BRACKET.sub(replace, sql_text)
 
 
+def settings_for(sql_text: str) -> dict[str, str]:
+    """What a written-out text needs while it runs. Spark cannot broadcast by a key that reads the ranges."""
+    return {"spark.sql.autoBroadcastJoinThreshold": "-1"} if _SORTED_RANGES_VIEW in sql_text else {}
+
+
 def _define(spark: SparkSession, signature: str, result: str, body: str) -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS {result} RETURN {body}")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -20,7 +20,8 @@ from topicflow.sinks.messages import BrokerSink
 from topicflow.sinks.monitor import DatabaseMonitor
 from topicflow.sources.address_file import accepted_ranges, read_address_lines
 from topicflow.sources.database import Database
-from topicflow.sources.records import BrokerSource, FolderSource, RecordSource
+from topicflow.sources.feeds import Feed
+from topicflow.sources.records import BrokerSource, FolderSource, RecordSource, StoredSpans
 from topicflow.sources.tables import TABLE_SCHEMAS
 from topicflow.streaming.cleaning import CleaningJob, Planner
 from topicflow.streaming.job import BATCH_INTERVAL_SECONDS, StreamJob
@@ -54,10 +55,11 @@ class JobFile:
     Attributes:
         mode: which job runs; one of the three kinds of modes above.
         folder: where the job keeps its progress, state and outputs.
-        source: the arguments of a ``BrokerSource``, or with ``path`` those of a ``FolderSource``.
+        source: the arguments of a ``BrokerSource``, with ``path`` those of a ``FolderSource``, and with
+            ``span_ms`` as well those of ``StoredSpans``.
         interval_seconds: the time from the start of one batch to the next.
         ranges: a Parquet table of address ranges, read at the start.
-        address_file: instead of ``ranges``, a text release whose accepted lines are used.
+        address_file: instead of ``ranges``, a text release (file, folder or pattern) whose accepted lines are used.
         topics: for each topic to clean, its ``output_topic``, ``schema`` and ``sql_text``, as its mode needs
             them. The four main topics need no schema.
         topic_table: a Parquet table with the same for further topics.
@@ -66,7 +68,10 @@ class JobFile:
         database: the arguments of a ``Database``. It gets the flow counts, and has the rules unless a folder does.
         counts_so_far: a Parquet table of flow counts to continue from.
         sink: the arguments of a ``BrokerSink``. Without it, messages go to ``<folder>/messages``.
-        tuning: further arguments of a stateful job, such as ``max_lateness`` or ``period_ms``.
+        strict_sql: whether SQL and filters fail on a bad cast or a division by zero, instead of giving null.
+        feeds: for a stateful job, the ``topic``, ``schema`` and ``columns`` of the ``Feed`` that it reads as
+            ``events`` or as ``pushes``, if these are not the main topics.
+        tuning: further arguments of a stateful job, such as ``period_ms`` or ``state_partitions``.
     """
 
     mode: str
@@ -82,6 +87,8 @@ class JobFile:
     database: Mapping[str, Any] | None = field(default=None, repr=False)
     counts_so_far: str | None = None
     sink: Mapping[str, Any] | None = field(default=None, repr=False)
+    strict_sql: bool = False
+    feeds: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     tuning: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
@@ -96,15 +103,18 @@ class JobFile:
         return settings
 
     def record_source(self) -> RecordSource:
+        if "span_ms" in self.source:
+            return _construct(StoredSpans, self.source)
         return _construct(FolderSource if "path" in self.source else BrokerSource, self.source)
 
     def build(self, spark: SparkSession) -> StreamJob:
         """Read the rules and address ranges, and return the job, ready to start."""
         basics = spark, self.record_source(), self.folder
+        options = {**self.tuning, **{role: _feed(settings) for role, settings in self.feeds.items()}}
         if self.mode in STATEFUL_MODES:
-            return STATEFUL_MODES[self.mode](*basics, **self.tuning)
+            return STATEFUL_MODES[self.mode](*basics, **options)
         if self.mode in REGIONAL_MODES:
-            return REGIONAL_MODES[self.mode](*basics, self._required_regions(spark), **self.tuning)
+            return REGIONAL_MODES[self.mode](*basics, self._required_regions(spark), **options)
 
         database = _construct(Database, self.database) if self.database else None
         sink = _construct(BrokerSink, self.sink) if self.sink else None
@@ -120,14 +130,13 @@ class JobFile:
         if self.mode == "schemaless":
             return schemaless_plans(spark, configs, self._required_regions(spark))
         if self.mode != "rules":
-            return sql_plans(spark, configs, self._regions(spark), per_record=self.mode == "sql")
+            return sql_plans(spark, configs, self._regions(spark), self.mode == "sql", self.strict_sql)
         if self.releases:
-            return ReloadingPlanner(spark, Releases(spark, self.releases), configs, self.folder)
-        if self.rules:
-            return rule_plans(spark, configs, RuleCatalog.stored(spark, self.rules), self._regions(spark))
-        if database:
-            return rule_plans(spark, configs, RuleCatalog(partial(database.read, spark)), self._regions(spark))
-        raise BadJobFile("mode rules needs rules, releases or a database")
+            return ReloadingPlanner(spark, Releases(spark, self.releases), configs, self.folder, self.strict_sql)
+        if not self.rules and not database:
+            raise BadJobFile("mode rules needs rules, releases or a database")
+        catalog = RuleCatalog.stored(spark, self.rules) if self.rules else RuleCatalog(partial(database.read, spark))
+        return rule_plans(spark, configs, catalog, self._regions(spark), self.strict_sql)
 
     def _topic_configs(self, spark: SparkSession) -> list[TopicConfig]:
         stored = read_configs(_read(spark, "topic_configs", self.topic_table)) if self.topic_table else []
@@ -156,6 +165,11 @@ def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
+def _feed(settings: Mapping[str, Any]) -> Feed:
+    feed = _construct(Feed, settings)
+    return replace(feed, schema=TopicConfig(feed.topic, schema=feed.schema).usable_schema())
+
+
 def _construct(kind: type, settings: Mapping[str, Any]) -> Any:
     """An object from its section of the file. In ``options``, $NAME stands for an environment variable."""
     arguments = dict(settings)

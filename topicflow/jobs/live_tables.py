@@ -1,15 +1,17 @@
-"""The stateful streaming jobs, run over the stored log."""
+"""The stateful streaming jobs, run over the stored log. Its batches span days, so their state is kept by day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.epochs import HOUR_MS, LOGGED_MS, epoch_ms, slot
-from topicflow.operators.regions import UNKNOWN
-from topicflow.session import new_folder
-from topicflow.sources.records import POSITION, stored_log
-from topicflow.sources.tables import load_regions
+from topicflow.functions.epochs import DAY_MS, HOUR_MS, LOGGED_MS, epoch_ms, slot
+from topicflow.operators.lookups import join_with_nulls
+from topicflow.operators.regions import UNKNOWN, RegionIndex
+from topicflow.session import new_folder, pinned
+from topicflow.sinks.compacted_table import TARGET_FILE_BYTES
+from topicflow.sources.records import POSITION, StoredSpans, stored_log
+from topicflow.sources.tables import load_regions, table_path
 from topicflow.streaming.landing import EVENT_HOUR, HourlyLanding
 from topicflow.streaming.lateness import LateRecordSplit
 from topicflow.streaming.push_opens import PushOpenMatch
@@ -37,6 +39,18 @@ def land_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_landed_hours(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Land the tracking topic log day by log day, merge each hour's small files, and report the hours as read back."""
+    source = StoredSpans(table_path(data_dir, "topic_records"), DAY_MS)
+    table = HourlyLanding(spark, source, new_folder(spark, "landing"), RegionIndex.empty(spark)).catch_up().events
+    before = pinned(table.folders().groupBy(*EVENT_HOUR).agg(F.expr("sum(n_files) AS n_files_before")), eager=True)
+    table.compact(target_bytes)
+    sizes = F.expr("sum(n_files) AS n_files_after"), F.expr("sum(n_bytes) AS n_bytes")
+    counts = F.expr("count(*) AS n_records"), F.expr("count(DISTINCT clt) AS n_devices")
+    hours = join_with_nulls(table.read(spark).groupBy(*EVENT_HOUR).agg(*counts), before, EVENT_HOUR)
+    return join_with_nulls(hours, table.folders().groupBy(*EVENT_HOUR).agg(*sizes), EVENT_HOUR)
+
+
 def count_region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracking records, clicks and devices per province, in ten-minute windows of event time."""
     job = RegionTraffic(
@@ -57,23 +71,23 @@ def watch_broken_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all topics that have a payload and are no resend within ten minutes."""
-    job = ResendFilter(spark, stored_log(spark, data_dir, in_offset_order=True), new_folder(spark, "resends"))
+    job = ResendFilter(spark, stored_log(spark, data_dir, bytes_per_batch=None), new_folder(spark, "resends"), DAY_MS)
     return job.catch_up().kept.read(spark).select("topic", *POSITION, "msg_key", "payload")
 
 
 def split_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracking records that arrived more than ten minutes behind their partition."""
-    job = LateRecordSplit(spark, stored_log(spark, data_dir, in_offset_order=True), new_folder(spark, "lateness"))
+    job = LateRecordSplit(spark, stored_log(spark, data_dir, bytes_per_batch=None), new_folder(spark, "lateness"))
     return job.catch_up().late.read(spark).select(*POSITION, "clt", "time_ms", "behind_ms")
 
 
 def track_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device sessions of the tracking topic, those still open included."""
-    job = LiveSessions(spark, stored_log(spark, data_dir), new_folder(spark, "sessions"))
+    job = LiveSessions(spark, stored_log(spark, data_dir), new_folder(spark, "sessions"), DAY_MS)
     return job.catch_up().sessions.read(spark)
 
 
 def match_push_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered push, with the app opens of its device in the next 30 minutes."""
-    job = PushOpenMatch(spark, stored_log(spark, data_dir), new_folder(spark, "push-opens"))
+    job = PushOpenMatch(spark, stored_log(spark, data_dir), new_folder(spark, "push-opens"), DAY_MS)
     return job.catch_up().receipts.read(spark).drop("time_ms")

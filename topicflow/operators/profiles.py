@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicflow.functions.labels import gender_label
 from topicflow.operators.ordered import in_range_chunks, latest, total, with_earlier
 from topicflow.plans.known_topics import PROFILES
-from topicflow.sources.records import timed_records
+from topicflow.sources.feeds import timed_records
 
 _END_OF_TIME = 2**63 - 1
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -15,11 +15,8 @@ from topicflow.operators.regions import RegionIndex
 from topicflow.plans.rule_catalog import RuleCatalog
 from topicflow.plans.schema import TopicSchema, UnusableSchema
 from topicflow.plans.topic_plans import DeclaredPlan, OutputField, RulePlan, SchemalessPlan, SqlPlan, TopicPlan
-from topicflow.plans.user_sql import Refusal, SqlChecker
-from topicflow.session import concurrently, small_frame
-from topicflow.sources.tables import TABLE_SCHEMAS
-
-SETTINGS_LIMIT = 1_000_000
+from topicflow.plans.user_sql import Refusal, SqlChecker, user_sql_settings
+from topicflow.session import concurrently, configured
 
 
 @dataclass(frozen=True)
@@ -45,16 +42,22 @@ class TopicConfig:
 
 @dataclass(frozen=True)
 class PlanSet:
-    """The plans of the topics that run, and the reason why each other topic was refused."""
+    """The plans of the topics that run, and the reason why each other topic was refused.
+
+    With ``strict``, their SQL and filters fail on a bad cast or a division by zero, instead of giving null.
+    With ``reads_refused``, refused topics are read as well, and their records go to the quarantine.
+    """
 
     plans: dict[str, TopicPlan]
     refused: dict[str, str] = field(default_factory=dict)
     regions: RegionIndex | None = None
+    strict: bool = False
+    reads_refused: bool = False
 
     @property
     def topics(self) -> list[str]:
         """The topics to subscribe to."""
-        return sorted(self.plans)
+        return sorted([*self.plans, *(self.refused if self.reads_refused else ())])
 
     def for_batch(self, spark: SparkSession, batch_id: int) -> PlanSet:
         """These plans, with ``parse_region`` pointed at their address ranges in the stream's session."""
@@ -63,21 +66,13 @@ class PlanSet:
         return self
 
 
-def collect_settings(rows: DataFrame) -> list[Row]:
-    """Bring configuration into the program that plans a job. Fails if it is too large to be that."""
-    settings = rows.coalesce(1).limit(SETTINGS_LIMIT + 1).collect()
-    if len(settings) > SETTINGS_LIMIT:
-        raise ValueError(f"more than {SETTINGS_LIMIT} rows of settings")
-    return settings
-
-
 def read_configs(topic_configs: DataFrame) -> list[TopicConfig]:
-    rows = collect_settings(topic_configs.select("topic", "output_topic", "schema_json", "sql_text"))
-    return [TopicConfig(*row) for row in rows]
+    """The settings of each topic, for the program that plans a job."""
+    return [TopicConfig(*row) for row in topic_configs.select("topic", "output_topic", "schema_json", "sql_text").collect()]
 
 
 def _plan_each(
-    spark: SparkSession, configs: Iterable[TopicConfig], plan: Callable[[TopicConfig], TopicPlan]
+    spark: SparkSession, configs: Iterable[TopicConfig], plan: Callable[[TopicConfig], TopicPlan], strict: bool = False
 ) -> PlanSet:
     def attempt(config: TopicConfig) -> TopicPlan | Refusal:
         try:
@@ -86,11 +81,13 @@ def _plan_each(
             return refusal
 
     configs = list(configs)
-    outcomes = concurrently(spark, (partial(attempt, config) for config in configs))
+    with configured(spark, user_sql_settings(strict)):
+        outcomes = concurrently(spark, (partial(attempt, config) for config in configs))
     by_topic = {config.topic: outcome for config, outcome in zip(configs, outcomes, strict=True)}
     return PlanSet(
         plans={topic: outcome for topic, outcome in by_topic.items() if isinstance(outcome, TopicPlan)},
         refused={topic: str(outcome) for topic, outcome in by_topic.items() if isinstance(outcome, Refusal)},
+        strict=strict,
     )
 
 
@@ -99,10 +96,6 @@ def _checker(spark: SparkSession, regions: RegionIndex) -> SqlChecker:
     return SqlChecker(spark)
 
 
-def _no_regions(spark: SparkSession) -> RegionIndex:
-    return RegionIndex(small_frame(spark, [], TABLE_SCHEMAS["ip_ranges"]), block_bits=0, fits_broadcast=True)
-
-
 def _refuse_repeats(names: Iterable[str]) -> None:
     repeated = sorted(name for name, count in Counter(names).items() if count > 1)
     if repeated:
@@ -110,7 +103,11 @@ def _refuse_repeats(names: Iterable[str]) -> None:
 
 
 def sql_plans(
-    spark: SparkSession, configs: Collection[TopicConfig], regions: RegionIndex | None = None, per_record: bool = True
+    spark: SparkSession,
+    configs: Collection[TopicConfig],
+    regions: RegionIndex | None = None,
+    per_record: bool = True,
+    strict: bool = False,
 ) -> PlanSet:
     """Run each topic through its SQL, or pass it on decoded if it has none.
 
@@ -118,7 +115,7 @@ def sql_plans(
     in an unknown region.
     """
     has_sql = any(config.sql_text is not None for config in configs)
-    regions = (regions or _no_regions(spark)) if has_sql else None
+    regions = (regions or RegionIndex.empty(spark)) if has_sql else None
     checker = _checker(spark, regions) if has_sql else None
 
     def plan(config: TopicConfig) -> TopicPlan:
@@ -130,7 +127,7 @@ def sql_plans(
         _refuse_repeats(result.names)
         return SqlPlan(config.topic, output_topic, schema, sql_text, result, per_record)
 
-    return replace(_plan_each(spark, configs, plan), regions=regions)
+    return replace(_plan_each(spark, configs, plan, strict), regions=regions)
 
 
 def schemaless_plans(spark: SparkSession, configs: Collection[TopicConfig], regions: RegionIndex) -> PlanSet:
@@ -139,36 +136,38 @@ def schemaless_plans(spark: SparkSession, configs: Collection[TopicConfig], regi
 
 
 def rule_plans(
-    spark: SparkSession, configs: Collection[TopicConfig], catalog: RuleCatalog, regions: RegionIndex | None = None
+    spark: SparkSession,
+    configs: Collection[TopicConfig],
+    catalog: RuleCatalog,
+    regions: RegionIndex | None = None,
+    strict: bool = False,
 ) -> PlanSet:
     """Take each topic's filter, projection and output topic from the rule tables, read once.
 
-    Only the schema comes from the topic's settings.
+    Only the schema comes from the topic's settings. The rules leave the executors as one row per served topic.
     """
     topics = [config.topic for config in configs]
-    regions = regions or _no_regions(spark)
-    mapping_rows, filter_rows, checker = concurrently(
+    regions = regions or RegionIndex.empty(spark)
+    in_order = "sort_array(collect_list(struct(rule_id, list_position, output_topic, input_field, udf, output_field)))"
+    served = catalog.mappings().where(F.col("input_topic").isin(topics))
+    mappings, conditions, checker = concurrently(
         spark,
         [
-            lambda: collect_settings(catalog.mappings().where(F.col("input_topic").isin(topics))),
-            lambda: collect_settings(catalog.filters().where(F.col("topic").isin(topics))),
+            lambda: dict(served.groupBy("input_topic").agg(F.expr(in_order)).collect()),
+            lambda: dict(catalog.filters().where(F.col("topic").isin(topics)).select("topic", "filter_sql").collect()),
             lambda: _checker(spark, regions),
         ],
     )
-    mappings = defaultdict(list)
-    for row in sorted(mapping_rows, key=lambda row: (row.rule_id, row.list_position)):
-        mappings[row.input_topic].append(row)
-    conditions = {row.topic: row.filter_sql for row in filter_rows}
 
     def plan(config: TopicConfig) -> TopicPlan:
         schema, condition = config.usable_schema(), conditions.get(config.topic)
-        output_topic = _only_output_topic(mappings[config.topic])
+        output_topic = _only_output_topic(mappings.get(config.topic, []))
         outputs = _output_fields(mappings[config.topic], schema)
         if condition is not None:
             checker.check_condition(schema, condition)
         return RulePlan(config.topic, output_topic, schema, condition, outputs)
 
-    return replace(_plan_each(spark, configs, plan), regions=regions)
+    return replace(_plan_each(spark, configs, plan, strict), regions=regions)
 
 
 def _only_output_topic(mappings: Sequence[Row]) -> str:

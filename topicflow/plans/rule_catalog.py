@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.text import whole_number
-from topicflow.sources.tables import read_table
+from topicflow.sources.tables import NEXT_RELEASE, read_table
 
 RULE_TABLES = ("topic_info", "topic_fields", "topic_flows", "transform_rules", "rule_udfs", "validation_rules")
+_EDITED_TABLES = ("topic_fields", "transform_rules", "validation_rules")
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,11 @@ class RuleCatalog:
     def stored(cls, spark: SparkSession, data_dir: str) -> RuleCatalog:
         return cls(partial(read_table, spark, data_dir))
 
+    @classmethod
+    def next_release(cls, spark: SparkSession, data_dir: str) -> RuleCatalog:
+        """The stored catalogue with the next release of its fields and rules."""
+        return cls(lambda name: read_table(spark, data_dir, name + NEXT_RELEASE if name in _EDITED_TABLES else name))
+
     def _topics(self, side: str) -> DataFrame:
         return self.table("topic_info").selectExpr(f"id AS {side}_topic_id", f"topic_name AS {side}_topic")
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from topicflow.functions.json_text import encode_record
+from topicflow.functions.named import settings_for
 from topicflow.functions.text import identifier, literal
 from topicflow.operators.decode import decode
 from topicflow.operators.regions import RegionIndex
@@ -20,7 +22,12 @@ from topicflow.plans.schema import TopicSchema
 from topicflow.plans.user_sql import as_view, enclosed, query_over
 from topicflow.session import union_all
 
-_ORIGIN = ("log_day", "partition_no", "msg_offset")
+_ORIGIN = ("topic", "log_day", "partition_no", "msg_offset")
+_NO_POSITION = "CAST(NULL AS INT) AS partition_no, CAST(NULL AS BIGINT) AS msg_offset"
+_PAYLOAD = f"{encode_record('struct(result.*)')} AS payload"
+
+# The records of one topic and log day within a batch.
+Part = tuple[str, date]
 
 
 @dataclass(frozen=True)
@@ -28,13 +35,23 @@ class TopicPlan(ABC):
     topic: str
     output_topic: str
 
+    @property
+    def shape(self) -> TopicPlan:
+        """The plan without its two topics. Topics of equal shape are decoded and cleaned together."""
+        return replace(self, topic="", output_topic="")
+
+    @property
+    def settings(self) -> dict[str, str]:
+        """SQL settings that must hold while the messages are computed."""
+        return {}
+
     @abstractmethod
     def judge(self, records: DataFrame) -> DataFrame:
         """Add ``record``, ``bad_fields`` and ``reason``, which is null for a sound record."""
 
     @abstractmethod
-    def messages(self, sound: DataFrame, days: Collection[date]) -> DataFrame:
-        """``log_day``, position and JSON ``payload`` of the messages for sound records of the given log days."""
+    def messages(self, sound: DataFrame, parts: Collection[Part]) -> DataFrame:
+        """``topic``, ``log_day``, position and JSON ``payload`` of the messages for the sound records of some parts."""
 
 
 @dataclass(frozen=True)
@@ -46,7 +63,7 @@ class SchemalessPlan(TopicPlan):
     def judge(self, records: DataFrame) -> DataFrame:
         return clean_schemaless(records, self.regions)
 
-    def messages(self, sound: DataFrame, days: Collection[date]) -> DataFrame:
+    def messages(self, sound: DataFrame, parts: Collection[Part]) -> DataFrame:
         return sound.selectExpr(*_ORIGIN, "record AS payload")
 
 
@@ -64,7 +81,7 @@ class DeclaredPlan(TopicPlan):
     def judge(self, records: DataFrame) -> DataFrame:
         return decode(records, self.schema)
 
-    def messages(self, sound: DataFrame, days: Collection[date]) -> DataFrame:
+    def messages(self, sound: DataFrame, parts: Collection[Part]) -> DataFrame:
         return sound.selectExpr(*_ORIGIN, f"{encode_record('record')} AS payload")
 
 
@@ -72,47 +89,51 @@ class DeclaredPlan(TopicPlan):
 class SqlPlan(DeclaredPlan):
     """Publishes the rows of a user's query on the decoded records.
 
-    A query that is not ``per_record`` sees each batch whole, and its messages are counted on the
-    batch's last log day.
+    A query that is not ``per_record`` sees its topic's share of a batch whole, cut only at midnight of log
+    time, so that every message counts on a day. ``keeps_position`` traces each message of a query per
+    record back to its record, at the price of a join.
     """
 
     sql_text: str
     result: StructType
     per_record: bool
+    keeps_position: bool = False
+
+    @property
+    def settings(self) -> dict[str, str]:
+        return settings_for(self.sql_text)
 
     @property
     def output_types(self) -> dict[str, str]:
         return {column.name: column.dataType.simpleString() for column in self.result}
 
-    def messages(self, sound: DataFrame, days: Collection[date]) -> DataFrame:
+    def messages(self, sound: DataFrame, parts: Collection[Part]) -> DataFrame:
         spark = sound.sparkSession
-        with as_view(sound.select("log_day", "record")) as view:
-            records = f"SELECT record.* FROM {view}"
-            if len(days) == 1 or not self.per_record:
-                return spark.sql(self._for_day(records, max(days)))
-            try:
-                return spark.sql(self._for_each_day(records, days))
-            except AnalysisException:
-                return union_all(
-                    spark.sql(self._for_day(f"{records} WHERE log_day = DATE'{day}'", day)) for day in days
-                )
-
-    @staticmethod
-    def _select(log_day: str) -> str:
-        position = "CAST(NULL AS INT) AS partition_no, CAST(NULL AS BIGINT) AS msg_offset"
-        return f"SELECT {log_day} AS log_day, {position}, {encode_record('struct(result.*)')} AS payload"
-
-    def _for_day(self, records: str, day: date) -> str:
-        return self._select(f"DATE'{day}'") + f" FROM ({query_over(records, self.sql_text)}) result"
-
-    def _for_each_day(self, records: str, days: Collection[date]) -> str:
-        """The query as a lateral subquery of the days, which Spark runs in one pass.
-
-        This gives every message its record's log day, although the user selects no such column.
+        with as_view(sound.select(*_ORIGIN, "record")) as view:
+            if self.per_record and (len(parts) > 1 or self.keeps_position):
+                with suppress(AnalysisException):
+                    return spark.sql(self._for_all_parts(view, parts))
+            return union_all(spark.sql(self._for_part(view, *part)) for part in sorted(parts))
+
+    def _for_part(self, view: str, topic: str, day: date) -> str:
+        records = f"SELECT record.* FROM {view} WHERE topic = {literal(topic)} AND log_day = DATE'{day}'"
+        origin = f"{literal(topic)} AS topic, DATE'{day}' AS log_day, {_NO_POSITION}"
+        return f"SELECT {origin}, {_PAYLOAD} FROM ({query_over(records, self.sql_text)}) result"
+
+    def _for_all_parts(self, view: str, parts: Collection[Part]) -> str:
+        """The query as a lateral subquery of the parts, which Spark runs in one pass.
+
+        This gives every message its record's topic and log day, although the user selects no such columns.
         """
-        listed = ", ".join(f"(DATE'{day}')" for day in sorted(days))
-        query = query_over(f"{records} WHERE log_day = days.batch_day", self.sql_text)
-        return f"{self._select('days.batch_day')} FROM VALUES {listed} days(batch_day), LATERAL ({query}) result"
+        listed = ", ".join(f"({literal(topic)}, DATE'{day}')" for topic, day in sorted(parts))
+        keys, origins = _ORIGIN[:2], f"SELECT /*+ BROADCAST(parts) */ *, {_NO_POSITION} FROM VALUES {listed} parts"
+        if self.keeps_position:
+            keys, origins = _ORIGIN, f"SELECT DISTINCT {', '.join(_ORIGIN)} FROM {view}"
+        own = " AND ".join(f"{key} = origins._{key}" for key in keys)
+        query = query_over(f"SELECT record.* FROM {view} WHERE {own}", self.sql_text)
+        names = ", ".join(f"_{name}" for name in _ORIGIN)
+        origin = ", ".join(f"origins._{name} AS {name}" for name in _ORIGIN)
+        return f"SELECT {origin}, {_PAYLOAD} FROM ({origins}) origins({names}), LATERAL ({query}) result"
 
 
 @dataclass(frozen=True)
@@ -137,18 +158,23 @@ class RulePlan(DeclaredPlan):
     def output_types(self) -> dict[str, str]:
         return {output.name: output.sql_type for output in self.outputs}
 
-    def messages(self, sound: DataFrame, days: Collection[date]) -> DataFrame:
+    def messages(self, sound: DataFrame, parts: Collection[Part]) -> DataFrame:
         rows = sound.selectExpr("record.*", f"struct({', '.join(_ORIGIN)}) AS _origin")
         if self.condition is not None:
             rows = rows.where(enclosed(self.condition))
 
-        sources = list(dict.fromkeys((output.function, output.column) for output in self.outputs))
-        calls = (
-            f"{function or ''}({identifier(column)}) AS _{place}" for place, (function, column) in enumerate(sources)
-        )
-        fields = []
-        for output in self.outputs:
-            value = f"_{sources.index((output.function, output.column))}"
-            fields += [literal(output.name), f"{value}[{literal(output.name)}]" if output.is_entry else value]
-        message = encode_record(f"named_struct({', '.join(fields)})")
+        calls, values = self.projection("_")
+        fields = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
+        message = encode_record(f"named_struct({fields})")
         return rows.selectExpr("_origin", *calls).selectExpr("_origin.*", f"{message} AS payload")
+
+    def projection(self, prefix: str) -> tuple[list[str], dict[str, str]]:
+        """Two steps: the calls, as columns numbered after ``prefix``; and each output field in terms of those."""
+        sources = dict.fromkeys((output.function, output.column) for output in self.outputs)
+        names = {source: f"{prefix}{place}" for place, source in enumerate(sources)}
+        calls = [f"{function or ''}({identifier(column)}) AS {name}" for (function, column), name in names.items()]
+        values = {
+            output.name: names[output.function, output.column] + (f"[{literal(output.name)}]" if output.is_entry else "")
+            for output in self.outputs
+        }
+        return calls, values

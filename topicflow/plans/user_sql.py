@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from topicflow.functions.epochs import ZONE
-from topicflow.functions.named import written_out
+from topicflow.functions.named import settings_for, written_out
 from topicflow.functions.text import identifier
 from topicflow.plans.schema import TopicSchema
-from topicflow.session import configured
+from topicflow.session import configured, pinned
 
 RECORDS_VIEW = "tbl_filtered_data"
-USER_SQL_SETTINGS = {"spark.sql.session.timeZone": ZONE}
 
 # The operators of an analysed query whose output for one record does not depend on other records.
 _PER_RECORD_OPERATORS = frozenset(
@@ -46,6 +45,11 @@ class DataError(RuntimeError):
     """A query failed on a value, and not on a lost machine, so trying again cannot help."""
 
 
+def user_sql_settings(strict: bool) -> dict[str, str]:
+    """User SQL runs in the zone UTC+8. Unless it is ``strict``, a bad cast or a division by zero gives null."""
+    return {"spark.sql.session.timeZone": ZONE, "spark.sql.ansi.enabled": str(strict).lower()}
+
+
 @contextmanager
 def data_errors() -> Iterator[None]:
     """Raise the failures of a block that a value caused as ``DataError``, and all others as they are."""
@@ -94,11 +98,15 @@ def _analyse(spark: SparkSession, records_sql: str, sql_text: str) -> tuple[str,
     return sql_text, spark.sql(query_over(records_sql, sql_text))
 
 
-def run_sql(records: DataFrame, sql_text: str) -> DataFrame:
-    """The result of a user's query on the given records, in the zone UTC+8."""
+def run_sql(records: DataFrame, sql_text: str, strict: bool = False) -> DataFrame:
+    """The result of a user's query on the given records, under ``user_sql_settings``."""
     spark = records.sparkSession
-    with configured(spark, USER_SQL_SETTINGS), as_view(records.alias("records")) as view:
-        return _analyse(spark, f"SELECT * FROM {view}", sql_text)[1]
+    with configured(spark, user_sql_settings(strict)), as_view(records.alias("records")) as view:
+        sql_text, result = _analyse(spark, f"SELECT * FROM {view}", sql_text)
+        if (needed := settings_for(sql_text)) and _has_join(result._jdf.queryExecution().analyzed()):
+            with configured(spark, needed):
+                return pinned(result, eager=True)
+        return result
 
 
 class SqlChecker:
@@ -143,6 +151,10 @@ def _items(sequence) -> list:
     return [sequence.apply(index) for index in range(sequence.size())]
 
 
+def _has_join(operator) -> bool:
+    return operator.nodeName() == "Join" or any(map(_has_join, _items(operator.children())))
+
+
 def _combines_records(operator) -> bool:
     """Whether an analysed query brings records together. Spark shows its operators only on the JVM side."""
     live = [(side, child) for side, child in enumerate(_items(operator.children())) if child.isStreaming()]

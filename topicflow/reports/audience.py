@@ -15,7 +15,8 @@ from topicflow.operators.profiles import profile_states
 from topicflow.operators.regions import PLACE
 from topicflow.plans.known_topics import PROFILES, TRACKING
 from topicflow.session import pinned
-from topicflow.sources.records import read_records, timed_records
+from topicflow.sources.feeds import timed_records
+from topicflow.sources.records import read_records
 from topicflow.sources.tables import distinct_events, read_device_events, read_regions, read_table
 
 LINKING_IDS = ("uid", "idfa", "andid")

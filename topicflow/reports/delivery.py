@@ -12,7 +12,8 @@ from topicflow.operators.ordered import greatest, in_fixed_chunks, with_earlier
 from topicflow.operators.percentiles import exact_percentiles
 from topicflow.plans.known_topics import REQUESTS, SCHEMAS, TRACKING
 from topicflow.plans.rule_catalog import RuleCatalog
-from topicflow.sources.records import OFFSETS_PER_CHUNK, read_records, timed_records
+from topicflow.sources.feeds import timed_records
+from topicflow.sources.records import OFFSETS_PER_CHUNK, read_records
 from topicflow.sources.tables import distinct_events, read_daily_volumes, read_events, read_table
 
 CLOCK_TOLERANCE_MS = 5 * MINUTE_MS

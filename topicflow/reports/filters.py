@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicflow.functions.named import register_functions
+from topicflow.functions.text import identifier
 from topicflow.operators.decode import IS_SOUND, decode
-from topicflow.plans.compile import TopicConfig, collect_settings, read_configs
+from topicflow.plans.compile import TopicConfig
 from topicflow.plans.declarations import declarations
 from topicflow.plans.rule_catalog import RuleCatalog
-from topicflow.plans.user_sql import USER_SQL_SETTINGS, DataError, Refusal, SqlChecker, data_errors, enclosed
-from topicflow.session import concurrently, configured, small_frame
+from topicflow.plans.user_sql import DataError, Refusal, SqlChecker, data_errors, enclosed, user_sql_settings
+from topicflow.session import cached, concurrently, configured, small_frame
 from topicflow.sources.records import read_records
 from topicflow.sources.tables import read_regions, read_table
 
@@ -45,27 +46,35 @@ def _tally(rows: DataFrame, conditions: Mapping[int, str]) -> tuple[int, dict[in
 
 
 def _tally_those_that_run(rows: DataFrame, conditions: Mapping[int, str]) -> tuple[int, dict[int, Tally]]:
-    """Like ``_tally``. Only if a condition fails on a value are they tried singly, and that one left out."""
-    with suppress(DataError):
+    """Like ``_tally``, without the conditions that fail on a value, which are found by halving."""
+    try:
         return _tally(rows, conditions)
-    tallies = {}
-    for rule_id, text in conditions.items():
-        with suppress(DataError):
-            tallies |= _tally(rows, {rule_id: text})[1]
-    return rows.count(), tallies
+    except DataError:
+        if len(conditions) <= 1:
+            return rows.count(), {}
+    items = list(conditions.items())
+    (n_rows, first), (_, second) = (_tally_those_that_run(rows, dict(items[start::2])) for start in (0, 1))
+    return n_rows, first | second
 
 
 def try_filters(
     records: DataFrame, config: TopicConfig, filters: Mapping[int, str | None], checker: SqlChecker
 ) -> list[tuple]:
-    """One row of the trial for each of a topic's filters, which are given by rule id; none if no record decodes."""
+    """One row of the trial for each of a topic's filters, which are given by rule id; none if no record decodes.
+
+    The records are decoded once, and only the columns that the filters mention are kept.
+    """
     schema, conditions = config.usable_schema(), {}
     for rule_id, text in filters.items():
         condition = "true" if text is None else text
         with suppress(Refusal):
             checker.check_condition(schema, condition)
             conditions[rule_id] = condition
-    n_records, tallies = _tally_those_that_run(decode(records, schema).where(IS_SOUND).select("record.*"), conditions)
+    mentioned = " ".join(conditions.values()).lower()
+    used = [name for name in schema.columns if "*" in mentioned or identifier(name)[1:-1].lower() in mentioned]
+    decoded = decode(records, schema.narrowed(used)).where(IS_SOUND)
+    with cached(decoded.selectExpr("1", *(f"record.{identifier(name)}" for name in used))) as rows:
+        n_records, tallies = _tally_those_that_run(rows, conditions)
     if n_records == 0:
         return []
     return [
@@ -75,27 +84,21 @@ def try_filters(
 
 
 def filter_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every stored filter, superseded ones too, would keep and drop of its topic's records."""
+    """What every stored filter, superseded ones too, would keep and drop of its topic's records.
+
+    Filters run strictly here, so one that meets a value it cannot cast is reported as not valid.
+    """
     present = read_table(spark, data_dir, "topic_records").select("topic").distinct()
     stored = read_table(spark, data_dir, "topic_configs")
     usable = stored.join(declarations(stored), "topic", "semi").join(present, "topic", "semi")
-    configs, rules, _ = concurrently(
-        spark,
-        [
-            lambda: read_configs(usable),
-            lambda: collect_settings(RuleCatalog.stored(spark, data_dir).validation_rules()),
-            lambda: register_functions(spark, read_regions(spark, data_dir)),
-        ],
-    )
-    filters = defaultdict(dict)
-    for rule in rules:
-        filters[rule.topic][rule.rule_id] = rule.filter_sql
-
+    rules = RuleCatalog.stored(spark, data_dir).validation_rules()
+    per_topic = rules.groupBy("topic").agg(F.expr("map_from_entries(collect_list(struct(rule_id, filter_sql)))"))
+    topics = usable.select("topic", "schema_json").join(per_topic, "topic")
+    tried, _ = concurrently(spark, [topics.collect, lambda: register_functions(spark, read_regions(spark, data_dir))])
     checker = SqlChecker(spark)
     trials = [
-        partial(try_filters, read_records(spark, data_dir, config.topic), config, filters[config.topic], checker)
-        for config in configs
-        if config.topic in filters
+        partial(try_filters, read_records(spark, data_dir, topic), TopicConfig(topic, schema=schema), filters, checker)
+        for topic, schema, filters in tried
     ]
-    with configured(spark, USER_SQL_SETTINGS):
+    with configured(spark, user_sql_settings(strict=True)):
         return small_frame(spark, (row for rows in concurrently(spark, trials) for row in rows), _TRIAL_SCHEMA)

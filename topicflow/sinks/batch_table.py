@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicflow.session import column_names, small_frame
 from topicflow.storage import Storage
@@ -27,22 +27,20 @@ class BatchTable:
     split_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.select(*column_names(self.schema))
-        if not self.split_by:
-            rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-            return
+        if self.split_by:
+            self.write_numbered(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        else:
+            rows.select(*column_names(self.schema)).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def write_numbered(self, rows: DataFrame) -> None:
+        """Replace the folders of a split table that the rows name by their splits and ``batch_id``."""
         (
-            rows.selectExpr("*", f"{batch_id}L AS batch_id")
+            rows.select(*column_names(self.schema), "batch_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.split_by, "batch_id")
             .parquet(self.path)
         )
 
-    def read_batches(self, spark: SparkSession, batch_ids: Collection[int]) -> DataFrame:
-        """The rows of some batches of a table that is not split, without listing the others."""
-        paths = [f"{self.path}/batch_id={batch_id}" for batch_id in batch_ids]
-        return spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(spark, [], self.schema)
-
     def read(self, spark: SparkSession) -> DataFrame:
         return read_folder(spark, self.path, f"{self.schema}, batch_id bigint")

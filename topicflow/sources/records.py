@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.epochs import time_ms
-from topicflow.operators.decode import sound_records
-from topicflow.plans.known_topics import SCHEMAS
+from topicflow.functions.epochs import DAY_MS, LOGGED_MS, OFFSET_MS, slot
 from topicflow.sources.tables import TABLE_SCHEMAS, read_table, spare_cores, spread, table_path
 from topicflow.storage import Storage
 
 POSITION = ("partition_no", "msg_offset")
 # How many offsets of a partition one task scans in order.
 OFFSETS_PER_CHUNK = 2**18
-_BACKLOG_BYTES_PER_CORE = 64 * 2**20
+BACKLOG_BYTES = 64 * 2**30
 
 
 class RecordSource(Protocol):
@@ -51,6 +49,34 @@ class FolderSource:
         return records.repartition(self.partitions, *POSITION) if self.partitions else records
 
 
+@dataclass(frozen=True)
+class StoredSpans:
+    """A complete stored log, to be caught up on in one batch per ``span_ms`` of log time, counted from midnight.
+
+    So the batches are the same for any files and any cluster. It serves jobs that keep no state in Spark.
+    """
+
+    path: str
+    span_ms: int = DAY_MS
+
+    def stream(self, spark: SparkSession, topics: Collection[str] | None = None) -> DataFrame:
+        records = spread(self._read(spark), *POSITION)
+        return records if topics is None else records.where(F.col("topic").isin(sorted(topics)))
+
+    def spans(self, spark: SparkSession) -> set[int]:
+        """The numbers of the spans that have records."""
+        numbers = self._read(spark).selectExpr(slot(f"{LOGGED_MS} + {OFFSET_MS}", self.span_ms))
+        return {number for (number,) in numbers.distinct().collect()}
+
+    def holds(self, span: int) -> str:
+        """The condition for a span's records, in a form by which Parquet skips the rest."""
+        start_ms = span * self.span_ms - OFFSET_MS
+        return f"logged_at >= timestamp_millis({start_ms}) AND logged_at < timestamp_millis({start_ms + self.span_ms})"
+
+    def _read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(TABLE_SCHEMAS["topic_records"]).parquet(self.path)
+
+
 @dataclass(frozen=True)
 class BrokerSource:
     """Kafka topics, read under a consumer group; needs Spark's Kafka connector.
@@ -91,23 +117,16 @@ def from_broker_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def stored_log(spark: SparkSession, data_dir: str, in_offset_order: bool = False) -> FolderSource:
-    """The table ``topic_records`` as the source of a stream, in batches that fit the cluster's cache.
+def stored_log(spark: SparkSession, data_dir: str, bytes_per_batch: int | None = BACKLOG_BYTES) -> FolderSource:
+    """The table ``topic_records`` as the source of a job whose result does not depend on where batches end.
 
-    Stored files may hold any offsets, so a job that needs them in order gets one batch of all files.
+    Stored files may hold any offsets, so a job that needs them in order passes None, for one batch of all files.
     """
-    batch_bytes = None if in_offset_order else _BACKLOG_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     partitions = spare_cores(read_table(spark, data_dir, "topic_records"))
-    return FolderSource(table_path(data_dir, "topic_records"), bytes_per_batch=batch_bytes, partitions=partitions)
+    return FolderSource(table_path(data_dir, "topic_records"), bytes_per_batch=bytes_per_batch, partitions=partitions)
 
 
 def read_records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """The stored records of one topic or of all, spread over the cores for parsing."""
     records = read_table(spark, data_dir, "topic_records")
     return spread(records if topic is None else records.where(F.col("topic") == topic), *POSITION)
-
-
-def timed_records(records: DataFrame, topic: str, columns: Sequence[str]) -> DataFrame:
-    """The records of a known topic that decode and have a time, with ``time_ms`` and the given columns."""
-    sound = sound_records(records.where(F.col("topic") == topic), SCHEMAS[topic], [*columns, "server_time"])
-    return sound.selectExpr("*", f"{time_ms()} AS time_ms").where("time_ms IS NOT NULL").drop("server_time")

@@ -10,6 +10,9 @@ from topicflow.operators.regions import RegionIndex
 from topicflow.plans.known_topics import SCHEMAS, TRACKING
 from topicflow.session import pinned
 
+# A table with this ending is the next release of the one without it, and has the same columns.
+NEXT_RELEASE = "_next"
+
 TABLE_SCHEMAS = {
     "topic_records": (
         "topic string, partition_no int, msg_offset bigint, logged_at timestamp, msg_key string, payload string"
@@ -34,7 +37,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its known schema, which saves a look into its files."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name.removesuffix(NEXT_RELEASE)]).parquet(table_path(data_dir, name))
 
 
 def read_regions(spark: SparkSession, data_dir: str) -> RegionIndex:

@@ -77,6 +77,10 @@ class Storage:
     def discard_own(self, keep: Collection[str]) -> None:
         """Remove what this object has published or handed out, except the given paths."""
         for path in self._made.difference(keep):
-            files, location = self._locate(path)
-            files.delete(location, True)
+            self.remove(path)
             self._made.remove(path)
+
+    def remove(self, path: str) -> None:
+        """Remove a file or folder that the caller has written itself in this run."""
+        files, location = self._locate(path)
+        files.delete(location, True)

@@ -9,14 +9,15 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from topicflow.plans.user_sql import USER_SQL_SETTINGS
+from topicflow.functions.epochs import ZONE
 from topicflow.session import configured
-from topicflow.sources.records import RecordSource
+from topicflow.sources.records import RecordSource, StoredSpans
+from topicflow.storage import Storage
 
 BATCH_INTERVAL_SECONDS = 5
 
 _BATCH_SETTINGS = {
-    **USER_SQL_SETTINGS,
+    "spark.sql.session.timeZone": ZONE,
     # A batch is cached for seconds, so compressing it does not pay, nor does sorting it before a write.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.maxConcurrentOutputFileWriters": "8",
@@ -61,13 +62,17 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch."""
 
+    def prepare(self) -> None:
+        """Called before each run reads its first record."""
+        self.batches_of_run = range(0)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.apply(batch, batch_id)
         self.batches_of_run = range(self.batches_of_run.start if self.batches_of_run else batch_id, batch_id + 1)
 
     def start(self, interval_seconds: float | None = BATCH_INTERVAL_SECONDS) -> StreamingQuery:
         """Run a batch every few seconds, or with None until all that has arrived is done."""
-        self.batches_of_run = range(0)
+        self.prepare()
         if interval_seconds is None:
             trigger = {"availableNow": True}
         else:
@@ -84,5 +89,27 @@ class StreamJob(ABC):
 
     def catch_up(self: Job) -> Job:
         """Process all that has arrived since the saved progress, then stop."""
-        self.start(interval_seconds=None).awaitTermination()
+        if isinstance(self.source, StoredSpans):
+            self._replay(self.source)
+        else:
+            self.start(interval_seconds=None).awaitTermination()
         return self
+
+    def run(self, interval_seconds: float = BATCH_INTERVAL_SECONDS) -> None:
+        """Run a batch every few seconds, until one fails or the program is interrupted."""
+        query = self.start(interval_seconds)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _replay(self, source: StoredSpans) -> None:
+        """Give each span of a stored log a batch of its own, and note it as done once that is written."""
+        self.prepare()
+        storage, notes = Storage(self.spark), f"{self.progress_path}/spans"
+        done = set(map(int, storage.names(notes)))
+        with configured(self.spark, {**_BATCH_SETTINGS, **self.settings()}):
+            records = self.stream()
+            for batch_id, span in enumerate(sorted(source.spans(self.spark) - done), start=len(done)):
+                self._run_batch(records.where(source.holds(span)), batch_id)
+                storage.publish_text(f"{notes}/{span}", str(batch_id))

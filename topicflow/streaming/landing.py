@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from topicflow.functions.epochs import calendar_columns, epoch_ms
 from topicflow.operators.decode import IS_BROKEN, IS_SOUND, decode, for_cache
 from topicflow.operators.regions import RegionIndex
-from topicflow.plans.known_topics import SCHEMAS, TRACKING
 from topicflow.session import cached, concurrently
 from topicflow.sinks.batch_table import BatchTable
+from topicflow.sinks.compacted_table import CompactedTable
 from topicflow.sinks.quarantine import QUARANTINE_SCHEMA
+from topicflow.sources.feeds import TRACKING_FEED, Feed
 from topicflow.sources.records import POSITION, RecordSource
 from topicflow.streaming.job import StreamJob
 
 EVENT_HOUR = ("year", "month", "day", "hour")
-LANDED_SCHEMA = (
-    f"partition_no int, msg_offset bigint, logged_at timestamp, {SCHEMAS[TRACKING].ddl},"
-    " country string, province string, city string, year bigint, month bigint, day bigint, hour bigint"
-)
+_ADDED_COLUMNS = "country string, province string, city string, year bigint, month bigint, day bigint, hour bigint"
 
 
 class HourlyLanding(StreamJob):
@@ -30,22 +28,26 @@ class HourlyLanding(StreamJob):
     rebalanced by hour before the write, which gives a quiet hour one file and a busy hour many.
     """
 
-    def __init__(self, spark: SparkSession, source: RecordSource, folder: str, regions: RegionIndex) -> None:
+    def __init__(
+        self, spark: SparkSession, source: RecordSource, folder: str, regions: RegionIndex, events: Feed = TRACKING_FEED
+    ) -> None:
         super().__init__(spark, source, folder)
         self.regions = regions
-        self.events = BatchTable(f"{self.folder}/events", LANDED_SCHEMA, split_by=EVENT_HOUR)
+        self._feed = events
+        schema = f"partition_no int, msg_offset bigint, logged_at timestamp, {events.schema.ddl}, {_ADDED_COLUMNS}"
+        self.events = CompactedTable(spark, f"{self.folder}/events", schema, EVENT_HOUR)
         self.quarantine = BatchTable(f"{self.folder}/quarantine", QUARANTINE_SCHEMA)
 
     def stream(self) -> DataFrame:
-        return self.source.stream(self.spark, [TRACKING])
+        return self.source.stream(self.spark, [self._feed.topic])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(for_cache(decode(batch, SCHEMAS[TRACKING])), eager=True) as judged:
-            kept = judged.where(f"{IS_SOUND} AND record.clt != ''").select(*POSITION, "logged_at", "record.*")
+        with cached(for_cache(decode(batch, self._feed.schema)), eager=True) as judged:
+            kept = judged.where(f"{IS_SOUND} AND {self._feed.decoded('clt')} != ''")
             events = (
-                self.regions.with_region(kept)
-                .selectExpr("*", f"{epoch_ms('server_time')} AS ms")
-                .selectExpr("*", *calendar_columns("ms", EVENT_HOUR))
+                self.regions.with_region(kept.select(*POSITION, "logged_at", "record"), self._feed.decoded("ip"))
+                .selectExpr("* EXCEPT (record)", "record.*", f"{epoch_ms(self._feed.decoded('server_time'))} AS _ms")
+                .selectExpr("*", *calendar_columns("_ms", EVENT_HOUR))
                 .hint("rebalance", *EVENT_HOUR)
             )
             broken = judged.where(IS_BROKEN).drop("record").hint("rebalance")

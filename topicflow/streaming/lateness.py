@@ -7,13 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.epochs import MINUTE_MS, time_ms
-from topicflow.operators.decode import IS_SOUND, decode
+from topicflow.functions.epochs import MINUTE_MS
 from topicflow.operators.ordered import greatest, in_fixed_chunks, with_earlier
-from topicflow.plans.known_topics import SCHEMAS, TRACKING
 from topicflow.session import cached, concurrently
 from topicflow.sinks.batch_table import BatchTable
 from topicflow.sinks.versioned_table import VersionedTable
+from topicflow.sources.feeds import TRACKING_FEED, Feed
 from topicflow.sources.records import OFFSETS_PER_CHUNK, POSITION, RecordSource
 from topicflow.sources.tables import TABLE_SCHEMAS
 from topicflow.streaming.job import StreamJob
@@ -40,21 +39,20 @@ class LateRecordSplit(StreamJob):
     mark per partition.
     """
 
-    def __init__(self, spark: SparkSession, source: RecordSource, folder: str) -> None:
+    def __init__(self, spark: SparkSession, source: RecordSource, folder: str, events: Feed = TRACKING_FEED) -> None:
         super().__init__(spark, source, folder)
+        self._events = events
         self.on_time = BatchTable(f"{self.folder}/on_time", _RECORD_SCHEMA)
         self.late = BatchTable(f"{self.folder}/late", f"{_RECORD_SCHEMA}, clt string, time_ms bigint, behind_ms bigint")
         self._marks = VersionedTable(spark, f"{self.folder}/state/marks", "partition_no int, time_ms bigint")
 
     def stream(self) -> DataFrame:
-        return self.source.stream(self.spark, [TRACKING])
+        return self.source.stream(self.spark, [self._events.topic])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marks = self._marks.read(spark, before=batch_id)
-        times = decode(batch, SCHEMAS[TRACKING].narrowed(["clt"])).selectExpr(
-            *POSITION, "record.clt", f"IF({IS_SOUND}, {time_ms('record.server_time')}, NULL) AS time_ms"
-        )
+        times = self._events.judge(batch, ["clt"]).select(*POSITION, "clt", "time_ms")
         not_on_time = with_delays(times, marks).where(f"time_ms IS NULL OR behind_ms > {ALLOWED_DELAY_MS}")
         # Once Spark knows that these records are few, it finds them without shuffling the payloads.
         with cached(times, eager=True), cached(not_on_time, eager=True):

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.epochs import DAY_MS, MINUTE_MS, slot
+from topicflow.functions.epochs import HOUR_MS, MINUTE_MS, slot
 from topicflow.operators.ordered import in_range_chunks, latest, total, with_earlier
-from topicflow.plans.known_topics import RECEIPTS, TRACKING
 from topicflow.session import cached
+from topicflow.sinks.keyed_table import KeyedTable
 from topicflow.sinks.versioned_table import VersionedTable
-from topicflow.sources.records import POSITION, RecordSource, timed_records
+from topicflow.sources.feeds import RECEIPT_FEED, TRACKING_FEED, Feed
+from topicflow.sources.records import POSITION, RecordSource
 from topicflow.streaming.job import StreamJob
 
 OPEN_WITHIN_MS = 30 * MINUTE_MS
@@ -47,41 +48,58 @@ class PushOpenMatch(StreamJob):
     """Keeps the table ``receipts`` up to date: one row per delivered push, with its opens so far.
 
     A stream-stream join would need a watermark and would emit every pair. Instead both sides are
-    stored in periods of ``period_ms``, and a batch matches again only the periods that it touches.
+    stored in periods of ``period_ms``. A batch matches and writes only its own receipts, and the stored
+    ones that lie shortly before one of its opens on the same device.
     """
 
-    def __init__(self, spark: SparkSession, source: RecordSource, folder: str, period_ms: int = DAY_MS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: RecordSource,
+        folder: str,
+        period_ms: int = HOUR_MS,
+        events: Feed = TRACKING_FEED,
+        pushes: Feed = RECEIPT_FEED,
+    ) -> None:
         super().__init__(spark, source, folder)
         if period_ms < OPEN_WITHIN_MS:
             raise ValueError("a period must be at least as long as the time allowed for an open")
-        period = slot("time_ms", period_ms)
-        self.receipts = VersionedTable(spark, f"{self.folder}/receipts", _MATCH_SCHEMA, period)
+        self._events, self._pushes = events, pushes
+        period, key = slot("time_ms", period_ms), ["clt", "time_ms", *POSITION]
+        self.receipts = KeyedTable(spark, f"{self.folder}/receipts", _MATCH_SCHEMA, key, period)
         self._opens = VersionedTable(
             spark, f"{self.folder}/state/opens", "clt string, time_ms bigint, n bigint", period
         )
 
     def stream(self) -> DataFrame:
         # A payload can name the action only in plain letters or with escapes, so most need no parsing.
-        may_be_open = r"contains(payload, 'push_open') OR contains(payload, '\\u00')"
-        return self.source.stream(self.spark, [RECEIPTS, TRACKING]).where(f"topic = '{RECEIPTS}' OR {may_be_open}")
+        may_be_open = F.expr(r"contains(payload, 'push_open') OR contains(payload, '\\u00')")
+        records = self.source.stream(self.spark, [self._pushes.topic, self._events.topic])
+        return records.where((F.col("topic") == self._pushes.topic) | may_be_open)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def summed(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.unionByName(new).groupBy("clt", "time_ms").agg(F.expr("sum(n) AS n"))
-
         spark = batch.sparkSession
-        reported = timed_records(batch, RECEIPTS, ["clt", "push_id", "campaign", "delivered"])
+        reported = self._pushes.timed(batch, ["clt", "push_id", "campaign", "delivered"])
         delivered = reported.where("delivered AND clt != ''")
-        opened = timed_records(batch, TRACKING, ["clt", "act"]).where("act = 'push_open' AND clt != ''")
+        opened = self._events.timed(batch, ["clt", "act"]).where("act = 'push_open' AND clt != ''")
         with (
             cached(batch),
             cached(delivered.select(*_RECEIPT)) as new_receipts,
-            cached(opened.selectExpr("clt", "time_ms", "1L AS n")) as new_opens,
+            cached(opened.groupBy("clt", "time_ms").agg(F.expr("count(*) AS n"))) as new_opens,
         ):
-            self._opens.merge(new_opens, batch_id, summed)
             answered = new_opens.selectExpr(f"explode(array(time_ms, time_ms - {OPEN_WITHIN_MS})) AS time_ms")
-            touched = self.receipts.partitions_of(new_receipts.select("time_ms").union(answered))
-            if touched:
-                earlier = self.receipts.read(spark, touched, before=batch_id).select(*_RECEIPT)
-                opens = self._opens.read(spark, touched | {period + 1 for period in touched})
-                self.receipts.commit(with_following_opens(earlier.unionByName(new_receipts), opens), batch_id)
+            periods = self._opens.partitions_of(new_receipts.select("time_ms").union(answered))
+            if not periods:
+                return
+            self._opens.append(new_opens, batch_id)
+            reopened = self.receipts.read(spark, periods, batch_id, lambda entries: _near(entries, new_opens, -1))
+            with cached(reopened.select(*_RECEIPT).unionByName(new_receipts)) as receipts:
+                opens = _near(self._opens.read(spark, periods | {period + 1 for period in periods}), receipts, 1)
+                self.receipts.upsert(with_following_opens(receipts, opens), batch_id)
+
+
+def _near(rows: DataFrame, others: DataFrame, step: int) -> DataFrame:
+    """The rows in the same half hour as one of their device's other rows, or ``step`` half hours from it."""
+    half_hour = slot("time_ms", OPEN_WITHIN_MS)
+    wanted = others.selectExpr("clt", f"explode(array({half_hour}, {half_hour} + {step})) AS half_hour").distinct()
+    return rows.selectExpr("*", f"{half_hour} AS half_hour").join(wanted, ["clt", "half_hour"], "semi").drop("half_hour")

@@ -65,10 +65,13 @@ class ReloadingPlanner:
 
     refused: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, releases: Releases, configs: Collection[TopicConfig], folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, releases: Releases, configs: Collection[TopicConfig], folder: str, strict: bool = False
+    ) -> None:
         if not releases.latest():
             raise ValueError("no release has been published")
         self.topics = sorted(config.topic for config in configs)
+        self.strict = strict
         self._releases = releases
         self._configs = configs
         self._notes = f"{folder.rstrip('/')}/state/releases"
@@ -86,7 +89,8 @@ class ReloadingPlanner:
         release = self.release_of(batch_id)
         if release not in self._planned:
             table = partial(self._releases.read, spark, release)
-            plans = rule_plans(spark, self._configs, RuleCatalog(table), RegionIndex.build(table("ip_ranges")))
+            regions = RegionIndex.build(table("ip_ranges"))
+            plans = rule_plans(spark, self._configs, RuleCatalog(table), regions, self.strict)
             log.info("release %d applies from batch %d", release, batch_id)
             for topic, why in plans.refused.items():
                 log.error("release %d refuses topic %s: %s", release, topic, why)

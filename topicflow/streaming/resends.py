@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.epochs import MINUTE_MS, slot
 from topicflow.operators.ordered import CHUNK, in_fixed_chunks
-from topicflow.session import cached, concurrently, small_frame
+from topicflow.session import cached, concurrently
 from topicflow.sinks.batch_table import BatchTable
 from topicflow.sinks.versioned_table import VersionedTable
 from topicflow.sources.records import OFFSETS_PER_CHUNK, RecordSource
@@ -22,7 +22,6 @@ _RECORD = ["topic", "partition_no", "msg_offset"]
 _COPIES = ["topic", "partition_no", "digest"]
 _CELL = [*_COPIES, "slot", CHUNK]
 _SIGHTING_SCHEMA = "topic string, partition_no int, msg_offset bigint, digest binary, logged_us bigint"
-_SPAN_SCHEMA = "batch_id bigint, first_us bigint, last_us bigint"
 
 
 def find_resends(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -71,41 +70,36 @@ def find_resends(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
 class ResendFilter(StreamJob):
     """Passes on every record with a payload, except resends. Partitions must arrive in offset order.
 
-    The state is the SHA-256 digest and log time of each payload, stored batch by batch. A batch
-    reads only the earlier batches whose log times come within ten minutes of its own.
+    The state is the SHA-256 digest and log time of each payload, stored in periods of ``period_ms``. A batch
+    reads its own periods and their neighbours, and of those keeps only the sightings of its own payloads.
     """
 
-    def __init__(self, spark: SparkSession, source: RecordSource, folder: str) -> None:
+    def __init__(self, spark: SparkSession, source: RecordSource, folder: str, period_ms: int = 10 * MINUTE_MS) -> None:
         super().__init__(spark, source, folder)
+        if period_ms * 1000 < RESEND_WINDOW_US:
+            raise ValueError("a period must be at least as long as the time within which a copy is a resend")
         self.kept = BatchTable(f"{self.folder}/kept", TABLE_SCHEMAS["topic_records"])
-        self._sightings = BatchTable(f"{self.folder}/state/sightings", _SIGHTING_SCHEMA)
-        self._spans = VersionedTable(spark, f"{self.folder}/state/spans", _SPAN_SCHEMA, "batch_id div 100000")
+        period = slot("logged_us", period_ms * 1000)
+        self._sightings = VersionedTable(spark, f"{self.folder}/state/sightings", _SIGHTING_SCHEMA, period)
 
     def stream(self) -> DataFrame:
         return self.source.stream(self.spark).where("payload != ''")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         digest, logged = "unhex(sha2(payload, 256)) AS digest", "unix_micros(logged_at) AS logged_us"
-        self._sightings.write(batch.selectExpr(*_RECORD, digest, logged), batch_id)
-        sightings = self._sightings.read_batches(spark, [batch_id])
-        first_us, last_us = sightings.selectExpr("min(logged_us)", "max(logged_us)").first()
-        if first_us is None:
-            return
-        earlier = self._seen_between(spark, first_us - RESEND_WINDOW_US, last_us + RESEND_WINDOW_US, batch_id)
-        span = small_frame(spark, [(batch_id, first_us, last_us)], _SPAN_SCHEMA)
-        concurrently(
-            spark,
-            [
-                partial(self._pass_on, batch, find_resends(sightings, earlier), batch_id),
-                partial(self._spans.merge, span, batch_id, lambda stored, new: stored.union(new)),
-            ],
-        )
-
-    def _seen_between(self, spark: SparkSession, first_us: int, last_us: int, batch_id: int) -> DataFrame:
-        near = self._spans.read(spark, before=batch_id).where(f"last_us >= {first_us} AND first_us <= {last_us}")
-        sightings = self._sightings.read_batches(spark, [row.batch_id for row in near.collect()])
-        return sightings.where(f"logged_us BETWEEN {first_us} AND {last_us}")
+        with cached(batch.selectExpr(*_RECORD, digest, logged)) as sightings:
+            periods = self._sightings.partitions_of(sightings)
+            if not periods:
+                return
+            nearby = {period + step for period in periods for step in (-1, 0, 1)}
+            earlier = self._sightings.read(batch.sparkSession, nearby, batch_id).join(sightings, _COPIES, "semi")
+            concurrently(
+                batch.sparkSession,
+                [
+                    partial(self._pass_on, batch, find_resends(sightings, earlier), batch_id),
+                    partial(self._sightings.append, sightings, batch_id),
+                ],
+            )
 
     def _pass_on(self, batch: DataFrame, resends: DataFrame, batch_id: int) -> None:
         # Once Spark knows that the resends are few, it drops them without shuffling the payloads.

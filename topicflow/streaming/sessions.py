@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.epochs import DAY_MS, slot
+from topicflow.functions.epochs import HOUR_MS, slot
 from topicflow.operators.sessions import SESSION_GAP_MS, SESSION_SLOT, number_sessions
-from topicflow.plans.known_topics import TRACKING
 from topicflow.session import cached, column_names
-from topicflow.sinks.versioned_table import VersionedTable
-from topicflow.sources.records import RecordSource, timed_records
+from topicflow.sinks.keyed_table import KeyedTable
+from topicflow.sources.feeds import TRACKING_FEED, Feed
+from topicflow.sources.records import RecordSource
 from topicflow.streaming.job import StreamJob
 
 SESSION_SCHEMA = "clt string, start_ms bigint, end_ms bigint, n_records bigint, n_views bigint"
 
+# Each tier holds longer sessions than the one before, in periods that are so many times as long.
+_TIERS, _GROWTH = 8, 32
+
 
 def _joined(spans: DataFrame, key: Column | str) -> DataFrame:
     """One span for all spans of a device that have the same key."""
@@ -34,17 +37,33 @@ class LiveSessions(StreamJob):
     """Keeps the table ``sessions`` up to date, however late a tracking record arrives.
 
     Spark's session windows need a watermark and would drop such records, so the table itself is the
-    state. It is split into periods of ``period_ms`` by session end: a batch reads the periods that
-    its records can reach, and rewrites only those that change. Busy topics want short periods.
+    state. A batch writes only the sessions that it changes, and reads only the periods around its records:
+    a session is stored by its end, in periods of ``period_ms`` or, if it is longer than that, of a higher
+    tier. So it begins in its own period or the one before.
     """
 
-    def __init__(self, spark: SparkSession, source: RecordSource, folder: str, period_ms: int = DAY_MS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: RecordSource,
+        folder: str,
+        period_ms: int = HOUR_MS,
+        events: Feed = TRACKING_FEED,
+    ) -> None:
         super().__init__(spark, source, folder)
-        self._period_ms = period_ms
-        self.sessions = VersionedTable(spark, f"{self.folder}/sessions", SESSION_SCHEMA, slot("end_ms", period_ms))
+        if period_ms < SESSION_GAP_MS:
+            raise ValueError("a period must be at least as long as the pause that ends a session")
+        self._events = events
+        self._widths = [period_ms * _GROWTH**tier for tier in range(_TIERS)]
+        tiers = (
+            f"WHEN end_ms - start_ms <= {width} THEN {slot('end_ms', width)} * {_TIERS} + {tier}"
+            for tier, width in enumerate(self._widths)
+        )
+        partition = f"CASE {' '.join(tiers)} END"
+        self.sessions = KeyedTable(spark, f"{self.folder}/sessions", SESSION_SCHEMA, ["clt", "start_ms"], partition)
 
     def stream(self) -> DataFrame:
-        records = timed_records(self.source.stream(self.spark, [TRACKING]), TRACKING, ["clt", "act"])
+        records = self._events.timed(self.source.stream(self.spark, [self._events.topic]), ["clt", "act"])
         return records.where("clt != ''").select("clt", "act", "time_ms")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -53,26 +72,30 @@ class LiveSessions(StreamJob):
             "*", "time_ms AS start_ms", "time_ms AS end_ms", "1 AS n_records", "IF(act = 'view', 1, 0) AS n_views"
         )
         with cached(_joined(moments, F.expr(SESSION_SLOT))) as fresh:
-            (first_ms,) = fresh.selectExpr("min(start_ms)").first()
-            if first_ms is None:
+            periods = {row[0] for row in fresh.selectExpr(slot("start_ms", self._widths[0])).distinct().collect()}
+            if not periods:
                 return
-            reopened = self._within_reach(fresh, first_ms, batch_id)
-            merged = _joined(number_sessions(reopened.unionByName(fresh)), "session_no")
-            with cached(reopened), cached(merged):
-                touched = self.sessions.partitions_of(reopened.unionByName(merged))
-                others = self.sessions.read(spark, touched, before=batch_id).join(reopened, ["clt", "start_ms"], "anti")
-                self.sessions.commit(others.unionByName(merged), batch_id, replacing=touched)
-
-    def _within_reach(self, fresh: DataFrame, first_ms: int, batch_id: int) -> DataFrame:
-        """The stored sessions that the fresh spans, which begin at ``first_ms``, may extend or join."""
-        first_period = (first_ms - SESSION_GAP_MS) // self._period_ms
-        periods = {period for period in self.sessions.partitions(before=batch_id) if period >= first_period}
-        reach = fresh.groupBy("clt").agg(
-            F.expr(f"min(start_ms) - {SESSION_GAP_MS} AS from_ms"), F.expr(f"max(end_ms) + {SESSION_GAP_MS} AS to_ms")
-        )
-        return (
-            self.sessions.read(fresh.sparkSession, periods, before=batch_id)
-            .join(reach, "clt")
-            .where("end_ms >= from_ms AND start_ms <= to_ms")
-            .drop("from_ms", "to_ms")
-        )
+            nearby = self.sessions.read(
+                spark, self._partitions_near(periods), batch_id, lambda entries: entries.join(fresh, "clt", "semi")
+            )
+            with cached(_within_reach(nearby, fresh)) as reopened:
+                merged = _joined(number_sessions(reopened.unionByName(fresh)), "session_no")
+                self.sessions.upsert(merged, batch_id, removed=reopened)
+
+    def _partitions_near(self, periods: set[int]) -> set[int]:
+        """Where the sessions lie that a span can extend or join, if it begins in one of these shortest periods."""
+        partitions = set()
+        for period in periods:
+            from_ms = period * self._widths[0] - SESSION_GAP_MS
+            to_ms = (period + 1) * self._widths[0] + 2 * SESSION_GAP_MS
+            for tier, width in enumerate(self._widths):
+                partitions.update(own * _TIERS + tier for own in range(from_ms // width, to_ms // width + 2))
+        return partitions
+
+
+def _within_reach(sessions: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The sessions that the fresh spans of their device may extend or join."""
+    reach = fresh.groupBy("clt").agg(
+        F.expr(f"min(start_ms) - {SESSION_GAP_MS} AS from_ms"), F.expr(f"max(end_ms) + {SESSION_GAP_MS} AS to_ms")
+    )
+    return sessions.join(reach, "clt").where("end_ms >= from_ms AND start_ms <= to_ms").drop("from_ms", "to_ms")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from topicflow.functions.epochs import MINUTE_MS, day_number_of
 from topicflow.functions.json_text import is_object
 from topicflow.operators.regions import RegionIndex
-from topicflow.plans.known_topics import TRACKING
 from topicflow.session import cached, configured
 from topicflow.sinks.versioned_table import VersionedTable
-from topicflow.sources.records import RecordSource, timed_records
+from topicflow.sources.feeds import TRACKING_FEED, Feed
+from topicflow.sources.records import RecordSource
 from topicflow.streaming.job import StreamJob
 
 _WINDOW_DAY = day_number_of("window_start_ms")
@@ -75,16 +75,25 @@ class RegionTraffic(WindowJob):
         "window_start_ms bigint, country string, province string, n_records bigint, n_clicks bigint, n_devices bigint"
     )
 
-    def __init__(self, spark: SparkSession, source: RecordSource, folder: str, regions: RegionIndex, **options) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: RecordSource,
+        folder: str,
+        regions: RegionIndex,
+        events: Feed = TRACKING_FEED,
+        **options,
+    ) -> None:
         super().__init__(spark, source, folder, **options)
         self.regions = regions
+        self._events = events
         self.windows = VersionedTable(spark, f"{self.folder}/windows", self._SCHEMA, _WINDOW_DAY)
 
     def settings(self) -> Mapping[str, str]:
         return {**super().settings(), "spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
 
     def stream(self) -> DataFrame:
-        records = timed_records(self.source.stream(self.spark, [TRACKING]), TRACKING, ["clt", "act", "ip"])
+        records = self._events.timed(self.source.stream(self.spark, [self._events.topic]), ["clt", "act", "ip"])
         located = self.regions.with_region(records.where("clt != ''").select("clt", "act", "ip", "time_ms"))
         rows = located.selectExpr(
             "timestamp_millis(time_ms) AS time",
