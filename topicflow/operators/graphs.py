@@ -60,22 +60,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number
     of edges never grows, and the neighbours of a node never meet in one task, however many they are.
     """
-    edges = pinned(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
-    while True:
+    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    while not _are_stars(edges := pinned(edges.distinct(), eager=True)):
         both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
         shortened = pinned(
             with_group_totals(both_ways, ["centre"], "neighbour", next=smallest("neighbour"))
             .where("neighbour > centre")
-            .selectExpr("neighbour AS node", "least(next, centre) AS root", "next < centre AS moved")
+            .selectExpr("neighbour AS node", "least(next, centre) AS root")
         )
-        edges = pinned(
-            with_group_totals(shortened, ["node"], "root", least=smallest("root"))
-            .selectExpr("IF(root = least, node, root) AS node", "least AS root", "moved OR root != least AS moved")
-            .groupBy("node", "root")
-            .agg(F.expr("max(moved) AS moved"))
+        edges = with_group_totals(shortened, ["node"], "root", least=smallest("root")).selectExpr(
+            "IF(root = least, node, root) AS node", "least AS root"
         )
-        if edges.where("moved").isEmpty():
-            return edges.drop("moved")
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a root has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (end, has_root)")
+    return ends.groupBy("end").agg(F.expr("bool_or(has_root) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-8, steps_per_pass: int = 6) -> DataFrame:

@@ -21,10 +21,12 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], salt_by: str, **summ
     the others, and the totals return to the rows by key and salt.
     """
     salted = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {_SALTS}) AS _salt")
-    whole_group = f"OVER (PARTITION BY {', '.join(keys)})"
+    again = (F.expr(f"{summary.kind}({name}) AS {name}") for name, summary in summaries.items())
     totals = (
         salted.groupBy("_salt", *keys)
         .agg(*(F.expr(f"{summary.kind}({summary.value}) AS {name}") for name, summary in summaries.items()))
-        .withColumns({name: F.expr(f"{summary.kind}({name}) {whole_group}") for name, summary in summaries.items()})
+        .groupBy(*keys)
+        .agg(F.collect_list("_salt").alias("_salt"), *again)
+        .withColumn("_salt", F.explode("_salt"))
     )
     return join_with_nulls(salted, totals, ["_salt", *keys]).drop("_salt")
