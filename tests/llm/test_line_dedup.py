@@ -66,7 +66,7 @@ def test_borders_repeated_rows_and_clashing_columns(spark):
     ]
     docs = with_clashing_columns(documents(spark, rows), "doc", "line", "n", "n_lines")
     found = remove_repeated_lines(docs, rarity_bits=6).collect()
-    expected = [(None, "first of all", 1), (1, "a b c d\n\n ", 5), (1, "a b c d\n\n ", 5), (2, "", 1), (3, "a b c\n", 2)]
+    expected = [(None, "first of all", 1), *[(1, "a b c d\n\n ", 5)] * 2, (2, "", 1), (3, "a b c\n", 2)]
     assert Counter((row.doc_id, row.text, row.n_lines) for row in found) == Counter(expected)
     assert {(row.doc, row.line, row.n, row["odd.name"]) for row in found} == {("clash", "clash", "clash", "kept")}
 

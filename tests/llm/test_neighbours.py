@@ -28,7 +28,8 @@ def recall(found, vectors):
         truth |= {(query, other) for _, other in ranked[:5]}
         own = sorted((row for row in found if row.query_id == query), key=lambda row: (-row.score, row.vec_id))
         assert [row.rank for row in own] == [1, 2, 3, 4, 5]
-    assert all(row.score == pytest.approx(cosine(vectors[row.query_id], vectors[row.vec_id]), abs=1e-12) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(cosine(vectors[row.query_id], vectors[row.vec_id]), abs=1e-12)
     return len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
 
 

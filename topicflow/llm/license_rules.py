@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """A licence, its kind, and the ids of the sentences that state it, in order. ``id?`` is optional, ``a|b`` either."""
+    """A licence, its kind, and the ids of its sentences in order. ``id?`` is optional, and ``a|b`` either."""
 
     license: str
     kind: str
@@ -108,14 +108,15 @@ SENTENCES |= _COMMONS_SENTENCES | _GNU_SENTENCES
 # The stricter kinds come first, and within a kind a longer notice before one that it begins with. A bare
 # reservation of rights is last, as it also stands above many notices that go on to grant some.
 _KINDS = ["non_commercial", "no_derivatives", "copyleft", "permissive", "public_domain", "proprietary"]
+_BSD_CLAUSES = "rights_reserved? bsd_grant bsd_source bsd_binary"
 _OTHER_RULES = [
     Rule("MPL-2.0", "copyleft", "mpl_notice|mpl_name"),
     Rule("EPL-2.0", "copyleft", "epl_name"),
     Rule("Apache-2.0", "permissive", "apache_name|apache_donor apache_compliance?"),
-    Rule("BSD-4-Clause", "permissive", "rights_reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement"),
-    Rule("BSD-3-Clause", "permissive", "rights_reserved? bsd_grant bsd_source bsd_binary bsd_endorsement"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD_CLAUSES} bsd_advertising bsd_endorsement"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD_CLAUSES} bsd_endorsement"),
     Rule("BSD-3-Clause", "permissive", "bsd3_name"),
-    Rule("BSD-2-Clause", "permissive", "rights_reserved? bsd_grant bsd_source bsd_binary"),
+    Rule("BSD-2-Clause", "permissive", _BSD_CLAUSES),
     Rule("BSD-2-Clause", "permissive", "bsd2_name"),
     Rule("MIT", "permissive", "mit_name? mit_grant mit_notice"),
     Rule("MIT", "permissive", "mit_name"),

@@ -55,7 +55,7 @@ class _Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Every usable vector with its cell, in the shared folder; the box of each cell, and into how many parts it is cut."""
+    """Every usable vector with its cell, in the shared folder; and each cell's box and number of parts."""
 
     rows: DataFrame
     projection: np.ndarray
@@ -105,7 +105,7 @@ class NeighbourIndex:
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> DataFrame:
-        """Each query's ``k`` nearest rows with another id, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """Each query's up to ``k`` nearest rows with another id: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         The score is the cosine of the original vectors in double precision, and ties go to the smaller id.
         Each true neighbour is found with a probability of at least ``confidence``. Queries are usable under
@@ -133,7 +133,8 @@ class NeighbourIndex:
         asked = saved(asked.selectExpr("*", f"pmod(xxhash64(id), {n_parts}) AS part"), "queries")
         at_home = saved(visit(asked.withColumn("bar", F.lit(-np.inf))), "first-neighbours")
 
-        bars = at_home.groupBy(F.col("query_id").alias("id")).agg(F.expr(f"IF(count(*) = {k}, min(score), NULL) AS bar"))
+        kth_score = F.expr(f"IF(count(*) = {k}, min(score), NULL) AS bar")
+        bars = at_home.groupBy(F.col("query_id").alias("id")).agg(kth_score)
         barred = asked.withColumnsRenamed({"cell": "home", "part": "home_part"}).join(bars, "id", "left")
         barred = barred.withColumn("bar", F.coalesce("bar", F.lit(-np.inf)))
         elsewhere = visit(

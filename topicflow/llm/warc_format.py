@@ -19,7 +19,7 @@ _READ_BYTES = 2**14
 _VERSION_LINE = re.compile(rb"WARC/[01]\.\d{1,2}\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
-_REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 
 
 class Record(NamedTuple):
@@ -134,7 +134,7 @@ def _read_fields(header: str) -> dict[str, str]:
         if not colon or (name in fields and name in _REQUIRED_FIELDS):
             raise Damage("bad_header")
         fields[name] = value.strip()
-    if not all(name in fields for name in _REQUIRED_FIELDS) or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
+    if _REQUIRED_FIELDS - fields.keys() or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("bad_header")
     return fields
 
