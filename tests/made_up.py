@@ -348,7 +348,7 @@ def _monitor(draw):
 def _next_release(tables):
     """Edits that mend some records and break a topic, change a filter, and unshare or swap a function."""
     loosened = {name: json.dumps(dict.fromkeys(KNOWN_SCHEMAS[name], "String")) for name in KNOWN_SCHEMAS}
-    twice_if_known = "SELECT explode(array(1, 2)) AS n, parse_region(ip) AS place FROM tbl_filtered_data WHERE uid = 'u1'"
+    twice_if_known = "SELECT explode(array(1, 2)) AS n, parse_region(ip) AS r FROM tbl_filtered_data WHERE uid = 'u1'"
     rules = [rule for rule in tables["transform_rules"] if rule[0] not in (2, 15)]
     return {
         "topic_configs_next": [

@@ -53,7 +53,8 @@ def test_a_funnel_crosses_midnight_but_not_the_hour(run):
         "clicks first": [("click", 0), ("expose", 0), ("pay", MINUTE)],
     }
     rows = [(device, act, start + delay, "i") for device, own in steps.items() for act, delay in own]
-    assert_rows(run(behaviour.purchase_funnel, track_events=events("clt act server_time itemid", *rows)), [(OLD_DAY, 3, 2, 1)])
+    result = run(behaviour.purchase_funnel, track_events=events("clt act server_time itemid", *rows))
+    assert_rows(result, [(OLD_DAY, 3, 2, 1)])
 
 
 def test_retention_lists_days_on_which_nobody_returns(run):
@@ -69,8 +70,9 @@ def test_click_rates_without_exposes_or_without_clicks(run):
 
 
 def test_a_trail_keeps_empty_pages_and_ends_at_midnight(run):
-    rows = events("server_time pg", (MIDNIGHT, "b"), (MIDNIGHT, ""), (MIDNIGHT, None), (MIDNIGHT, "a"), (MIDNIGHT - 1, None))
-    assert_rows(run(behaviour.page_trails, track_events=rows), [("d", NEW_DAY, 4, "b,,a", ""), ("d", OLD_DAY, 1, "", "")])
+    rows = events("server_time pg", *((MIDNIGHT, page) for page in ("b", "", None, "a")), (MIDNIGHT - 1, None))
+    result = run(behaviour.page_trails, track_events=rows)
+    assert_rows(result, [("d", NEW_DAY, 4, "b,,a", ""), ("d", OLD_DAY, 1, "", "")])
 
 
 def test_devices_rank_items_before_clicks_do(run):
@@ -86,8 +88,8 @@ def test_a_device_in_two_cities_counts_once_above_them(run):
 
 
 def test_serials_are_texts_and_zeros_are_none(run):
-    rows = events("clt imeis", ("a", " 01 ,01,000,,1"), ("b", "01"))
-    assert_rows(run(audience.shared_serials, track_events=rows), [("a", "01", 1, 2), ("a", "1", 1, 1), ("b", "01", 1, 2)])
+    result = run(audience.shared_serials, track_events=events("clt imeis", ("a", " 01 ,01,000,,1"), ("b", "01")))
+    assert_rows(result, [("a", "01", 1, 2), ("a", "1", 1, 1), ("b", "01", 1, 2)])
 
 
 def test_retries_need_a_counter_and_a_clock(run):
@@ -117,7 +119,8 @@ def test_home_cities_count_unknown_like_any_name_and_come_in_order(run):
     rows = events("clt ip", ("a", "256"), ("a", "9"), ("a", None), ("b", "7"), ("b", "300"), ("b", "400"), ("c", ""))
     found = rows_of(run(enrichment.device_home_cities, track_events=rows, ip_ranges=RANGES))
     assert [row[0] for row in found] == list("bbbbaaaa")
-    assert [row for row in found if "city" in row] == [("b", "400", 1, "city", "A", 2), ("a", "9", 1, "city", "unknown", 2)]
+    cities = [row for row in found if "city" in row]
+    assert cities == [("b", "400", 1, "city", "A", 2), ("a", "9", 1, "city", "unknown", 2)]
 
 
 def test_the_first_of_two_longest_gaps_is_named(run):
@@ -126,7 +129,8 @@ def test_the_first_of_two_longest_gaps_is_named(run):
 
 
 def test_line_numbers_compare_as_numbers(run):
-    rows = events("meta__host meta__file_name meta__line_number", *(("h", "f", n) for n in ("10", "9", "09", "0", " 1")))
+    lines = [("h", "f", number) for number in ("10", "9", "09", "0", " 1")]
+    rows = events("meta__host meta__file_name meta__line_number", *lines)
     assert_rows(run(delivery.collector_line_losses, track_events=rows), [("h", "f", 2, 10, 8, 1, 2)])
 
 
@@ -143,13 +147,15 @@ def test_bytes_that_overflow_spoil_only_their_own_endpoint(run):
 
 
 def test_exactly_half_or_twice_the_usual_volume_is_no_alert(run):
-    rows = [(f"202501{day:02}", str(n), n if day == 22 else 100, 0) for n in (49, 50, 200, 201) for day in (1, 8, 15, 22)]
+    days, volumes = (1, 8, 15, 22), (49, 50, 200, 201)
+    rows = [(f"202501{day:02}", str(n), n if day == 22 else 100, 0) for n in volumes for day in days]
     alerts = run(delivery.volume_alerts, flow_monitor=rows).where("alert != 'missing'").drop("day")
     assert_rows(alerts, [("49", "drop", 49, 100.0), ("201", "spike", 201, 100.0)])
 
 
 def test_loops_and_repeated_flows(run):
-    catalog = {"topic_info": list(enumerate("abc")), "topic_flows": [(1, 0, 1), (2, 0, 1), (3, 1, 1), (4, 1, 2), (5, 2, 9)]}
+    flows = [(1, 0, 1), (2, 0, 1), (3, 1, 1), (4, 1, 2), (5, 2, 9)]
+    catalog = {"topic_info": list(enumerate("abc")), "topic_flows": flows}
     reach = [("a", "b", 1, False), ("a", "c", 2, True), ("b", "b", 1, False), ("b", "c", 1, True)]
     assert_rows(run(lineage.downstream_topics, **catalog), reach)
     losses = run(delivery.chain_losses, flow_monitor=[("x", "a", 0, 10), ("x", "b", 15, 3)], **catalog)
@@ -170,14 +176,16 @@ def test_one_rule_table_through_all_its_reports(run):
     assert_rows(run(rules.filters_in_force, **catalog), [("in", 2, None, 2)])
     assert_rows(run(rules.topic_routes, **catalog), [("in", "out", 3, 1)])
     assert_rows(run(rules.rule_faults, **catalog), [(1, "bad_output"), (2, "lost_function"), (3, "bad_input")])
-    assert_rows(run(rules.call_projections, **catalog), [("in", "out", "ip,parse_region ( ip ) AS  parse_region", "ip,ip")])
+    calls = "ip,parse_region ( ip ) AS  parse_region"
+    assert_rows(run(rules.call_projections, **catalog), [("in", "out", calls, "ip,ip")])
     reads = "parse_region['cip'] AS cip,parse_region['city'] AS city,ip"
     assert_rows(run(rules.read_projections, **catalog), [("in", reads, 2, 1)])
 
 
 def test_ranges_join_only_without_a_gap(run):
     ranges = [(1, 2, "", "", ""), (3, 3, "", "", ""), (5, 6, "", "", ""), (7, 8, "", "", "x")]
-    assert_rows(run(addresses.compact_ranges, ip_ranges=ranges).select("lo", "hi", "n_ranges"), [(1, 3, 2), (5, 6, 1), (7, 8, 1)])
+    result = run(addresses.compact_ranges, ip_ranges=ranges)
+    assert_rows(result.select("lo", "hi", "n_ranges"), [(1, 3, 2), (5, 6, 1), (7, 8, 1)])
 
 
 def test_one_release_through_all_its_reports(run):

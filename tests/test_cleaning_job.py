@@ -149,8 +149,9 @@ def test_a_bad_value_affects_only_its_own_record(spark, inbox, folder, regions,
 
 def test_sql_that_fails_everywhere_stops_the_job_and_loses_nothing(spark, inbox, folder, regions):
     inbox.deliver(records_of("t", ['{"n":1}'] * 200))
+    doomed = sql_job(spark, inbox.source, folder, regions, t="SELECT int(assert_true(n = 0)) FROM tbl_filtered_data")
     with pytest.raises(StreamingQueryException, match="fails on more than"):
-        sql_job(spark, inbox.source, folder, regions, t="SELECT int(assert_true(n = 0)) FROM tbl_filtered_data").catch_up()
+        doomed.catch_up()
     mended = sql_job(spark, inbox.source, folder, regions, t="SELECT n FROM tbl_filtered_data").catch_up()
     assert messages_of(mended) == [{"n": 1}] * 200
 

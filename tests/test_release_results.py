@@ -109,6 +109,7 @@ def test_chains_that_meet_stay_apart_and_end_at_a_loop(spark, tmp_path):
     }
     for name in {*tables, *RULE_TABLES, "ip_ranges"}:
         write_table(tmp_path, name, tables.get(name, []))
-    hops = [("a", 1, "ac", 3, 2), ("a", 2, "ca", 2, 1), ("b", 1, "bc", 1, 1), ("b", 2, "ca", 1, 1), ("b", 3, "ac", 1, 1)]
+    hops = [("a", 1, "ac", 3, 2), ("a", 2, "ca", 2, 1)]
+    hops += [("b", 1, "bc", 1, 1), ("b", 2, "ca", 1, 1), ("b", 3, "ac", 1, 1)]
     rows = [(origin, hop, *ends, "n", n_read, n_written, n_written) for origin, hop, ends, n_read, n_written in hops]
     assert_rows(clean_topic_chains(spark, str(tmp_path)), rows)

@@ -38,7 +38,8 @@ def requeue(
         topic: replace(plan, keeps_position=True) if isinstance(plan, SqlPlan) else plan
         for topic, plan in planned.plans.items()
     }
-    job = CleaningJob(spark, FolderSource(f"{quarantine}/*"), folder, replace(planned, plans=traced, reads_refused=True))
+    plans = replace(planned, plans=traced, reads_refused=True)
+    job = CleaningJob(spark, FolderSource(f"{quarantine}/*"), folder, plans)
     return job.catch_up() if waiting else job
 
 

@@ -45,7 +45,8 @@ def paths_from_origins(edges: DataFrame, steps_per_pass: int = 6) -> DataFrame:
     covered = 1
     while not frontier.isEmpty():
         for _ in range(steps_per_pass):
-            frontier = frontier.join(onward, "target").selectExpr("source", "next AS target", "hops + 1 AS hops").distinct()
+            extended = frontier.join(onward, "target")
+            frontier = extended.selectExpr("source", "next AS target", "hops + 1 AS hops").distinct()
             paths = paths.unionByName(frontier)
         paths = pinned(paths.groupBy("source", "target").agg(F.expr("min(hops) AS hops")), eager=True)
         covered += steps_per_pass

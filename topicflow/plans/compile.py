@@ -68,7 +68,8 @@ class PlanSet:
 
 def read_configs(topic_configs: DataFrame) -> list[TopicConfig]:
     """The settings of each topic, for the program that plans a job."""
-    return [TopicConfig(*row) for row in topic_configs.select("topic", "output_topic", "schema_json", "sql_text").collect()]
+    settings = topic_configs.select("topic", "output_topic", "schema_json", "sql_text")
+    return [TopicConfig(*row) for row in settings.collect()]
 
 
 def _plan_each(

@@ -173,8 +173,8 @@ class RulePlan(DeclaredPlan):
         sources = dict.fromkeys((output.function, output.column) for output in self.outputs)
         names = {source: f"{prefix}{place}" for place, source in enumerate(sources)}
         calls = [f"{function or ''}({identifier(column)}) AS {name}" for (function, column), name in names.items()]
-        values = {
-            output.name: names[output.function, output.column] + (f"[{literal(output.name)}]" if output.is_entry else "")
-            for output in self.outputs
-        }
+        values = {}
+        for output in self.outputs:
+            source = names[output.function, output.column]
+            values[output.name] = f"{source}[{literal(output.name)}]" if output.is_entry else source
         return calls, values

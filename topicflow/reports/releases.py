@@ -58,13 +58,14 @@ def compare_plans(records: DataFrame, old: RulePlan | None, new: RulePlan | None
     same row, so only counts are shuffled.
     """
     (old_columns, old_cells), (new_columns, new_cells) = _cells(old, "_old"), _cells(new, "_new")
+    paired = f"map_zip_with({old_cells}, {new_cells}, (field, old, new) -> struct(field, old, new))"
     either = old or new
     return (
         decode(records, either.schema)
         .where(IS_SOUND)
         .select("record.*")
         .selectExpr(*old_columns, *new_columns)
-        .selectExpr(f"inline(map_values(map_zip_with({old_cells}, {new_cells}, (field, old, new) -> struct(field, old, new))))")
+        .selectExpr(f"inline(map_values({paired}))")
         .groupBy("field")
         .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _OUTCOMES.items()))
         .selectExpr(

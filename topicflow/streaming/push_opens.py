@@ -102,4 +102,5 @@ def _near(rows: DataFrame, others: DataFrame, step: int) -> DataFrame:
     """The rows in the same half hour as one of their device's other rows, or ``step`` half hours from it."""
     half_hour = slot("time_ms", OPEN_WITHIN_MS)
     wanted = others.selectExpr("clt", f"explode(array({half_hour}, {half_hour} + {step})) AS half_hour").distinct()
-    return rows.selectExpr("*", f"{half_hour} AS half_hour").join(wanted, ["clt", "half_hour"], "semi").drop("half_hour")
+    slotted = rows.selectExpr("*", f"{half_hour} AS half_hour")
+    return slotted.join(wanted, ["clt", "half_hour"], "semi").drop("half_hour")

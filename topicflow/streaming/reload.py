@@ -66,7 +66,12 @@ class ReloadingPlanner:
     refused: Mapping[str, str] = {}
 
     def __init__(
-        self, spark: SparkSession, releases: Releases, configs: Collection[TopicConfig], folder: str, strict: bool = False
+        self,
+        spark: SparkSession,
+        releases: Releases,
+        configs: Collection[TopicConfig],
+        folder: str,
+        strict: bool = False,
     ) -> None:
         if not releases.latest():
             raise ValueError("no release has been published")
