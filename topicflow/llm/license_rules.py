@@ -19,9 +19,10 @@ _TAG = "spdx license identifier"
 _VERSION = "[version|v]"
 
 # The wording of public licence notices, as normalised: lower case, without punctuation, "2.0" as "2 0".
-# Brackets mark optional words, parentheses a choice, and a star a few words such as a name.
+# Brackets mark optional words, parentheses a choice, and a star a few words such as a name. A plus stands
+# for a few words that end no sentence or line.
 SENTENCES = {
-    "rights_reserved": "[(copyright|c) *] all rights reserved",
+    "rights_reserved": "[(copyright|c) +] all rights reserved",
     "mit_name": f"({_GRANT} mit [license]|[the] mit license [mit]|{_TAG} mit)",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software * "
     "to deal in the software without restriction * * * subject to the following conditions",

@@ -20,7 +20,15 @@ from topicflow.llm.license_rules import RULES, SENTENCES, Rule
 _UNKNOWN = "~"
 # Copyright lines, list numbers and addresses stand between the sentences of a notice.
 _MAX_UNKNOWN_BETWEEN = 3
-_TEMPLATE_MARKS = {"(": "(?:", ")": ")", "[": "(?:", "]": ")?", "|": "|", "*": r"(?:\S+\s){0,14}?"}
+_TEMPLATE_MARKS = {
+    "(": "(?:",
+    "|": "|",
+    ")": ")",
+    "[": "(?:",
+    "]": ")?",
+    "*": r"(?:\S+\s){0,14}?",
+    "+": r"(?:\S+ ){0,14}?",
+}
 
 
 def scan_licenses(
@@ -78,7 +86,7 @@ def _first_match(text: Column, labelled_patterns: Iterable[tuple[object, str]])
 
 
 def _sentence_pattern(template: str) -> str:
-    return "".join(_TEMPLATE_MARKS.get(part, rf"{part}\s") for part in re.findall(r"\w+|[][()|*]", template))
+    return "".join(_TEMPLATE_MARKS.get(part, rf"{part}\s") for part in re.findall(r"\w+|[][()|*+]", template))
 
 
 def _rule_pattern(rule: Rule, sentences: Mapping[str, str]) -> str:
