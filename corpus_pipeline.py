@@ -3,8 +3,8 @@
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
 Each stage reads what the one before it kept, from Parquet in the folder that ``spark.checkpoint.dir``
-names. All but the last return the columns that they were given. Nulls, empty texts, repeated rows and
-empty tables are treated as the stage's operator describes.
+names. All but the last return the columns that they were given, extra ones included. Every stage turns
+an empty table into an empty table, reads whole texts however long, and ignores nulls in other columns.
 """
 
 from __future__ import annotations
@@ -25,29 +25,45 @@ from topicflow.session import build_session
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit none of the corpus's languages clearly best."""
+    """Drop texts that are null, have no letter, or fit none of the corpus's languages clearly best.
+
+    A tie between two languages is not clear. Repeated rows stay or go together.
+    """
     dictionaries = fit_dictionaries(read_corpus_table(spark, sf_dir, "documents"))
     return _unwrapped(identify_language(_wrapped(docs), dictionaries).where("accepted"), docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that the chain trained on the corpus's labels finds toxic."""
+    """Drop texts that the chain trained on the corpus's labels finds toxic.
+
+    A null text is scored as an empty one, a probability of exactly one half stays, and repeated rows stay
+    or go together.
+    """
     return _unwrapped(score_toxicity(_wrapped(docs), toxicity_chain(spark, sf_dir)).where("NOT is_toxic"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, and count ``n_chars`` anew. Emptied texts are left to the next stage."""
+    """Remove lines that repeat earlier ones, by id and then line number, and count ``n_chars`` anew.
+
+    Every row stays: null texts as they are, and emptied texts and repeated rows for the next stage to drop.
+    """
     shortened = _unwrapped(remove_repeated_lines(_wrapped(docs)), docs)
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the smallest id."""
+    """Of each class of exact and near copies, keep the document with the smallest id.
+
+    Null and empty texts are one class. Of repeated rows one stays, and rows with a null id all do.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with a checksum of its ids and its place in a sequence of 4096 tokens."""
+    """One row per piece of a document, with a checksum of its ids and its place in a sequence of 4096 tokens.
+
+    A null or empty text is one piece of one token, and every row is packed, repeated or not.
+    """
     return packing_plan(docs)
 
 
