@@ -18,6 +18,8 @@ from topicflow.sources.records import RecordSource
 from topicflow.streaming.job import StreamJob
 
 _WINDOW_DAY = day_number_of("window_start_ms")
+# Spark tells a query no batch number, but it runs a subquery once per batch.
+_BATCH_KEY = "(SELECT xxhash64(java_method('java.util.UUID', 'randomUUID')) FROM range(0, 1, 1, 1))"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -100,7 +102,7 @@ class RegionTraffic(WindowJob):
             "country",
             "province",
             "act",
-            "current_timestamp() AS batch_time",
+            f"{_BATCH_KEY} AS batch_key",
             "explode(array(clt, NULL)) AS device",
         )
         return (
@@ -109,7 +111,7 @@ class RegionTraffic(WindowJob):
             .agg(
                 F.expr("count(*) AS n_records"),
                 F.expr("count_if(act = 'click') AS n_clicks"),
-                F.expr("min(batch_time) = max(batch_time) AS is_new"),
+                F.expr("min(batch_key) = max(batch_key) AS is_new"),
             )
         )
 
