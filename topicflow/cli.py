@@ -57,7 +57,7 @@ def _stream(arguments: argparse.Namespace) -> None:
     if arguments.once:
         job.catch_up()
     else:
-        signal.signal(signal.SIGTERM, lambda *_: sys.exit())
+        signal.signal(signal.SIGTERM, signal.default_int_handler)
         job.run(settings.interval_seconds)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import TypeVar
@@ -99,6 +100,9 @@ class StreamJob(ABC):
         """Run a batch every few seconds, until one fails or the program is interrupted."""
         query = self.start(interval_seconds)
         try:
+            # An interrupt in the middle of a call into Spark would leave that connection unusable.
+            while query.isActive:
+                time.sleep(1)
             query.awaitTermination()
         finally:
             query.stop()
