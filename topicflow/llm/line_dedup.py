@@ -19,12 +19,19 @@ from topicflow.functions.text import once
 from topicflow.llm.frames import column, lookup_side, private_name, saved
 from topicflow.session import configured
 
+_HASH_BITS = 26
 _PARITIES = [f"parity{quarter}" for quarter in range(4)]
 # The sizes above which a set needs each word of its bitmap, to tell it from an unrelated set.
 _PARITY_NEEDED_ABOVE = (0, 128, 48, 128)
 _FAMILY_SIZE = 16
 _LEADERS = 4
-_SUBQUERY_IN_LAMBDA = {"spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"}
+_WORD_SETTINGS = {
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+    # Most words miss the small first-level table of an aggregation, and would be looked up twice.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # The JVM's own lower case is much faster for text beyond ASCII.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -82,11 +89,11 @@ def remove_repeated_lines(
     doc = F.struct(column(id_col).alias("id"), F.xxhash64(text).alias("version"))
     texts = docs.select(doc.alias("doc"), text.alias("text"))
 
-    with configured(docs.sparkSession, _SUBQUERY_IN_LAMBDA):
+    with configured(docs.sparkSession, _WORD_SETTINGS):
         sets = saved(_first_occurrences(texts, bound, rarity_bits), "line-sets")
-    settled = lookup_side(_later_matches(_family_pairs(sets, bound), sets, texts, bound), "settled-lines")
-    matched = _later_matches(_prefix_pairs(sets, settled, bound), sets, texts, bound)
-    survivors = sets.join(lookup_side(settled.union(matched), "matched-lines"), "line", "left_anti")
+        settled = lookup_side(_later_matches(_family_pairs(sets, bound), sets, texts, bound), "settled-lines")
+        matched = _later_matches(_prefix_pairs(sets, settled, bound), sets, texts, bound)
+        survivors = sets.join(lookup_side(settled.union(matched), "matched-lines"), "line", "left_anti")
 
     key, kept, lines, removed = (private_name(name) for name in ("doc", "kept", "lines", "removed"))
     kept_per_doc = survivors.groupBy(F.col("place.doc").alias(key)).agg(F.collect_list("place.line_no").alias(kept))
@@ -119,11 +126,11 @@ def _first_occurrences(texts: DataFrame, bound: _Threshold, rarity_bits: int) ->
     more pairs through. A line is described by its ``size``, the ``prefix`` of its tokens and their bitmap.
     Its ``families`` are hashes of a few runs of words, of which a small edit leaves some intact.
     """
-    masks = _rarity_masks(texts, rarity_bits).scalar()
+    grades = _rarity_grades(texts, rarity_bits).scalar()
 
     def token(word: Column) -> Column:
-        mask = masks[F.shiftrightunsigned(word, 64 - rarity_bits)]
-        return F.coalesce(mask, F.lit(0)).bitwiseXOR(F.shiftright(word, 32).cast("int"))
+        grade = F.coalesce(grades[F.shiftrightunsigned(word, 64 - rarity_bits)], F.lit(0))
+        return F.shiftleft(grade, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS).cast("int"))
 
     hashes = f"array_remove(array_distinct(transform({_pieces('content')}, word -> xxhash64(word))), xxhash64(''))"
     described = (
@@ -143,26 +150,23 @@ def _first_occurrences(texts: DataFrame, bound: _Threshold, rarity_bits: int) ->
     return firsts.drop("digest").withColumn("line", F.monotonically_increasing_id())
 
 
-def _rarity_masks(texts: DataFrame, bits: int) -> DataFrame:
-    """One row with an array that has an entry for each value of the first bits of a word's hash.
+def _rarity_grades(texts: DataFrame, bits: int) -> DataFrame:
+    """One row with an array of grades from -32 to 31, one for each value of the first bits of a word's hash.
 
-    Its grade is a logarithm of how often such words occur in the whole corpus. The entry is the mask that,
-    by exclusive or, puts this grade in the place of the hash's first six bits.
+    A grade is a logarithm of how often such words occur in the whole corpus.
     """
     counts = (
-        texts.selectExpr(r"explode(split(text, '\n')) AS content")
-        .selectExpr(f"explode({_pieces('content')}) AS word")
+        texts.selectExpr(r"explode(split(replace(lower(text), '\n', ' '), ' ')) AS word")
         .groupBy(F.expr(f"shiftrightunsigned(xxhash64(word), {64 - bits}) AS slot"))
         .count()
         .union(texts.sparkSession.range(2**bits).selectExpr("id", "1L"))
     )
-    grade = "int(least(1.5 * log2(sum(count)), 63)) - 32"
-    masks = (
+    grades = (
         counts.groupBy("slot")
-        .agg(F.expr(f"slot * 64 + ((({grade}) ^ shiftright(slot, {bits - 6})) & 63) AS entry"))
-        .agg(F.expr("transform(sort_array(collect_list(entry)), entry -> shiftleft(int(entry % 64), 26)) AS masks"))
+        .agg(F.expr("slot * 64 + int(least(1.5 * log2(sum(count)), 63)) AS entry"))
+        .agg(F.expr("transform(sort_array(collect_list(entry)), entry -> tinyint(entry % 64 - 32)) AS grades"))
     )
-    return saved(masks, "word-rarity")
+    return saved(grades, "word-rarity")
 
 
 def _parity(quarter: int) -> str:
