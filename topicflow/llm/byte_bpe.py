@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import codecs
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,9 @@ from topicflow.llm.token_cache import cached_tokenizer
 # The pattern that cuts a text into the pieces within which GPT-2 style vocabularies merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+_ENCODED = "ids array<int>, starts array<int>, ends array<int>"
+_DECODED = "decoded_bytes binary, decoded_text string, pending_bytes binary"
+_SLICE_BYTES = 2**21
 
 
 def _byte_characters() -> dict[int, int]:
@@ -67,6 +71,7 @@ class Vocabulary:
         )
         return cls(tokenizer.to_str())
 
+    @cached_property
     def token_bytes(self) -> pa.Array:
         """The bytes of each id, by the reversed byte table. One more entry, U+FFFD, stands for unknown ids."""
         ids = Tokenizer.from_str(self.definition).get_vocab()
@@ -76,31 +81,41 @@ class Vocabulary:
             table[number] = token.translate(CHARACTER_TO_BYTE).encode("latin-1") if is_spelt else token.encode()
         return pa.array(table, pa.large_binary())
 
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
-    """Add the ``ids`` of each whole text, and each token's span in code points as ``starts`` and ``ends``.
-
-    Tokens that share the bytes of one character all cover that character. No special token is added,
-    and their strings are ordinary text. A null or empty text gives empty lists, repeated rows are
-    encoded each time, and an empty table stays empty. Nothing is shuffled.
-    """
-    token_sizes = np.diff(flat_bytes(vocabulary.token_bytes())[1])
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.definition, token_sizes))
-
-    def encode_texts(texts: pa.Array) -> list[pa.Array]:
-        definition, sizes = shared.value
-        ids, borders = cached_tokenizer(definition).encode(texts)
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        """The ids of a batch of texts, and where each token starts and ends."""
+        ids, borders = cached_tokenizer(self.definition).encode(texts)
         content, text_borders = flat_bytes(texts)
         characters_begun = np.zeros(len(content) + 1, np.int32)
         np.cumsum(content & 0xC0 != 0x80, out=characters_begun[1:])
         before_text = np.repeat(characters_begun[text_borders[:-1]], np.diff(borders))
-        byte_borders = borders_of(sizes[ids])
+        byte_borders = borders_of(np.diff(flat_bytes(self.token_bytes)[1])[ids])
         starts = characters_begun[1:][byte_borders[:-1]] - 1 - before_text
         ends = characters_begun[byte_borders[1:]] - before_text
         return [lists(values, borders) for values in (ids, starts, ends)]
 
-    outputs = "ids array<int>, starts array<int>, ends array<int>"
-    return with_computed(docs, [text_of(text_col)], encode_texts, outputs, slice_size=2**21)
+    def decode(self, id_lists: pa.Array) -> tuple[pa.Array, list[str], list[bytes]]:
+        """The bytes of a batch of id lists, their text, and the bytes of an unfinished last character."""
+        unknown = len(self.token_bytes) - 1
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        content, token_borders = flat_bytes(self.token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        decoded = binaries(content, token_borders[borders_of(id_lists.value_lengths().to_numpy())])
+        texts, pending = [], []
+        for raw in decoded.to_pylist():
+            reader = codecs.getincrementaldecoder("utf-8")("replace")
+            texts.append(reader.decode(raw))
+            pending.append(reader.getstate()[0])
+        return decoded, texts, pending
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Add the ``ids`` of each whole text, and each token's span in code points as ``starts`` and ``ends``.
+
+    Tokens that share the bytes of one character all cover that character. No special token is added,
+    and their strings are ordinary text. A null or empty text gives empty lists, repeated rows are
+    encoded each time, and an empty table stays empty. Nothing is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    return with_computed(docs, [text_of(text_col)], lambda texts: shared.value.encode(texts), _ENCODED, _SLICE_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> DataFrame:
@@ -110,19 +125,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> Dat
     ids stop within a character, its first bytes are left out of the text and returned as ``pending_bytes``.
     Other bytes that are no UTF-8, null ids and unknown ids read as U+FFFD. A null list counts as empty.
     """
-    table = rows.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    ids = F.coalesce(column(ids_col), F.array().cast("array<int>"))
+    return with_computed(rows, [ids], lambda id_lists: shared.value.decode(id_lists), _DECODED)
 
-    def decode_lists(id_lists: pa.Array) -> tuple:
-        unknown = len(table.value) - 1
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
-        content, token_borders = flat_bytes(table.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        decoded = binaries(content, token_borders[borders_of(id_lists.value_lengths().to_numpy())])
-        texts, pending = [], []
-        for raw in decoded.to_pylist():
-            reader = codecs.getincrementaldecoder("utf-8")("replace")
-            texts.append(reader.decode(raw))
-            pending.append(reader.getstate()[0])
-        return decoded, texts, pending
 
-    outputs = "decoded_bytes binary, decoded_text string, pending_bytes binary"
-    return with_computed(rows, [F.coalesce(column(ids_col), F.array().cast("array<int>"))], decode_lists, outputs)
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, in one Python process per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> list:
+        encoded = shared.value.encode(texts)
+        return [*encoded, *shared.value.decode(encoded[0])]
+
+    return with_computed(docs, [text_of(text_col)], there_and_back, f"{_ENCODED}, {_DECODED}", _SLICE_BYTES)

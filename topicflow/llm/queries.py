@@ -42,7 +42,7 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, and list for each what the archives give back: its payload's size and digest, and its record."""
+    """Archive all pages, and list for each what the archives give back: its payload's size, digest and record."""
     folder = new_folder(spark, "archives")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     records = warc.read_archives(spark, folder).where("gap_reason IS NULL")
@@ -75,8 +75,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again: the number of its tokens, and digests of the ids and of the bytes."""
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_file(BYTE_RANKS))
-    encoded = byte_bpe.encode(_texts(spark, data_dir), vocabulary).select("doc_id", "ids")
-    return byte_bpe.decode(encoded, vocabulary).selectExpr(
+    return byte_bpe.round_trip(_texts(spark, data_dir), vocabulary).selectExpr(
         "doc_id",
         "CAST(size(ids) AS BIGINT) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
