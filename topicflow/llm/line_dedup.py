@@ -4,7 +4,7 @@ This is PPJoin (Xiao et al., 2008) in DataFrame operations alone. A line is the
 rarest first. Two similar sets must share one of their first few words (the *prefix*), be of similar
 size, and have enough words left after the first one that they share. Parity bitmaps (Sandes et al.,
 2020) bound the number of words in which they differ. No filter can lose a match, and the pairs that
-pass them all are verified on the words themselves.
+pass them all are verified on all their words, each known by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -17,20 +17,20 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.text import once
 from topicflow.llm.frames import column, lookup_side, private_name, saved
-from topicflow.session import configured
+from topicflow.session import cached, configured
 
-_HASH_BITS = 26
 _PARITIES = [f"parity{quarter}" for quarter in range(4)]
 # The sizes above which a set needs each word of its bitmap, to tell it from an unrelated set.
 _PARITY_NEEDED_ABOVE = (0, 128, 48, 128)
+_RUN_STARTS = (1, 4, 7, -6, -3)
 _FAMILY_SIZE = 16
 _LEADERS = 4
 _WORD_SETTINGS = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+    # A hash is shortened by a cast that drops its upper half.
+    "spark.sql.ansi.enabled": "false",
     # Most words miss the small first-level table of an aggregation, and would be looked up twice.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    # The JVM's own lower case is much faster for text beyond ASCII.
-    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -50,13 +50,14 @@ class _Threshold:
         return f"int({size} * {self.bottom - self.top}L div {self.bottom + self.top} + 1)"
 
     def may_match(self) -> str:
-        """The length filter and the bitmap filter on the sets ``a`` and ``b``, at the greatest width both have."""
+        """The bitmap filter, narrow and then as wide as both sets ``a`` and ``b`` have it, and the length filter."""
         d0, d1, d2, d3 = (f"(a.{name} ^ b.{name})" for name in _PARITIES)
-        widths = [f"{d0} ^ {d1}", f"{d1} ^ {d2}", f"{d2} ^ {d3}", d3], [f"{d0} ^ {d2}", d2], [d0]
-        differing = ", ".join(" + ".join(f"bit_count({word})" for word in words) for words in widths)
+        widths = [f"{d0} ^ {d1}", f"{d1} ^ {d2}", f"{d2} ^ {d3}", d3], [f"{d0} ^ {d2}", d2]
+        wide = ", ".join(" + ".join(f"bit_count({word})" for word in words) for words in widths)
+        are_few = f"* {self.bottom + self.top}L <= (a.size + b.size) * {self.bottom - self.top}L"
         return (
-            f"least(a.size, b.size) * {self.bottom}L >= greatest(a.size, b.size) * {self.top}L AND "
-            f"coalesce({differing}) * {self.bottom + self.top}L <= (a.size + b.size) * {self.bottom - self.top}L"
+            f"bit_count({d0}) {are_few} AND coalesce({wide}, 0) {are_few} AND "
+            f"least(a.size, b.size) * {self.bottom}L >= greatest(a.size, b.size) * {self.top}L"
         )
 
     def is_enough(self, overlap: str) -> str:
@@ -73,10 +74,10 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Rewrite each text without its repeated lines, and add ``n_lines`` and ``removed_lines``, numbered from 0.
 
-    Lines end at a line feed, and their words are what spaces, tabs and carriage returns separate, in lower case. A line goes
-    if its set of words has a Jaccard similarity of at least ``threshold`` with any earlier line, even one
-    that goes itself. Earlier means a smaller id, null first, and then a smaller line number. Texts under
-    one id are ordered by a hash. Rows that repeat both id and text are one document and get the same result.
+    Lines end at a line feed. Their words are what spaces, tabs and carriage returns separate, in lower case.
+    A line goes if its set of words has a Jaccard similarity of at least ``threshold`` with any earlier line,
+    even one that goes itself. Earlier means a smaller id, null first, and then a smaller line number. Texts
+    under one id are ordered by a hash. Rows that repeat id and text are one document and get the same result.
 
     Blank lines stay. Every row stays too, if need be with an empty text; a null text stays null and has no
     lines, and an empty table stays empty. Words are counted in 2 ** ``rarity_bits`` hashed counters, whose
@@ -90,7 +91,8 @@ def remove_repeated_lines(
     texts = docs.select(doc.alias("doc"), text.alias("text"))
 
     with configured(docs.sparkSession, _WORD_SETTINGS):
-        sets = saved(_first_occurrences(texts, bound, rarity_bits), "line-sets")
+        with cached(_hashed_lines(texts)) as hashed:
+            sets = saved(_first_occurrences(hashed, bound, rarity_bits), "line-sets")
         settled = lookup_side(_later_matches(_family_pairs(sets, bound), sets, texts, bound), "settled-lines")
         matched = _later_matches(_prefix_pairs(sets, settled, bound), sets, texts, bound)
         survivors = sets.join(lookup_side(settled.union(matched), "matched-lines"), "line", "left_anti")
@@ -110,63 +112,68 @@ def remove_repeated_lines(
     )
 
 
-def _pieces(line: str) -> str:
-    """The words of a line and some empty texts. Splitting at one character is much faster than at a pattern."""
-    return rf"split(replace(replace(lower({line}), '\t', ' '), '\r', ' '), ' ')"
+def _words(line: str) -> str:
+    """The hashes of a line's different words. Splitting at one character is much faster than at a pattern."""
+    pieces = rf"split(replace(replace(lower({line}), '\t', ' '), '\r', ' '), ' ')"
+    return f"array_except(transform({pieces}, word -> xxhash64(word)), array(xxhash64('')))"
 
 
 def _is_filled(line: str) -> str:
     return rf"(ascii({line}) > 32 OR {line} RLIKE '[^ \t\r]')"
 
 
-def _first_occurrences(texts: DataFrame, bound: _Threshold, rarity_bits: int) -> DataFrame:
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each line that is not blank: its ``place``, a ``digest``, and its ``words`` as 32 bits each."""
+    return (
+        texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (line_no, content)")
+        .where(_is_filled("content"))
+        .selectExpr("struct(doc, line_no) AS place", f"{_words('content')} AS words")
+        .selectExpr("place", "xxhash64(words) AS digest", "CAST(words AS ARRAY<INT>) AS words")
+    )
+
+
+def _first_occurrences(lines: DataFrame, bound: _Threshold, rarity_bits: int) -> DataFrame:
     """Each different line once, with the ``place`` where it first occurs and a number for it, ``line``.
 
     A word's *token* is its grade of rarity followed by a part of its hash. Words that share a token only let
     more pairs through. A line is described by its ``size``, the ``prefix`` of its tokens and their bitmap.
     Its ``families`` are hashes of a few runs of words, of which a small edit leaves some intact.
     """
-    grades = _rarity_grades(texts, rarity_bits).scalar()
+    masks = _rarity_masks(lines, rarity_bits).scalar()
 
     def token(word: Column) -> Column:
-        grade = F.coalesce(grades[F.shiftrightunsigned(word, 64 - rarity_bits)], F.lit(0))
-        return F.shiftleft(grade, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS).cast("int"))
-
-    hashes = f"array_remove(array_distinct(transform({_pieces('content')}, word -> xxhash64(word))), xxhash64(''))"
-    described = (
-        texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (line_no, content)")
-        .where(_is_filled("content"))
-        .selectExpr("struct(doc, line_no) AS place", f"{hashes} AS words")
-        .select(
-            "place",
-            F.xxhash64("words").alias("digest"),
-            F.size("words").alias("size"),
-            F.array(*(F.hash(F.slice("words", start, 3)) for start in (1, 4, -3))).alias("families"),
-            F.sort_array(F.transform("words", token)).alias("tokens"),
-        )
-        .selectExpr("* EXCEPT (tokens)", f"slice(tokens, 1, {bound.prefix('size')}) AS prefix", *map(_parity, range(4)))
-    )
+        return F.coalesce(masks[F.shiftrightunsigned(word, 32 - rarity_bits)].bitwiseXOR(word), F.lit(0))
+
+    described = lines.select(
+        "place",
+        "digest",
+        F.size("words").alias("size"),
+        F.array(*(F.hash(F.slice("words", start, 3)) for start in _RUN_STARTS)).alias("families"),
+        F.sort_array(F.transform("words", token)).alias("tokens"),
+    ).selectExpr("* EXCEPT (tokens)", f"slice(tokens, 1, {bound.prefix('size')}) AS prefix", *map(_parity, range(4)))
     firsts = described.groupBy(*described.columns[1:]).agg(F.min("place").alias("place"))
     return firsts.drop("digest").withColumn("line", F.monotonically_increasing_id())
 
 
-def _rarity_grades(texts: DataFrame, bits: int) -> DataFrame:
-    """One row with an array of grades from -32 to 31, one for each value of the first bits of a word's hash.
+def _rarity_masks(lines: DataFrame, bits: int) -> DataFrame:
+    """One row with an array that has an entry for each value of the first bits of a word.
 
-    A grade is a logarithm of how often such words occur in the whole corpus.
+    Its grade is a logarithm of how many lines of the corpus have such a word. The entry is the mask that,
+    by exclusive or, puts this grade in the place of the word's first six bits.
     """
     counts = (
-        texts.selectExpr(r"explode(split(replace(lower(text), '\n', ' '), ' ')) AS word")
-        .groupBy(F.expr(f"shiftrightunsigned(xxhash64(word), {64 - bits}) AS slot"))
+        lines.selectExpr("explode(words) AS word")
+        .groupBy(F.expr(f"shiftrightunsigned(word, {32 - bits}) AS slot"))
         .count()
-        .union(texts.sparkSession.range(2**bits).selectExpr("id", "1L"))
+        .union(lines.sparkSession.range(2**bits).selectExpr("int(id)", "1L"))
     )
-    grades = (
+    grade = "int(least(1.5 * log2(sum(count)), 63)) - 32"
+    masks = (
         counts.groupBy("slot")
-        .agg(F.expr("slot * 64 + int(least(1.5 * log2(sum(count)), 63)) AS entry"))
-        .agg(F.expr("transform(sort_array(collect_list(entry)), entry -> tinyint(entry % 64 - 32)) AS grades"))
+        .agg(F.expr(f"slot * 64L + ((({grade}) ^ shiftright(slot, {bits - 6})) & 63) AS entry"))
+        .agg(F.expr("transform(sort_array(collect_list(entry)), entry -> shiftleft(int(entry), 26)) AS masks"))
     )
-    return saved(grades, "word-rarity")
+    return saved(masks, "word-rarity")
 
 
 def _parity(quarter: int) -> str:
@@ -186,16 +193,23 @@ def _family_pairs(sets: DataFrame, bound: _Threshold) -> DataFrame:
     One match is enough to remove a line. So this settles the variants of a much copied line at linear
     cost, and the join that follows need not pair them with each other.
     """
-    members = sets.selectExpr("line", "place", "size", *_PARITIES, "explode(array_distinct(families)) AS family")
+    families = "explode(array_except(families, array(hash(array())))) AS family"
+    members = sets.selectExpr("line", "place", "size", *_PARITIES, families)
     large = members.groupBy("family").count().where(f"count >= {_FAMILY_SIZE}").select("family")
-    members = members.join(lookup_side(large, "large-families"), "family")
+    members = saved(members.join(lookup_side(large, "large-families"), "family"), "family-members")
     leaders = (
         members.groupBy("family", F.pmod(F.hash("family", "place"), F.lit(_LEADERS)))
         .agg(F.min(F.struct("place", "line", "size", *_PARITIES)).alias("leader"))
         .select("family", "leader.*")
     )
     condition = F.expr(f"a.family = b.family AND a.place > b.place AND {bound.may_match()}")
-    return members.alias("a").join(lookup_side(leaders, "leaders").alias("b"), condition).select("a.line", "b.line")
+    return (
+        members.alias("a")
+        .join(lookup_side(leaders, "leaders").alias("b"), condition)
+        .groupBy("a.line")
+        .agg(F.expr("sort_array(collect_set(struct(b.place, b.line))) AS leaders"))
+        .selectExpr("line", f"explode(slice(leaders.line, 1, {_LEADERS}))")
+    )
 
 
 def _prefix_pairs(sets: DataFrame, settled: DataFrame, bound: _Threshold) -> DataFrame:
@@ -223,16 +237,14 @@ def _later_matches(pairs: DataFrame, sets: DataFrame, texts: DataFrame, bound: _
         .groupBy("place.doc")
         .agg(F.collect_list(F.struct("line", "place.line_no")).alias("wanted"))
     )
-    contents = saved(
+    words = saved(
         texts.join(lookup_side(wanted, "wanted-lines"), "doc")
         .selectExpr("doc", "wanted", once(r"split(text, '\n')", "lines"))
         .selectExpr("doc", "inline(transform(wanted, w -> struct(w.line, w.line_no, lines[w.line_no] AS content)))")
-        .selectExpr("line", "struct(doc, line_no) AS place", "content")
-        .distinct(),
-        "paired-contents",
-    )
-    words = contents.selectExpr("line", "place", f"array_except({_pieces('content')}, array('')) AS words")
-    words = words.withColumn("size", F.size("words"))
+        .distinct()
+        .selectExpr("line", "struct(doc, line_no) AS place", f"{_words('content')} AS words"),
+        "paired-words",
+    ).withColumn("size", F.size("words"))
     return (
         pairs.join(words.alias("a"), F.expr("one = a.line"))
         .join(words.alias("b"), F.expr("other = b.line"))
