@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from posixpath import dirname
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,8 @@ class CompactedTable:
         self._batches = BatchTable(path, schema, split_by)
         self._storage = Storage(spark)
         self._is_new = not self._storage.exists(path)
-        self._written: set[int] = set()
+        self._own_batches: set[int] = set()
+        self._own_merges: set[str] = set()
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> CompactedTable:
@@ -38,7 +40,7 @@ class CompactedTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self._batches.write(rows, batch_id)
-        self._written.add(batch_id)
+        self._own_batches.add(batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         rows = self._batches.read(spark)
@@ -66,8 +68,8 @@ class CompactedTable:
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         """Rewrite the splits that have more files than their size calls for. Returns the obsolete folders left.
 
-        Those that this object wrote, in a table that it began, are removed. The library deletes nothing
-        that another run wrote, so the others are left for the storage's own rules to expire.
+        Those that this object is sure to have written are removed. The library deletes nothing that
+        another run wrote, so the others are left for the storage's own rules to expire.
         """
         splits = self._batches.split_by
         whole_split = f"OVER (PARTITION BY {', '.join(splits)})"
@@ -89,9 +91,10 @@ class CompactedTable:
             rows = join_settings(self._read_folders(crowded).drop("batch_id"), targets, splits)
             dealt = rows.selectExpr("*", "pmod(xxhash64(*), _n_wanted) AS _file_no")
             self._batches.write_numbered(dealt.repartition(*splits, "_file_no"))
+            self._own_merges |= {f"{dirname(row.folder)}/batch_id={row.batch_id}" for row in crowded.collect()}
         left = []
         for row in self.folders().where("is_obsolete").collect():
-            if self._is_new and row.last_batch in self._written:
+            if self._is_new and row.batch_id in self._own_batches or row.folder in self._own_merges:
                 self._storage.remove(row.folder)
             else:
                 left.append(row.folder)
