@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+from io import BytesIO
 from pathlib import Path
 
 import pytest
@@ -34,12 +35,12 @@ def payloads(entries):
         (RECORDS[1].replace(b"Content-Length: ", b"Content-Length: 9"), "wrong_length"),
         (RECORDS[1].replace(b"Content-Length: ", b"Content-Length: -"), "bad_header"),
         (RECORDS[1][:25], "bad_header"),
-        (b"\0" * 100, "no_version_line"),
+        *((b"\0" * size, "no_version_line") for size in (1, 2**14 - 3, 2**16)),
         (gzip_member(RECORDS[1])[:-8] + bytes(8), "corrupt_member"),
     ],
 )
 def test_each_failed_check_quarantines_just_its_bytes(damaged, reason):
-    first, gap, last = salvage(RECORDS[0] + damaged + RECORDS[2])
+    first, gap, last = salvage(BytesIO(RECORDS[0] + damaged + RECORDS[2]))
     assert payloads([first, last]) == [PAYLOADS[0], PAYLOADS[2]]
     assert gap == Gap(len(RECORDS[0]), len(RECORDS[0]) + len(damaged), reason)
 
@@ -49,13 +50,13 @@ def test_each_failed_check_quarantines_just_its_bytes(damaged, reason):
 def test_any_damage_to_one_record_spares_the_others(zipped, victim, start, n_lost, junk):
     parts = [gzip_member(record) if zipped else record for record in RECORDS]
     parts[victim] = parts[victim][:start] + junk + parts[victim][start + n_lost :]
-    entries = list(salvage(archive := b"".join(parts)))
+    entries = list(salvage(BytesIO(archive := b"".join(parts))))
     assert payloads(entries) in (PAYLOADS, PAYLOADS[:victim] + PAYLOADS[victim + 1 :])
     assert [entry.start for entry in entries] + [len(archive)] == [0] + [entry.end for entry in entries]
 
 
 def test_an_archive_zipped_as_a_whole():
-    assert payloads(salvage(gzip.compress(b"".join(RECORDS)))) == PAYLOADS
+    assert payloads(salvage(BytesIO(gzip.compress(b"".join(RECORDS))))) == PAYLOADS
 
 
 def test_pages_round_trip_with_revisits(spark, folder):
@@ -79,14 +80,15 @@ def test_pages_round_trip_with_revisits(spark, folder):
     assert {row.url for row in found if row.page_id == 11} == {"about:blank"}
 
 
-def test_gaps_are_logged_and_orphaned_revisits_stay(spark, tmp_path):
+@pytest.mark.parametrize("opener", [None, warc.open_with_arrow])
+def test_gaps_are_logged_and_orphaned_revisits_stay(spark, tmp_path, opener):
     pages = small_frame(spark, [(n, "u", "same" * 300) for n in (1, 2)] + [(3, "u", "other")], PAGE_SCHEMA)
     warc.write_archives(pages.coalesce(1), str(tmp_path / "whole"))
     (archive,) = (path.read_bytes() for path in (tmp_path / "whole").glob("*.warc.gz"))
-    response = list(salvage(archive))[1]
-    (tmp_path / "cut.warc.gz").write_bytes(archive[: response.end - 20] + archive[response.end :])
+    response = list(salvage(BytesIO(archive)))[1]
+    (tmp_path / "a cut.warc.gz").write_bytes(archive[: response.end - 20] + archive[response.end :])
 
-    records, gaps = warc.salvage_archives(spark, str(tmp_path / "cut.warc.gz"), str(tmp_path / "salvaged"))
+    records, gaps = warc.salvage_archives(spark, str(tmp_path / "a cut.warc.gz"), str(tmp_path / "salvaged"), opener)
     assert [(gap.start, gap.end) for gap in gaps.collect()] == [(response.start, response.end - 20)]
     assert {row.page_id: row.payload for row in warc.resolve_revisits(records).collect()} == {1: None, 3: b"other"}
 

@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
+from io import BufferedReader, BytesIO
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +26,8 @@ from topicflow.llm.frames import column, lookup_side, private_name
 from topicflow.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage, sha1_label
 from topicflow.storage import Storage
 
+Opener = Callable[[str], BinaryIO]
+
 ENTRY_SCHEMA = (
     "path string, start bigint, end bigint, gap_reason string, record_type string, record_id string, "
     "refers_to_record string, page_id bigint, url string, fields map<string, string>, payload binary"
@@ -75,36 +80,53 @@ def write_archives(
         storage.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def open_with_arrow(path: str) -> BinaryIO:
+    """Open a file on a file system that PyArrow reaches, such as a mounted folder, S3 or GCS."""
+    files, name = pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    return BufferedReader(files.open_input_file(name), _BATCH_BYTES)
+
+
+def read_archives(spark: SparkSession, path: str, opener: Opener | None = None) -> DataFrame:
     """Every sound record and every quarantined gap of the archives in a file, folder or pattern.
 
     Each row names its file and its bytes there, from ``start`` to before ``end``; whatever lies within
     a gzip member has the bytes of that member. A gap has a ``gap_reason`` and nothing else. A record has
     its header ``fields`` and its ``payload``, which lacks the HTTP headers. No damage stops the job, and
-    an empty file gives no row. Archives are read side by side, and a task holds one at a time in memory.
+    an empty file gives no row.
+
+    Archives are read side by side. Spark hands each to its task whole, which suits those that
+    ``write_archives`` makes. With an ``opener`` such as ``open_with_arrow``, a task streams the file
+    itself and holds one record at a time, so archives may have any size.
     """
     ship_library(spark)
     schema = StructType.fromDDL(ENTRY_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
+    def entry_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for place, name in enumerate(batch["path"].to_pylist()):
+                with opener(name) if opener else BytesIO(batch["content"][place].as_py()) as file:
+                    yield from (_entry_row(name, entry) for entry in salvage(file))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for entry in salvage(content.as_py()):
-                    rows.append(_entry_row(name, entry))
-                    size += 1024 + len(rows[-1].get("payload", b""))
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, size = [], 0
+        for row in entry_rows(batches):
+            rows.append(row)
+            size += 1024 + len(row.get("payload", b""))
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read, schema)
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(["path"] if opener else ["path", "content"]).mapInArrow(read, schema)
 
 
-def salvage_archives(spark: SparkSession, path: str, folder: str) -> tuple[DataFrame, DataFrame]:
+def salvage_archives(
+    spark: SparkSession, path: str, folder: str, opener: Opener | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Read archives once into a new table, and return its records and its log of quarantined gaps."""
-    entries = read_archives(spark, path).withColumn("quarantined", F.col("gap_reason").isNotNull())
+    entries = read_archives(spark, path, opener).withColumn("quarantined", F.col("gap_reason").isNotNull())
     entries.write.partitionBy("quarantined").parquet(folder)
     table = spark.read.schema(entries.schema).parquet(folder)
     records = table.where("NOT quarantined").drop("quarantined", "gap_reason")

@@ -7,10 +7,11 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from io import SEEK_END, BytesIO
+from typing import BinaryIO, NamedTuple
 
 MAX_HEADER_BYTES = 2**20
-MAX_MEMBER_BYTES = 2**30
+MAX_RECORD_BYTES = 2**30
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -18,6 +19,8 @@ _GZIP = 16 + zlib.MAX_WBITS
 _READ_BYTES = 2**14
 _VERSION_LINE = re.compile(rb"WARC/[01]\.\d{1,2}\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_HEADER_END = re.compile(_BLANK_LINE)
+_LONGEST_PATTERN = len(b"WARC/0.18\r\n")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 
@@ -43,6 +46,26 @@ class Damage(Exception):
     """A failed check; the argument names it."""
 
 
+class _Archive:
+    """A seekable file, of which only the bytes in use are held in memory."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file = file
+        self.size = file.seek(0, SEEK_END)
+
+    def read(self, start: int, length: int) -> bytes:
+        self._file.seek(min(start, self.size))
+        return self._file.read(length)
+
+    def find(self, pattern: re.Pattern, start: int, end: int) -> int:
+        """Where a pattern next begins, or ``end`` if it does not before that."""
+        for at in range(start, min(end, self.size), _READ_BYTES):
+            match = pattern.search(self.read(at, _READ_BYTES + _LONGEST_PATTERN))
+            if match and match.start() < _READ_BYTES:
+                return min(at + match.start(), end)
+        return end
+
+
 def sha1_label(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -58,24 +81,23 @@ def gzip_member(content: bytes) -> bytes:
     return zlib.compress(content, level=4, wbits=_GZIP)
 
 
-def salvage(archive: bytes, members: bool = True) -> Iterator[Record | Gap]:
+def salvage(file: BinaryIO, members: bool = True) -> Iterator[Record | Gap]:
     """The records and gaps of a plain or gzipped archive, in order.
 
     After a failed check nothing that the damaged record says is trusted, not even its length. The search
     goes on from its second byte, to the next gzip member or version line that passes all checks.
     """
-    at, gap = 0, None
-    while at < len(archive):
+    archive, at, gap = _Archive(file), 0, None
+    while at < archive.size:
         try:
-            if members and archive.startswith(_GZIP_MAGIC, at):
+            if members and archive.read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
                 content, end = _inflate(archive, at)
-                found = (entry._replace(start=at, end=end) for entry in salvage(content, members=False))
+                found = (entry._replace(start=at, end=end) for entry in salvage(BytesIO(content), members=False))
             else:
                 found = [record := _read_record(archive, at)]
                 end = record.end
         except Damage as damage:
-            next_start = _RECORD_START.search(archive, at + 1)
-            end = next_start.start() if next_start else len(archive)
+            end = archive.find(_RECORD_START, at + 1, archive.size)
             gap = gap._replace(end=end) if gap else Gap(at, end, str(damage))
         else:
             if gap:
@@ -87,42 +109,41 @@ def salvage(archive: bytes, members: bool = True) -> Iterator[Record | Gap]:
         yield gap
 
 
-def _inflate(archive: bytes, at: int) -> tuple[bytes, int]:
+def _inflate(archive: _Archive, at: int) -> tuple[bytes, int]:
     """The content of the gzip member that starts here, and its end."""
     stream, content = zlib.decompressobj(_GZIP), bytearray()
     while not stream.eof:
-        if not (chunk := archive[at : at + _READ_BYTES]):
+        if not (chunk := archive.read(at, _READ_BYTES)):
             raise Damage("truncated_member")
         try:
             content += stream.decompress(chunk)
         except zlib.error as error:
             raise Damage("corrupt_member") from error
-        if len(content) > MAX_MEMBER_BYTES:
+        if len(content) > MAX_RECORD_BYTES:
             raise Damage("oversized_member")
         at += len(chunk)
     return bytes(content), at - len(stream.unused_data)
 
 
-def _read_record(archive: bytes, start: int) -> Record:
-    if not (version := _VERSION_LINE.match(archive, start)):
+def _read_record(archive: _Archive, start: int) -> Record:
+    if not (version := _VERSION_LINE.match(archive.read(start, _LONGEST_PATTERN))):
         raise Damage("no_version_line")
-    header_end = archive.find(_BLANK_LINE, version.end(), start + MAX_HEADER_BYTES)
-    if header_end < 0:
+    header_end = archive.find(_HEADER_END, start, start + MAX_HEADER_BYTES)
+    if header_end == start + MAX_HEADER_BYTES:
         raise Damage("truncated_header")
-    fields = _read_fields(archive[version.end() : header_end].decode(errors="replace"))
-    block_start = header_end + len(_BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
-    if not archive.startswith(_BLANK_LINE, block_end):
+    fields = _read_fields(archive.read(start, header_end - start)[version.end() :].decode(errors="replace"))
+    block_start, length = header_end + len(_BLANK_LINE), int(fields["content-length"])
+    if length > MAX_RECORD_BYTES or archive.read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise Damage("wrong_length")
 
-    block = archive[block_start:block_end]
+    block = archive.read(block_start, length)
     is_http = fields.get("content-type", "").lower().startswith("application/http")
     payload = block.partition(_BLANK_LINE)[2] if is_http else block
     if "warc-block-digest" in fields:
         _check_digest(fields["warc-block-digest"], block)
     elif "warc-payload-digest" in fields and fields["warc-type"] != "revisit" and "warc-truncated" not in fields:
         _check_digest(fields["warc-payload-digest"], payload)
-    return Record(start, block_end + len(_BLANK_LINE), fields, payload)
+    return Record(start, block_start + length + len(_BLANK_LINE), fields, payload)
 
 
 def _read_fields(header: str) -> dict[str, str]:
