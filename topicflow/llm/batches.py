@@ -22,6 +22,9 @@ from topicflow.llm.frames import column, other_columns
 from topicflow.session import new_folder
 from topicflow.storage import Storage
 
+BATCH_BYTES = 2**23
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -55,9 +58,12 @@ def with_computed(
     """Add the columns ``outputs``, given as DDL, which ``compute`` returns for one Arrow array per input.
 
     It is called on consecutive rows whose first input adds up to about ``slice_size`` bytes or list
-    elements. A longer row is never cut, so memory follows the longest row and not the batch.
+    elements. A longer row is never cut, so memory follows the longest row and not the batch. A session
+    that has no limit of its own on the bytes of an Arrow batch is given ``BATCH_BYTES``.
     """
     ship_library(rows.sparkSession)
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     added = StructType.fromDDL(outputs)
     kept = other_columns(rows, added.names)
     n_inputs, types = len(inputs), to_arrow_schema(added).types
@@ -70,6 +76,9 @@ def with_computed(
                 results = zip(compute(*part.columns[:n_inputs]), types, strict=True)
                 arrays = [x.cast(kind) if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in results]
                 yield pa.RecordBatch.from_arrays([*part.columns[n_inputs:], *arrays], returned.names)
+            # A worker outlives its task, and both allocators would otherwise keep what they have freed.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     return sent.mapInArrow(run, returned).toDF(*kept, *added.names)
 
