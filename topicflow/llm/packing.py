@@ -16,11 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from topicflow.llm.arrays import borders_of, ranges
 from topicflow.llm.batches import binaries, lists, ship_library, text_of, with_computed
-from topicflow.llm.frames import column, other_columns, saved
+from topicflow.llm.frames import column, lookup_side, other_columns, saved
 from topicflow.llm.token_cache import cached_tokenizer
 
 _ID = np.dtype("<u4")
@@ -103,7 +102,7 @@ def token_pieces(
 
     texts = docs.select(column(id_col).alias("doc_id"), column(text_col).alias("content"))
     return (
-        with_computed(texts, [text_of("content")], cut, "content array<binary>", slice_size=2**22)
+        with_computed(texts, [text_of("content")], cut, "content array<binary>", slice_size=2**21)
         .selectExpr("doc_id", "posexplode(content) AS (piece, ids)")
         .selectExpr(
             "doc_id", "piece", f"piece * {piece_tokens}L AS start", f"length(ids) div {_ID.itemsize} AS length", "ids"
@@ -114,10 +113,10 @@ def token_pieces(
 def pack(pieces: DataFrame, fit: BestFit = BestFit(), length_col: str = "length", shard_rows: int = 8192) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; a sequence has no gaps and starts at 0.
 
-    Pieces are dealt at random into shards of about ``shard_rows``, whatever their values, and each shard
-    is packed by itself, which costs less than one more sequence per shard. Ties go to the earlier row
-    and the older sequence. Repeated rows are all placed. Both columns are null for a length that is
-    null, negative or more than an empty sequence holds. An empty table stays empty.
+    Lengths are dealt at random into shards of about ``shard_rows``, whatever their values, and each shard is
+    packed by itself, so each leaves one sequence partly filled. Ties go to the earlier row and the older
+    sequence. Repeated rows are all placed. Both columns are null for a length that is null, negative or
+    more than an empty sequence holds. An empty table stays empty.
     """
     ship_library(pieces.sparkSession)
     kept = other_columns(pieces, ["sequence_id", "offset"])
@@ -130,18 +129,20 @@ def pack(pieces: DataFrame, fit: BestFit = BestFit(), length_col: str = "length"
         "pieces",
     )
     n_shards = max(1, math.ceil(numbered.count() / shard_rows))
-    carried = numbered.columns[2:]
-    schema = StructType(numbered.schema.fields[2:]).add("sequence_id", "long").add("offset", "long")
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("row")
         sequences, offsets = fit.place(shard["length"].to_numpy())
-        sequence_ids = pa.array(sequences * n_shards + shard["shard"][0].as_py(), mask=sequences < 0)
-        placed = shard.select(carried).append_column("sequence_id", sequence_ids)
-        return placed.append_column("offset", pa.array(offsets, mask=sequences < 0))
+        sequence_ids = sequences * n_shards + shard["shard"].to_numpy()
+        return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets}).filter(sequences >= 0)
 
-    sharded = numbered.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(n_shards)))
-    return sharded.groupBy("shard").applyInArrow(pack_shard, schema).toDF(*kept, "sequence_id", "offset")
+    places = (
+        numbered.selectExpr("row", "length", f"pmod(xxhash64(row), {n_shards}) AS shard")
+        .groupBy("shard")
+        .applyInArrow(pack_shard, "row bigint, sequence_id bigint, offset bigint")
+    )
+    placed = numbered.join(lookup_side(places, "places"), "row", "left")
+    return placed.drop("row", "length").toDF(*kept, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    return packing_plan(_texts(spark, data_dir))
+    return pack(document_pieces(_texts(spark, data_dir)).drop("ids"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +89,10 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
     return fit_chain(_texts(spark, data_dir), labels, ["junk", "toxic"])
 
 
-def packing_plan(docs: DataFrame, fit: BestFit = BestFit(), tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents with a checksum in place of each piece's ids, so that no token is shuffled."""
-    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, fit.longest_piece)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), fit)
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of documents, in pieces that fit a training sequence, each with a checksum."""
+    path = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return token_pieces(docs, path, END_OF_DOCUMENT, BestFit().longest_piece).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
