@@ -18,7 +18,8 @@ from topicflow.llm.frames import saved
 from topicflow.llm.language import fit_dictionaries, identify_language
 from topicflow.llm.line_dedup import remove_repeated_lines
 from topicflow.llm.near_duplicates import drop_near_duplicates
-from topicflow.llm.queries import packing_plan, toxicity_chain
+from topicflow.llm.packing import pack
+from topicflow.llm.queries import document_pieces, toxicity_chain
 from topicflow.llm.tables import read_corpus_table
 from topicflow.llm.toxicity import score_toxicity
 from topicflow.session import build_session
@@ -60,11 +61,11 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with a checksum of its ids and its place in a sequence of 4096 tokens.
+    """One row per piece of a document, with its token ids and its place in a sequence of 4096 tokens.
 
     A null or empty text is one piece of one token, and every row is packed, repeated or not.
     """
-    return packing_plan(docs)
+    return pack(document_pieces(docs))
 
 
 STAGES = [
