@@ -16,32 +16,14 @@ DAMPING = 0.85
 _EDGES_PER_TASK = 100_000
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """``source``, ``target`` and ``hops`` for every pair that a path of one or more edges joins.
+def shortest_paths(edges: DataFrame, may_begin: str = "true", steps_per_pass: int = 6) -> DataFrame:
+    """``source``, ``target`` and ``hops`` of the shortest paths whose first edge meets ``may_begin``.
 
-    Each pass doubles the length that is covered, by extending only the paths of full length.
-    """
-    paths = pinned(edges.select("source", "target").distinct().selectExpr("*", "1 AS hops"))
-    covered = 1
-    while not (longest := paths.where(f"hops = {covered}")).isEmpty():
-        longer = (
-            longest.selectExpr("source", "target AS via")
-            .join(paths.selectExpr("source AS via", "target", f"hops + {covered} AS hops"), "via")
-            .drop("via")
-        )
-        paths = pinned(paths.unionByName(longer).groupBy("source", "target").agg(F.expr("min(hops) AS hops")))
-        covered *= 2
-    return paths
-
-
-def paths_from_origins(edges: DataFrame, steps_per_pass: int = 6) -> DataFrame:
-    """``source``, ``target`` and ``hops`` of the shortest paths that begin with an edge marked ``is_first``.
-
-    Only the frontier is extended, so the work follows the result and not the closure of the whole graph.
+    Only the frontier is extended, one edge at a time, so paths never meet each other at a hub.
     """
     edges = pinned(edges.distinct(), eager=True)
     onward = edges.selectExpr("source AS target", "target AS next")
-    paths = frontier = edges.where("is_first").selectExpr("source", "target", "1 AS hops")
+    paths = frontier = edges.where(may_begin).selectExpr("source", "target", "1 AS hops")
     covered = 1
     while not frontier.isEmpty():
         for _ in range(steps_per_pass):

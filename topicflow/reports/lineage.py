@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.operators.graphs import paths_from_origins, shortest_paths
+from topicflow.operators.graphs import shortest_paths
 from topicflow.plans.rule_catalog import RuleCatalog
 
 
@@ -37,7 +37,7 @@ def field_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     derived = edges.where("NOT target.verbatim").select("target.topic", "target.field").distinct()
     marked = edges.join(derived, F.expr("source.topic = topic AND source.field = field"), "left")
     return (
-        paths_from_origins(marked.selectExpr("source", "target", "topic IS NULL AS is_first"))
+        shortest_paths(marked, may_begin="topic IS NULL")
         .selectExpr("source.topic AS origin_topic", "source.field AS origin_field", "target.*", "hops")
         .groupBy("origin_topic", "origin_field", "topic", "field")
         .agg(F.expr("min(hops) AS hops"), F.expr("bool_or(verbatim) AS verbatim"))
