@@ -180,5 +180,6 @@ def test_an_address_file_is_checked_line_by_line(spark, made_up, folder, tmp_pat
     main(["addresses", f"{tmp_path}/addresses.txt", "--folder", folder])
     checked = [row for row in made_up.sql(CHECKED_ADDRESS_LINES) if row[0] <= len(LINES)]
     ranges, rejects = (spark.read.parquet(f"{folder}/{name}") for name in ("ip_ranges.parquet", "rejects"))
-    assert_rows(ranges.drop("line_no"), [row[2:] for row in checked if row[1] == "ok"])
-    assert_rows(rejects.select("line_no", "status"), [row[:2] for row in checked if row[1] != "ok"])
+    assert_rows(ranges.drop("line_no", "file_name", "line_in_file"), [row[2:] for row in checked if row[1] == "ok"])
+    refused = [("addresses.txt", row[0], *row[:2]) for row in checked if row[1] != "ok"]
+    assert_rows(rejects.select("file_name", "line_in_file", "line_no", "status"), refused)

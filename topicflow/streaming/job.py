@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from copy import copy
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,8 +113,11 @@ class StreamJob(ABC):
         self.prepare()
         storage, notes = Storage(self.spark), f"{self.progress_path}/spans"
         done = set(map(int, storage.names(notes)))
+        # Like a stream, a replay works in a copy of the session, so that the caller's stays as it is.
+        reader = copy(self)
         with configured(self.spark, {**_BATCH_SETTINGS, **self.settings()}):
-            records = self.stream()
-            for batch_id, span in enumerate(sorted(source.spans(self.spark) - done), start=len(done)):
-                self._run_batch(records.where(source.holds(span)), batch_id)
-                storage.publish_text(f"{notes}/{span}", str(batch_id))
+            reader.spark = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        records = reader.stream()
+        for batch_id, span in enumerate(sorted(source.spans(self.spark) - done), start=len(done)):
+            self._run_batch(records.where(source.holds(span)), batch_id)
+            storage.publish_text(f"{notes}/{span}", str(batch_id))
