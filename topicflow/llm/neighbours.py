@@ -71,7 +71,7 @@ class NeighbourIndex:
         vector_col: str = "embedding",
         n_projections: int = 16,
         block_rows: int = 2048,
-        sample_values: int = 2**22,
+        sample_values: int = 2**20,
     ) -> NeighbourIndex:
         """Index all rows. Only the borders of the cells come from a sample, of at most ``sample_values`` components.
 
