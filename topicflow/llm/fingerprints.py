@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.llm.arrays import GOLDEN, SpanHashes, borders_of, distinct_per_owner, mix, ranges
+from topicflow.llm.arrays import GOLDEN, SpanHashes, borders_of, distinct_per_owner, mix
 from topicflow.llm.batches import flat_bytes, lists, text_of, with_computed
 from topicflow.llm.frames import column
 
