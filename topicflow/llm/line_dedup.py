@@ -19,18 +19,19 @@ from topicflow.functions.text import once
 from topicflow.llm.frames import column, lookup_side, private_name, saved
 from topicflow.session import cached, configured
 
-_PARITIES = [f"parity{quarter}" for quarter in range(4)]
-# The sizes above which a set needs each word of its bitmap, to tell it from an unrelated set.
-_PARITY_NEEDED_ABOVE = (0, 128, 48, 128)
-_RUN_STARTS = (1, 4, 7, -6, -3)
+_BITMAP = ["parity", "half", "quarters"]
+# The sizes above which a set needs 128 and 256 bits to tell it from an unrelated set.
+_HALF_ABOVE, _QUARTERS_ABOVE = 48, 128
 _FAMILY_SIZE = 16
-_LEADERS = 4
+_LEADERS_PER_FAMILY, _LEADERS_PER_LINE = 16, 2
 _WORD_SETTINGS = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
     # A hash is shortened by a cast that drops its upper half.
     "spark.sql.ansi.enabled": "false",
     # Most words miss the small first-level table of an aggregation, and would be looked up twice.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Hashes do not repeat often enough for a dictionary.
+    "parquet.enable.dictionary": "false",
 }
 
 
@@ -50,13 +51,10 @@ class _Threshold:
         return f"int({size} * {self.bottom - self.top}L div {self.bottom + self.top} + 1)"
 
     def may_match(self) -> str:
-        """The bitmap filter, narrow and then as wide as both sets ``a`` and ``b`` have it, and the length filter."""
-        d0, d1, d2, d3 = (f"(a.{name} ^ b.{name})" for name in _PARITIES)
-        widths = [f"{d0} ^ {d1}", f"{d1} ^ {d2}", f"{d2} ^ {d3}", d3], [f"{d0} ^ {d2}", d2]
-        wide = ", ".join(" + ".join(f"bit_count({word})" for word in words) for words in widths)
+        """The bitmap filter, first at its narrowest, and the length filter on the sets ``a`` and ``b``."""
         are_few = f"* {self.bottom + self.top}L <= (a.size + b.size) * {self.bottom - self.top}L"
         return (
-            f"bit_count({d0}) {are_few} AND coalesce({wide}, 0) {are_few} AND "
+            f"bit_count(a.parity ^ b.parity) {are_few} AND {_least_differing()} {are_few} AND "
             f"least(a.size, b.size) * {self.bottom}L >= greatest(a.size, b.size) * {self.top}L"
         )
 
@@ -91,7 +89,7 @@ def remove_repeated_lines(
     texts = docs.select(doc.alias("doc"), text.alias("text"))
 
     with configured(docs.sparkSession, _WORD_SETTINGS):
-        with cached(_hashed_lines(texts)) as hashed:
+        with cached(_hashed_lines(texts), eager=True) as hashed:
             sets = saved(_first_occurrences(hashed, bound, rarity_bits), "line-sets")
         settled = lookup_side(_later_matches(_family_pairs(sets, bound), sets, texts, bound), "settled-lines")
         matched = _later_matches(_prefix_pairs(sets, settled, bound), sets, texts, bound)
@@ -114,7 +112,8 @@ def remove_repeated_lines(
 
 def _words(line: str) -> str:
     """The hashes of a line's different words. Splitting at one character is much faster than at a pattern."""
-    pieces = rf"split(replace(replace(lower({line}), '\t', ' '), '\r', ' '), ' ')"
+    spaced = rf"IF(contains({line}, '\t') OR contains({line}, '\r'), regexp_replace({line}, '[\t\r]', ' '), {line})"
+    pieces = f"split(lower({spaced}), ' ')"
     return f"array_except(transform({pieces}, word -> xxhash64(word)), array(xxhash64('')))"
 
 
@@ -137,20 +136,21 @@ def _first_occurrences(lines: DataFrame, bound: _Threshold, rarity_bits: int) ->
 
     A word's *token* is its grade of rarity followed by a part of its hash. Words that share a token only let
     more pairs through. A line is described by its ``size``, the ``prefix`` of its tokens and their bitmap.
-    Its ``families`` are hashes of a few runs of words, of which a small edit leaves some intact.
+    Its ``families`` are hashes of a few runs of words and of its extreme ones; small edits leave some intact.
     """
     masks = _rarity_masks(lines, rarity_bits).scalar()
 
     def token(word: Column) -> Column:
         return F.coalesce(masks[F.shiftrightunsigned(word, 32 - rarity_bits)].bitwiseXOR(word), F.lit(0))
 
+    runs = [F.hash(F.slice("words", start, 3)) for start in (1, 4, -3)]
     described = lines.select(
         "place",
         "digest",
         F.size("words").alias("size"),
-        F.array(*(F.hash(F.slice("words", start, 3)) for start in _RUN_STARTS)).alias("families"),
+        F.array(*runs, F.hash(F.array_min("words"), F.array_max("words"))).alias("families"),
         F.sort_array(F.transform("words", token)).alias("tokens"),
-    ).selectExpr("* EXCEPT (tokens)", f"slice(tokens, 1, {bound.prefix('size')}) AS prefix", *map(_parity, range(4)))
+    ).selectExpr("* EXCEPT (tokens)", f"slice(tokens, 1, {bound.prefix('size')}) AS prefix", *_bitmap())
     firsts = described.groupBy(*described.columns[1:]).agg(F.min("place").alias("place"))
     return firsts.drop("digest").withColumn("line", F.monotonically_increasing_id())
 
@@ -159,10 +159,11 @@ def _rarity_masks(lines: DataFrame, bits: int) -> DataFrame:
     """One row with an array that has an entry for each value of the first bits of a word.
 
     Its grade is a logarithm of how many lines of the corpus have such a word. The entry is the mask that,
-    by exclusive or, puts this grade in the place of the word's first six bits.
+    by exclusive or, puts this grade in the place of the word's first six bits. Each core fills one set of counters.
     """
     counts = (
-        lines.selectExpr("explode(words) AS word")
+        lines.coalesce(lines.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("explode(words) AS word")
         .groupBy(F.expr(f"shiftrightunsigned(word, {32 - bits}) AS slot"))
         .count()
         .union(lines.sparkSession.range(2**bits).selectExpr("int(id)", "1L"))
@@ -176,30 +177,41 @@ def _rarity_masks(lines: DataFrame, bits: int) -> DataFrame:
     return saved(masks, "word-rarity")
 
 
-def _parity(quarter: int) -> str:
-    """A word of the bitmap. Each token flips one bit, in the words up to its own quarter of the tokens.
+def _bitmap() -> list[str]:
+    """Each token flips one of 256 bits. ``parity`` has them folded into 64, and the other columns unfold it."""
 
-    So the first word is a bitmap of all tokens by itself, and the others refine it.
-    """
-    flipped = "bits ^ shiftleft(1L, token)"
-    step = f"IF((token & 255) >= {64 * quarter}, {flipped}, bits)" if quarter else flipped
-    word = f"aggregate(tokens, 0L, (bits, token) -> {step})"
-    return f"IF(size > {_PARITY_NEEDED_ABOVE[quarter]}, {word}, NULL) AS {_PARITIES[quarter]}"
+    def parity(first_bit: int) -> str:
+        flipped = "bits ^ shiftleft(1L, token)"
+        step = f"IF((token & 255) >= {first_bit}, {flipped}, bits)" if first_bit else flipped
+        return f"aggregate(tokens, 0L, (bits, token) -> {step})"
+
+    return [
+        f"{parity(0)} AS parity",
+        f"IF(size > {_HALF_ABOVE}, {parity(128)}, NULL) AS half",
+        f"IF(size > {_QUARTERS_ABOVE}, struct({parity(64)} AS three, {parity(192)} AS one), NULL) AS quarters",
+    ]
+
+
+def _least_differing() -> str:
+    """At least so many words are in only one of the sets ``a`` and ``b``, by the widest bitmap that both have."""
+    four, three, two, one = (f"(a.{name} ^ b.{name})" for name in ("parity", "quarters.three", "half", "quarters.one"))
+    widths = [f"{four} ^ {three}", f"{three} ^ {two}", f"{two} ^ {one}", one], [f"{four} ^ {two}", two], [four]
+    return f"coalesce({', '.join(' + '.join(f'bit_count({word})' for word in words) for words in widths)})"
 
 
 def _family_pairs(sets: DataFrame, bound: _Threshold) -> DataFrame:
-    """Pair the lines of each large family with a few of its earliest.
+    """Pair each line of a large family with the nearest among a few of its earliest.
 
     One match is enough to remove a line. So this settles the variants of a much copied line at linear
     cost, and the join that follows need not pair them with each other.
     """
     families = "explode(array_except(families, array(hash(array())))) AS family"
-    members = sets.selectExpr("line", "place", "size", *_PARITIES, families)
+    members = sets.selectExpr("line", "place", "size", *_BITMAP, families)
     large = members.groupBy("family").count().where(f"count >= {_FAMILY_SIZE}").select("family")
     members = saved(members.join(lookup_side(large, "large-families"), "family"), "family-members")
     leaders = (
-        members.groupBy("family", F.pmod(F.hash("family", "place"), F.lit(_LEADERS)))
-        .agg(F.min(F.struct("place", "line", "size", *_PARITIES)).alias("leader"))
+        members.groupBy("family", F.pmod(F.hash("family", "place"), F.lit(_LEADERS_PER_FAMILY)))
+        .agg(F.min(F.struct("place", "line", "size", *_BITMAP)).alias("leader"))
         .select("family", "leader.*")
     )
     condition = F.expr(f"a.family = b.family AND a.place > b.place AND {bound.may_match()}")
@@ -207,8 +219,8 @@ def _family_pairs(sets: DataFrame, bound: _Threshold) -> DataFrame:
         members.alias("a")
         .join(lookup_side(leaders, "leaders").alias("b"), condition)
         .groupBy("a.line")
-        .agg(F.expr("sort_array(collect_set(struct(b.place, b.line))) AS leaders"))
-        .selectExpr("line", f"explode(slice(leaders.line, 1, {_LEADERS}))")
+        .agg(F.expr(f"sort_array(collect_set(struct({_least_differing()}, b.line))) AS leaders"))
+        .selectExpr("line", f"explode(slice(leaders.line, 1, {_LEADERS_PER_LINE}))")
     )
 
 
@@ -217,8 +229,8 @@ def _prefix_pairs(sets: DataFrame, settled: DataFrame, bound: _Threshold) -> Dat
     marked = sets.join(settled.withColumn("is_settled", F.lit(True)), "line", "left")
 
     def postings(rows: DataFrame, prefix: str) -> DataFrame:
-        entries = rows.selectExpr("line", "size", *_PARITIES, f"posexplode({prefix}) AS (position, token)")
-        return entries.selectExpr("token", "line", "size", "size - position AS rest", *_PARITIES)
+        entries = rows.selectExpr("line", "size", *_BITMAP, f"posexplode({prefix}) AS (position, token)")
+        return entries.selectExpr("token", "line", "size", "size - position AS rest", *_BITMAP)
 
     probing = postings(marked.where("is_settled IS NULL"), "prefix")
     indexed = postings(marked, f"IF(is_settled, prefix, slice(prefix, 1, {bound.short_prefix('size')}))")
