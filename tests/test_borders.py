@@ -1,14 +1,15 @@
 """Reports on a few made-up rows at their borders, with results worked out by hand."""
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
 from tests.tables import assert_rows, records_of, rows_of, write_table
 from topicflow.jobs import addresses as address_jobs
 from topicflow.jobs import events as event_jobs
-from topicflow.reports import addresses, audience, behaviour, delivery, enrichment, lineage, rules
+from topicflow.jobs import live_tables
+from topicflow.reports import addresses, audience, behaviour, capacity, delivery, enrichment, lineage, rules
 from topicflow.session import configured
 from topicflow.sources.address_file import read_address_lines
 from topicflow.sources.tables import TABLE_SCHEMAS
@@ -128,6 +129,29 @@ def test_the_first_of_two_longest_gaps_is_named(run):
     assert_rows(run(delivery.offset_gaps, topic_records=records), [("t", 0, 5, 3, 12, 3, 5, 2, 4)])
 
 
+def logged(*offsets_and_delays):
+    """Copies of one message, each so many milliseconds after midnight."""
+    start = datetime.fromtimestamp(MIDNIGHT // 1000, UTC)
+    return [("t", 0, offset, start + timedelta(milliseconds=delay), "k", "x") for offset, delay in offsets_and_delays]
+
+
+def test_a_copy_after_exactly_ten_minutes_is_a_resend_even_of_a_resend(run):
+    records = logged((0, -1), (1, 10 * MINUTE - 1), (2, 20 * MINUTE - 1), (3, 30 * MINUTE))
+    assert_rows(run(live_tables.drop_resends, topic_records=records).select("msg_offset"), [(0,), (3,)])
+
+
+def test_the_fifth_second_begins_the_next_batch(run):
+    result = run(capacity.batch_sizes, topic_records=logged((0, 0), (1, 4999), (2, 5000)))
+    assert_rows(result.select("n_batches", "n_records", "p50_records", "max_records"), [(2, 3, 1, 2)])
+
+
+def test_the_smaller_of_two_equally_busy_keys_is_named(run):
+    keys = [(0, "b"), (0, "a"), (0, None), (1, None)]
+    records = [{"topic": "t", "partition_no": number, "msg_key": key} for number, key in keys]
+    wanted = [("t", 0, 3, 1.5, 2, "a", 1 / 3), ("t", 1, 1, 0.5, 0, None, None)]
+    assert_rows(run(capacity.partition_balance, topic_records=records), wanted)
+
+
 def test_line_numbers_compare_as_numbers(run):
     lines = [("h", "f", number) for number in ("10", "9", "09", "0", " 1")]
     rows = events("meta__host meta__file_name meta__line_number", *lines)
