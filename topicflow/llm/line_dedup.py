@@ -26,7 +26,7 @@ _FAMILY_SIZE = 16
 _LEADERS_PER_FAMILY, _LEADERS_PER_LINE = 16, 2
 _WORD_SETTINGS = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
-    # A hash is shortened by a cast that drops its upper half.
+    # A hash is shortened by a cast that drops its upper bits.
     "spark.sql.ansi.enabled": "false",
     # Most words miss the small first-level table of an aggregation, and would be looked up twice.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
@@ -104,7 +104,7 @@ def remove_repeated_lines(
         docs.join(lookup_side(kept_per_doc, "kept-lines"), doc == F.col(key), "left")
         .withColumn(lines, F.coalesce(F.split(text, "\n"), F.array().cast("array<string>")))
         .withColumn(removed, F.expr(f"array_except({filled}, nvl({kept}, array()))"))
-        .withColumn(text_col, F.when(text.isNotNull(), F.expr(remaining)))
+        .withColumn(text_col, F.when(F.size(removed) > 0, F.expr(remaining)).otherwise(text))
         .withColumns({"n_lines": F.size(lines), "removed_lines": F.col(removed)})
         .drop(key, kept, lines, removed)
     )
@@ -144,11 +144,12 @@ def _first_occurrences(lines: DataFrame, bound: _Threshold, rarity_bits: int) ->
         return F.coalesce(masks[F.shiftrightunsigned(word, 32 - rarity_bits)].bitwiseXOR(word), F.lit(0))
 
     runs = [F.hash(F.slice("words", start, 3)) for start in (1, 4, -3)]
+    extremes = F.expr("hash(array_min(words), array_max(words), array_min(CAST(words AS ARRAY<SMALLINT>)))")
     described = lines.select(
         "place",
         "digest",
         F.size("words").alias("size"),
-        F.array(*runs, F.hash(F.array_min("words"), F.array_max("words"))).alias("families"),
+        F.array(*runs, extremes).alias("families"),
         F.sort_array(F.transform("words", token)).alias("tokens"),
     ).selectExpr("* EXCEPT (tokens)", f"slice(tokens, 1, {bound.prefix('size')}) AS prefix", *_bitmap())
     firsts = described.groupBy(*described.columns[1:]).agg(F.min("place").alias("place"))
