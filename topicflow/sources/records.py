@@ -17,6 +17,7 @@ POSITION = ("partition_no", "msg_offset")
 # How many offsets of a partition one task scans in order.
 OFFSETS_PER_CHUNK = 2**18
 BACKLOG_BYTES = 64 * 2**30
+_FETCHED_PER_TASK = 100_000
 
 
 class RecordSource(Protocol):
@@ -82,6 +83,7 @@ class BrokerSource:
     """Kafka topics, read under a consumer group; needs Spark's Kafka connector.
 
     ``starting_offsets`` applies to the first start only. Later the job's saved progress decides.
+    A long backlog of one partition is cut into several tasks, by ``maxRecordsPerPartition`` if ``options`` has it.
     """
 
     servers: str
@@ -102,7 +104,8 @@ class BrokerSource:
         return {name: str(value) for name, value in options.items() if value is not None}
 
     def stream(self, spark: SparkSession, topics: Collection[str] | None = None) -> DataFrame:
-        return from_broker_rows(spark.readStream.format("kafka").options(**self.reader_options(topics)).load())
+        reader = spark.readStream.format("kafka").option("maxRecordsPerPartition", _FETCHED_PER_TASK)
+        return from_broker_rows(reader.options(**self.reader_options(topics)).load())
 
 
 def from_broker_rows(rows: DataFrame) -> DataFrame:

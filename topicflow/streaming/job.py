@@ -128,7 +128,7 @@ class PortionedJob(StreamJob):
     """A job that keeps the whole records of a batch in the cache, and so gives each task a bounded portion."""
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Measuring a broker's batch would fetch it twice.
+        # A broker source cuts its own tasks, and measuring its batch would fetch it twice.
         super()._run_batch(batch if isinstance(self.source, BrokerSource) else in_portions(batch), batch_id)
 
     def catch_up(self: Job) -> Job:
