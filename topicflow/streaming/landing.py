@@ -15,13 +15,13 @@ from topicflow.sinks.compacted_table import CompactedTable
 from topicflow.sinks.quarantine import QUARANTINE_SCHEMA
 from topicflow.sources.feeds import TRACKING_FEED, Feed
 from topicflow.sources.records import POSITION, RecordSource
-from topicflow.streaming.job import StreamJob
+from topicflow.streaming.job import PortionedJob
 
 EVENT_HOUR = ("year", "month", "day", "hour")
 _ADDED_COLUMNS = "country string, province string, city string, year bigint, month bigint, day bigint, hour bigint"
 
 
-class HourlyLanding(StreamJob):
+class HourlyLanding(PortionedJob):
     """Stores each sound tracking record with a device once, in the hour of its ``server_time``.
 
     A late record goes to its own hour, and one with an unreadable time to the null hour. Rows are
