@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -17,10 +19,19 @@ from topicflow.session import cached, concurrently, new_folder, stored
 from topicflow.sinks.daily_table import DailyTable
 from topicflow.sinks.quarantine import QUARANTINE_SCHEMA
 from topicflow.sinks.versioned_table import VersionedTable
+from topicflow.sources.portions import in_portions, small_splits
 from topicflow.sources.records import POSITION, read_records
 from topicflow.sources.tables import read_table
 
 
+@contextmanager
+def _decoded(records: DataFrame, schema: TopicSchema) -> Iterator[DataFrame]:
+    """The records decoded in portions of bounded size, and kept in the cache for the length of a block."""
+    with small_splits(records.sparkSession):
+        with cached(for_cache(decode(in_portions(records), schema)), eager=True) as judged:
+            yield judged
+
+
 class DailyBackfill:
     """One topic decoded into ``<folder>/records`` and ``<folder>/quarantine``, both split by log day."""
 
@@ -37,8 +48,7 @@ class DailyBackfill:
             f"logged_at >= timestamp_millis({day_start_ms(first_day)})"
             f" AND logged_at < timestamp_millis({day_start_ms(last_day) + DAY_MS})"
         )
-        judged = decode(records.where(in_range).selectExpr("*", f"{LOG_DAY} AS log_day"), self._schema)
-        with cached(for_cache(judged), eager=True) as judged:
+        with _decoded(records.where(in_range).selectExpr("*", f"{LOG_DAY} AS log_day"), self._schema) as judged:
             sound = judged.where(IS_SOUND).select(*POSITION, "log_day", "record.*")
             concurrently(
                 self._spark,
@@ -81,7 +91,7 @@ class RecoverableTable:
 
     def load(self, records: DataFrame) -> None:
         """Decode records strictly. Loading the same ones again adds nothing to the output."""
-        with cached(for_cache(decode(records, self._schema)), eager=True) as judged:
+        with _decoded(records, self._schema) as judged:
             concurrently(
                 self._spark,
                 [
