@@ -88,9 +88,13 @@ class CompactedTable:
         )
         if not crowded.isEmpty():
             targets = crowded.select(*splits, "batch_id", "_n_wanted").distinct()
+            # Files are numbered across the splits, so that each gets a task of its own however large the table is.
+            (n_files,) = targets.agg(F.sum("_n_wanted")).first()
+            first_file = f"sum(_n_wanted) OVER (ORDER BY {', '.join(splits)}) - _n_wanted AS _first_file"
+            targets = targets.selectExpr("*", first_file)
             rows = join_settings(self._read_folders(crowded).drop("batch_id"), targets, splits)
-            dealt = rows.selectExpr("*", "pmod(xxhash64(*), _n_wanted) AS _file_no")
-            self._batches.write_numbered(dealt.repartition(*splits, "_file_no"))
+            dealt = rows.selectExpr("*", "int(_first_file + pmod(xxhash64(*), _n_wanted)) AS _file_no")
+            self._batches.write_numbered(dealt.repartitionById(n_files, "_file_no"))
             self._own_merges |= {f"{dirname(row.folder)}/batch_id={row.batch_id}" for row in crowded.collect()}
         left = []
         for row in self.folders().where("is_obsolete").collect():
