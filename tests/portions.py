@@ -16,14 +16,20 @@ N_RECORDS = 6000
 PAYLOAD = json.dumps({"clt": "d1", "act": "view", "ip": "1.0.0.1", "server_time": 1_735_689_600_000})
 
 
-def lopsided_tables(spark, tables, folder, payload=PAYLOAD, **layout):
-    """The tables with a log of one large file, and enough tiny ones for it not to pass as a small input."""
+def one_file_log(tables, folder, payload=PAYLOAD, **layout):
+    """Put the tables into the folder, with a log of one large file, and return that log."""
     for table in Path(tables.folder).glob("*.parquet"):
         if table.stem != "topic_records":
             (folder / table.name).symlink_to(table)
     log = Inbox(folder / "topic_records.parquet")
     records = arrow_table("topic_records", records_of(TRACKING, [payload] * N_RECORDS))
     pq.write_table(records, log.folder / "large.parquet", **layout)
+    return log
+
+
+def lopsided_tables(spark, tables, folder, payload=PAYLOAD, **layout):
+    """The tables with a log of one large file, and enough tiny ones for it not to pass as a small input."""
+    log = one_file_log(tables, folder, payload, **layout)
     for offset in range(spark.sparkContext.defaultParallelism):
         log.deliver(records_of("unread", ["{}"], offset))
     return str(folder)
@@ -51,3 +57,12 @@ def assert_cuts_a_large_row_group(spark, run, tables, folder):
     data_dir, half = lopsided_tables(spark, tables, folder), N_RECORDS // 2
     with patch.object(portions, "MAX_TASK_BYTES", half * len(PAYLOAD)), tasks_holding_at_most(spark, half):
         run(spark, data_dir)
+
+
+@contextmanager
+def three_tasks_per_core(spark, tables, folder):
+    """The folder's log is one file that calls for three tasks per core. Yields half of a core's share of records."""
+    log, cores = one_file_log(tables, folder), spark.sparkContext.defaultParallelism
+    per_task = (log.folder / "large.parquet").stat().st_size // (3 * cores) + 1
+    with patch("topicflow.sources.tables.STORED_BYTES_PER_TASK", per_task):
+        yield N_RECORDS // (2 * cores)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.epochs import DAY_MS, LOGGED_MS, OFFSET_MS, slot
-from topicflow.sources.tables import TABLE_SCHEMAS, read_table, spare_cores, spread, table_path
+from topicflow.sources.tables import TABLE_SCHEMAS, read_table, spread, spread_tasks, table_path
 from topicflow.storage import Storage
 
 POSITION = ("partition_no", "msg_offset")
@@ -125,7 +125,7 @@ def stored_log(spark: SparkSession, data_dir: str, bytes_per_batch: int | None =
 
     Stored files may hold any offsets, so a job that needs them in order passes None, for one batch of all files.
     """
-    partitions = spare_cores(read_table(spark, data_dir, "topic_records"))
+    partitions = spread_tasks(read_table(spark, data_dir, "topic_records"))
     return FolderSource(table_path(data_dir, "topic_records"), bytes_per_batch=bytes_per_batch, partitions=partitions)
 
 

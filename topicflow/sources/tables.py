@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from math import ceil
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +12,12 @@ from topicflow.functions.epochs import day_of, monitor_day, time_ms
 from topicflow.operators.regions import RegionIndex
 from topicflow.plans.known_topics import SCHEMAS, TRACKING
 from topicflow.session import pinned
+from topicflow.storage import Storage
 
 # A table with this ending is the next release of the one without it, and has the same columns.
 NEXT_RELEASE = "_next"
+# The share of the compressed files that one task parses.
+STORED_BYTES_PER_TASK = 8 * 2**20
 
 TABLE_SCHEMAS = {
     "topic_records": (
@@ -83,14 +89,20 @@ def whole_events(events: DataFrame) -> DataFrame:
     return events.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
 
-def spare_cores(rows: DataFrame) -> int | None:
-    """The number of cores, if the rows come from too few and too small files to keep them busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = rows.rdd.getNumPartitions() < 2 * cores and 2 * len(rows.inputFiles()) <= cores
-    return cores if is_small else None
+def spread_tasks(rows: DataFrame) -> int | None:
+    """How many tasks should share the rows, if they come from too few files and splits to keep the cores busy.
+
+    A few files may still hold gigabytes, so each core gets as many tasks as their size calls for.
+    """
+    cores, files = rows.sparkSession.sparkContext.defaultParallelism, rows.inputFiles()
+    if 2 * len(files) > cores or rows.rdd.getNumPartitions() >= 2 * cores:
+        return None
+    storage = Storage(rows.sparkSession)
+    stored_bytes = sum(storage.size(unquote(uri)) for uri in files)
+    return cores * max(1, ceil(stored_bytes / STORED_BYTES_PER_TASK / cores))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of rows that are about to be parsed. A large input is not shuffled."""
-    cores = spare_cores(rows)
-    return rows.repartition(cores, *key) if cores else rows
+    """Give every core a share of rows that are about to be parsed. An input of many splits is not shuffled."""
+    tasks = spread_tasks(rows)
+    return rows.repartition(tasks, *key) if tasks else rows

@@ -29,6 +29,10 @@ class Storage:
         files, location = self._locate(path)
         return files.isFile(location)
 
+    def size(self, path: str) -> int:
+        files, location = self._locate(path)
+        return files.getFileStatus(location).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, hidden ones left out; none if the folder is missing."""
         files, location = self._locate(folder)
