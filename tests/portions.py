@@ -16,13 +16,13 @@ N_RECORDS = 6000
 PAYLOAD = json.dumps({"clt": "d1", "act": "view", "ip": "1.0.0.1", "server_time": 1_735_689_600_000})
 
 
-def one_file_log(tables, folder, payload=PAYLOAD, **layout):
+def one_file_log(tables, folder, payload=PAYLOAD, total=N_RECORDS, **layout):
     """Put the tables into the folder, with a log of one large file, and return that log."""
     for table in Path(tables.folder).glob("*.parquet"):
         if table.stem != "topic_records":
             (folder / table.name).symlink_to(table)
     log = Inbox(folder / "topic_records.parquet")
-    records = arrow_table("topic_records", records_of(TRACKING, [payload] * N_RECORDS))
+    records = arrow_table("topic_records", records_of(TRACKING, [payload] * total))
     pq.write_table(records, log.folder / "large.parquet", **layout)
     return log
 
@@ -36,7 +36,7 @@ def lopsided_tables(spark, tables, folder, payload=PAYLOAD, **layout):
 
 
 @contextmanager
-def tasks_holding_at_most(spark, n_records):
+def tasks_holding_at_most(spark, n_records, total=N_RECORDS):
     """The block caches all records of the large file, and never more than so many in one task."""
     frame, shares = type(spark.range(0)), []
     persist = frame.persist
@@ -49,7 +49,7 @@ def tasks_holding_at_most(spark, n_records):
 
     with patch.object(frame, "persist", counting):
         yield
-    assert max(map(sum, shares)) == N_RECORDS
+    assert max(map(sum, shares)) == total
     assert max(n for tasks in shares for n in tasks) <= n_records
 
 
@@ -61,8 +61,13 @@ def assert_cuts_a_large_row_group(spark, run, tables, folder):
 
 @contextmanager
 def three_tasks_per_core(spark, tables, folder):
-    """The folder's log is one file that calls for three tasks per core. Yields half of a core's share of records."""
-    log, cores = one_file_log(tables, folder), spark.sparkContext.defaultParallelism
+    """The folder's log is one file that calls for three tasks per core, each too full to be merged as a quiet topic's.
+
+    Yields half of a core's share of the records, and their total.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    total = cores * N_RECORDS
+    log = one_file_log(tables, folder, total=total)
     per_task = (log.folder / "large.parquet").stat().st_size // (3 * cores) + 1
     with patch("topicflow.sources.tables.STORED_BYTES_PER_TASK", per_task):
-        yield N_RECORDS // (2 * cores)
+        yield total // (2 * cores), total
