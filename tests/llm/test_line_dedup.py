@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, stored_rows, with_clashing_columns
-from tests.tables import Tables
+from tests.tables import Tables, plan_of
 from topicflow.llm import frames
 from topicflow.llm.line_dedup import remove_repeated_lines
 from topicflow.llm.queries import deduplicated_lines
@@ -71,6 +71,22 @@ def test_borders_repeated_rows_and_clashing_columns(spark):
     assert {(row.doc, row.line, row.n, row["odd.name"]) for row in found} == {("clash", "clash", "clash", "kept")}
 
 
+def test_scattered_lines_are_listed_only_after_their_shuffle(spark, monkeypatch):
+    saved, plans = frames.saved, {}
+
+    def explaining(rows, purpose):
+        plans[purpose] = plan_of(rows)
+        return saved(rows, purpose)
+
+    monkeypatch.setattr(frames, "saved", explaining)
+    texts, settings = ["ĉu ne čaj\nother", "ČAJ\tĉu\tne\nne\rčaj\rĉu\nĉu\u00a0ne čaj"], spark.conf.getAll
+    result = remove_repeated_lines(documents(spark, texts), rarity_bits=6)
+    assert outcomes(result) == by_all_pairs(dict(enumerate(texts)))
+    for purpose in ("wanted-lines", "kept-lines"):
+        assert re.findall("Aggregate|Exchange", plans[purpose])[:3] == ["Aggregate", "Aggregate", "Exchange"]
+    assert spark.conf.getAll == settings
+
+
 def test_empty_tables_and_impossible_thresholds(spark):
     assert remove_repeated_lines(documents(spark, []), rarity_bits=6).isEmpty()
     with pytest.raises(ValueError):

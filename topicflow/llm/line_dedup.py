@@ -32,6 +32,14 @@ _WORD_SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Hashes do not repeat often enough for a dictionary.
     "parquet.enable.dictionary": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+# Hashes are counted much faster in a first-level table of plain arrays, if that has room for them all.
+_COUNTER_SETTINGS = {
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "true",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
 }
 
 
@@ -96,7 +104,7 @@ def remove_repeated_lines(
         survivors = sets.join(lookup_side(settled.union(matched), "matched-lines"), "line", "left_anti")
 
     key, kept, lines, removed = (private_name(name) for name in ("doc", "kept", "lines", "removed"))
-    kept_per_doc = survivors.groupBy(F.col("place.doc").alias(key)).agg(F.collect_list("place.line_no").alias(kept))
+    kept_per_doc = _per_doc(survivors, F.col("place.line_no")).toDF(key, kept)
     numbers = f"transform({lines}, (line, n) -> n)"
     filled = f"filter({numbers}, n -> {_is_filled(f'{lines}[n]')})"
     remaining = f"array_join(transform(array_except({numbers}, {removed}), n -> {lines}[n]), '\\n')"
@@ -111,8 +119,12 @@ def remove_repeated_lines(
 
 
 def _words(line: str) -> str:
-    """The hashes of a line's different words. Splitting at one character is much faster than at a pattern."""
-    spaced = rf"IF(contains({line}, '\t') OR contains({line}, '\r'), regexp_replace({line}, '[\t\r]', ' '), {line})"
+    """The hashes of a line's different words.
+
+    Splitting at one character is much faster than at a pattern, and so is searching bytes rather than text.
+    """
+    has_other_spaces = " OR ".join(rf"contains(binary({line}), binary('\{letter}'))" for letter in "tr")
+    spaced = rf"IF({has_other_spaces}, regexp_replace({line}, '[\t\r]', ' '), {line})"
     pieces = f"split(lower({spaced}), ' ')"
     return f"array_except(transform({pieces}, word -> xxhash64(word)), array(xxhash64('')))"
 
@@ -121,6 +133,15 @@ def _is_filled(line: str) -> str:
     return rf"(ascii({line}) > 32 OR {line} RLIKE '[^ \t\r]')"
 
 
+def _per_doc(lines: DataFrame, item: Column) -> DataFrame:
+    """Each ``doc`` with the ``items`` of its lines.
+
+    Its lines are scattered, so lists are made only after the shuffle. A number leads the key, to sort it by.
+    """
+    items = lines.select("place.doc.version", "place.doc", item.alias("item")).repartition("version", "doc")
+    return items.groupBy("version", "doc").agg(F.collect_list("item").alias("items")).drop("version")
+
+
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     """Each line that is not blank: its ``place``, a ``digest``, and its ``words`` as 32 bits each."""
     return (
@@ -175,7 +196,8 @@ def _rarity_masks(lines: DataFrame, bits: int) -> DataFrame:
         .agg(F.expr(f"slot * 64L + ((({grade}) ^ shiftright(slot, {bits - 6})) & 63) AS entry"))
         .agg(F.expr("transform(sort_array(collect_list(entry)), entry -> shiftleft(int(entry), 26)) AS masks"))
     )
-    return saved(masks, "word-rarity")
+    with configured(lines.sparkSession, _COUNTER_SETTINGS):
+        return saved(masks, "word-rarity")
 
 
 def _bitmap() -> list[str]:
@@ -209,7 +231,9 @@ def _family_pairs(sets: DataFrame, bound: _Threshold) -> DataFrame:
     families = "explode(array_except(families, array(hash(array())))) AS family"
     members = sets.selectExpr("line", "place", "size", *_BITMAP, families)
     large = members.groupBy("family").count().where(f"count >= {_FAMILY_SIZE}").select("family")
-    members = saved(members.join(lookup_side(large, "large-families"), "family"), "family-members")
+    with configured(sets.sparkSession, _COUNTER_SETTINGS):
+        large = lookup_side(large, "large-families")
+    members = saved(members.join(large, "family"), "family-members")
     leaders = (
         members.groupBy("family", F.pmod(F.hash("family", "place"), F.lit(_LEADERS_PER_FAMILY)))
         .agg(F.min(F.struct("place", "line", "size", *_BITMAP)).alias("leader"))
@@ -245,11 +269,8 @@ def _later_matches(pairs: DataFrame, sets: DataFrame, texts: DataFrame, bound: _
     pairs = pairs.toDF("x", "y").selectExpr("least(x, y) AS one", "greatest(x, y) AS other")
     pairs = saved(pairs.distinct(), "line-pairs")
     paired = pairs.selectExpr("explode(array(one, other)) AS line").distinct()
-    wanted = (
-        sets.join(lookup_side(paired, "paired-lines"), "line")
-        .groupBy("place.doc")
-        .agg(F.collect_list(F.struct("line", "place.line_no")).alias("wanted"))
-    )
+    paired_sets = sets.join(lookup_side(paired, "paired-lines"), "line")
+    wanted = _per_doc(paired_sets, F.struct("line", "place.line_no")).toDF("doc", "wanted")
     words = saved(
         texts.join(lookup_side(wanted, "wanted-lines"), "doc")
         .selectExpr("doc", "wanted", once(r"split(text, '\n')", "lines"))
