@@ -59,6 +59,13 @@ def assert_cuts_a_large_row_group(spark, run, tables, folder):
         run(spark, data_dir)
 
 
+def assert_leaves_room_for_parsing(spark, run, tables, folder):
+    """The log would fit into one task as it is stored, but not once its short payloads are parsed."""
+    data_dir = lopsided_tables(spark, tables, folder, '{"clt":"d1"}')
+    with patch.object(portions, "MAX_TASK_BYTES", 100 * N_RECORDS), tasks_holding_at_most(spark, N_RECORDS // 2):
+        run(spark, data_dir)
+
+
 @contextmanager
 def three_tasks_per_core(spark, tables, folder):
     """The folder's log is one file that calls for three tasks per core, each too full to be merged as a quiet topic's.

@@ -28,7 +28,7 @@ from topicflow.sources.tables import read_table
 def _decoded(records: DataFrame, schema: TopicSchema) -> Iterator[DataFrame]:
     """The records decoded in portions of bounded size, and kept in the cache for the length of a block."""
     with small_splits(records.sparkSession):
-        with cached(for_cache(decode(in_portions(records), schema)), eager=True) as judged:
+        with cached(for_cache(decode(in_portions(records, schema.least_bytes), schema)), eager=True) as judged:
             yield judged
 
 

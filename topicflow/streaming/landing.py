@@ -42,6 +42,7 @@ class HourlyLanding(PortionedJob):
         return self.source.stream(self.spark, [self._feed.topic])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self.portioned(batch, self._feed.schema.least_bytes)
         with cached(for_cache(decode(batch, self._feed.schema)), eager=True) as judged:
             kept = judged.where(f"{IS_SOUND} AND {self._feed.decoded('clt')} != ''")
             events = (
