@@ -32,6 +32,8 @@ from topicflow.operators.regions import PLACE, RegionIndex
 
 FLATTENED_PARENTS = ("ext", "meta")
 REGION_KEYS = ("cip", *PLACE)
+# About what the calendar and region keys add to a record, with their values.
+ADDED_BYTES = 20 * (len(CALENDAR_PARTS) + len(REGION_KEYS))
 # The keys of ``meta`` that the collector sends as text and that are published as numbers.
 NUMERIC_META_KEYS = ("line_number", "pos")
 

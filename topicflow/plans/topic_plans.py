@@ -17,7 +17,7 @@ from topicflow.functions.named import settings_for
 from topicflow.functions.text import identifier, literal
 from topicflow.operators.decode import decode
 from topicflow.operators.regions import RegionIndex
-from topicflow.operators.schemaless import clean_schemaless
+from topicflow.operators.schemaless import ADDED_BYTES, clean_schemaless
 from topicflow.plans.schema import TopicSchema
 from topicflow.plans.user_sql import as_view, enclosed, query_over
 from topicflow.session import union_all
@@ -65,6 +65,10 @@ class SchemalessPlan(TopicPlan):
 
     regions: RegionIndex
 
+    @property
+    def least_bytes(self) -> int:
+        return ADDED_BYTES
+
     def judge(self, records: DataFrame) -> DataFrame:
         return clean_schemaless(records, self.regions)
 
